@@ -1,0 +1,106 @@
+"""Folder operations on whatever file system Spark is configured for, and shared scratch space."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, located = _locate(spark, path)
+    return file_system.isFile(located)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute, percent-encoded URI."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, located = _locate(spark, path)
+    file_system.createNewFile(located)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not yet taken."""
+    file_system, located = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(located, _locate(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+class OwnFolder:
+    """A new, uniquely named folder. It is the only kind of path this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:16]}"
+        self._file_system, self._located = _locate(spark, self.path)
+        self._file_system.mkdirs(self._located)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._located, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._located)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    folder = OwnFolder(spark, _shared_root(spark), purpose)
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into a scratch table, for work that passes over them several times.
+
+    Unlike a cache, the table outlives lost executors, and each pass reads only its own columns.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def largest_input_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate for the largest input of a plan; huge where it has none."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
