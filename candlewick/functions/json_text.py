@@ -18,27 +18,33 @@ def to_json_object(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def parse_json_object(text: Column, schema: StructType) -> Column:
-    """A struct with the schema's fields; those absent or of the wrong type are null."""
-    with_complaint = StructType([*schema, StructField(_COMPLAINT, StringType())])
-    return F.from_json(text, with_complaint, {**_STRICT, "columnNameOfCorruptRecord": _COMPLAINT})
+def _ends_at_only_closing_brace(text: Column) -> Column:
+    all_but_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1)
+    return text.endswith("}") & ~all_but_last_byte.cast("string").contains("}")
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """Whether the text is exactly one JSON object, given its `parse_json_object` result.
+def _is_one_object(text: Column) -> Column:
+    """Parse the text inside an array, before a marker that must come out as the only other element.
 
-    A text that parsed without complaint and ends at its only closing brace needs no second
-    look. Any other is parsed again inside an array, followed by a marker that must come out
-    as the second and last element. The marker is the text's digest, so no text can forge it.
+    The marker is the text's own digest, so no text can forge it.
     """
-    plainly_whole = (
-        parsed.isNotNull() & parsed[_COMPLAINT].isNull() & (F.instr(text, "}") == F.length(text))
-    )
     marker = F.md5(text)
     wrapped = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
     after_first = F.slice(F.from_json(wrapped, "array<string>", _STRICT), 2, 2)
-    return (
-        F.when(plainly_whole, True)
-        .when(text.rlike(r"\A\s*\{"), after_first.eqNullSafe(F.array(marker)))
-        .otherwise(False)
-    )
+    return text.rlike(r"\A\s*\{") & text.contains("}") & (after_first == F.array(marker))
+
+
+def parse_json_object(text: Column, schema: StructType) -> Column:
+    """A struct with the schema's fields, or null unless the text is exactly one JSON object.
+
+    A field that is absent or of the wrong type is null. Nearly every text parses without
+    complaint and ends at its only closing brace; only the others are parsed a second time.
+    """
+    with_complaint = StructType([*schema, StructField(_COMPLAINT, StringType())])
+    options = {**_STRICT, "columnNameOfCorruptRecord": _COMPLAINT}
+
+    def if_whole(parsed: Column) -> Column:
+        plainly_whole = parsed[_COMPLAINT].isNull() & _ends_at_only_closing_brace(text)
+        return F.when(plainly_whole | _is_one_object(text), parsed)
+
+    return F.transform(F.array(F.from_json(text, with_complaint, options)), if_whole)[0]

@@ -20,8 +20,8 @@ def finite_or_null(value: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite double that the text spells, or null."""
-    return F.when(text.rlike(_DECIMAL_TEXT), finite_or_null(text.try_cast("double")))
+    """The double that the text spells in decimal digits, or null."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
 def rounded(value: Column, places: int) -> Column:

@@ -1,41 +1,47 @@
 """Pearson correlations between columns without nulls, each set in a single pass."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.ranking import top
+from candlewick.operators.reshape import long_values
 from candlewick.schemas import BAR_VALUES, MODEL_FEATURES
 
 # From this correlation on, a column says nothing that the other one does not.
 REDUNDANT_FROM = 0.99
 
 
-def _pearson_sql(a: str, b: str) -> str:
-    """SQL for a correlation that is null, where `corr` would fail, if a column is constant.
-
-    Constancy is judged by the extremes, because a merged variance is seldom exactly zero.
-    """
-    a, b = (f"`{name}`" for name in sorted((a, b)))
-    varies = f"min({a}) < max({a}) AND min({b}) < max({b})"
-    ratio = f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"
-    return f"if({varies}, {'1D' if a == b else ratio}, NULL)"
-
-
 def correlations(
-    rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
+    rows: DataFrame, left: Sequence[str], right: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and pair of columns: `n_rows`, `col_a`, `col_b` and their `corr`."""
-    cells = ", ".join(
-        f"named_struct('col_a', '{a}', 'col_b', '{b}', 'corr', {_pearson_sql(a, b)})"
-        for a, b in pairs
+    """Per group, `n_rows` and the `corr` of each left `col_a` with each right `col_b`.
+
+    A correlation with a constant column is null. Constancy is judged by the extremes, because a
+    merged variance is seldom exactly zero. Each column is aggregated as a group of its own, as a
+    single aggregate of all pairs is too wide for Spark to compile well.
+    """
+    value = F.col("value")
+    moments = F.struct(
+        F.when(F.min(value) < F.max(value), F.stddev_pop(value)).alias("spread"),
+        F.array(*[F.covar_pop(value, F.col(name)) for name in right]).alias("covariances"),
     )
+    a, b = (F.try_element_at("moments", F.col(side)) for side in ("col_a", "col_b"))
+    corr = F.try_divide(a["covariances"][F.col("position")], a["spread"] * b["spread"])
+    with_itself = F.when((F.col("col_a") == F.col("col_b")) & corr.isNotNull(), 1.0)
     return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({cells})").alias("cells"))
-        .select(*by, "n_rows", F.inline("cells"))
+        long_values(rows, list(dict.fromkeys([*left, *right])), keep=[*by, *right])
+        .groupBy(*by, "column_name")
+        .agg(F.count("*").alias("n_rows"), moments.alias("moments"))
+        .groupBy(*by)
+        .agg(
+            F.coalesce(F.max("n_rows"), F.lit(0)).alias("n_rows"),
+            F.map_from_entries(F.collect_list(F.struct("column_name", "moments"))).alias("moments"),
+        )
+        .withColumn("col_a", F.explode(F.lit(list(left))))
+        .select("*", F.posexplode(F.lit(list(right))).alias("position", "col_b"))
+        .select(*by, "n_rows", "col_a", "col_b", with_itself.otherwise(corr).alias("corr"))
     )
 
 
@@ -43,7 +49,7 @@ def correlation_matrix(
     features: DataFrame, columns: Sequence[str] = (*MODEL_FEATURES, "target")
 ) -> DataFrame:
     """The correlation of every ordered pair of columns, pooled over tickers."""
-    return correlations(features, list(product(columns, repeat=2))).drop("n_rows")
+    return correlations(features, columns, columns).drop("n_rows")
 
 
 def rank_by_target(matrix: DataFrame) -> DataFrame:
@@ -56,20 +62,20 @@ def rank_by_target(matrix: DataFrame) -> DataFrame:
 
 def target_correlations(features: DataFrame) -> DataFrame:
     """The model features ranked by how strongly they go with next-day direction."""
-    return rank_by_target(correlations(features, [(name, "target") for name in MODEL_FEATURES]))
+    return rank_by_target(correlations(features, MODEL_FEATURES, ["target"]))
 
 
 def target_correlations_by_year(features: DataFrame) -> DataFrame:
     """Each feature's correlation with next-day direction within each calendar year."""
-    pairs = [(name, "target") for name in MODEL_FEATURES]
-    yearly = correlations(features.withColumn("year", F.year("date")), pairs, by=["year"])
+    dated = features.withColumn("year", F.year("date"))
+    yearly = correlations(dated, MODEL_FEATURES, ["target"], by=["year"])
     return yearly.select("year", F.col("col_a").alias("feature"), "n_rows", "corr")
 
 
 def raw_price_correlations(clean: DataFrame) -> DataFrame:
     """Each other bar value against the adjusted close, and whether it merely repeats it."""
-    pairs = [(name, "adj_close") for name in BAR_VALUES if name != "adj_close"]
+    others = [name for name in BAR_VALUES if name != "adj_close"]
     redundant = F.coalesce(F.col("corr") >= REDUNDANT_FROM, F.lit(False))
-    return correlations(clean, pairs).select(
+    return correlations(clean, others, ["adj_close"]).select(
         F.col("col_a").alias("column_name"), "corr", redundant.alias("redundant")
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import named_struct
 from candlewick.functions.dates import parse_day
 from candlewick.operators.messages import decode_features, has_features, has_ticker
-from candlewick.operators.ordered_groups import MAX, OrderedGroups
+from candlewick.operators.ordered_groups import MAX
 from candlewick.operators.reshape import union_all
-from candlewick.operators.running_stats import is_warm
+from candlewick.operators.running_stats import in_arrival_order, is_warm
 from candlewick.schemas import FEATURE_COLUMNS, LONG, TEXT, record
 
 SKIPPED_MESSAGE = record(seq=LONG, consumer=TEXT, reason=TEXT, payload=TEXT)
@@ -24,9 +24,9 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
         .select("seq", *FEATURE_COLUMNS, parse_day(F.col("date")).alias("day"))
         .withColumn("newest_day", day)
     )
+    tickers = in_arrival_order(dated)
     per_content = (
-        OrderedGroups.of(dated, ["ticker"], ["seq"])
-        .running(dated, {"newest_day": MAX})
+        tickers.running(tickers.settled(dated), {"newest_day": MAX})
         .groupBy(*FEATURE_COLUMNS)
         .agg(
             F.count("*").alias("copies"),

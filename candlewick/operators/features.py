@@ -1,17 +1,16 @@
-"""The next-day label and the model features, from clean bars.
+"""The next-day label and the model features, from clean bars or their `Histories`.
 
 Windows count rows, not calendar days, so they step over holidays and removed bars.
 """
 
-import operator
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.operators.ordered_groups import OrderedGroups
-from candlewick.schemas import BAR_COLUMNS, BAR_ORDER, FEATURE_COLUMNS
+from candlewick.operators.histories import Bars, as_histories
+from candlewick.schemas import FEATURE_COLUMNS
 
 SHORT_WINDOW, LONG_WINDOW = 5, 20
 
@@ -19,15 +18,16 @@ SHORT_WINDOW, LONG_WINDOW = 5, 20
 WARM_UP_ROWS = LONG_WINDOW - 1
 
 
-def trailing_mean(column: str, n_rows: int, history: WindowSpec) -> Column:
-    """The mean of this row and those before it; null until there are `n_rows` of them.
+def trailing_means(column: str, lengths: Sequence[int], history: WindowSpec) -> list[Column]:
+    """For each length, the mean of that many rows ending in this one; null until they exist.
 
-    It is summed as deviations from the current value, so a flat price is exactly its own mean
-    and leaves no rounding noise for the scaler to magnify.
+    Means are summed as deviations from the current value, so a flat price is exactly its own mean
+    and leaves no floating-point noise for the scaler to magnify.
     """
     value = F.col(column)
-    deviations = [F.lag(value, back).over(history) - value for back in range(1, n_rows)]
-    return value + reduce(operator.add, deviations, F.lit(0.0)) / n_rows
+    deviations = [F.lag(value, back).over(history) - value for back in range(1, max(lengths))]
+    sums = [F.lit(0.0), *accumulate(deviations)]
+    return [value + sums[length - 1] / length for length in lengths]
 
 
 def label_columns(history: WindowSpec) -> dict[str, Column]:
@@ -41,10 +41,8 @@ def label_columns(history: WindowSpec) -> dict[str, Column]:
 
 def mean_columns(history: WindowSpec) -> dict[str, Column]:
     """The short and the long moving average of the adjusted close."""
-    return {
-        "ma5": trailing_mean("adj_close", SHORT_WINDOW, history),
-        "ma20": trailing_mean("adj_close", LONG_WINDOW, history),
-    }
+    short, long = trailing_means("adj_close", (SHORT_WINDOW, LONG_WINDOW), history)
+    return {"ma5": short, "ma20": long}
 
 
 def return_columns(history: WindowSpec) -> dict[str, Column]:
@@ -73,56 +71,46 @@ def finish_features(windowed: DataFrame) -> DataFrame:
     return warmed_up.withColumns({**trend_columns(), **same_day_columns()})
 
 
-def _along_histories(
-    clean: DataFrame,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    before: int = 0,
-    after: int = 0,
-    place: str | None = None,
-) -> DataFrame:
-    bars = clean.select(*BAR_COLUMNS)
-    histories = OrderedGroups.of(bars, ["ticker"], BAR_ORDER)
-    return histories.with_neighbours(bars, columns, before, after, place)
-
-
-def next_day_labels(clean: DataFrame, drop_last: bool = False) -> DataFrame:
+def next_day_labels(bars: Bars, drop_last: bool = False) -> DataFrame:
     """Each bar with its label. `drop_last` leaves out the bars whose next price is unknown."""
-    labelled = _along_histories(clean, label_columns, after=1)
+    labelled = as_histories(bars).with_neighbours(label_columns, after=1)
     if drop_last:
         labelled = labelled.where(~F.col("is_last"))
     return labelled.select("ticker", "date", "adj_close", "volume", "target", "is_last")
 
 
-def labels_with_warm_up(clean: DataFrame) -> DataFrame:
+def labels_with_warm_up(bars: Bars) -> DataFrame:
     """Each bar's `target`, and as `warmed_up` whether the bar becomes a feature row."""
 
     def columns(history: WindowSpec) -> dict[str, Column]:
         warmed_up = F.lag("adj_close", WARM_UP_ROWS).over(history).isNotNull()
         return {**label_columns(history), "warmed_up": warmed_up}
 
-    return _along_histories(clean, columns, WARM_UP_ROWS, 1).select("target", "warmed_up")
+    return as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, 1).select("target", "warmed_up")
 
 
-def moving_average_features(clean: DataFrame) -> DataFrame:
+def moving_average_features(bars: Bars) -> DataFrame:
     """Each bar's place in its history, moving averages and trend features; null in warm-up."""
     return (
-        _along_histories(clean, mean_columns, WARM_UP_ROWS, place="place")
+        as_histories(bars)
+        .with_neighbours(mean_columns, WARM_UP_ROWS, place="place")
         .select("ticker", "place", "date", "adj_close", "ma5", "ma20")
         .withColumns(trend_columns())
     )
 
 
-def daily_bar_features(clean: DataFrame) -> DataFrame:
+def daily_bar_features(bars: Bars) -> DataFrame:
     """Each bar's place in its history, return, volatility, weekday and month."""
     same_day = same_day_columns()
     return (
-        _along_histories(clean, return_columns, before=1, place="place")
+        as_histories(bars)
+        .with_neighbours(return_columns, before=1, place="place")
         .withColumns(same_day)
         .select("ticker", "place", "date", "price_change", *same_day)
     )
 
 
-def feature_table(clean: DataFrame, drop_last: bool = False) -> DataFrame:
+def feature_table(bars: Bars, drop_last: bool = False) -> DataFrame:
     """The label and the nine features in original units, from each ticker's 20th bar on.
 
     A ticker's last bar has no known next price and is labelled 0; `drop_last` leaves it out.
@@ -131,7 +119,7 @@ def feature_table(clean: DataFrame, drop_last: bool = False) -> DataFrame:
     def columns(history: WindowSpec) -> dict[str, Column]:
         return {**label_columns(history), **mean_columns(history), **return_columns(history)}
 
-    features = finish_features(_along_histories(clean, columns, WARM_UP_ROWS, 1))
+    features = finish_features(as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, 1))
     if drop_last:
         features = features.where(~F.col("is_last"))
     return features.select(*FEATURE_COLUMNS)

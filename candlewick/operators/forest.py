@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.numbers import rounded
 from candlewick.functions.signals import signal_label
 from candlewick.schemas import MODEL_FEATURES
-from candlewick.session import cached
+from candlewick.session import cached, spread
 
 PROBABILITY_PLACES = 4
 
@@ -93,7 +93,7 @@ def feature_importances(model: PipelineModel) -> dict[str, float]:
 
 def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the likelier class as `prediction`, and that class's `probability`."""
-    return model.transform(rows).select(
+    return model.transform(spread(rows, model_features(model)[0])).select(
         *rows.columns,
         F.col("_class").cast("int").alias("prediction"),
         F.array_max(vector_to_array("_class_probabilities")).alias("probability"),

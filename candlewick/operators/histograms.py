@@ -1,4 +1,4 @@
-"""Equal-width histograms."""
+"""How values are distributed: their frequencies, and equal-width histograms."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.reshape import long_values
+from candlewick.sources.storage import materialize
+
+
+def value_frequencies(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The `count` of each non-null `value` per group and `column_name`, as a scratch table.
+
+    Prices, volumes and probabilities repeat a great deal, so a statistic that takes several
+    passes is far cheaper on this table than on the rows.
+    """
+    values = long_values(rows, columns, by).where(F.col("value").isNotNull())
+    return materialize(values.groupBy(*by, "column_name", "value").count(), "frequencies")
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
@@ -15,7 +26,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     constant column is widened by 0.5 each way. A column without values has no bins.
     """
     value, low, high, number = F.col("value"), F.col("low"), F.col("high"), F.col("bin")
-    values = long_values(rows, columns).where(value.isNotNull())
+    values = value_frequencies(rows, columns)
     widening = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
     ranges = values.groupBy("column_name").agg(
         (F.min(value) - widening).alias("low"), (F.max(value) + widening).alias("high")
@@ -25,7 +36,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     return (
         values.join(F.broadcast(ranges), "column_name")
         .groupBy(*ranges.columns, bin_of_value.cast("int").alias("bin"))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy(*ranges.columns)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
         .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from candlewick.functions.columns import all_of
 from candlewick.functions.dates import format_day, parse_day
-from candlewick.functions.json_text import is_json_object, parse_json_object, to_json_object
+from candlewick.functions.json_text import parse_json_object, to_json_object
 from candlewick.functions.numbers import finite_or_null
 from candlewick.schemas import (
     DATE,
@@ -19,6 +19,7 @@ from candlewick.schemas import (
     MODEL_FEATURES,
     PREDICTION_PAYLOAD,
 )
+from candlewick.session import spread
 
 PREDICTION_FIELDS = tuple(PREDICTION_PAYLOAD.names)
 
@@ -40,11 +41,6 @@ def encode_messages(
     return rows.select("seq", F.col("ticker").alias("key"), payload.alias("payload"))
 
 
-def _once(value: Column) -> Column:
-    """The value as a generated column. Filters on it then reuse it instead of recomputing it."""
-    return F.explode(F.array(value))
-
-
 def decode_messages(
     messages: DataFrame, schema: StructType, keys: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -55,16 +51,18 @@ def decode_messages(
     """
     key_of = {name: (keys or {}).get(name, name) for name in schema.names}
     on_the_wire = StructType([StructField(key_of[f.name], f.dataType) for f in schema])
-    payload, parsed, intact = F.col("payload"), F.col("_parsed"), ~F.col("corrupt")
+    parsed = F.col("_parsed")
 
     def decoded(field: StructField) -> Column:
         value = parsed[key_of[field.name]]
-        return F.when(intact, finite_or_null(value) if field.dataType == DOUBLE else value)
+        return finite_or_null(value) if field.dataType == DOUBLE else value
 
+    # As a generated column, the object is parsed once however many filters look at its fields.
+    parsed_once = F.explode(F.array(parse_json_object(F.col("payload"), on_the_wire)))
     return (
-        messages.withColumn("_parsed", _once(parse_json_object(payload, on_the_wire)))
-        .withColumn("corrupt", _once(~is_json_object(payload, parsed)))
-        .withColumns({field.name: decoded(field) for field in schema})
+        spread(messages, "seq")
+        .withColumn("_parsed", parsed_once)
+        .withColumns({"corrupt": parsed.isNull(), **{f.name: decoded(f) for f in schema}})
         .drop("_parsed")
     )
 

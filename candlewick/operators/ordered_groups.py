@@ -1,9 +1,9 @@
-"""Ordered windows that stay parallel when one group holds a large share of the rows.
+"""Running aggregates that stay parallel when one group holds a large share of the rows.
 
-A window partitioned by ticker sends all rows of a ticker to one task. `OrderedGroups` finds the
-groups too large for that and cuts each into chunks of consecutive rows, anywhere in its order,
-so even a single busy day is spread out. Windows then run per chunk, and the little that has to
-cross a cut (a total, or a few edge rows) travels separately.
+A window partitioned by ticker sends all rows of a ticker to one task. `OrderedGroups` cuts the
+groups that are too large for that into chunks of consecutive rows, anywhere in their order, so
+even a single busy day is spread out. Windows then run per chunk, and only one row of totals per
+chunk has to cross the cuts.
 
 Only the position of the cuts comes from a sample. Results are exact wherever the cuts fall.
 """
@@ -11,28 +11,29 @@ Only the position of the cuts comes from a sample. Results are exact wherever th
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from candlewick.functions.columns import all_of
-from candlewick.sources.storage import largest_input_bytes
+from candlewick.operators.hot_groups import HotGroups, find_hot_groups, group_id, one_in
+from candlewick.sources.storage import materialize
 
-# Session settings: inputs below the first are not even sampled, and no chunk is planned
-# smaller than the second.
-MIN_INPUT_BYTES = "spark.candlewick.skew.minInputBytes"
-MIN_CHUNK_ROWS = "spark.candlewick.skew.minChunkRows"
-_DEFAULTS = {MIN_INPUT_BYTES: 8 * 1024 * 1024, MIN_CHUNK_ROWS: 50_000}
+CHUNK = "_chunk"
 
-_CHUNKS_PER_PARTITION = 4
-_SAMPLES_PER_CHUNK = 64
-
-_GROUP, _CHUNK, _RANK, _SEAM, _EDGE = "_group", "_chunk", "_rank", "_seam", "_edge"
+# Chunks are hashed to partitions, and many small ones fill them evenly.
+_CHUNKS_PER_PARTITION = 16
+_SAMPLES_PER_CHUNK = 16
+_MAX_CUTS = 2**14 - 1
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate that can be applied again to its own partial results. It ignores nulls."""
+    """An aggregate that can be applied again to its own partial results. It ignores nulls.
+
+    It comes in three forms: over sorted rows, over unsorted rows given their positions, and as
+    the combination of an earlier and a later result.
+    """
 
     in_order: Callable[[Column], Column]
     in_any_order: Callable[[Column, Column], Column]
@@ -49,105 +50,49 @@ LAST = Fold(
 )
 
 
-@dataclass(frozen=True)
-class HotGroups:
-    """The groups larger than a whole shuffle partition ought to be."""
-
-    contains: Column
-    chunk_rows: int
-
-
-def _setting(spark: SparkSession, key: str) -> int:
-    return int(spark.conf.get(key, str(_DEFAULTS[key])))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+def sample_for_cuts(rows: DataFrame, hot: HotGroups, sample_on: str | None = None) -> DataFrame:
+    """Enough rows of the hot groups to choose their cuts, and no more however large they are."""
+    chunk_rows = max(hot.threshold // _CHUNKS_PER_PARTITION, 2 * hot.n_rows // _MAX_CUTS)
+    return one_in(rows, chunk_rows // _SAMPLES_PER_CHUNK, sample_on).where(hot.contains)
 
 
-def _group_id(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def _one_in(step: int, columns: Sequence[str]) -> Column:
-    """A repeatable sample. As a plain filter it moves below shuffles and parsing."""
-    return F.xxhash64(*columns) % step == 0
-
-
-def find_hot_groups(
-    rows: DataFrame, keys: Sequence[str], sample_on: Sequence[str]
-) -> HotGroups | None:
-    """The groups that one task should not take alone, or None if there are none.
-
-    Each holds more than one partition's share of the rows, so there are fewer of them than
-    shuffle partitions. `sample_on` names columns that tell the rows of a group apart.
-    """
-    spark = rows.sparkSession
-    if largest_input_bytes(rows) < _setting(spark, MIN_INPUT_BYTES):
-        return None
-    partitions, min_chunk_rows = _shuffle_partitions(spark), _setting(spark, MIN_CHUNK_ROWS)
-    step = max(1, min_chunk_rows // _SAMPLES_PER_CHUNK)
-    largest = (
-        rows.where(_one_in(step, sample_on))
-        .select(_group_id(keys).alias(_GROUP))
-        .rollup(_GROUP)
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first(_GROUP))
-        .limit(partitions + 1)
-    )
-    sizes = {group: sampled * step for group, sampled in largest.collect()}
-    fair_share = sizes.pop(None, 0) // partitions
-    hot = [group for group, size in sizes.items() if size > max(fair_share, 2 * min_chunk_rows)]
-    if not hot:
-        return None
-    chunk_rows = max(min_chunk_rows, fair_share // _CHUNKS_PER_PARTITION)
-    return HotGroups(_group_id(keys).isin(hot), chunk_rows)
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most the value, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(1, size.bit_length())))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda n, stride: F.when(F.get(ascending, n + stride - 1) <= value, n + stride).otherwise(n),
-    )
+def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(group_id(keys).alias("_group"), *order)
 
 
-def _chunk_number(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A number that rises along each group's order, once per `_SAMPLES_PER_CHUNK` samples.
+def _cut_tree(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """Evenly spaced sample positions as a binary search tree: one constant array per level.
 
-    The cuts become a constant of the plan, so every branch and every retried task agrees on
-    them. There are a few per shuffle partition, however large the input.
+    Being constants of the plan, the cuts are the same for every branch and every repeated task.
     """
-    position = F.struct(_group_id(keys).alias(_GROUP), *order)
-    along_group = Window.partitionBy(F.col("cut")[_GROUP]).orderBy("cut")
+    along_group = Window.partitionBy("cut._group").orderBy("cut")
     cuts = (
-        sample.select(position.alias("cut"))
+        sample.select(_position(keys, order).alias("cut"))
         .distinct()
-        .withColumn(_RANK, F.row_number().over(along_group))
-        .where(F.col(_RANK) % _SAMPLES_PER_CHUNK == 0)
+        .withColumn("rank", F.row_number().over(along_group))
+        .where(F.col("rank") % _SAMPLES_PER_CHUNK == 0)
         .orderBy("cut")
-        .limit(2 * _CHUNKS_PER_PARTITION * _shuffle_partitions(sample.sparkSession))
+        .limit(_MAX_CUTS)
     )
     spelled = [text for (text,) in cuts.select(F.to_json("cut")).collect()]
-    constant = F.from_json(F.lit(f"[{','.join(spelled)}]"), ArrayType(cuts.schema["cut"].dataType))
-    return _count_up_to(constant, len(spelled), position)
+    strides = [1 << bit for bit in reversed(range(len(spelled).bit_length()))]
+    levels = [",".join(spelled[stride - 1 :: 2 * stride]) for stride in strides]
+    level_type = ArrayType(cuts.schema["cut"].dataType)
+    return [F.from_json(F.lit(f"[{level}]"), level_type) for level in levels]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Windows partitioned by `keys` and sorted by `order`, ascending, with hot groups split.
+    """Rows grouped by `keys` and sorted by `order`, ascending, with a plan for the hot groups.
 
-    Rows of a group that tie in `order` must be interchangeable. Without hot groups each method
-    is a single ordinary window. With them, it reads the hot rows a second time.
+    Rows of a group that tie in `order` must be interchangeable. A plan gives correct results for
+    any rows with these columns, not only for those it was made from.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     is_hot: Column | None = None
-    chunk: Column | None = None
+    cut_tree: Sequence[Column] = ()
 
     @classmethod
     def of(
@@ -155,25 +100,29 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        sample_on: Sequence[str] | None = None,
+        sample_on: str | None = None,
     ) -> "OrderedGroups":
-        """Plan the cuts for these rows. With no keys, all rows form one group.
-
-        The plan stays correct for any other rows with the same columns. `sample_on` defaults to
-        `order`; a column that is read straight from storage makes sampling cheaper.
-        """
-        sample_on = sample_on or order
+        """Plan for these rows. With no keys, all rows form one group."""
         hot = find_hot_groups(rows, keys, sample_on)
         if hot is None:
             return cls(keys, order)
-        step = max(1, hot.chunk_rows // _SAMPLES_PER_CHUNK)
-        number = _chunk_number(rows.where(_one_in(step, sample_on) & hot.contains), keys, order)
-        return cls(keys, order, hot.contains, F.when(hot.contains, number).otherwise(0))
+        return cls.cutting(hot, sample_for_cuts(rows, hot, sample_on), keys, order)
+
+    @classmethod
+    def cutting(
+        cls, hot: HotGroups, sample: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> "OrderedGroups":
+        """Plan for known hot groups, given their `sample_for_cuts`."""
+        return cls(keys, order, hot.contains, _cut_tree(sample, keys, order))
 
     @property
     def is_split(self) -> bool:
-        """Whether any group is cut into chunks."""
-        return self.chunk is not None
+        """Whether there are hot groups. Without any, each method is one ordinary window."""
+        return self.is_hot is not None
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Rows that are costly to compute, stored first if a split is going to read them twice."""
+        return materialize(rows, "ordered") if self.is_split else rows
 
     def numbered(self, rows: DataFrame, place: str = "place") -> DataFrame:
         """Add each row's position in its group, from 1."""
@@ -181,77 +130,50 @@ class OrderedGroups:
 
     def running(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """Replace each named column by its fold over the group's rows up to this one."""
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        window = self.chunk_window() if self.is_split else self.group_window()
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         within = {name: fold.in_order(F.col(name)).over(so_far) for name, fold in folds.items()}
         if not self.is_split:
             return rows.withColumns(within)
-        chunked = rows.withColumn(_CHUNK, self.chunk)
-        return self._add_earlier_chunks(chunked.withColumns(within), chunked, folds).drop(_CHUNK)
-
-    def with_neighbours(
-        self,
-        rows: DataFrame,
-        columns: Callable[[WindowSpec], Mapping[str, Column]],
-        before: int = 0,
-        after: int = 0,
-        place: str | None = None,
-    ) -> DataFrame:
-        """Add window columns that look at most `before` rows back and `after` rows ahead.
-
-        `columns` builds them from a window. `place`, if given, names a further column for the
-        row's position in its group.
-        """
-        window = self._window()
-        rank = F.row_number().over(window).cast("long")
-        if not self.is_split:
-            return rows.withColumns({**columns(window), **({place: rank} if place else {})})
-
-        def near_cut(from_start: int, from_end: int) -> Column:
-            return (rank <= from_start) | F.lead(_CHUNK, from_end).over(window).isNull()
-
-        # Seam rows have a neighbour in another chunk. They are computed apart, among the few
-        # rows next to each cut, which are all that they can see.
-        chunked = rows.withColumn(_CHUNK, self.chunk)
-        marks = {_RANK: rank, _SEAM: self.is_hot & near_cut(before, after)}
-        inside = chunked.withColumns({**columns(window), **marks}).where(~F.col(_SEAM))
-        seams = (
-            chunked.where(self.is_hot)
-            .withColumns({**marks, _EDGE: near_cut(before + after, before + after)})
-            .where(F.col(_EDGE))
-            .withColumns(columns(Window.partitionBy(*self.keys).orderBy(_CHUNK, _RANK)))
-            .where(F.col(_SEAM))
-        )
-        result = inside.unionByName(seams.drop(_EDGE))
-        if place:
-            ones = chunked.withColumn(place, F.lit(1))
-            ranked = result.withColumn(place, F.col(_RANK))
-            result = self._add_earlier_chunks(ranked, ones, {place: SUM})
-        return result.drop(_CHUNK, _RANK, _SEAM)
-
-    def _window(self) -> WindowSpec:
-        chunk = [_CHUNK] if self.is_split else []
-        return Window.partitionBy(*self.keys, *chunk).orderBy(*self.order)
-
-    def _add_earlier_chunks(
-        self, partial: DataFrame, inputs: DataFrame, folds: Mapping[str, Fold]
+        chunked = self.chunked(rows)
+        return self.add_earlier_chunks(chunked.withColumns(within), chunked, folds).drop(CHUNK)
+
+    def group_window(self) -> WindowSpec:
+        """The window over a whole group."""
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
+    def chunk_window(self) -> WindowSpec:
+        """The window over one chunk of `chunked` rows."""
+        return Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)
+
+    def chunked(self, rows: DataFrame) -> DataFrame:
+        """Add the chunk number, which never falls along a hot group and is 0 in any other."""
+        position = F.when(self.is_hot, _position(self.keys, self.order))
+        rows = rows.withColumns({"_position": position, CHUNK: F.lit(0)})
+        for level in self.cut_tree:
+            is_past_cut = F.get(level, F.col(CHUNK)) <= F.col("_position")
+            rows = rows.withColumn(CHUNK, 2 * F.col(CHUNK) + F.when(is_past_cut, 1).otherwise(0))
+        return rows.drop("_position")
+
+    def add_earlier_chunks(
+        self, partial: DataFrame, chunked: DataFrame, folds: Mapping[str, Fold]
     ) -> DataFrame:
         """Complete folds that started afresh in each chunk with the totals of earlier chunks."""
-        chunk_keys = [*self.keys, _CHUNK]
+        chunk_keys = [*self.keys, CHUNK]
         position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         totals = (
-            inputs.where(self.is_hot)
+            chunked.where(self.is_hot)
             .groupBy(*chunk_keys)
             .agg(*[f.in_any_order(F.col(name), position).alias(name) for name, f in folds.items()])
         )
-        preceding = (
-            Window.partitionBy(*self.keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-        )
+        by_chunk = Window.partitionBy(*self.keys).orderBy(CHUNK)
+        preceding = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
         carried = totals.withColumns(
             {name: fold.in_order(F.col(name)).over(preceding) for name, fold in folds.items()}
         ).select(F.struct(*chunk_keys, *folds).alias("_earlier"))
         earlier = F.col("_earlier")
         same_chunk = all_of(F.col(key).eqNullSafe(earlier[key]) for key in chunk_keys)
-        # `carried` has one row per chunk, and chunks are limited to a few per shuffle partition.
+        # `carried` has one row per chunk: at most `_MAX_CUTS`, plus one per hot group.
         return (
             partial.join(F.broadcast(carried), same_chunk, "left")
             .withColumns({name: f.combine(earlier[name], F.col(name)) for name, f in folds.items()})

@@ -1,19 +1,21 @@
 """Counts of statistical outliers by quartile fences. Nothing is removed.
 
-Exact quartiles interpolate linearly between the two nearest ranks. They come from sorting,
-which spills to disk, and not from `percentile`, which holds a group's values in memory.
+Exact quartiles interpolate linearly between the two nearest ranks. Spark's `percentile` would
+gather all values in one task, so large groups are ranked by a distributed sort instead.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import named_struct
 from candlewick.functions.numbers import percent
-from candlewick.operators.ordered_groups import SUM, OrderedGroups, find_hot_groups
-from candlewick.operators.reshape import aggregate_to_rows, long_values
+from candlewick.operators.histograms import value_frequencies
+from candlewick.operators.histories import Bars, as_histories
+from candlewick.operators.ordered_groups import SUM, OrderedGroups
+from candlewick.operators.reshape import aggregate_to_rows
 from candlewick.schemas import BAR_VALUES
-from candlewick.sources.storage import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
@@ -24,26 +26,17 @@ FENCE_WIDTH = 1.5
 FENCE_TOLERANCE = 1e-9
 
 
-def _fences(width: float) -> dict[str, Column]:
-    margin = width * (F.col("q3") - F.col("q1"))
-    return {"lower_fence": F.col("q1") - margin, "upper_fence": F.col("q3") + margin}
+def _fences(q1: Column, q3: Column, width: float) -> dict[str, Column]:
+    margin = width * (q3 - q1)
+    return {"lower_fence": q1 - margin, "upper_fence": q3 + margin}
 
 
-def _is_outlier() -> Column:
-    value = F.col("value")
-    excess = F.greatest(F.col("lower_fence") - value, value - F.col("upper_fence"))
-    return excess > FENCE_TOLERANCE
+def _is_outlier(value: Column, lower_fence: Column, upper_fence: Column) -> Column:
+    return F.greatest(lower_fence - value, value - upper_fence) > FENCE_TOLERANCE
 
 
-def _quartiles(lowest: Callable[[Column], Column]) -> dict[str, Column]:
-    """Quartiles of `value` among `n_rows` values, of which `n_up_to` sort no later than it.
-
-    `lowest` takes the minimum of an expression over a group.
-    """
-
-    def value_at(rank: Column) -> Column:
-        return lowest(F.when(F.col("n_up_to") > rank, F.col("value")))
-
+def _quartiles(value_at: Callable[[Column], Column]) -> dict[str, Column]:
+    """The quartiles of `n_rows` values, given a way to look one up by its rank from 0."""
     quartiles = {}
     for name, share in QUARTILES.items():
         position = share * (F.col("n_rows") - 1)
@@ -55,46 +48,49 @@ def _quartiles(lowest: Callable[[Column], Column]) -> dict[str, Column]:
 def _in_large_groups(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], width: float
 ) -> DataFrame:
-    """Fences and outliers for groups of any size, from a table of how often each value occurs.
+    """Fences and outliers for groups of any size, from how often each of their values occurs.
 
     One row per group and column is broadcast, so callers pass a bounded number of groups.
     """
-    keys = [*by, "column_name"]
-    frequencies = materialize(
-        long_values(rows, columns, by).groupBy(*keys, "value").count(), "frequencies"
-    )
+    keys, value = [*by, "column_name"], F.col("value")
+    frequencies = value_frequencies(rows, columns, by)
     sizes = frequencies.groupBy(*keys).agg(F.sum("count").alias("n_rows"))
-    fences = (
+    quartiles = _quartiles(lambda rank: F.min(F.when(F.col("n_up_to") > rank, value)))
+    fences = _fences(F.col("q1"), F.col("q3"), width)
+    fenced = (
         OrderedGroups.of(frequencies, keys, ["value"])
         .running(frequencies.withColumnRenamed("count", "n_up_to"), {"n_up_to": SUM})
         .join(F.broadcast(sizes), keys)
         .groupBy(*keys, "n_rows")
-        .agg(*[quartile.alias(name) for name, quartile in _quartiles(F.min).items()])
-        .withColumns(_fences(width))
+        .agg(*[quartile.alias(name) for name, quartile in quartiles.items()])
+        .withColumns(fences)
     )
+    outlying = F.when(_is_outlier(value, *map(F.col, fences)), F.col("count")).otherwise(0)
     return (
-        frequencies.join(F.broadcast(fences), keys)
-        .groupBy(*fences.columns)
-        .agg(F.sum(F.when(_is_outlier(), F.col("count")).otherwise(0)).alias("n_outliers"))
+        frequencies.join(F.broadcast(fenced), keys)
+        .groupBy(*fenced.columns)
+        .agg(F.sum(outlying).alias("n_outliers"))
     )
 
 
 def _in_small_groups(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], width: float
 ) -> DataFrame:
-    """Fences and outliers for any number of groups that each fit a task, in one shuffle."""
-    keys = [*by, "column_name"]
-    ascending = Window.partitionBy(*keys).orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = {"n_up_to": F.row_number().over(ascending), "n_rows": F.count("*").over(whole)}
-    fences = _fences(width)
+    """Fences and outliers for any number of groups that are known to fit a task each."""
+    ascending = F.col("ascending")
+    sorted_values = [
+        {"column_name": c, "ascending": F.sort_array(F.collect_list(F.col(c).cast("double")))}
+        for c in columns
+    ]
+    fences = _fences(F.col("q1"), F.col("q3"), width)
+    outlying = F.filter(ascending, lambda value: _is_outlier(value, *map(F.col, fences)))
     return (
-        long_values(rows.repartition(*by), columns, by)
-        .withColumns(ranks)
-        .withColumns(_quartiles(lambda value: F.min(value).over(whole)))
+        aggregate_to_rows(rows, sorted_values, by)
+        .withColumn("n_rows", F.size(ascending).cast("long"))
+        .withColumns(_quartiles(lambda rank: ascending[rank]))
         .withColumns(fences)
-        .groupBy(*keys, "n_rows", *QUARTILES, *fences)
-        .agg(F.count_if(_is_outlier()).alias("n_outliers"))
+        .withColumn("n_outliers", F.size(outlying).cast("long"))
+        .drop("ascending")
     )
 
 
@@ -110,17 +106,13 @@ def iqr_outliers(
 
 
 def iqr_outliers_by_ticker(
-    rows: DataFrame, columns: Sequence[str] = BAR_VALUES, width: float = FENCE_WIDTH
+    bars: Bars, columns: Sequence[str] = BAR_VALUES, width: float = FENCE_WIDTH
 ) -> DataFrame:
     """Per ticker and column: exact quartiles and the number of values outside their fences."""
-    by = ["ticker"]
-    hot = find_hot_groups(rows, by, sample_on=rows.columns)
-    if hot is None:
-        counted = _in_small_groups(rows, by, columns, width)
-    else:
-        counted = _in_small_groups(rows.where(~hot.contains), by, columns, width).unionByName(
-            _in_large_groups(rows.where(hot.contains), by, columns, width)
-        )
+    histories, by = as_histories(bars), ["ticker"]
+    counted = _in_small_groups(histories.ordinary, by, columns, width)
+    if histories.hot is not None:
+        counted = counted.unionByName(_in_large_groups(histories.hot, by, columns, width))
     return counted.select(*by, "column_name", "n_rows", *QUARTILES, "n_outliers")
 
 
@@ -134,27 +126,19 @@ def approx_iqr_outliers(
 
     No values are shuffled, and the counts are exact for the fences that are reported.
     """
-    accuracy = int(2 / rank_error)
-    sketches = [
-        {
-            "column_name": name,
-            "n_rows": F.count(name),
-            "quartiles": F.percentile_approx(
-                F.col(name).cast("double"), list(QUARTILES.values()), accuracy
-            ),
-        }
-        for name in columns
-    ]
-    fences = (
-        aggregate_to_rows(rows, sketches)
-        .withColumns({name: F.col("quartiles")[i] for i, name in enumerate(QUARTILES)})
-        .withColumns(_fences(width))
-        .drop("quartiles")
-    )
-    # `fences` has one row per column.
-    return (
-        long_values(rows, columns)
-        .join(F.broadcast(fences), "column_name")
-        .groupBy(*fences.columns)
-        .agg(F.count_if(_is_outlier()).alias("n_outliers"))
-    )
+    shares, accuracy = list(QUARTILES.values()), int(2 / rank_error)
+    sketches = {c: F.percentile_approx(F.col(c).cast("double"), shares, accuracy) for c in columns}
+    figures = []
+    for name in columns:
+        q1, q3 = (F.col("sketched")[name][i] for i in range(len(shares)))
+        fences = _fences(q1, q3, width)
+        figures.append(
+            {
+                "column_name": name,
+                "n_rows": F.count(name),
+                **{k: F.max(figure) for k, figure in {"q1": q1, "q3": q3, **fences}.items()},
+                "n_outliers": F.count_if(_is_outlier(F.col(name), **fences)),
+            }
+        )
+    sketched = rows.withColumn("sketched", rows.select(named_struct(**sketches)).scalar())
+    return aggregate_to_rows(sketched, figures).where(F.col("n_rows") > 0)

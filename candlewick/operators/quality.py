@@ -1,8 +1,5 @@
 """Reports on what is wrong with raw bars and on what cleaning does to them."""
 
-import operator
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -19,10 +16,12 @@ def _total(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
 
 
-def _past_rule() -> dict[str, Column]:
-    """For each cleaning rule, whether a bar satisfies it and all earlier ones."""
+def _staged(raw: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Distinct raw bars with their `copies`, and per rule whether a bar gets past it."""
     rules = cleaning.rules()
-    return dict(zip(rules, accumulate(rules.values(), operator.and_)))
+    stops_at = [F.when(~holds, number) for number, holds in enumerate(rules.values())]
+    staged = cleaning.count_copies(raw).withColumn("passed", F.coalesce(*stops_at, F.lit(len(rules))))
+    return staged, {rule: F.col("passed") > number for number, rule in enumerate(rules)}
 
 
 def _after_warm_up(n_clean: Column) -> Column:
@@ -67,11 +66,9 @@ def duplicate_bars(raw: DataFrame) -> DataFrame:
 
 def audit_bars(raw: DataFrame) -> DataFrame:
     """The number of rows per fault and column. Each check sees what earlier ones let through."""
-    flagged = cleaning.count_copies(raw).withColumns(
-        {f"past_{rule}": holds for rule, holds in _past_rule().items()}
-    )
-    copies, complete, dated = F.col("copies"), F.col("past_missing"), F.col("past_bad_date")
-    positive, in_order = F.col("past_non_positive"), F.col("past_low_above_high")
+    staged, past = _staged(raw)
+    copies, complete, dated = F.col("copies"), past["missing"], past["bad_date"]
+    positive, in_order = past["non_positive"], past["low_above_high"]
     counts = [
         *[("missing", c, _total(F.when(~cleaning.is_present(c), copies))) for c in BAR_COLUMNS],
         ("duplicate", "*", _total(F.when(complete, copies - 1))),
@@ -83,16 +80,15 @@ def audit_bars(raw: DataFrame) -> DataFrame:
         ("outside_range", "close", F.count_if(in_order & ~cleaning.is_within_range("close"))),
     ]
     return aggregate_to_rows(
-        flagged, [{"fault": fault, "column_name": c, "n_rows": n} for fault, c, n in counts]
+        staged, [{"fault": fault, "column_name": c, "n_rows": n} for fault, c, n in counts]
     )
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """The rows left and the rows dropped at each stage from raw bars to feature rows."""
-    past = _past_rule()
+    staged, past = _staged(raw)
     per_ticker = (
-        cleaning.count_copies(raw)
-        .groupBy("ticker")
+        staged.groupBy("ticker")
         .agg(
             F.sum("copies").alias("raw"),
             F.sum(F.when(past["missing"], F.col("copies"))).alias("complete"),

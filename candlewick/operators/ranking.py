@@ -1,4 +1,4 @@
-"""Top-k reports and exact order statistics, neither of which sorts the whole table."""
+"""Positions in an order over a whole table, without sorting it in one task."""
 
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -7,7 +7,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.hot_groups import is_small
 from candlewick.operators.ordered_groups import OrderedGroups
+from candlewick.sources.storage import materialize
 
 _BLOCK = "_block"
 _NUMBER_BLOCKS = 4096
@@ -19,6 +21,12 @@ def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
+def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """All rows with their `place` from 1 in an ascending order, however many there are."""
+    stored = rows if is_small(rows) else materialize(rows, "numbered")
+    return OrderedGroups.of(stored, [], order).numbered(stored)
+
+
 class RankIndex:
     """Finds the rows at given positions of a total order.
 

@@ -7,7 +7,7 @@ from candlewick.functions.numbers import percent, rounded
 from candlewick.functions.signals import DOWN, UP
 from candlewick.operators.histograms import histograms
 from candlewick.operators.ordered_groups import OrderedGroups
-from candlewick.operators.ranking import top
+from candlewick.operators.ranking import numbered, top
 
 # Default sizes of the report's sections.
 SNAPSHOT_MESSAGES = 5_000
@@ -47,14 +47,13 @@ def _count_by(predictions: DataFrame, column: str) -> DataFrame:
 def signal_distribution(predictions: DataFrame) -> DataFrame:
     """The number of predictions per signal, with the most frequent in `place` 1."""
     counts = _count_by(predictions, "signal").withColumn("rarity", -F.col("n_predictions"))
-    ranked = OrderedGroups.of(counts, [], ["rarity", "signal"]).numbered(counts)
+    ranked = numbered(counts, ["rarity", "signal"])
     return ranked.select("signal", "n_predictions", F.col("place").cast("int"))
 
 
 def predictions_per_ticker(predictions: DataFrame) -> DataFrame:
     """Each ticker's number of predictions and its `place` in the sorted list of tickers."""
-    counts = _count_by(predictions, "ticker")
-    return OrderedGroups.of(counts, [], ["ticker"]).numbered(counts)
+    return numbered(_count_by(predictions, "ticker"), ["ticker"])
 
 
 def confidence_histogram(predictions: DataFrame, bins: int = CONFIDENCE_BINS) -> DataFrame:
@@ -70,8 +69,8 @@ def signal_series(predictions: DataFrame, ticker: str | None = None) -> DataFram
     )
     if ticker is not None:
         points = points.where(F.col("ticker") == ticker)
-    charts = OrderedGroups.of(points, ["ticker"], ["date", "seq"], sample_on=["seq"])
-    return charts.numbered(points).select(
+    charts = OrderedGroups.of(points, ["ticker"], ["date", "seq"], sample_on="seq")
+    return charts.numbered(charts.settled(points)).select(
         "seq",
         "ticker",
         "place",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.numbers import ratio_or_zero, rounded
 from candlewick.functions.signals import UP, direction
 from candlewick.operators import metrics
+from candlewick.operators.histories import Histories
 from candlewick.operators.messages import decode_features, has_ticker
 from candlewick.operators.ordered_groups import LAST, MAX, MIN, SUM, OrderedGroups
 from candlewick.operators.reshape import union_all
@@ -53,9 +54,6 @@ _FOLDS = {
 
 TREND_STATE = record(ticker=TEXT, seq=LONG, trend_label=TEXT, change_no=LONG)
 
-# Carried rows have no `seq`, which sorts them before every message of their ticker.
-_ORDER = ("seq",)
-
 
 def message_totals(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each message that names a ticker as its own totals. Prices and volumes count apart."""
@@ -82,7 +80,13 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def in_arrival_order(messages: DataFrame) -> OrderedGroups:
+    """The plan for going through each ticker's messages by `seq`."""
+    return OrderedGroups.of(messages, ["ticker"], ["seq"], sample_on="seq")
+
+
 def _continuing(carried: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Carried rows join in without a `seq`, which sorts them before their ticker's messages."""
     return rows if carried is None else union_all([rows, carried.drop("seq")])
 
 
@@ -91,8 +95,7 @@ def running_totals(totals: DataFrame, carried: DataFrame | None = None) -> DataF
 
     `carried` holds one row of totals per ticker for whatever came before these messages.
     """
-    histories = OrderedGroups.of(totals, ["ticker"], _ORDER)
-    running = histories.running(_continuing(carried, totals), _FOLDS)
+    running = in_arrival_order(totals).running(_continuing(carried, totals), _FOLDS)
     return running.where(F.col("seq").isNotNull())
 
 
@@ -133,7 +136,8 @@ def running_statistics(
 ) -> DataFrame:
     """The statistics after each stored feature message, with the payload fields in `keep`."""
     totals = message_totals(decode_features(messages, [*INPUT_FIELDS, *keep]), keep)
-    return statistics(running_totals(totals), min_points, keep)
+    tickers = in_arrival_order(totals)
+    return statistics(tickers.running(tickers.settled(totals), _FOLDS), min_points, keep)
 
 
 def trend_changes(stats: DataFrame, carried: DataFrame | None = None) -> DataFrame:
@@ -144,16 +148,15 @@ def trend_changes(stats: DataFrame, carried: DataFrame | None = None) -> DataFra
     labels = stats.select(
         "seq", "ticker", "date", "trend_label", "data_points", F.lit(0).alias("change_no")
     )
-    histories = OrderedGroups.of(labels, ["ticker"], _ORDER)
-    flagged = histories.with_neighbours(
-        _continuing(carried, labels),
+    tickers = in_arrival_order(labels)
+    flagged = Histories.of(_continuing(carried, labels), tickers).with_neighbours(
         lambda history: {"turned": F.lag("trend_label").over(history) != F.col("trend_label")},
         before=1,
     )
     steps = flagged.where(F.col("turned") | F.col("seq").isNull()).withColumn(
         "change_no", F.when(F.col("turned"), 1).otherwise(F.col("change_no")).cast("long")
     )
-    return histories.running(steps, {"change_no": SUM}).where(F.col("turned")).drop("turned")
+    return tickers.running(steps, {"change_no": SUM}).where(F.col("turned")).drop("turned")
 
 
 def next_trend_state(carried: DataFrame, stats: DataFrame, changes: DataFrame) -> DataFrame:

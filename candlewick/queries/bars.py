@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import cleaning, correlations, outliers, profiling, quality
+from candlewick.operators.histories import Histories
 from candlewick.operators.reshape import union_all
 from candlewick.plans.maintain import BarStore
 from candlewick.queries.market_data import load, location
@@ -19,6 +20,11 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_bars(_raw(spark, data_dir))
 
 
+def bar_histories(spark: SparkSession, data_dir: str) -> Histories:
+    """The clean bars, arranged for work along each ticker's history."""
+    return Histories.of_raw_bars(_raw(spark, data_dir))
+
+
 def rejected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of bars that cleaning removes, each with the rule that removed it."""
     rejected = cleaning.rejected_bars(_raw(spark, data_dir))
@@ -70,7 +76,7 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iqr_outliers_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers against each ticker's own exact quartiles."""
-    return outliers.iqr_outliers_by_ticker(clean_bars(spark, data_dir))
+    return outliers.iqr_outliers_by_ticker(bar_histories(spark, data_dir))
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import scaling, splitting
 from candlewick.operators.messages import decode_features
-from candlewick.operators.ordered_groups import OrderedGroups
+from candlewick.operators.running_stats import in_arrival_order
 from candlewick.plans import publish
 from candlewick.queries.market_data import load, location
 from candlewick.schemas import SCALED_FEATURES
@@ -70,7 +70,7 @@ def publish_feature_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ("ticker", "date", "adj_close", "volume", "target")
     received = decode_features(open_topic(spark, topic).read(), shown)
     return (
-        OrderedGroups.of(received, ["ticker"], ["seq"])
+        in_arrival_order(received)
         .numbered(received)
         .withColumn("target", F.col("target").cast("int"))
         .select("ticker", "place", *shown[1:], "payload")

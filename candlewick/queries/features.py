@@ -6,7 +6,7 @@ from candlewick.operators import correlations, features, profiling
 from candlewick.operators.scaling import fit_ranges
 from candlewick.plans.prepare import scale_and_save_ranges
 from candlewick.plans.profile import profile_features, profile_figures
-from candlewick.queries.bars import clean_bars
+from candlewick.queries.bars import bar_histories
 from candlewick.sources.feature_dataset import RANGES
 from candlewick.sources.outputs import Output, save_table
 from candlewick.sources.storage import materialize, scratch_folder
@@ -14,22 +14,22 @@ from candlewick.sources.storage import materialize, scratch_folder
 
 def next_day_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean bar, labelled by whether its ticker's next adjusted close is higher."""
-    return features.next_day_labels(clean_bars(spark, data_dir))
+    return features.next_day_labels(bar_histories(spark, data_dir))
 
 
 def moving_average_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean bar's 5-row and 20-row mean price, its ratios to them, and their difference."""
-    return features.moving_average_features(clean_bars(spark, data_dir))
+    return features.moving_average_features(bar_histories(spark, data_dir))
 
 
 def daily_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean bar's return, intraday volatility, weekday and month."""
-    return features.daily_bar_features(clean_bars(spark, data_dir))
+    return features.daily_bar_features(bar_histories(spark, data_dir))
 
 
 def unscaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled feature table in original units."""
-    return features.feature_table(clean_bars(spark, data_dir))
+    return features.feature_table(bar_histories(spark, data_dir))
 
 
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rising and other days, before and after the feature warm-up."""
-    return profiling.class_balance_by_stage(clean_bars(spark, data_dir))
+    return profiling.class_balance_by_stage(bar_histories(spark, data_dir))
 
 
 def price_volume_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

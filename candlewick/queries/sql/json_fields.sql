@@ -1,15 +1,22 @@
--- Each row of a relation named messages with maps from its JSON keys to text and to finite numbers.
-WITH objects AS (
-    SELECT seq, payload, if(try(json_type(payload)) = 'OBJECT', payload, NULL) AS object
-    FROM messages
-)
-SELECT
-    seq, payload, object IS NULL AS corrupt,
-    map_from_entries([(key, json_extract_string(object, key)) FOR key IN json_keys(object)]) AS text,
-    map_from_entries([
-        (key, json_extract_string(object, key)::DOUBLE)
-        FOR key IN json_keys(object)
-        IF json_type(object, key) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-            AND isfinite(try_cast(json_extract_string(object, key) AS DOUBLE))
-    ]) AS number
-FROM objects
+-- Each row of a relation named messages, with maps from its JSON keys to text and to finite numbers.
+WITH
+    objects AS MATERIALIZED (
+        SELECT
+            seq,
+            if(try(json_type(payload)) = 'OBJECT', payload, NULL) AS object,
+            map_entries(object::JSON::MAP(VARCHAR, JSON)) AS fields
+        FROM messages
+    ),
+    typed AS MATERIALIZED (
+        SELECT
+            seq,
+            object IS NULL AS corrupt,
+            map_from_entries([(field.key, field.value ->> '$') FOR field IN fields]) AS text,
+            map_from_entries([
+                (field.key, field.value::VARCHAR::DOUBLE)
+                FOR field IN fields
+                IF isfinite(try_cast(field.value::VARCHAR AS DOUBLE))
+            ]) AS number
+        FROM objects
+    )
+SELECT * FROM typed

@@ -1,4 +1,4 @@
-"""Spark session set-up, and running independent actions side by side."""
+"""Session set-up, and ways of keeping all cores busy."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,11 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 4
 
+# Below the first size a shuffle costs more than it saves. From the second size per core on, the
+# scan itself has enough tasks.
+_SPREAD_FROM_BYTES = 512 * 1024
+_SPREAD_UP_TO_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 def get_session(app_name: str = "candlewick") -> SparkSession:
     """A session for the jobs. Master, memory and partition counts are left to `spark-submit`."""
@@ -51,6 +56,30 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def largest_input_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate for the largest input of a plan; huge where it has none."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether an input is worth several tasks, yet too small for its scan to make them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = largest_input_bytes(rows)
+    is_middling = _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE
+    return is_middling and len(rows.inputFiles()) < cores / 2
+
+
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Rows dealt out by a key of many values, one partition per core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Rows made ready for costly per-row work. Large inputs and streams are left as they are."""
+    return over_all_cores(rows, key) if not rows.isStreaming and leaves_cores_idle(rows) else rows
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

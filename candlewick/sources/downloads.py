@@ -8,12 +8,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from candlewick.functions.csv_text import non_empty_lines
 from candlewick.operators.price_text import SUFFIX, is_price_file, largest_files, parse_bars
 from candlewick.schemas import LONG, TEXT, record
+from candlewick.session import spread
 from candlewick.sources import storage
 from candlewick.sources.tables import AppendTable
 
@@ -89,8 +91,8 @@ class PriceFolder:
     def pieces(self) -> DataFrame:
         """The text of all price files. Only the large ones need a join to find their header."""
         is_small = F.col("size_bytes") <= self._whole_file_bytes
-        small = self._scan(self.spark.read, wholetext=True).where(is_small)
-        large = self._scan(self.spark.read, lineSep="\n").where(~is_small)
+        small = self._scan(self.spark.read.format("binaryFile"), "content").where(is_small)
+        large = self._scan_lines(self.spark.read).where(~is_small)
         return _pieces_of_files(small).unionByName(_pieces_of_lines(large))
 
     def subscribe(self, max_files: int | None = None) -> DataFrame:
@@ -99,11 +101,14 @@ class PriceFolder:
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # Copied files may keep old modification times, which must not make them count as seen.
-        return self._scan(reader.option("maxFileAge", "36500d"), lineSep="\n")
+        return self._scan_lines(reader.option("maxFileAge", "36500d"))
 
     pieces_of = staticmethod(_pieces_of_lines)
 
-    def _scan(self, reader, **text_options) -> DataFrame:
+    def _scan_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._scan(reader.format("text").option("lineSep", "\n"), "value")
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, text_column: str) -> DataFrame:
         hidden = storage.matching(self.spark, f"{self.location}/_*{SUFFIX}")
         if hidden:
             raise ValueError(f"Spark skips files named like {hidden[0]}; rename or pack them")
@@ -117,13 +122,13 @@ class PriceFolder:
         name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
         return (
             reader.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-            .text(self.location, **text_options)
+            .load(self.location)
             .where(depth(file["file_path"]) == depth(folder) + 1)
             .select(
                 name.alias("path"),
                 file["file_size"].alias("size_bytes"),
                 file["file_block_start"].alias("block_start"),
-                F.col("value").alias("content"),
+                F.col(text_column).cast("string").alias("content"),
             )
         )
 
@@ -143,7 +148,7 @@ class PackedDownload:
 
     def pieces(self) -> DataFrame:
         """The text of all price files."""
-        return _pieces_of_files(self._rows)
+        return _pieces_of_files(spread(self._rows, "path"))
 
     def subscribe(self, max_files: int | None = None) -> DataFrame:
         """A stream of arriving Parquet files, whose micro-batches `pieces_of` can read."""

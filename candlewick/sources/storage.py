@@ -98,9 +98,3 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def largest_input_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate for the largest input of a plan; huge where it has none."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from candlewick.functions.columns import named_struct
 from candlewick.schemas import MESSAGE
+from candlewick.session import leaves_cores_idle, over_all_cores
 from candlewick.sources import storage
 from candlewick.sources.tables import AppendTable
 
@@ -28,7 +29,8 @@ class FolderTopic(AppendTable):
         """A stream of all messages. A consumer may start before anything has been published."""
         if not storage.exists(self.spark, self.location):
             storage.make_folder(self.spark, self.location)
-        return super().subscribe(max_files)
+        messages = super().subscribe(max_files)
+        return over_all_cores(messages, "seq") if leaves_cores_idle(self.read()) else messages
 
     def next_seq(self) -> int:
         """The lowest `seq` that sorts after every stored message."""

@@ -16,7 +16,7 @@ from candlewick.schemas import (
     REJECTED_UPDATE,
     UNSCALED_FEATURE_ROW,
 )
-from candlewick.session import cached, side_by_side
+from candlewick.session import cached, session_settings, side_by_side
 from candlewick.sources.downloads import open_download
 from candlewick.sources.feature_dataset import load_scaler
 from candlewick.sources.models import load_model
@@ -46,7 +46,10 @@ def start_file_ingest(
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         emit(clean_bars(parse_bars(source.pieces_of(arrived))), table, batch_id, "clean bars")
 
-    return run.start_batches(source.subscribe(max_files), ingest)
+    # Left alone, Spark looks up each file of a micro-batch in a task of its own.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        return run.start_batches(source.subscribe(max_files), ingest)
 
 
 def _follow_histories(
