@@ -1,4 +1,4 @@
-WITH histories AS ${bar_histories}
+WITH histories AS ${windowed_bars}
 SELECT
     'labelled' AS stage, target, count(*) AS n_rows,
     round(100 * count(*) / sum(count(*)) OVER (), 2) AS "percent"

@@ -9,7 +9,7 @@ WITH
     dropped AS (
         SELECT reason FROM ${rejected_bars}
         UNION ALL
-        SELECT 'warm_up' FROM ${bar_histories} WHERE place < 20
+        SELECT 'warm_up' FROM ${windowed_bars} WHERE place < 20
     )
 SELECT
     stage_no,

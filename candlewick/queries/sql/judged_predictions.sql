@@ -5,5 +5,5 @@ SELECT
     prediction = outcome AS correct,
     next_price / bar.adj_close - 1 AS next_return
 FROM ${decode_predictions} AS predictions
-LEFT JOIN (SELECT * FROM ${bar_histories} WHERE next_date > date) AS bar
+LEFT JOIN (SELECT * FROM ${windowed_bars} WHERE next_date > date) AS bar
     ON bar.ticker = predictions.ticker AND bar.date = predictions.date

@@ -1,2 +1,2 @@
 SELECT ticker, place, date, adj_close, ma5, ma20, ma5_ratio, ma20_ratio, ma_cross
-FROM ${bar_histories}
+FROM ${windowed_bars}
