@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream("count-messages", monitoring.start_message_counts, "source", "location")
     stream("ticker-stats", boards.start_ticker_stats, "source", "location")
     stream("signal-board", boards.start_signal_board, "source", "location")
-    command = stream("ingest", bars.start_file_ingest, "download", "location")
+    command = stream("ingest", bars.ingest_files, "download", "location")
     command.add_argument("--max-files", type=int, help="files per micro-batch")
     return parser
 

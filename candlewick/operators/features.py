@@ -86,7 +86,8 @@ def labels_with_warm_up(bars: Bars) -> DataFrame:
         warmed_up = F.lag("adj_close", WARM_UP_ROWS).over(history).isNotNull()
         return {**label_columns(history), "warmed_up": warmed_up}
 
-    return as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, 1).select("target", "warmed_up")
+    labelled = as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, after=1)
+    return labelled.select("target", "warmed_up")
 
 
 def moving_average_features(bars: Bars) -> DataFrame:
@@ -110,16 +111,21 @@ def daily_bar_features(bars: Bars) -> DataFrame:
     )
 
 
+def labelled_features(bars: Bars) -> DataFrame:
+    """The bars from each ticker's 20th on, with all their columns, the label and the features."""
+
+    def columns(history: WindowSpec) -> dict[str, Column]:
+        return {**label_columns(history), **mean_columns(history), **return_columns(history)}
+
+    return finish_features(as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, after=1))
+
+
 def feature_table(bars: Bars, drop_last: bool = False) -> DataFrame:
     """The label and the nine features in original units, from each ticker's 20th bar on.
 
     A ticker's last bar has no known next price and is labelled 0; `drop_last` leaves it out.
     """
-
-    def columns(history: WindowSpec) -> dict[str, Column]:
-        return {**label_columns(history), **mean_columns(history), **return_columns(history)}
-
-    features = finish_features(as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, 1))
+    features = labelled_features(bars)
     if drop_last:
         features = features.where(~F.col("is_last"))
     return features.select(*FEATURE_COLUMNS)

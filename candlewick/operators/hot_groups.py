@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task, and joining on them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ MIN_GROUP_ROWS = "spark.candlewick.skew.minGroupRows"
 _DEFAULTS = {MIN_INPUT_BYTES: 8 * 1024 * 1024, MIN_GROUP_ROWS: 100_000}
 
 _SAMPLES_PER_HOT_GROUP = 128
+_SALTS_PER_PARTITION = 8
 
 
 def group_id(keys: Sequence[str]) -> Column:
@@ -81,3 +82,21 @@ def find_hot_groups(
     threshold = max(sizes.pop(None, 0) // partitions, min_rows)
     hot = {group: size for group, size in sizes.items() if size > threshold}
     return HotGroups(group_id(keys).isin(*hot), sum(hot.values()), threshold) if hot else None
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, sample_on: str | None = None
+) -> DataFrame:
+    """An `inner`, `left` or `left_anti` join to a lookup with one row per key.
+
+    The rows of a hot key are dealt out over many tasks, each with a copy of its lookup row.
+    """
+    hot = find_hot_groups(rows, keys, sample_on)
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+    n_salts = _SALTS_PER_PARTITION * hot.n_rows // hot.threshold
+    salts = F.when(hot.contains, n_salts).otherwise(1).cast("long")
+    row_hash = F.xxhash64(*([sample_on] if sample_on else rows.columns))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(row_hash, salts))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

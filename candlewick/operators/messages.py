@@ -80,7 +80,8 @@ def encode_features(features: DataFrame) -> DataFrame:
 
 def decode_features(messages: DataFrame, fields: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Add `corrupt` and the wanted fields to feature messages. Dates stay text."""
-    return decode_messages(messages, StructType([FEATURE_PAYLOAD[f] for f in fields]), FEATURE_NAMES)
+    wanted = StructType([FEATURE_PAYLOAD[name] for name in fields])
+    return decode_messages(messages, wanted, FEATURE_NAMES)
 
 
 def has_features(features: Sequence[str] = MODEL_FEATURES) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from candlewick.functions.columns import all_of
 from candlewick.operators.hot_groups import HotGroups, find_hot_groups, group_id, one_in
+from candlewick.session import spread
 from candlewick.sources.storage import materialize
 
 CHUNK = "_chunk"
@@ -134,7 +135,7 @@ class OrderedGroups:
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         within = {name: fold.in_order(F.col(name)).over(so_far) for name, fold in folds.items()}
         if not self.is_split:
-            return rows.withColumns(within)
+            return spread(rows, *self.keys).withColumns(within)
         chunked = self.chunked(rows)
         return self.add_earlier_chunks(chunked.withColumns(within), chunked, folds).drop(CHUNK)
 

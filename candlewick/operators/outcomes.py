@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.signals import DOWN, UP
 from candlewick.operators import metrics
+from candlewick.operators.hot_groups import salted_join
 from candlewick.schemas import BAR_VALUES, DOUBLE, LONG, TEXT, record
+from candlewick.session import spread
 
 # The lower ends of the confidence bands, in percent.
 CONFIDENCE_BANDS = range(50, 100, 5)
@@ -21,7 +23,8 @@ def next_moves(bars: DataFrame) -> DataFrame:
     calendar bounds every ticker, and repeated bars need not be removed first.
     """
     bar = F.struct(*BAR_VALUES)
-    days = bars.groupBy("ticker", "date").agg(
+    per_day = spread(bars, "ticker").groupBy("ticker", "date")
+    days = per_day.agg(
         F.min(bar)["adj_close"].alias("first_price"), F.max(bar)["adj_close"].alias("price")
     )
     price, next_price = F.col("price"), F.col("next_price")
@@ -40,11 +43,8 @@ def next_moves(bars: DataFrame) -> DataFrame:
 
 
 def with_outcomes(predictions: DataFrame, moves: DataFrame) -> DataFrame:
-    """Add `outcome`, `next_return` and `correct` to each prediction; null where not yet known.
-
-    Moves are unique per key, so adaptive execution can split a crowded day among tasks.
-    """
-    joined = predictions.join(moves, ["ticker", "date"], "left")
+    """Add `outcome`, `next_return` and `correct` to each prediction; null where not yet known."""
+    joined = salted_join(predictions, moves, ["ticker", "date"], "left", sample_on="seq")
     return joined.withColumn("correct", F.col("prediction") == F.col("outcome"))
 
 

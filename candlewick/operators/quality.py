@@ -1,6 +1,6 @@
 """Reports on what is wrong with raw bars and on what cleaning does to them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -11,6 +11,9 @@ from candlewick.operators.features import WARM_UP_ROWS
 from candlewick.operators.reshape import aggregate_to_rows
 from candlewick.schemas import BAR_COLUMNS, BAR_VALUES
 
+# From a Thursday to the Tuesday after a long weekend.
+LONGEST_HOLIDAY_DAYS = 5
+
 
 def _total(counts: Column | str) -> Column:
     return F.coalesce(F.sum(counts), F.lit(0))
@@ -20,7 +23,8 @@ def _staged(raw: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """Distinct raw bars with their `copies`, and per rule whether a bar gets past it."""
     rules = cleaning.rules()
     stops_at = [F.when(~holds, number) for number, holds in enumerate(rules.values())]
-    staged = cleaning.count_copies(raw).withColumn("passed", F.coalesce(*stops_at, F.lit(len(rules))))
+    n_passed = F.coalesce(*stops_at, F.lit(len(rules)))
+    staged = cleaning.count_copies(raw).withColumn("passed", n_passed)
     return staged, {rule: F.col("passed") > number for number, rule in enumerate(rules)}
 
 
@@ -146,3 +150,18 @@ def conflicting_bars(clean: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") > 1)
     )
+
+
+def history_gaps(bars: DataFrame, longer_than: int = LONGEST_HOLIDAY_DAYS) -> DataFrame:
+    """The breaks in each ticker's typed bars, which labels and averages silently step over.
+
+    Bars shrink to one row per day before the window, so the calendar bounds every ticker.
+    """
+    previous_day = F.lag("date").over(Window.partitionBy("ticker").orderBy("date"))
+    return (
+        bars.select("ticker", "date")
+        .distinct()
+        .select("ticker", previous_day.alias("last_date"), F.col("date").alias("next_date"))
+        .withColumn("n_days", F.datediff("next_date", "last_date"))
+        .where(F.col("n_days") > longer_than)
+    )

@@ -7,12 +7,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.hot_groups import is_small
+from candlewick.functions.columns import named_struct
+from candlewick.operators.hot_groups import is_small, one_in
 from candlewick.operators.ordered_groups import OrderedGroups
 from candlewick.sources.storage import materialize
 
 _BLOCK = "_block"
 _NUMBER_BLOCKS = 4096
+_BOUND_RANK = 64
 
 
 def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
@@ -21,6 +23,34 @@ def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
 
 
+def near_start(
+    rows: DataFrame, k: int, order: Sequence[str], sample_on: str | None = None
+) -> DataFrame:
+    """Some rows that include the first `k` of an ascending order: about twice as many.
+
+    A top-k has every scan task send its best `k` rows to a single task, which is too much if
+    both numbers are large. A bound guessed from a sample, then checked, removes nearly all.
+    """
+    if is_small(rows):
+        return rows
+    sample = one_in(rows, 2 * k // _BOUND_RANK, sample_on).select(*order)
+    earliest = sample.orderBy(*order).limit(_BOUND_RANK).collect()
+    if len(earliest) < _BOUND_RANK:
+        return rows
+    candidates = rows.where(at_or_before(earliest[-1]))
+    return candidates if candidates.count() >= k else rows
+
+
+def at_or_before(key: Row) -> Column:
+    """Whether a row sorts no later than this one, by its columns, none of which may be null.
+
+    The first column is also compared alone, since Parquet can skip data on such a condition.
+    """
+    fields = key.asDict()
+    leading = next(iter(fields))
+    return (F.col(leading) <= F.lit(key[0])) & (F.struct(*fields) <= named_struct(**fields))
+
+
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """All rows with their `place` from 1 in an ascending order, however many there are."""
     stored = rows if is_small(rows) else materialize(rows, "numbered")
@@ -71,10 +101,10 @@ class RankIndex:
             OrderedGroups.of(candidates, [_BLOCK], self._order)
             .numbered(candidates)
             .where(F.col("place").isin(*places))
-            .select(_BLOCK, "place", F.struct(*self._order))
+            .select(F.struct(_BLOCK, "place"), F.struct(*self._order))
             .collect()
         )
-        return {wanted[block, place]: key for block, place, key in found if (block, place) in wanted}
+        return {wanted[spot]: key for spot, key in found if spot in wanted}
 
 
 def end_of_first_half(rows: DataFrame, column: str) -> int | None:

@@ -7,7 +7,7 @@ from candlewick.functions.numbers import percent, rounded
 from candlewick.functions.signals import DOWN, UP
 from candlewick.operators.histograms import histograms
 from candlewick.operators.ordered_groups import OrderedGroups
-from candlewick.operators.ranking import numbered, top
+from candlewick.operators.ranking import near_start, numbered, top
 
 # Default sizes of the report's sections.
 SNAPSHOT_MESSAGES = 5_000
@@ -22,7 +22,7 @@ def _n_signals(signal: str) -> Column:
 
 def snapshot(predictions: DataFrame, n: int = SNAPSHOT_MESSAGES) -> DataFrame:
     """The first `n` predictions to arrive, placed in date order: a preview of bounded size."""
-    earliest = predictions.orderBy("seq").limit(n)
+    earliest = near_start(predictions, n, ["seq"], sample_on="seq").orderBy("seq").limit(n)
     return top(earliest, n, F.asc_nulls_last("date"), F.asc_nulls_last("ticker"), "seq")
 
 

@@ -8,8 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import named_struct
-from candlewick.operators.ranking import RankIndex
+from candlewick.operators.ranking import RankIndex, at_or_before
 from candlewick.schemas import MODEL_FEATURES
 
 # Earlier years reflect a market that has since changed, and are left out of training.
@@ -38,12 +37,8 @@ class Timeline:
 
     def among_first(self, *counts: int) -> list[Column]:
         """For each count, the condition that a row is among that many earliest ones."""
-        conditions = {0: F.lit(False)}
-        for count, last in self._index.keys_at([count for count in counts if count]).items():
-            by_date_alone = F.col("date") <= F.lit(last.date)
-            exactly = F.struct(*TIME_ORDER) <= named_struct(**last.asDict())
-            conditions[count] = by_date_alone & exactly
-        return [conditions[count] for count in counts]
+        last_rows = self._index.keys_at([count for count in counts if count])
+        return [at_or_before(last_rows[count]) if count else F.lit(False) for count in counts]
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import first_breach, valid_bars
-from candlewick.operators.features import WARM_UP_ROWS, feature_table
-from candlewick.schemas import BAR_VALUES, FEATURE_COLUMNS
+from candlewick.operators.features import WARM_UP_ROWS, labelled_features
+from candlewick.operators.histories import Histories
+from candlewick.operators.hot_groups import salted_join
+from candlewick.operators.ordered_groups import OrderedGroups
+from candlewick.schemas import BAR_COLUMNS, BAR_ORDER, BAR_VALUES, FEATURE_COLUMNS
 
 DAY_KEY = ["ticker", "date"]
 
@@ -41,7 +44,7 @@ def merge_bars(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """
     was_updated = F.col("update_id").isNotNull()
     newest = _newest_per_day(stored.where(was_updated).unionByName(winners))
-    original = stored.where(~was_updated).join(winners.select(*DAY_KEY), DAY_KEY, "left_anti")
+    original = salted_join(stored.where(~was_updated), winners, DAY_KEY, "left_anti")
     return original.unionByName(newest)
 
 
@@ -53,12 +56,12 @@ def affected_days(bars: DataFrame, changed: DataFrame) -> DataFrame:
     context. Each day has at least one bar, so counting days covers enough rows, and it bounds
     a ticker's window by the calendar.
     """
-    known = bars.select(*DAY_KEY).join(changed.select("ticker").distinct(), "ticker", "left_semi")
     days = (
-        known.withColumn("changed", F.lit(False))
+        bars.select(*DAY_KEY, F.lit(False).alias("changed"))
         .unionByName(changed.select(*DAY_KEY, F.lit(True).alias("changed")))
         .groupBy(*DAY_KEY)
         .agg(F.max("changed").alias("changed"))
+        .join(changed.select("ticker").distinct(), "ticker", "left_semi")
     )
     calendar = Window.partitionBy("ticker").orderBy("date")
     reach = WARM_UP_ROWS + 1
@@ -71,6 +74,9 @@ def affected_days(bars: DataFrame, changed: DataFrame) -> DataFrame:
 
 def refreshed_features(stored: DataFrame, bars: DataFrame, days: DataFrame) -> DataFrame:
     """Stored features with the stale ones of `affected_days` computed again from the bars."""
-    stale = days.where("stale").select(*DAY_KEY)
-    fresh = feature_table(bars.join(days, DAY_KEY, "left_semi")).join(stale, DAY_KEY, "left_semi")
-    return stored.join(stale, DAY_KEY, "left_anti").unionByName(fresh).select(*FEATURE_COLUMNS)
+    stale = days.where("stale")
+    tickers = OrderedGroups.of(bars, ["ticker"], BAR_ORDER)
+    needed = salted_join(bars.select(*BAR_COLUMNS), days, DAY_KEY, "inner")
+    fresh = labelled_features(Histories.of(needed, tickers)).where("stale")
+    kept = salted_join(stored, stale, DAY_KEY, "left_anti")
+    return fresh.select(*FEATURE_COLUMNS).unionByName(kept)

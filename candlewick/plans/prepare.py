@@ -24,6 +24,10 @@ def scale_and_save_ranges(features: DataFrame, version: Version) -> DataFrame:
     return load_scaler(version).apply(features)
 
 
+def _write_dataset(features: DataFrame, version: Version) -> None:
+    write_feature_csv(scale_and_save_ranges(features, version), version.path(DATASET))
+
+
 def prepare_feature_dataset(
     spark: SparkSession, download: str, output: str, largest: int | None = None
 ) -> Version:
@@ -38,7 +42,7 @@ def prepare_feature_dataset(
     with Output(spark, output).replace() as version:
         side_by_side(
             spark,
-            lambda: write_feature_csv(scale_and_save_ranges(features, version), version.path(DATASET)),
+            lambda: _write_dataset(features, version),
             lambda: write_profile(features, version),
             lambda: version.write("outliers", outliers.iqr_outliers(clean)),
             lambda: version.write("faults", quality.audit_bars(raw)),

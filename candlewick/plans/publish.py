@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.messages import encode_features
 from candlewick.operators.quality import dataset_summary
-from candlewick.operators.ranking import top
+from candlewick.operators.ranking import near_start, top
 from candlewick.sources.feature_dataset import read_feature_dataset
 from candlewick.sources.topics import open_topic
 
@@ -32,7 +32,7 @@ class Published:
 
 def first_rows(features: DataFrame, n: int = TRIAL_ROWS) -> DataFrame:
     """The `n` rows that would be published first, with their `place`."""
-    return top(features, n, *PUBLISH_ORDER)
+    return top(near_start(features, n, PUBLISH_ORDER), n, *PUBLISH_ORDER)
 
 
 def publish_feature_messages(

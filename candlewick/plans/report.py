@@ -33,7 +33,8 @@ def build_prediction_report(
     with Output(spark, output).replace() as version:
         predictions = store_predictions(open_topic(spark, source).read(), version)
         if limit is not None:
-            predictions = version.write("snapshot", reports.snapshot(predictions, limit)).drop("place")
+            snapshot = version.write("snapshot", reports.snapshot(predictions, limit))
+            predictions = snapshot.drop("place")
         version.write_all(
             {
                 "series": reports.signal_series(predictions),

@@ -14,6 +14,7 @@ from candlewick.sources.feature_dataset import read_feature_dataset
 from candlewick.sources.models import load_model, save_model
 from candlewick.sources.outputs import Output, Version, save_table
 from candlewick.sources.storage import materialize
+from candlewick.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +70,8 @@ def train_on_unscaled(
     features: DataFrame, models: str, settings: ForestSettings = ForestSettings()
 ) -> Version:
     """Scale a feature table and train on it. The model is saved together with its ranges."""
-    numbered = materialize(features.withColumn("row_id", F.monotonically_increasing_id()), "features")
+    row_id = F.monotonically_increasing_id()
+    numbered = materialize(features.withColumn("row_id", row_id), "features")
     with Output(features.sparkSession, models).replace() as version:
         _train_into(version, scale_and_save_ranges(numbered, version), settings)
     return version
@@ -80,16 +82,14 @@ def tune_direction_model(
 ) -> Version:
     """Try depths and leaf sizes; save the best model, and all results as the table `settings`."""
     trials = model_selection.tune_forest(read_feature_dataset(spark, dataset), settings)
-    results = spark.createDataFrame(
-        [
-            (t.settings.max_depth, t.settings.min_leaf, t.n_train, t.n_test, t.accuracy, t is trials[0])
-            for t in trials
-        ],
-        TUNING_RESULT,
-    )
+    best = trials[0]
+    results = [
+        (t.settings.max_depth, t.settings.min_leaf, t.n_train, t.n_test, t.accuracy, t is best)
+        for t in trials
+    ]
     with Output(spark, models).replace() as version:
-        save_model(trials[0].model, version)
-        version.write("settings", results)
+        save_model(best.model, version)
+        version.write("settings", small_table(spark, results, TUNING_RESULT))
     return version
 
 

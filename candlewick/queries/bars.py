@@ -69,6 +69,11 @@ def conflicting_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_bars(clean_bars(spark, data_dir))
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaks of more than five days in a ticker's usable history."""
+    return quality.history_gaps(cleaning.valid_bars(_raw(spark, data_dir)))
+
+
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers in each price column and volume, by exact quartiles over all clean bars."""
     return outliers.iqr_outliers(clean_bars(spark, data_dir))

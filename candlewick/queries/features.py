@@ -32,6 +32,11 @@ def unscaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_table(bar_histories(spark, data_dir))
 
 
+def features_with_known_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table without each ticker's last bar, whose label of 0 is only a placeholder."""
+    return features.feature_table(bar_histories(spark, data_dir), drop_last=True)
+
+
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ranges that scale the seven continuous features."""
     ranges = fit_ranges(unscaled_features(spark, data_dir))

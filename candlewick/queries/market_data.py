@@ -4,7 +4,6 @@ import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from candlewick.operators.forest import NoTrainingRows
 from candlewick.schemas import BAR_UPDATE, MESSAGE, NUMBERED_FEATURE_ROW, RAW_BAR
@@ -42,7 +41,7 @@ def empty_without_training_rows(columns: str) -> Callable[[Query], Query]:
             try:
                 return query(spark, data_dir)
             except NoTrainingRows:
-                return empty_table(spark, StructType.fromDDL(columns))
+                return empty_table(spark, columns)
 
         return run
 

@@ -8,6 +8,7 @@ from candlewick.plans import train
 from candlewick.queries.dataset import feature_rows
 from candlewick.queries.market_data import empty_without_training_rows, location
 from candlewick.sources.storage import scratch_folder
+from candlewick.sources.tables import small_table
 
 _ROW_LABELS = "row_id long, ticker string, date date, target int"
 _IMPORTANCE = "feature string, importance double, place int"
@@ -57,9 +58,8 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     split = time_split(feature_rows(spark, data_dir))
     shares = forest.feature_importances(forest.fit_forest(split.train, n_rows=split.n_train))
     ranked = sorted(shares, key=lambda name: (-shares[name], name))
-    return spark.createDataFrame(
-        [(name, shares[name], place) for place, name in enumerate(ranked, 1)], _IMPORTANCE
-    )
+    places = [(name, shares[name], place) for place, name in enumerate(ranked, 1)]
+    return small_table(spark, places, _IMPORTANCE)
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         (fold, t.n_train, t.n_test, t.first_date, t.last_date, t.majority_share, t.accuracy)
         for fold, t in enumerate(trials, 1)
     ]
-    return spark.createDataFrame(folds, _FOLD)
+    return small_table(spark, folds, _FOLD)
 
 
 @empty_without_training_rows(train.TUNING_RESULT)
@@ -82,8 +82,8 @@ def tune_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_rows(_ELIMINATION)
 def eliminate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation accuracy as the two least useful features are dropped again and again."""
-    steps = []
-    for number, trial in enumerate(model_selection.eliminate_features(feature_rows(spark, data_dir)), 1):
-        kept = trial.settings.features
-        steps.append((number, len(kept), ",".join(kept), trial.n_train, trial.n_test, trial.accuracy))
-    return spark.createDataFrame(steps, _ELIMINATION)
+    trials, steps = model_selection.eliminate_features(feature_rows(spark, data_dir)), []
+    for number, t in enumerate(trials, 1):
+        kept = t.settings.features
+        steps.append((number, len(kept), ",".join(kept), t.n_train, t.n_test, t.accuracy))
+    return small_table(spark, steps, _ELIMINATION)

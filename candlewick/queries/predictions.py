@@ -64,7 +64,9 @@ def predicted_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.predictions_per_ticker(_predictions(spark, data_dir)).select("ticker", "place")
 
 
-def ticker_signal_series(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
+def ticker_signal_series(
+    spark: SparkSession, data_dir: str, ticker: str | None = None
+) -> DataFrame:
     """The price series with its UP and DOWN points, of every ticker or of a chosen one."""
     return reports.signal_series(_predictions(spark, data_dir), ticker)
 

@@ -14,8 +14,8 @@ WITH
 SELECT
     stage_no,
     stage,
-    ((SELECT count(*) FROM daily_bars) - sum(count(dropped.reason)) OVER (ORDER BY stage_no))::BIGINT
-        AS n_rows,
+    (SELECT count(*) FROM daily_bars)
+        - (sum(count(dropped.reason)) OVER (ORDER BY stage_no))::BIGINT AS n_rows,
     count(dropped.reason) AS n_dropped
 FROM stages LEFT JOIN dropped ON stages.reason = dropped.reason
 GROUP BY stage_no, stage

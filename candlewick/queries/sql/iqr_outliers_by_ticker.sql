@@ -1,7 +1,10 @@
 WITH
     bar_values AS ${bar_values},
     quartiles AS (
-        SELECT ticker, column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+        SELECT
+            ticker, column_name,
+            quantile_cont(value, 0.25) AS q1,
+            quantile_cont(value, 0.75) AS q3
         FROM bar_values
         GROUP BY ticker, column_name
     )

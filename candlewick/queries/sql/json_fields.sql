@@ -1,4 +1,4 @@
--- Each row of a relation named messages, with maps from its JSON keys to text and to finite numbers.
+-- Each row of a relation named messages, with maps from its JSON keys to text and finite numbers.
 WITH
     objects AS MATERIALIZED (
         SELECT

@@ -1,7 +1,8 @@
 WITH
     predictions AS (SELECT * FROM ${decode_predictions} WHERE ticker IS NOT NULL),
     newest AS (
-        SELECT DISTINCT ON (ticker) ticker, seq AS last_seq, date AS last_date, signal AS last_signal
+        SELECT DISTINCT ON (ticker)
+            ticker, seq AS last_seq, date AS last_date, signal AS last_signal
         FROM predictions
         WHERE date IS NOT NULL
         ORDER BY date DESC, seq DESC

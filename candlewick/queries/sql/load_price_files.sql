@@ -1,6 +1,9 @@
 WITH
     data_lines AS (
-        SELECT ticker, string_split(lines[1], ',') AS names, string_split(unnest(lines[2:]), ',') AS fields
+        SELECT
+            ticker,
+            string_split(lines[1], ',') AS names,
+            string_split(unnest(lines[2:]), ',') AS fields
         FROM ${price_file_lines}
     ),
     aligned AS (

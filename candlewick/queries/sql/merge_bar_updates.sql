@@ -1,5 +1,7 @@
 WITH winners AS (
-    SELECT * FROM ${valid_updates} QUALIFY update_id = max(update_id) OVER (PARTITION BY ticker, date)
+    SELECT *
+    FROM ${valid_updates}
+    QUALIFY update_id = max(update_id) OVER (PARTITION BY ticker, date)
 )
 SELECT * FROM winners
 UNION ALL

@@ -20,11 +20,12 @@ WITH
     lines AS (
         SELECT * FROM classes
         UNION ALL
-        SELECT 'macro', avg(COLUMNS(['precision', 'recall', 'f1'])), sum(support)::BIGINT FROM classes
+        SELECT 'macro', avg(COLUMNS(['precision', 'recall', 'f1'])), sum(support)::BIGINT
+        FROM classes
         UNION ALL
         SELECT
             'weighted',
-            coalesce(sum(COLUMNS(['precision', 'recall', 'f1']) * support) / nullif(sum(support), 0), 0),
+            sum(COLUMNS(['precision', 'recall', 'f1']) * support) / greatest(sum(support), 1),
             sum(support)::BIGINT
         FROM classes
     )

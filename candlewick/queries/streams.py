@@ -169,7 +169,7 @@ def run_both_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     source = open_topic(spark, scratch_folder(spark, "features"))
     consumers = Consumers.under(spark, source.location, models, scratch_folder(spark, "consumers"))
     source.append(early, "early")
-    wait_for(*consumers.start())
+    wait_for(consumers.start_scoring())
     source.append(middle, "middle")
     wait_for(consumers.start_statistics())
     source.append(late, "late")

@@ -13,10 +13,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 4
 
-# Below the first size a shuffle costs more than it saves. From the second size per core on, the
-# scan itself has enough tasks.
-_SPREAD_FROM_BYTES = 512 * 1024
-_SPREAD_UP_TO_BYTES_PER_CORE = 2 * 1024 * 1024
+# Below these sizes a shuffle costs more than it saves; above them, a scan has several tasks.
+_BYTES_WORTH_SPREADING = range(512 * 1024, 8 * 1024 * 1024)
+_MAX_SPREAD_TASKS = 32
 
 
 def get_session(app_name: str = "candlewick") -> SparkSession:
@@ -63,21 +62,23 @@ def largest_input_bytes(rows: DataFrame) -> int:
 
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether an input is worth several tasks, yet too small for its scan to make them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = largest_input_bytes(rows)
-    is_middling = _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE
-    return is_middling and len(rows.inputFiles()) < cores / 2
+    """Whether an input is worth several tasks, yet so small that Spark would give it one."""
+    return largest_input_bytes(rows) in _BYTES_WORTH_SPREADING
+
 
+def over_idle_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """A small input dealt out by its keys, one partition per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, _MAX_SPREAD_TASKS), *keys)
 
-def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Rows dealt out by a key of many values, one partition per core."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows made ready for work that costs far more than their size suggests.
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Rows made ready for costly per-row work. Large inputs and streams are left as they are."""
-    return over_all_cores(rows, key) if not rows.isStreaming and leaves_cores_idle(rows) else rows
+    Large inputs and streams are left as they are.
+    """
+    is_needed = keys and not rows.isStreaming and leaves_cores_idle(rows)
+    return over_idle_cores(rows, *keys) if is_needed else rows
 
 
 def concurrently(

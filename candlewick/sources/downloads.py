@@ -65,10 +65,10 @@ def _arrow_uri(spark: SparkSession, path: str) -> str:
 class PriceFolder:
     """A folder with one `<ticker>.csv` per ticker. Subfolders and other files are ignored."""
 
-    def __init__(self, spark: SparkSession, location: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, location: str, split_above: int = WHOLE_FILE_BYTES):
         self.spark = spark
         self.location = location
-        self._whole_file_bytes = whole_file_bytes
+        self._split_above = split_above
 
     def files(self) -> DataFrame:
         """The `path` and `size_bytes` of every price file.
@@ -90,10 +90,12 @@ class PriceFolder:
 
     def pieces(self) -> DataFrame:
         """The text of all price files. Only the large ones need a join to find their header."""
-        is_small = F.col("size_bytes") <= self._whole_file_bytes
-        small = self._scan(self.spark.read.format("binaryFile"), "content").where(is_small)
-        large = self._scan_lines(self.spark.read).where(~is_small)
-        return _pieces_of_files(small).unionByName(_pieces_of_lines(large))
+        files = self._scan(self.spark.read.format("binaryFile"), "content")
+        is_large = F.col("size_bytes") > self._split_above
+        if files.where(is_large).isEmpty():
+            return _pieces_of_files(files)
+        lines = self._scan_lines(self.spark.read).where(is_large)
+        return _pieces_of_files(files.where(~is_large)).unionByName(_pieces_of_lines(lines))
 
     def subscribe(self, max_files: int | None = None) -> DataFrame:
         """A stream of arriving files, whose micro-batches `pieces_of` can read."""
@@ -143,8 +145,8 @@ class PackedDownload:
 
     def files(self) -> DataFrame:
         """The `path` and `size_bytes` of every price file."""
-        size = F.octet_length("content").cast("long")
-        return self._rows.where(is_price_file(F.col("path"))).select("path", size.alias("size_bytes"))
+        size = F.octet_length("content").cast("long").alias("size_bytes")
+        return self._rows.where(is_price_file(F.col("path"))).select("path", size)
 
     def pieces(self) -> DataFrame:
         """The text of all price files."""
@@ -163,7 +165,7 @@ class PackedDownload:
         return self._rows.where(unportable).isEmpty()
 
     def unpack(self, folder: str) -> PriceFolder:
-        """Restore the files into a new folder, in parallel. A repeated task writes the same bytes."""
+        """Restore the files into a new folder. A repeated task just writes the same bytes."""
         if storage.exists(self.spark, folder):
             raise FileExistsError(folder)
         if not self.can_unpack():

@@ -79,15 +79,17 @@ class Output:
         """A new version to write to. It takes effect if the `with` block ends without error."""
         if number is None:
             number = max((version.number for version in self.versions()), default=0) + 1
-        folder = storage.OwnFolder(self.spark, self.location, f"v{number:09d}")
-        yield Version(self.spark, number, folder.path)
+        with storage.OwnFolder(self.spark, self.location, f"v{number:09d}") as folder:
+            yield Version(self.spark, number, folder.path)
         storage.touch(self.spark, f"{folder.path}/{_READY}")
         self._written.append(folder)
         while self._keep and len(self._written) > self._keep:
             self._written.pop(0).remove()
 
 
-def save_table(rows: DataFrame, location: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def save_table(
+    rows: DataFrame, location: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace an output by a single table, and return that table as saved."""
     with Output(rows.sparkSession, location).replace() as version:
         return version.write(name, rows, partition_by)

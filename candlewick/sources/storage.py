@@ -55,13 +55,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of path this library ever removes."""
+    """A new, uniquely named folder. It is the only kind of path this library ever removes.
+
+    As a context manager, it removes itself if the block that fills it fails.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:16]}"
         self._file_system, self._located = _locate(spark, self.path)
         self._file_system.mkdirs(self._located)
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, error_type: type | None, *_: object) -> None:
+        if error_type is not None:
+            self.remove()
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._located, True)

@@ -1,9 +1,11 @@
 """Parquet tables that change over time: by appending, year by year, or with each micro-batch."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -13,10 +15,16 @@ from candlewick.sources.outputs import Output, Version
 _ROWS = "rows"
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A handful of figures as a DataFrame. It goes through Arrow, so no Python task is started."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer recognises and removes from unions and joins."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    return small_table(spark, [], schema)
 
 
 class AppendTable:
@@ -64,9 +72,9 @@ class AppendTable:
             # A repeated micro-batch must still run, for stateful operators to commit.
             rows.write.format("noop").mode("append").save()
             return
-        pending = storage.OwnFolder(self.spark, self.location, "_pending")
-        rows.write.mode("append").parquet(pending.path)
-        storage.rename(self.spark, pending.path, target)
+        with storage.OwnFolder(self.spark, self.location, "_pending") as pending:
+            rows.write.mode("append").parquet(pending.path)
+            storage.rename(self.spark, pending.path, target)
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream's rows exactly once."""

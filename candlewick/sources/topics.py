@@ -4,15 +4,15 @@ Either kind is read as rows of `seq` and `payload`, where `seq` is unique and gi
 each ticker's messages, and is written from the rows that `encode_messages` makes.
 """
 
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from candlewick.functions.columns import named_struct
 from candlewick.schemas import MESSAGE
-from candlewick.session import leaves_cores_idle, over_all_cores
+from candlewick.session import leaves_cores_idle, over_idle_cores
 from candlewick.sources import storage
 from candlewick.sources.tables import AppendTable
 
@@ -30,7 +30,7 @@ class FolderTopic(AppendTable):
         if not storage.exists(self.spark, self.location):
             storage.make_folder(self.spark, self.location)
         messages = super().subscribe(max_files)
-        return over_all_cores(messages, "seq") if leaves_cores_idle(self.read()) else messages
+        return over_idle_cores(messages, "seq") if leaves_cores_idle(self.read()) else messages
 
     def next_seq(self) -> int:
         """The lowest `seq` that sorts after every stored message."""
@@ -50,12 +50,15 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 class KafkaTopic:
-    """A Kafka topic keyed by ticker. Needs the `spark-sql-kafka` package; delivers at least once."""
+    """A Kafka topic keyed by ticker, to which delivery is at least once.
 
-    def __init__(self, spark: SparkSession, servers: str, name: str):
+    It needs the `spark-sql-kafka` package, and passes any further `options` on to it.
+    """
+
+    def __init__(self, spark: SparkSession, servers: str, name: str, **options: str):
         self.spark = spark
         self.name = name
-        self.connection = {"kafka.bootstrap.servers": servers}
+        self.connection = {"kafka.bootstrap.servers": servers, **options}
 
     def read(self) -> DataFrame:
         """All messages that the topic retains."""
@@ -80,7 +83,7 @@ class KafkaTopic:
         writer = to_kafka_records(messages).writeStream.format("kafka").options(**self.connection)
         return writer.option("topic", self.name)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {**self.connection, "subscribe": self.name, "startingOffsets": "earliest"}
         return from_kafka_records(reader.format("kafka").options(**options).load())
 
@@ -89,8 +92,8 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port[,host:port]/name`, or else in the folder of that name."""
+    """The topic at `kafka://host:port,host:port/name?option=value`, or else in that folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **dict(parse_qsl(parts.query)))
     return FolderTopic(spark, address)

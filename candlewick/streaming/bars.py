@@ -22,7 +22,7 @@ from candlewick.sources.feature_dataset import load_scaler
 from candlewick.sources.models import load_model
 from candlewick.sources.tables import AppendTable
 from candlewick.sources.topics import open_topic
-from candlewick.streaming.runner import StreamRun, emit
+from candlewick.streaming.runner import StreamRun, emit, wait_for
 from candlewick.streaming.scoring import prediction_messages
 
 NEW_FEATURE_ROW = StructType(
@@ -32,6 +32,9 @@ NEW_FEATURE_ROW = StructType(
     ]
 )
 
+# Unless this is lowered, Spark looks up each file of a micro-batch in a task of its own.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def start_file_ingest(
     spark: SparkSession, download: str, location: str, run: StreamRun, max_files: int | None = None
@@ -46,10 +49,15 @@ def start_file_ingest(
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         emit(clean_bars(parse_bars(source.pieces_of(arrived))), table, batch_id, "clean bars")
 
-    # Left alone, Spark looks up each file of a micro-batch in a task of its own.
-    cores = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
-        return run.start_batches(source.subscribe(max_files), ingest)
+    return run.start_batches(source.subscribe(max_files), ingest)
+
+
+def ingest_files(
+    spark: SparkSession, download: str, location: str, run: StreamRun, max_files: int | None = None
+) -> None:
+    """Append the clean bars of each new price file to a table, until the stream ends."""
+    with session_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        wait_for(start_file_ingest(spark, download, location, run, max_files))
 
 
 def _follow_histories(
@@ -61,17 +69,18 @@ def _follow_histories(
 ) -> StreamingQuery:
     """Pass the features of each micro-batch's new bars to `handle`, carrying recent bars along."""
     spark = history.sparkSession
-    unused = AppendTable(spark, set_aside, REJECTED_UPDATE)
+    quarantine = AppendTable(spark, set_aside, REJECTED_UPDATE)
     state = run.carried(spark, "recent_bars", CLEAN_BAR)
     if not state.is_started():
         state.seed(new_bars.recent_bars(history))
 
     def advance(arrived: DataFrame, batch_id: int) -> None:
         with cached(new_bars.extend_histories(state.before(batch_id), arrived)) as extended:
+            unused = new_bars.unused_updates(arrived, extended)
             side_by_side(
                 spark,
                 lambda: handle(new_bars.new_bar_features(extended), batch_id),
-                lambda: emit(new_bars.unused_updates(arrived, extended), unused, batch_id, "unused bars"),
+                lambda: emit(unused, quarantine, batch_id, "unused bars"),
                 lambda: state.save(batch_id, new_bars.recent_bars(extended)),
             )
 

@@ -51,16 +51,14 @@ def start_signal_board(spark: SparkSession, source: str, location: str, run: Str
 def start_ticker_accuracy(bars: DataFrame, source: str, location: str, run: StreamRun) -> Board:
     """Keep each ticker's hit rate, judging predictions by the typed bars known at the start.
 
-    The join runs per micro-batch and not inside a stateful stream, where adaptive execution
-    would be off and could not split a crowded day.
+    The join is planned anew for each micro-batch, so it can spread whichever day is crowded then.
     """
     spark = bars.sparkSession
     moves = materialize(outcomes.next_moves(bars), "moves")
     table = LiveTable(spark, location, outcomes.TICKER_ACCURACY)
 
-    def judge(predictions: DataFrame, batch_id: int) -> None:
-        judged = outcomes.with_outcomes(predictions, moves)
+    def judge(messages: DataFrame, batch_id: int) -> None:
+        judged = outcomes.with_outcomes(decode_predictions(messages), moves)
         table.save(batch_id, outcomes.ticker_accuracy(judged, table.before(batch_id)))
 
-    predictions = decode_predictions(open_topic(spark, source).subscribe())
-    return Board(run.start_batches(predictions.select("ticker", "date", "prediction"), judge), table)
+    return Board(run.start_batches(open_topic(spark, source).subscribe(), judge), table)

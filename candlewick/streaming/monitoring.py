@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from candlewick.operators import delivery, drift
 from candlewick.operators.messages import decode_features
-from candlewick.schemas import FEATURE_PAYLOAD, MESSAGE, MODEL_FEATURES
-from candlewick.sources.tables import AppendTable, LiveTable, empty_table
+from candlewick.schemas import FEATURE_PAYLOAD, LONG, MODEL_FEATURES, record
+from candlewick.sources.tables import AppendTable, LiveTable, small_table
 from candlewick.sources.topics import open_topic
 from candlewick.streaming.boards import Board
 from candlewick.streaming.runner import StreamRun, emit
@@ -17,10 +17,12 @@ from candlewick.streaming.statistics import TotalledBatch, follow_totals
 
 log = logging.getLogger(__name__)
 
-DECODED_MESSAGE = StructType([MESSAGE["seq"], StructField("corrupt", BooleanType()), *FEATURE_PAYLOAD])
+DECODED_MESSAGE = StructType([*record(seq=LONG, corrupt=BooleanType()), *FEATURE_PAYLOAD])
 
 
-def start_decoding(spark: SparkSession, source: str, location: str, run: StreamRun) -> StreamingQuery:
+def start_decoding(
+    spark: SparkSession, source: str, location: str, run: StreamRun
+) -> StreamingQuery:
     """Append every feature message to a table as a typed row, with corrupt ones flagged."""
     decoded = decode_features(open_topic(spark, source).subscribe())
     return run.start(AppendTable(spark, location, DECODED_MESSAGE).sink(decoded))
@@ -33,7 +35,8 @@ def start_dead_letters(
     table = AppendTable(spark, location, delivery.SKIPPED_MESSAGE)
 
     def quarantine(batch: TotalledBatch) -> None:
-        emit(delivery.skipped_messages(batch.decoded, batch.running), table, batch.id, "dead letters")
+        skipped = delivery.skipped_messages(batch.decoded, batch.running)
+        emit(skipped, table, batch.id, "dead letters")
 
     messages = open_topic(spark, source).subscribe()
     return follow_totals(messages, run, quarantine, MODEL_FEATURES, keep=["corrupt", "payload"])
@@ -43,7 +46,7 @@ def start_message_counts(spark: SparkSession, source: str, location: str, run: S
     """Keep one row with the messages read, and how many of them each consumer must answer."""
     table = LiveTable(spark, location, delivery.MESSAGE_COUNTS)
     if not table.is_started():
-        table.seed(spark.sql("SELECT 0, 0, 0, 0").toDF(*table.schema.names))
+        table.seed(small_table(spark, [(0, 0, 0, 0)], table.schema))
 
     def count(batch: TotalledBatch) -> None:
         counts = delivery.count_messages(batch.decoded, batch.running, table.before(batch.id))
@@ -60,6 +63,9 @@ def start_drift_monitor(train: DataFrame, source: str, location: str, run: Strea
     compared = drift.feature_drift(open_topic(spark, source).subscribe(), baseline)
     table = LiveTable(spark, location, compared.schema.toNullable())
     if not table.is_started():
-        table.seed(drift.feature_drift(empty_table(spark, MESSAGE), baseline))
-    query = run.start_batches(compared, lambda rows, batch_id: table.save(batch_id, rows), "complete")
-    return Board(query, table)
+        table.seed(small_table(spark, [(*known, 0, None, 0) for known in baseline], table.schema))
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        table.save(batch_id, rows)
+
+    return Board(run.start_batches(compared, store, mode="complete"), table)

@@ -17,6 +17,7 @@ from candlewick.operators.messages import decode_features, encode_messages
 from candlewick.schemas import LONG, STATISTICS_PAYLOAD, TEXT, record
 from candlewick.session import cached, side_by_side
 from candlewick.sources.outputs import Output, Version
+from candlewick.sources.tables import small_table
 from candlewick.sources.topics import open_topic
 from candlewick.streaming.runner import StreamRun, emit
 
@@ -64,7 +65,8 @@ def follow_totals(
                 lambda: state.save(batch_id, running_stats.merge_totals(own.unionByName(carried))),
             )
 
-    return run.start_batches(decode_features(messages, wanted).select("seq", *wanted, *keep), advance)
+    stream = decode_features(messages, wanted).select("seq", *wanted, *keep)
+    return run.start_batches(stream, advance)
 
 
 def _statistics_messages(running: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def backfill_statistics(
     """
     history = open_topic(spark, source).read().where(F.col("seq") <= last_seq)
     decoded = decode_features(history, running_stats.INPUT_FIELDS)
-    position = spark.range(1, numPartitions=1).select(F.lit(last_seq).cast("long").alias("last_seq"))
+    position = small_table(spark, [(last_seq,)], _POSITION)
     with cached(running_stats.message_totals(decoded)) as own:
         with Output(spark, handover).replace() as version:
             messages = _statistics_messages(running_stats.running_totals(own))

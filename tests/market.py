@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from candlewick.operators.forest import ForestSettings
 from candlewick.queries.market_data import TABLES
-from candlewick.schemas import FEATURE_NAMES, PRICE_FILE_NAMES, SCALED_FEATURES
+from candlewick.schemas import FEATURE_NAMES, PRICE_COLUMNS, PRICE_FILE_NAMES, SCALED_FEATURES
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=3, min_leaf=5)
 
@@ -64,7 +64,7 @@ def day(number: int) -> datetime.date:
 
 def bar(ticker: str = "A", on: int = 0, price: float = 11.0, **changes) -> dict:
     """A valid raw bar around a price, with any values replaced."""
-    prices = {"open": price, "high": price + 1, "low": price / 2, "close": price, "adj_close": price}
+    prices = {**dict.fromkeys(PRICE_COLUMNS, price), "high": price + 1, "low": price / 2}
     return {"ticker": ticker, "date": str(day(on)), **prices, "volume": 100.0, **changes}
 
 
@@ -72,8 +72,8 @@ def feature_row(row_id: int, ticker: str, date: datetime.date, chance: random.Ra
     """A scaled feature row whose label mostly reverses the last price change."""
     values = {name: chance.random() for name in SCALED_FEATURES}
     target = int((values["price_change"] < 0.5) != (chance.random() < 0.1))
-    calendar = {"day_of_week": date.weekday(), "month": date.month}
-    return {"row_id": row_id, "date": date, "ticker": ticker, "target": target, **values, **calendar}
+    calendar = {"date": date, "day_of_week": date.weekday(), "month": date.month}
+    return {"row_id": row_id, "ticker": ticker, "target": target, **values, **calendar}
 
 
 def feature_payload(row: Mapping, **changes) -> str:
@@ -131,7 +131,8 @@ def _price_files(chance: random.Random) -> list[dict]:
 
 
 def _with_delivery_faults(payloads: list[str], chance: random.Random) -> list[dict]:
-    reordered = [json.dumps(json.loads(p), sort_keys=True, ensure_ascii=False) for p in payloads[:9]]
+    resent = map(json.loads, payloads[:9])
+    reordered = [json.dumps(fields, sort_keys=True, ensure_ascii=False) for fields in resent]
     sent = [*payloads, *reordered, *[payloads[0]] * 20, *DAMAGED_PAYLOADS, "{}"]
     numbered = messages(chance.sample(sent, len(sent)))
     return chance.sample(numbered, len(numbered))
@@ -159,8 +160,9 @@ def odd_tables() -> dict[str, list[dict]]:
     bars = [_random_bar(ticker, on, chance) for ticker, on in days]
     bars += [bar("FLAT", on, 0.1) for on in range(30)] + [bar("SHORT", on) for on in range(19)]
 
-    updated = [(t, chance.randrange(25, 75)) for t in ("HOT", "HOT", "A", "SHORT") for _ in range(20)]
-    updates = _with_faults([_random_bar(t, on, chance) for t, on in [("HOT", 30), *updated]], chance)
+    touched = ("HOT", "HOT", "A", "SHORT")
+    updated = [("HOT", 30)] + [(t, chance.randrange(25, 75)) for t in touched for _ in range(20)]
+    updates = _with_faults([_random_bar(t, on, chance) for t, on in updated], chance)
     updates += [_random_bar("NEW", on, chance) for on in range(25)]
 
     rows = [feature_row(5 * i, t, day(on), chance) for i, (t, on) in enumerate(days)]

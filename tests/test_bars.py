@@ -111,7 +111,8 @@ def test_quartiles_interpolate_and_a_value_on_a_fence_is_inside(spark):
 
 @pytest.fixture(params=["odd rows", "sample market"])
 def clean(request, spark, odd_market, test_data):
-    return clean_bars(spark, odd_market if request.param == "odd rows" else str(test_data / "sf0.01"))
+    data_dir = odd_market if request.param == "odd rows" else str(test_data / "sf0.01")
+    return clean_bars(spark, data_dir)
 
 
 def test_sketched_quartiles_keep_their_rank_error_and_counts_are_exact(clean):
@@ -142,7 +143,8 @@ def test_estimated_tickers_are_close_to_the_exact_count(clean):
 
 def test_a_constant_column_has_no_correlation_and_one_full_bin(spark):
     rows = numbers(spark, x=[1, 2, 4] * 9, y=[-2, -4, -8] * 9, flat=[0.1] * 27).repartition(4)
-    matrix = {(a, b): r for a, b, r in correlations.correlation_matrix(rows, rows.columns).collect()}
+    cells = correlations.correlation_matrix(rows, rows.columns).collect()
+    matrix = {(a, b): corr for a, b, corr in cells}
     assert matrix["x", "x"] == 1 and matrix["x", "y"] == pytest.approx(-1)
     assert {r for pair, r in matrix.items() if "flat" in pair} == {None}
     bins = sorted(histograms(rows, ["flat"], 4).collect())

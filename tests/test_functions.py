@@ -90,13 +90,15 @@ def test_a_bad_json_field_leaves_the_others_intact(spark):
 def test_exactly_one_json_object_is_accepted(spark):
     texts = ["{}", ' {"a": 1}\n', '{"a": NaN}', '{"a": -Infinity}', '{"A": 1}', '{"x": {"y": []}}']
     texts += ['{"a": 1} x', '{"a": 1}}', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1},"z": 2', "{"]
-    texts += ["{'a': 1}", '{"a": 1,}', '{"a": 01}', '{"t": "a\tb"}', "[{}]", "null", '"{}"', " ", "}"]
+    texts += ["{'a': 1}", '{"a": 1,}', '{"a": 01}', '{"t": "a\tb"}']
+    texts += ["[{}]", "null", '"{}"', " ", "}"]
     accepted = [parsed is not None for parsed in evaluate(spark, parse_a_and_t, texts)]
     assert dict(zip(texts, accepted)) == {text: is_object(text) for text in texts}
 
 
 _INTACT = '{"a": "n/a", "t": "x\\"}", "u": [1, {"v": null}], "w": 2.5e3}'
-_EDITS = st.tuples(st.integers(0, len(_INTACT)), st.integers(0, 9), st.text('{}[]",:\\ 1\n', max_size=3))
+_INSERTIONS = st.text('{}[]",:\\ 1\n', max_size=3)
+_EDITS = st.tuples(st.integers(0, len(_INTACT)), st.integers(0, 9), _INSERTIONS)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

@@ -33,7 +33,7 @@ def test_published_messages_hold_every_row_in_order(spark, odd_market, in_publis
     ]
 
 
-def test_a_second_trial_batch_arrives_after_the_first(spark, odd_market, in_publishing_order, tmp_path):
+def test_trial_batches_arrive_one_after_another(spark, odd_market, in_publishing_order, tmp_path):
     rows, topic = location(odd_market, "feature_rows"), str(tmp_path)
     n_tickers = len({row["ticker"] for row in in_publishing_order})
     for limit in (3, 2):
@@ -91,7 +91,8 @@ def test_scattered_corrections_rewrite_only_the_years_they_reach(spark, tmp_path
     corrections = [{"update_id": on, **market.bar("A", on, 30.0)} for on in (60, 100, 150, 395)]
     data_dir = market.write_folder(tmp_path, daily_bars=history, bar_updates=corrections)
     store = new_store(spark, data_dir, tmp_path)
-    untouched = {*store.features.read([2019]).inputFiles(), *store.bars.read([2019, 2021]).inputFiles()}
+    untouched = set(store.features.read([2019]).inputFiles())
+    untouched |= set(store.bars.read([2019, 2021]).inputFiles())
     store.refresh(load(spark, data_dir, "bar_updates"), "corrections")
     assert untouched < {*store.features.read().inputFiles(), *store.bars.read().inputFiles()}
     assert_same_table(store.features.read(), defined_result("refresh_features", data_dir))

@@ -57,7 +57,8 @@ def test_classification_report(spark):
         "macro": pytest.approx([7 / 12, 7 / 12, 7 / 12, 5, 0.6]),
         "weighted": pytest.approx([0.6, 0.6, 0.6, 5, 0.6]),
     }
-    assert {row[1:] for row in metrics.classification_report(judged.limit(0)).collect()} == {(0,) * 5}
+    undefined = metrics.classification_report(judged.limit(0)).collect()
+    assert {row[1:] for row in undefined} == {(0,) * 5}
 
 
 def test_full_forest_beats_guessing_on_held_out_rows(spark, test_data):
@@ -88,7 +89,7 @@ def test_neither_layout_nor_test_rows_influence_the_model(spark, rows, models):
     assert_same_table(forest.predict(rows, refitted), forest.predict(rows, reloaded))
 
 
-def test_backfilled_signals_agree_with_the_test_predictions(spark, odd_market, rows, models, tmp_path):
+def test_backfill_agrees_with_the_test_predictions(spark, odd_market, rows, models, tmp_path):
     scored = train.score_dataset(spark, location(odd_market, "feature_rows"), models, str(tmp_path))
     signals = {row.row_id: row for row in scored.collect()}
     assert set(signals) == row_ids(rows.collect())

@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.histories import Histories
-from candlewick.operators.hot_groups import find_hot_groups
+from candlewick.operators.hot_groups import find_hot_groups, salted_join
 from candlewick.operators.ordered_groups import CHUNK, LAST, MAX, MIN, SUM, OrderedGroups
-from candlewick.operators.ranking import RankIndex, end_of_first_half, numbered
+from candlewick.operators.ranking import RankIndex, end_of_first_half, near_start, numbered
 from candlewick.schemas import LONG, TEXT, record
 from candlewick.session import session_settings
 from tests.compare import assert_same_table
@@ -59,7 +59,8 @@ def test_neighbours_are_found_across_any_number_of_chunks(rows, eager_splitting,
         return {"back": F.lag("id", before).over(window), "ahead": F.lead("id", after).over(window)}
 
     histories = Histories.of(rows, OrderedGroups.of(rows, KEYS, ORDER))
-    expected = rows.withColumns({**columns(plain()), "place": F.row_number().over(plain()).cast("long")})
+    place = F.row_number().over(plain()).cast("long")
+    expected = rows.withColumns({**columns(plain()), "place": place})
     assert_same_table(histories.with_neighbours(columns, before, after, "place"), expected)
 
 
@@ -86,6 +87,20 @@ def test_small_and_even_inputs_have_no_hot_groups(spark, rows):
     assert find_hot_groups(spark.range(1_500_000).withColumn("key", F.col("id") % 50), KEYS) is None
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_matches_a_plain_join(rows, eager_splitting, how):
+    keys = ["key", "day"]
+    lookup = rows.where("day < 3").groupBy(*keys).count()
+    assert find_hot_groups(rows, keys) is not None
+    assert_same_table(salted_join(rows, lookup, keys, how), rows.join(lookup, keys, how))
+
+
+def test_the_start_of_an_order_is_narrowed_down_without_losing_a_row(spark):
+    candidates = near_start(spark.range(2_000_000), 20_000, ["id"])
+    n_rows, last_id = candidates.agg(F.count("*"), F.max("id")).first()
+    assert 20_000 <= n_rows == last_id + 1 < 80_000
+
+
 def test_a_whole_table_is_numbered_in_chunks(rows, eager_splitting):
     assert all(row.place == row.id + 1 for row in numbered(rows, ["id"]).collect())
 

@@ -31,7 +31,9 @@ def test_cleaning_filters_at_the_scan_and_merges_copies_before_the_shuffle(spark
     assert "PushedFilters: [IsNotNull" in explained
 
 
-@pytest.mark.parametrize("query", [bars.audit_daily_bars, bars.cleaning_funnel, features.correlation_matrix])
+@pytest.mark.parametrize(
+    "query", [bars.audit_daily_bars, bars.cleaning_funnel, features.correlation_matrix]
+)
 def test_many_figures_come_from_one_scan(spark, odd_market, plan, query):
     assert plan(query(spark, odd_market)).count("FileScan") == 1
 

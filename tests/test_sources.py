@@ -47,7 +47,7 @@ def test_a_real_folder_is_checked_like_a_packed_one(spark, odd_market, folder):
 
 def test_large_files_are_shared_among_tasks(spark, odd_market, folder):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        bars = read_bars(PriceFolder(spark, folder.location, whole_file_bytes=100))
+        bars = read_bars(PriceFolder(spark, folder.location, split_above=100))
         assert_same_table(bars, defined_result("load_price_files", odd_market))
 
 
@@ -73,12 +73,14 @@ def test_paths_that_no_folder_can_carry_stay_packed(spark, tmp_path, path):
 
 def test_feature_csv_is_sorted_and_loses_nothing(spark, tmp_path):
     chance = random.Random(2)
-    tickers = [*market.ODD_TICKERS, "a\nb", "a\r\nb", "\r", "back\\slash", '"', '""', "null", "#", "\t"]
+    tickers = [*market.ODD_TICKERS, "a\nb", "a\r\nb", "\r"]
+    tickers += ["back\\slash", '"', '""', "null", "#", "\t"]
     made = [market.feature_row(0, t, market.day(on), chance) for on in (2, 1) for t in tickers]
     made[0] |= {"adj_close": 5e-324, "volume": 1.7976931348623157e308}
     rows = market.table(spark, made, FEATURE_ROW)
     write_feature_csv(rows, str(tmp_path / "csv"))
-    assert sorted(read_feature_csv(spark, str(tmp_path / "csv")).collect()) == sorted(rows.collect())
+    reloaded = read_feature_csv(spark, str(tmp_path / "csv"))
+    assert sorted(reloaded.collect()) == sorted(rows.collect())
     written = []
     for part in sorted((tmp_path / "csv").glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
@@ -148,11 +150,11 @@ def test_a_repeated_batch_starts_from_the_same_live_table(spark, tmp_path):
 
 
 def test_kafka_records_keep_partition_order_and_route_by_ticker(spark):
-    topic = topics.open_topic(spark, "kafka://one:9092,two:9092/features")
-    assert (topic.name, *topic.connection.values()) == ("features", "one:9092,two:9092")
-    records = spark.sql(
-        "VALUES (0, 5L, X'C5BD'), (0, 6L, NULL), (1, 5L, X'7B7D') AS records (partition, offset, value)"
-    )
+    topic = topics.open_topic(spark, "kafka://a:9092,b:9092/features?minPartitions=9")
+    assert topic.name == "features"
+    assert topic.connection == {"kafka.bootstrap.servers": "a:9092,b:9092", "minPartitions": "9"}
+    values = spark.sql("VALUES (0, 5L, X'C5BD'), (0, 6L, NULL), (1, 5L, X'7B7D')")
+    records = values.toDF("partition", "offset", "value")
     first, second, other = topics.from_kafka_records(records).collect()
     assert first.seq < second.seq and other.seq not in (first.seq, second.seq)
     assert (first.payload, second.payload) == ("Ž", None)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -88,7 +89,8 @@ def test_statistics_worked_out_by_hand(spark):
 def test_a_constant_price_never_trends_up_however_long_it_lasts(spark):
     payload = F.lit('{"ticker": "K", "Adj Close": 0.3}').alias("payload")
     messages = spark.range(200_000).select(F.col("id").alias("seq"), payload)
-    assert running_statistics(messages).groupBy("trend_label").count().collect() == [("DOWN", 199_996)]
+    labels = running_statistics(messages).groupBy("trend_label").count()
+    assert labels.collect() == [("DOWN", 199_996)]
 
 
 def test_statistics_consumer(spark, replay, caplog):
@@ -104,10 +106,7 @@ def test_handover_seeds_the_stream_on_its_first_start_only(spark, odd_market, re
     stored, handover = location(odd_market, "feature_messages"), f"{tmp_path}/handover"
     for _ in range(2):
         statistics.backfill_statistics(spark, stored, replay.output, handover, last_seq=100)
-    replay.through(
-        "feature_messages",
-        lambda: statistics.start_statistics(spark, replay.source, replay.output, replay.run, handover),
-    )
+    replay.job("feature_messages", partial(statistics.start_statistics, handover=handover), spark)
     assert_same_table(replay.published(STATISTICS_PAYLOAD), replay.expected("running_stats_stream"))
 
 
@@ -194,15 +193,15 @@ def test_new_bar_features(spark, odd_market, replay, tmp_path):
 
 
 def test_new_bars_are_scaled_once_with_the_training_ranges(spark, odd_market, replay, tmp_path):
-    history, models, unused = clean_bars(spark, odd_market), f"{tmp_path}/models", f"{tmp_path}/unused"
+    history = clean_bars(spark, odd_market)
+    models, unused = f"{tmp_path}/models", f"{tmp_path}/unused"
     train_on_unscaled(feature_table(history), models, market.SMALL_FOREST)
-    replay.through(
-        "bar_updates",
-        lambda: bars.start_bar_scoring(history, replay.source, models, replay.output, unused, replay.run),
-    )
+    locations = (replay.source, models, replay.output, unused)
+    replay.through("bar_updates", lambda: bars.start_bar_scoring(history, *locations, replay.run))
     scaler = Scaler.from_table(spark.createDataFrame(replay.expected("fit_feature_scaler")))
     scaled = scaler.apply(spark.createDataFrame(replay.expected("new_bar_feature_stream")))
-    expected = forest.score(scaled, load_model(spark, models).model).withColumnRenamed("update_id", "seq")
+    model = load_model(spark, models).model
+    expected = forest.score(scaled.withColumnRenamed("update_id", "seq"), model)
     published = replay.published(scoring.SIGNAL_PAYLOAD).drop("date", "model_version")
     assert_same_table(published, expected.select(*published.columns))
 
