@@ -75,7 +75,12 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 
 
 def count_copies(raw: DataFrame) -> DataFrame:
-    """Each distinct raw bar with its number of `copies`."""
+    """Each distinct raw bar with its number of `copies`.
+
+    A table that is already counted is returned as it is, so several reports can share a shuffle.
+    """
+    if "copies" in raw.columns:
+        return raw
     return raw.groupBy(*BAR_COLUMNS).agg(F.count("*").alias("copies"))
 
 

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import outliers, quality
-from candlewick.operators.cleaning import clean_bars
+from candlewick.operators.cleaning import count_copies, valid_bars
 from candlewick.operators.features import feature_table
 from candlewick.operators.scaling import fit_ranges
 from candlewick.plans.profile import write_profile
@@ -36,8 +36,8 @@ def prepare_feature_dataset(
     The result holds the CSV `dataset` and its scaling `ranges`. Beside them are the quality
     reports `faults`, `funnel` and `outliers`, and the profile, all in original units.
     """
-    raw = materialize(read_bars(open_download(spark, download), largest), "raw-bars")
-    clean = materialize(clean_bars(raw), "clean-bars")
+    raw = materialize(count_copies(read_bars(open_download(spark, download), largest)), "bars")
+    clean = valid_bars(raw)
     features = materialize(feature_table(clean), "features")
     with Output(spark, output).replace() as version:
         side_by_side(

@@ -4,7 +4,8 @@ Both kinds list their price files and deliver them as the pieces that `parse_bar
 Packing pays once there are more files than a file system lists and opens with ease.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,6 +30,15 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _UNPORTABLE_PATH = r"(\A|/)(_|\.{0,2}(/|\z))|[:\p{Cntrl}]|\.crc\z"
 _MAX_PATH_BYTES = 250
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+
+class Arrivals(NamedTuple):
+    """A stream of price files, and how to turn one of its micro-batches into pieces."""
+
+    stream: DataFrame
+    pieces_of: Callable[[DataFrame], DataFrame]
+
 
 def _pieces_of_files(files: DataFrame) -> DataFrame:
     """One piece per row of `path` and `content`."""
@@ -68,7 +78,7 @@ class PriceFolder:
     def __init__(self, spark: SparkSession, location: str, split_above: int = WHOLE_FILE_BYTES):
         self.spark = spark
         self.location = location
-        self._split_above = split_above
+        self._is_large = F.col("size_bytes") > split_above
 
     def files(self) -> DataFrame:
         """The `path` and `size_bytes` of every price file.
@@ -90,31 +100,40 @@ class PriceFolder:
 
     def pieces(self) -> DataFrame:
         """The text of all price files. Only the large ones need a join to find their header."""
-        files = self._scan(self.spark.read.format("binaryFile"), "content")
-        is_large = F.col("size_bytes") > self._split_above
-        if files.where(is_large).isEmpty():
+        self._refuse_hidden_files()
+        files = self._scan_files(self.spark.read)
+        if files.where(self._is_large).isEmpty():
             return _pieces_of_files(files)
-        lines = self._scan_lines(self.spark.read).where(is_large)
-        return _pieces_of_files(files.where(~is_large)).unionByName(_pieces_of_lines(lines))
+        lines = self._scan_lines(self.spark.read).where(self._is_large)
+        return _pieces_of_files(files.where(~self._is_large)).unionByName(_pieces_of_lines(lines))
+
+    def subscribe(self, max_files: int | None = None) -> Arrivals:
+        """The files as they arrive, at most `max_files` per micro-batch.
 
-    def subscribe(self, max_files: int | None = None) -> DataFrame:
-        """A stream of arriving files, whose micro-batches `pieces_of` can read."""
-        reader = self.spark.readStream
+        They are read line by line if the folder holds a large file at the start, and else whole.
+        Both ways share one checkpoint format, so a restart may change from one to the other.
+        """
+        self._refuse_hidden_files()
+        # Copied files may keep old modification times, which must not make them count as seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        # Copied files may keep old modification times, which must not make them count as seen.
-        return self._scan_lines(reader.option("maxFileAge", "36500d"))
+        if self._scan_files(self.spark.read).where(self._is_large).isEmpty():
+            return Arrivals(self._scan_files(reader.schema(_BINARY_FILE)), _pieces_of_files)
+        return Arrivals(self._scan_lines(reader), _pieces_of_lines)
 
-    pieces_of = staticmethod(_pieces_of_lines)
+    def _refuse_hidden_files(self) -> None:
+        hidden = storage.matching(self.spark, f"{self.location}/_*{SUFFIX}")
+        if hidden:
+            raise ValueError(f"Spark skips files named like {hidden[0]}; rename or pack them")
+
+    def _scan_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return self._scan(reader.format("binaryFile"), "content")
 
     def _scan_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return self._scan(reader.format("text").option("lineSep", "\n"), "value")
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, text_column: str) -> DataFrame:
-        hidden = storage.matching(self.spark, f"{self.location}/_*{SUFFIX}")
-        if hidden:
-            raise ValueError(f"Spark skips files named like {hidden[0]}; rename or pack them")
-
         def depth(uri: Column) -> Column:
             return F.size(F.split(uri, "/+"))
 
@@ -152,11 +171,10 @@ class PackedDownload:
         """The text of all price files."""
         return _pieces_of_files(spread(self._rows, "path"))
 
-    def subscribe(self, max_files: int | None = None) -> DataFrame:
-        """A stream of arriving Parquet files, whose micro-batches `pieces_of` can read."""
-        return AppendTable(self.spark, self.location, PACKED_FILE).subscribe(max_files)
-
-    pieces_of = staticmethod(_pieces_of_files)
+    def subscribe(self, max_files: int | None = None) -> Arrivals:
+        """The files as they arrive, at most `max_files` Parquet files of them per micro-batch."""
+        packed = AppendTable(self.spark, self.location, PACKED_FILE)
+        return Arrivals(packed.subscribe(max_files), _pieces_of_files)
 
     def can_unpack(self) -> bool:
         """Whether every path stays inside the folder and is one that Spark can read back."""

@@ -103,8 +103,7 @@ class YearlyTable:
         superseded = self._folders() if years is None else years
         by_year = rows.select(*self.schema.names, F.year("date").alias("year"))
         with self._output.replace() as version:
-            # Adaptive execution splits a large year among tasks and merges small ones.
-            by_year.hint("rebalance", "year").write.partitionBy("year").parquet(version.path(_ROWS))
+            by_year.write.partitionBy("year").parquet(version.path(_ROWS))
             for year in superseded:
                 storage.make_folder(self.spark, version.path(f"{_ROWS}/year={year}"))
 

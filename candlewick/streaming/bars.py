@@ -44,12 +44,13 @@ def start_file_ingest(
     A ticker has one file and a file is never divided between micro-batches, so repeats are
     removed within each batch and no state is needed. Files must be moved in complete.
     """
-    source, table = open_download(spark, download), AppendTable(spark, location, CLEAN_BAR)
+    arrivals = open_download(spark, download).subscribe(max_files)
+    table = AppendTable(spark, location, CLEAN_BAR)
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
-        emit(clean_bars(parse_bars(source.pieces_of(arrived))), table, batch_id, "clean bars")
+        emit(clean_bars(parse_bars(arrivals.pieces_of(arrived))), table, batch_id, "clean bars")
 
-    return run.start_batches(source.subscribe(max_files), ingest)
+    return run.start_batches(arrivals.stream, ingest)
 
 
 def ingest_files(

@@ -19,6 +19,7 @@ from candlewick.queries import streams
 from candlewick.queries.bars import clean_bars
 from candlewick.queries.market_data import TABLES, load, location
 from candlewick.schemas import CLEAN_BAR, MESSAGE, REJECTED_UPDATE, STATISTICS_PAYLOAD
+from candlewick.sources import downloads
 from candlewick.sources.models import load_model
 from candlewick.sources.tables import AppendTable
 from candlewick.sources.topics import open_topic
@@ -206,9 +207,12 @@ def test_new_bars_are_scaled_once_with_the_training_ranges(spark, odd_market, re
     assert_same_table(published, expected.select(*published.columns))
 
 
-def test_each_arriving_price_file_is_ingested_once(spark, replay):
+@pytest.mark.parametrize("split_above", [downloads.WHOLE_FILE_BYTES, 9_000])
+def test_each_arriving_price_file_is_ingested_once(spark, replay, monkeypatch, split_above):
+    folder = partial(downloads.PriceFolder, split_above=split_above)
+    monkeypatch.setattr(bars, "open_download", folder)
     files = market.odd_tables()["price_files"]
-    for number, arriving in enumerate([files[2:4], files[:2], files[4:]]):
+    for number, arriving in enumerate([files[:2], files[2:4], files[4:]]):
         for file in arriving:
             target = Path(replay.source, file["path"])
             target.parent.mkdir(exist_ok=True)
