@@ -40,9 +40,10 @@ def label_columns(history: WindowSpec) -> dict[str, Column]:
 
 
 def mean_columns(history: WindowSpec) -> dict[str, Column]:
-    """The short and the long moving average of the adjusted close."""
+    """The short and the long moving average of the adjusted close, and whether both exist."""
     short, long = trailing_means("adj_close", (SHORT_WINDOW, LONG_WINDOW), history)
-    return {"ma5": short, "ma20": long}
+    warmed_up = F.lag("adj_close", WARM_UP_ROWS).over(history).isNotNull()
+    return {"ma5": short, "ma20": long, "warmed_up": warmed_up}
 
 
 def return_columns(history: WindowSpec) -> dict[str, Column]:
@@ -67,8 +68,7 @@ def same_day_columns() -> dict[str, Column]:
 
 def finish_features(windowed: DataFrame) -> DataFrame:
     """Given bars with their moving averages, drop the warm-up rows and add the other features."""
-    warmed_up = windowed.where(F.col("ma20").isNotNull())
-    return warmed_up.withColumns({**trend_columns(), **same_day_columns()})
+    return windowed.where("warmed_up").withColumns({**trend_columns(), **same_day_columns()})
 
 
 def next_day_labels(bars: Bars, drop_last: bool = False) -> DataFrame:
@@ -79,17 +79,6 @@ def next_day_labels(bars: Bars, drop_last: bool = False) -> DataFrame:
     return labelled.select("ticker", "date", "adj_close", "volume", "target", "is_last")
 
 
-def labels_with_warm_up(bars: Bars) -> DataFrame:
-    """Each bar's `target`, and as `warmed_up` whether the bar becomes a feature row."""
-
-    def columns(history: WindowSpec) -> dict[str, Column]:
-        warmed_up = F.lag("adj_close", WARM_UP_ROWS).over(history).isNotNull()
-        return {**label_columns(history), "warmed_up": warmed_up}
-
-    labelled = as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, after=1)
-    return labelled.select("target", "warmed_up")
-
-
 def moving_average_features(bars: Bars) -> DataFrame:
     """Each bar's place in its history, moving averages and trend features; null in warm-up."""
     return (
@@ -111,13 +100,13 @@ def daily_bar_features(bars: Bars) -> DataFrame:
     )
 
 
-def labelled_features(bars: Bars) -> DataFrame:
-    """The bars from each ticker's 20th on, with all their columns, the label and the features."""
+def windowed_bars(bars: Bars) -> DataFrame:
+    """Every bar with all that depends on its neighbours. Spark computes only what is then used."""
 
     def columns(history: WindowSpec) -> dict[str, Column]:
         return {**label_columns(history), **mean_columns(history), **return_columns(history)}
 
-    return finish_features(as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, after=1))
+    return as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, after=1)
 
 
 def feature_table(bars: Bars, drop_last: bool = False) -> DataFrame:
@@ -125,7 +114,7 @@ def feature_table(bars: Bars, drop_last: bool = False) -> DataFrame:
 
     A ticker's last bar has no known next price and is labelled 0; `drop_last` leaves it out.
     """
-    features = labelled_features(bars)
+    features = finish_features(windowed_bars(bars))
     if drop_last:
         features = features.where(~F.col("is_last"))
     return features.select(*FEATURE_COLUMNS)

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import percent
-from candlewick.operators.features import labels_with_warm_up
+from candlewick.operators.features import windowed_bars
 from candlewick.operators.histograms import histograms
+from candlewick.operators.histories import Bars
 
 PRICE_VOLUME_BINS = 150
 
@@ -28,12 +29,12 @@ def class_balance(features: DataFrame) -> DataFrame:
     return _with_class_percent(counts).drop("stage")
 
 
-def class_balance_by_stage(clean: DataFrame) -> DataFrame:
+def class_balance_by_stage(bars: Bars) -> DataFrame:
     """The class balance of all `labelled` bars, and of the `features` left after warm-up."""
     stages = F.when(F.col("warmed_up"), F.lit(["labelled", "features"])).otherwise(
         F.lit(["labelled"])
     )
-    staged = labels_with_warm_up(clean).withColumn("stage", F.explode(stages))
+    staged = windowed_bars(bars).withColumn("stage", F.explode(stages))
     return _with_class_percent(staged.groupBy("stage", "target").agg(F.count("*").alias("n_rows")))
 
 

@@ -8,7 +8,8 @@ from candlewick.functions.dates import leading_day
 from candlewick.functions.numbers import is_finite
 from candlewick.operators import cleaning
 from candlewick.operators.features import WARM_UP_ROWS
-from candlewick.operators.reshape import aggregate_to_rows
+from candlewick.operators.histories import Bars, as_histories
+from candlewick.operators.reshape import aggregate_to_rows, union_all
 from candlewick.schemas import BAR_COLUMNS, BAR_VALUES
 
 # From a Thursday to the Tuesday after a long weekend.
@@ -137,10 +138,10 @@ def ticker_cleaning_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_bars(clean: DataFrame) -> DataFrame:
+def conflicting_bars(bars: Bars) -> DataFrame:
     """The days on which a ticker has several clean bars, which distort labels and averages."""
-    return (
-        cleaning.count_copies(clean)
+    return union_all(
+        cleaning.count_copies(part)
         .groupBy("ticker", "date")
         .agg(
             F.sum("copies").alias("n_rows"),
@@ -149,6 +150,7 @@ def conflicting_bars(clean: DataFrame) -> DataFrame:
             F.max("adj_close").alias("max_adj_close"),
         )
         .where(F.col("n_rows") > 1)
+        for part in as_histories(bars).parts()
     )
 
 

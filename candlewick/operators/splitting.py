@@ -1,7 +1,6 @@
 """Splitting feature rows by time, so that a model is never tested on days before its training."""
 
 import datetime
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 

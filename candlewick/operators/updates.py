@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import first_breach, valid_bars
-from candlewick.operators.features import WARM_UP_ROWS, labelled_features
+from candlewick.operators.features import WARM_UP_ROWS, finish_features, windowed_bars
 from candlewick.operators.histories import Histories
 from candlewick.operators.hot_groups import salted_join
 from candlewick.operators.ordered_groups import OrderedGroups
@@ -77,6 +77,6 @@ def refreshed_features(stored: DataFrame, bars: DataFrame, days: DataFrame) -> D
     stale = days.where("stale")
     tickers = OrderedGroups.of(bars, ["ticker"], BAR_ORDER)
     needed = salted_join(bars.select(*BAR_COLUMNS), days, DAY_KEY, "inner")
-    fresh = labelled_features(Histories.of(needed, tickers)).where("stale")
+    fresh = finish_features(windowed_bars(Histories.of(needed, tickers))).where("stale")
     kept = salted_join(stored, stale, DAY_KEY, "left_anti")
     return fresh.select(*FEATURE_COLUMNS).unionByName(kept)

@@ -66,7 +66,7 @@ def ticker_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that still have several bars for one ticker after cleaning."""
-    return quality.conflicting_bars(clean_bars(spark, data_dir))
+    return quality.conflicting_bars(bar_histories(spark, data_dir))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

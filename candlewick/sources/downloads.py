@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from candlewick.functions.csv_text import non_empty_lines
+from candlewick.operators.hot_groups import is_small
 from candlewick.operators.price_text import SUFFIX, is_price_file, largest_files, parse_bars
 from candlewick.schemas import LONG, TEXT, record
 from candlewick.session import spread
@@ -23,8 +24,9 @@ from candlewick.sources.tables import AppendTable
 PACKED_FILE = record(path=TEXT, content=TEXT)
 LISTED_FILE = record(path=TEXT, size_bytes=LONG)
 
-# Larger files are read line by line, so that several tasks can share one.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# Larger files are shared among several tasks.
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
+_LINES_PER_SLICE = 5_000
 
 # Path parts that leave the folder, or that Hadoop hides, refuses or takes for checksums.
 _UNPORTABLE_PATH = r"(\A|/)(_|\.{0,2}(/|\z))|[:\p{Cntrl}]|\.crc\z"
@@ -52,19 +54,31 @@ def _pieces_of_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _in_slices(pieces: DataFrame) -> DataFrame:
+    """Long pieces cut into short ones, each with the `start` that tells it from the others."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), F.lit(_LINES_PER_SLICE))
+    sliced = F.slice("lines", F.col("start"), _LINES_PER_SLICE)
+    return pieces.withColumn("start", F.explode(starts)).withColumn("lines", sliced)
+
+
 def _pieces_of_lines(scanned: DataFrame) -> DataFrame:
-    """One piece per data line, given lines of `content` in the order a file scan yields them."""
+    """One piece per data line, given lines of `content` in the order a file scan yields them.
+
+    The header is joined to each block of a file on its own, so no key of the join is large.
+    """
     position = F.struct("block_start", F.monotonically_increasing_id().alias("in_block"))
-    lines = scanned.select(
-        "path", F.regexp_replace("content", r"\r\z", "").alias("line"), position.alias("position")
-    ).where(F.col("line") != "")
-    headers = lines.groupBy("path").agg(
-        F.min_by("line", "position").alias("header"), F.min("position").alias("header_position")
+    line = F.regexp_replace("content", r"\r\z", "")
+    lines = scanned.withColumns({"line": line, "position": position}).where(F.col("line") != "")
+    block = ["path", "block_start"]
+    headers = (
+        lines.groupBy(*block)
+        .agg(F.min(F.struct("position", "line")).alias("first"))
+        .withColumn("first", F.min("first").over(Window.partitionBy("path")))
     )
     return (
-        lines.join(headers, "path")
-        .where(F.col("position") != F.col("header_position"))
-        .select("path", "header", F.array("line").alias("lines"))
+        lines.join(headers, block)
+        .where(F.col("position") != F.col("first.position"))
+        .select("path", F.col("first.line").alias("header"), F.array("line").alias("lines"))
     )
 
 
@@ -157,9 +171,10 @@ class PriceFolder:
 class PackedDownload:
     """A download as a Parquet table with one row of `path` and `content` per file."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, split_above: int = WHOLE_FILE_BYTES):
         self.spark = spark
         self.location = location
+        self._is_large = F.octet_length("content") > split_above
         self._rows = spark.read.schema(PACKED_FILE).parquet(location)
 
     def files(self) -> DataFrame:
@@ -169,12 +184,20 @@ class PackedDownload:
 
     def pieces(self) -> DataFrame:
         """The text of all price files."""
-        return _pieces_of_files(spread(self._rows, "path"))
+        return self._pieces_of(self._rows)
 
     def subscribe(self, max_files: int | None = None) -> Arrivals:
         """The files as they arrive, at most `max_files` Parquet files of them per micro-batch."""
         packed = AppendTable(self.spark, self.location, PACKED_FILE)
-        return Arrivals(packed.subscribe(max_files), _pieces_of_files)
+        return Arrivals(packed.subscribe(max_files), self._pieces_of)
+
+    def _pieces_of(self, files: DataFrame) -> DataFrame:
+        """Pieces of packed files. Those of large files are dealt out before they are parsed."""
+        if is_small(files):
+            return spread(_in_slices(_pieces_of_files(files)), "path", "start").drop("start")
+        large = _in_slices(_pieces_of_files(files.where(self._is_large)))
+        dealt = large.repartition(self.spark.sparkContext.defaultParallelism, "path", "start")
+        return _pieces_of_files(files.where(~self._is_large)).unionByName(dealt.drop("start"))
 
     def can_unpack(self) -> bool:
         """Whether every path stays inside the folder and is one that Spark can read back."""
@@ -191,7 +214,7 @@ class PackedDownload:
         storage.make_folder(self.spark, folder)
         uri = _arrow_uri(self.spark, folder)
 
-        def write_files(rows) -> None:
+        def write_files(rows: Iterator[tuple[str, str]]) -> None:
             file_system, root = fs.FileSystem.from_uri(uri)
             for path, content in rows:
                 if "/" in path:

@@ -95,5 +95,6 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at `kafka://host:port,host:port/name?option=value`, or else in that folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **dict(parse_qsl(parts.query)))
+        options = dict(parse_qsl(parts.query))
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **options)
     return FolderTopic(spark, address)

@@ -55,7 +55,7 @@ def assert_same_table(
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
         if not pa.types.is_floating(got.type):
-            assert got.to_pylist() == wanted.to_pylist(), name
+            assert got.equals(wanted) or got.to_pylist() == wanted.to_pylist(), name
             continue
         assert got.is_null().equals(wanted.is_null()), name
         got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()

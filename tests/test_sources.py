@@ -51,6 +51,16 @@ def test_large_files_are_shared_among_tasks(spark, odd_market, folder):
         assert_same_table(bars, defined_result("load_price_files", odd_market))
 
 
+def test_a_large_packed_file_is_parsed_by_several_tasks(spark, tmp_path, eager_splitting):
+    long = "Volume\n" + "\n".join(map(str, range(40_001)))
+    packed = [{"path": "LONG.csv", "content": long}, {"path": "A.csv", "content": "Volume\n-1"}]
+    stored = location(market.write_folder(tmp_path, price_files=packed), "price_files")
+    bars = read_bars(PackedDownload(spark, stored, split_above=100))
+    parsed = bars.select("volume", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.volume for row in parsed) == list(range(-1, 40_001))
+    assert len({row.task for row in parsed if row.volume >= 0}) > 1
+
+
 def test_only_the_largest_files_are_read_on_request(folder):
     assert read_bars(folder, largest=1).select("ticker").distinct().collect() == [("[x]{y}.csv",)]
 
