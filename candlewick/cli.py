@@ -3,13 +3,16 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.forest import ForestSettings
-from candlewick.plans import end_to_end, prepare, publish, report, train
+from candlewick.operators.splitting import time_split
+from candlewick.plans import end_to_end, maintain, prepare, publish, report, train
 from candlewick.session import get_session
+from candlewick.sources.feature_dataset import read_feature_dataset
 from candlewick.sources.outputs import Output
 from candlewick.streaming import bars, boards, deduplication, monitoring, scoring, statistics
 from candlewick.streaming.consumers import Consumers
@@ -26,6 +29,34 @@ def consume(
     wait_for(*both.start())
 
 
+def compact_store(spark: SparkSession, store: str) -> None:
+    """Rewrite a store whole, so that its older folders can be expired."""
+    maintain.BarStore(spark, store).compact()
+
+
+def train_on_store(spark: SparkSession, store: str, models: str, settings: ForestSettings) -> None:
+    """Train on a store's features, and save the model with its scaling ranges."""
+    train.train_on_unscaled(maintain.BarStore(spark, store).features.read(), models, settings)
+
+
+def on_stored_bars(start: Callable) -> Callable:
+    """A stream job that takes clean bars, as one that takes the location of a store."""
+
+    @wraps(start)
+    def job(spark: SparkSession, store: str, **arguments: object) -> object:
+        return start(maintain.BarStore(spark, store).bars.read(), **arguments)
+
+    return job
+
+
+def watch_drift(
+    spark: SparkSession, dataset: str, source: str, location: str, run: StreamRun
+) -> boards.Board:
+    """Keep a table that compares the feature topic with a dataset's training rows."""
+    training_rows = time_split(read_feature_dataset(spark, dataset)).train
+    return monitoring.start_drift_monitor(training_rows, source, location, run)
+
+
 def show(spark: SparkSession, output: str, table: str, rows: int) -> None:
     """Print a table of a job's current output."""
     Output(spark, output).current().read(table).show(rows, truncate=False)
@@ -83,6 +114,18 @@ def build_parser() -> argparse.ArgumentParser:
     stream("signal-board", boards.start_signal_board, "source", "location")
     command = stream("ingest", bars.ingest_files, "download", "location")
     command.add_argument("--max-files", type=int, help="files per micro-batch")
+    stream("drift", watch_drift, "dataset", "source", "location")
+
+    batch("build-store", maintain.build_store, "download", "store")
+    batch("apply-updates", maintain.apply_updates, "store", "updates", "delivery")
+    batch("compact-store", compact_store, "store")
+    training("train-on-store", train_on_store, "store", "models")
+    for name, start, *locations in [
+        ("bar-features", bars.start_bar_features, "updates", "location", "set_aside"),
+        ("score-bars", bars.start_bar_scoring, "updates", "models", "destination", "set_aside"),
+        ("ticker-accuracy", boards.start_ticker_accuracy, "source", "location"),
+    ]:
+        stream(name, on_stored_bars(start), "store", *locations)
     return parser
 
 

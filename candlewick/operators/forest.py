@@ -10,10 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.execution import cached, spread
 from candlewick.functions.numbers import rounded
 from candlewick.functions.signals import signal_label
 from candlewick.schemas import MODEL_FEATURES
-from candlewick.session import cached, spread
 
 PROBABILITY_PLACES = 4
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.reshape import long_values
-from candlewick.sources.storage import materialize
+from candlewick.storage import materialize
 
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -66,10 +66,6 @@ class Histories:
         ordinary = _typed_with_details(raw).withColumn("_first", is_first_copy).where("_first")
         return cls(groups, ordinary.drop("_first"), hot_bars)
 
-    def parts(self) -> list[DataFrame]:
-        """The rows as tables that share no ticker, for work that can reuse their partitioning."""
-        return [self.ordinary] if self.hot is None else [self.ordinary, self.hot]
-
     def with_neighbours(
         self, columns: WindowColumns, before: int = 0, after: int = 0, place: str | None = None
     ) -> DataFrame:

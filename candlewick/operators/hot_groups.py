@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.session import largest_input_bytes
+from candlewick.execution import largest_input_bytes
 
 # Session settings: inputs below the first are not even sampled, and groups below the second are
 # never hot, whatever their share.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from candlewick.execution import spread
 from candlewick.functions.columns import all_of
 from candlewick.functions.dates import format_day, parse_day
 from candlewick.functions.json_text import parse_json_object, to_json_object
@@ -19,7 +20,6 @@ from candlewick.schemas import (
     MODEL_FEATURES,
     PREDICTION_PAYLOAD,
 )
-from candlewick.session import spread
 
 PREDICTION_FIELDS = tuple(PREDICTION_PAYLOAD.names)
 

@@ -8,10 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.execution import concurrently
 from candlewick.operators import metrics
 from candlewick.operators.forest import ForestSettings, feature_importances, fit_forest, predict
 from candlewick.operators.splitting import TimeSplit, validation_split, walk_forward_splits
-from candlewick.session import concurrently
 
 
 @dataclass(frozen=True)

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from candlewick.execution import spread
 from candlewick.functions.columns import all_of
 from candlewick.operators.hot_groups import HotGroups, find_hot_groups, group_id, one_in
-from candlewick.session import spread
-from candlewick.sources.storage import materialize
+from candlewick.storage import materialize
 
 CHUNK = "_chunk"
 
@@ -144,8 +144,8 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
     def chunk_window(self) -> WindowSpec:
-        """The window over one chunk of `chunked` rows."""
-        return Window.partitionBy(*self.keys, CHUNK).orderBy(*self.order)
+        """The window over one chunk of `chunked` rows. Leading with the chunk speeds the sort."""
+        return Window.partitionBy(CHUNK, *self.keys).orderBy(*self.order)
 
     def chunked(self, rows: DataFrame) -> DataFrame:
         """Add the chunk number, which never falls along a hot group and is 0 in any other."""

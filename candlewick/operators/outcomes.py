@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.execution import spread
 from candlewick.functions.signals import DOWN, UP
 from candlewick.operators import metrics
 from candlewick.operators.hot_groups import salted_join
 from candlewick.schemas import BAR_VALUES, DOUBLE, LONG, TEXT, record
-from candlewick.session import spread
 
 # The lower ends of the confidence bands, in percent.
 CONFIDENCE_BANDS = range(50, 100, 5)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import named_struct
 from candlewick.operators.hot_groups import is_small, one_in
 from candlewick.operators.ordered_groups import OrderedGroups
-from candlewick.sources.storage import materialize
+from candlewick.storage import materialize
 
 _BLOCK = "_block"
 _NUMBER_BLOCKS = 4096

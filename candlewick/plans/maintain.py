@@ -7,9 +7,10 @@ from pyspark.sql.types import StructField, StructType
 from candlewick.operators import updates as merging
 from candlewick.operators.cleaning import clean_bars
 from candlewick.operators.features import feature_table
-from candlewick.schemas import CLEAN_BAR, LONG, REJECTED_UPDATE, UNSCALED_FEATURE_ROW
-from candlewick.sources.storage import materialize
+from candlewick.schemas import BAR_UPDATE, CLEAN_BAR, LONG, REJECTED_UPDATE, UNSCALED_FEATURE_ROW
+from candlewick.sources.downloads import open_download, read_bars
 from candlewick.sources.tables import AppendTable, YearlyTable
+from candlewick.storage import materialize
 
 STORED_BAR = StructType([*CLEAN_BAR, StructField("update_id", LONG)])
 
@@ -56,3 +57,23 @@ class BarStore:
         if years:
             stored = self.features.read(years)
             self.features.replace(merging.refreshed_features(stored, bars, days), years)
+
+    def compact(self) -> None:
+        """Rewrite both tables whole, after which their older folders are no longer needed."""
+        for table in (self.bars, self.features):
+            table.replace(table.read())
+
+
+def build_store(spark: SparkSession, download: str, store: str) -> None:
+    """Store the clean bars and unscaled features of a download, ready to take updates."""
+    tables = BarStore(spark, store)
+    tables.load_bars(read_bars(open_download(spark, download)))
+    tables.build_features()
+
+
+def apply_updates(spark: SparkSession, store: str, updates: str, delivery: str) -> None:
+    """Merge a Parquet table of bar updates into a store's bars and features.
+
+    `delivery` names this batch of updates, so that a rerun does not quarantine its faults twice.
+    """
+    BarStore(spark, store).refresh(spark.read.schema(BAR_UPDATE).parquet(updates), delivery)

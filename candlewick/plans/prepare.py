@@ -4,16 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.execution import side_by_side
 from candlewick.operators import outliers, quality
 from candlewick.operators.cleaning import count_copies, valid_bars
 from candlewick.operators.features import feature_table
 from candlewick.operators.scaling import fit_ranges
 from candlewick.plans.profile import write_profile
-from candlewick.session import side_by_side
 from candlewick.sources.downloads import open_download, read_bars
 from candlewick.sources.feature_dataset import DATASET, RANGES, load_scaler, write_feature_csv
 from candlewick.sources.outputs import Output, Version
-from candlewick.sources.storage import materialize
+from candlewick.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +37,7 @@ def prepare_feature_dataset(
     reports `faults`, `funnel` and `outliers`, and the profile, all in original units.
     """
     raw = materialize(count_copies(read_bars(open_download(spark, download), largest)), "bars")
-    clean = valid_bars(raw)
+    clean = valid_bars(raw.drop("copies"))
     features = materialize(feature_table(clean), "features")
     with Output(spark, output).replace() as version:
         side_by_side(

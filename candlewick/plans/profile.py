@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import correlations, profiling
 from candlewick.operators.reshape import as_figures
 from candlewick.sources.outputs import Output, Version
-from candlewick.sources.storage import materialize
+from candlewick.storage import materialize
 
 
 def write_profile(features: DataFrame, version: Version) -> None:

@@ -5,16 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.execution import side_by_side
 from candlewick.operators import metrics, model_selection
 from candlewick.operators.forest import ForestSettings, fit_forest, predict, score
 from candlewick.operators.splitting import since, time_split
 from candlewick.plans.prepare import scale_and_save_ranges
-from candlewick.session import side_by_side
 from candlewick.sources.feature_dataset import read_feature_dataset
 from candlewick.sources.models import load_model, save_model
 from candlewick.sources.outputs import Output, Version, save_table
-from candlewick.sources.storage import materialize
 from candlewick.sources.tables import small_table
+from candlewick.storage import materialize
 
 log = logging.getLogger(__name__)
 

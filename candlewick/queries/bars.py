@@ -8,7 +8,7 @@ from candlewick.operators.reshape import union_all
 from candlewick.plans.maintain import BarStore
 from candlewick.queries.market_data import load, location
 from candlewick.sources.outputs import save_table
-from candlewick.sources.storage import scratch_folder
+from candlewick.storage import scratch_folder
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def ticker_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that still have several bars for one ticker after cleaning."""
-    return quality.conflicting_bars(bar_histories(spark, data_dir))
+    return quality.conflicting_bars(clean_bars(spark, data_dir))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from candlewick.queries.market_data import load, location
 from candlewick.schemas import SCALED_FEATURES
 from candlewick.sources import feature_dataset
 from candlewick.sources.outputs import Output, save_table
-from candlewick.sources.storage import scratch_folder
 from candlewick.sources.topics import open_topic
+from candlewick.storage import scratch_folder
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from candlewick.plans.profile import profile_features, profile_figures
 from candlewick.queries.bars import bar_histories
 from candlewick.sources.feature_dataset import RANGES
 from candlewick.sources.outputs import Output, save_table
-from candlewick.sources.storage import materialize, scratch_folder
+from candlewick.storage import materialize, scratch_folder
 
 
 def next_day_labels(spark: SparkSession, data_dir: str) -> DataFrame:

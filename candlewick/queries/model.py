@@ -7,8 +7,8 @@ from candlewick.operators.splitting import time_split
 from candlewick.plans import train
 from candlewick.queries.dataset import feature_rows
 from candlewick.queries.market_data import empty_without_training_rows, location
-from candlewick.sources.storage import scratch_folder
 from candlewick.sources.tables import small_table
+from candlewick.storage import scratch_folder
 
 _ROW_LABELS = "row_id long, ticker string, date date, target int"
 _IMPORTANCE = "feature string, importance double, place int"

@@ -8,7 +8,7 @@ from candlewick.plans.report import build_prediction_report, report_figures, sto
 from candlewick.queries.market_data import load, location
 from candlewick.queries.replay import caught_up, scratch_stream
 from candlewick.sources.outputs import Output
-from candlewick.sources.storage import scratch_folder
+from candlewick.storage import scratch_folder
 from candlewick.streaming import boards
 
 _TOPIC = "prediction_messages"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.sources.storage import scratch_folder
+from candlewick.storage import scratch_folder
 from candlewick.streaming.boards import Board
 from candlewick.streaming.runner import StreamRun, wait_for
 

@@ -18,9 +18,9 @@ from candlewick.queries.model import trained_models
 from candlewick.queries.replay import caught_up, scratch_stream
 from candlewick.schemas import STATISTICS_PAYLOAD
 from candlewick.sources.outputs import save_table
-from candlewick.sources.storage import materialize, scratch_folder
 from candlewick.sources.tables import AppendTable
 from candlewick.sources.topics import open_topic
+from candlewick.storage import materialize, scratch_folder
 from candlewick.streaming import bars, boards, monitoring, statistics
 from candlewick.streaming.consumers import Consumers, compare_calls
 from candlewick.streaming.deduplication import start_first_deliveries

@@ -1,21 +1,9 @@
-"""Session set-up, and ways of keeping all cores busy."""
+"""The Spark session and its settings."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-CONCURRENT_ACTIONS = 4
-
-# Below these sizes a shuffle costs more than it saves; above them, a scan has several tasks.
-_BYTES_WORTH_SPREADING = range(512 * 1024, 8 * 1024 * 1024)
-_MAX_SPREAD_TASKS = 32
+from pyspark.sql import SparkSession
 
 
 def get_session(app_name: str = "candlewick") -> SparkSession:
@@ -43,57 +31,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows inside a `with` block. Lineage is kept, so lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def largest_input_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate for the largest input of a plan; huge where it has none."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether an input is worth several tasks, yet so small that Spark would give it one."""
-    return largest_input_bytes(rows) in _BYTES_WORTH_SPREADING
-
-
-def over_idle_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """A small input dealt out by its keys, one partition per core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, _MAX_SPREAD_TASKS), *keys)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows made ready for work that costs far more than their size suggests.
-
-    Large inputs and streams are left as they are.
-    """
-    is_needed = keys and not rows.isStreaming and leaves_cores_idle(rows)
-    return over_idle_cores(rows, *keys) if is_needed else rows
-
-
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run one Spark action per item, a few at a time, and return the results in item order.
-
-    Jobs that end in a small aggregate leave most executors idle in their last stages, and
-    overlapping them fills those gaps.
-    """
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run steps that do not depend on each other `concurrently`, and wait for all of them."""
-    concurrently(spark, lambda step: step(), steps)

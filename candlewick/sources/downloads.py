@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from candlewick import storage
+from candlewick.execution import spread
 from candlewick.functions.csv_text import non_empty_lines
 from candlewick.operators.hot_groups import is_small
 from candlewick.operators.price_text import SUFFIX, is_price_file, largest_files, parse_bars
 from candlewick.schemas import LONG, TEXT, record
-from candlewick.session import spread
-from candlewick.sources import storage
 from candlewick.sources.tables import AppendTable
 
 PACKED_FILE = record(path=TEXT, content=TEXT)

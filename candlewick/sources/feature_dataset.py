@@ -7,7 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from candlewick.operators.scaling import Scaler
 from candlewick.schemas import FEATURE_NAMES, FEATURE_ROW, NUMBERED_FEATURE_ROW, SCALED_FEATURES
 from candlewick.sources.outputs import Output, Version
-from candlewick.sources.storage import materialize
+from candlewick.storage import materialize
 
 # The parts of a prepared output.
 DATASET, RANGES = "dataset", "ranges"

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from candlewick.session import concurrently
-from candlewick.sources import storage
+from candlewick import storage
+from candlewick.execution import concurrently
 
 _READY = "_READY"
 

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from candlewick.sources import storage
+from candlewick import storage
 from candlewick.sources.outputs import Output, Version
 
 _ROWS = "rows"

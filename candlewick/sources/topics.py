@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from candlewick import storage
+from candlewick.execution import leaves_cores_idle, over_idle_cores
 from candlewick.functions.columns import named_struct
 from candlewick.schemas import MESSAGE
-from candlewick.session import leaves_cores_idle, over_idle_cores
-from candlewick.sources import storage
 from candlewick.sources.tables import AppendTable
 
 _PARTITION_BITS = 16

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from candlewick.execution import cached, side_by_side
 from candlewick.operators import new_bars
 from candlewick.operators.cleaning import clean_bars
 from candlewick.operators.price_text import parse_bars
@@ -16,7 +17,7 @@ from candlewick.schemas import (
     REJECTED_UPDATE,
     UNSCALED_FEATURE_ROW,
 )
-from candlewick.session import cached, session_settings, side_by_side
+from candlewick.session import session_settings
 from candlewick.sources.downloads import open_download
 from candlewick.sources.feature_dataset import load_scaler
 from candlewick.sources.models import load_model

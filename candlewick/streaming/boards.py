@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.execution import cached
 from candlewick.operators import outcomes, running_stats
 from candlewick.operators.messages import decode_features, decode_predictions
 from candlewick.operators.reports import signal_board
 from candlewick.operators.updates import upsert
-from candlewick.session import cached
-from candlewick.sources.storage import materialize
 from candlewick.sources.tables import LiveTable
 from candlewick.sources.topics import open_topic
+from candlewick.storage import materialize
 from candlewick.streaming.runner import StreamRun
 
 

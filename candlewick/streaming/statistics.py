@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.execution import cached, side_by_side
 from candlewick.operators import running_stats
 from candlewick.operators.messages import decode_features, encode_messages
 from candlewick.schemas import LONG, STATISTICS_PAYLOAD, TEXT, record
-from candlewick.session import cached, side_by_side
 from candlewick.sources.outputs import Output, Version
 from candlewick.sources.tables import small_table
 from candlewick.sources.topics import open_topic

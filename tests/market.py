@@ -101,7 +101,8 @@ def _with_faults(bars: list[dict], chance: random.Random) -> list[dict]:
     return chance.sample(rows, len(rows))
 
 
-def _price_file(bars: list[dict], columns: Iterable[str], end: str = "\n") -> str:
+def price_file(bars: list[dict], columns: Iterable[str] = PRICE_FILE_NAMES, end: str = "\n") -> str:
+    """Raw bars as the text of a price file."""
     header = [PRICE_FILE_NAMES.get(column, column) for column in columns]
     lines = [["null" if b.get(c) is None else str(b[c]) for c in columns] for b in bars]
     return "".join(",".join(fields) + end for fields in [header, *lines])
@@ -113,18 +114,18 @@ def _price_files(chance: random.Random) -> list[dict]:
 
     usual = list(PRICE_FILE_NAMES)
     files = {
-        "BRK.B.csv": _price_file(history(), usual) + "\n\n2020-03-01,1.5,2",
-        "A#B C.csv": "\ufeff" + _price_file(history(), usual[::-1], "\r\n"),
-        "Ž+B%20 .csv": "\r\n" + _price_file(history(), [*usual, "Dividends"]),
-        "[x]{y}.csv.csv": _price_file(history(), usual) * 2,
-        "NOADJ.csv": _price_file(history(), [c for c in usual if c != "adj_close"]),
-        "TWICE.csv": _price_file(history(), [*usual, "date"]),
+        "BRK.B.csv": price_file(history(), usual) + "\n\n2020-03-01,1.5,2",
+        "A#B C.csv": "\ufeff" + price_file(history(), usual[::-1], "\r\n"),
+        "Ž+B%20 .csv": "\r\n" + price_file(history(), [*usual, "Dividends"]),
+        "[x]{y}.csv.csv": price_file(history(), usual) * 2,
+        "NOADJ.csv": price_file(history(), [c for c in usual if c != "adj_close"]),
+        "TWICE.csv": price_file(history(), [*usual, "date"]),
         "EMPTY.csv": "",
         "BLANK.csv": "\ufeff\r\n\n",
-        "HEADER.csv": _price_file([], usual),
+        "HEADER.csv": price_file([], usual),
         **dict.fromkeys(
             [".HIDDEN.csv", "UPPER.CSV", "OLD.csv.bak", "archive/OLD.csv", "year=2020/OLD.csv"],
-            _price_file(history(), usual),
+            price_file(history(), usual),
         ),
     }
     return [{"path": path, "content": content} for path, content in files.items()]

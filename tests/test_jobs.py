@@ -119,3 +119,25 @@ def test_the_whole_system_from_the_command_line(spark, odd_market, tmp_path, cap
     main(["show", run.path("prepared"), "funnel"])
     shown = capsys.readouterr().out
     assert "BRK.B" in shown and "warmed_up" in shown
+
+
+def test_a_bar_store_from_the_command_line(spark, tmp_path):
+    history = [market.bar("A", on, 10.0 + on * 7 % 5) for on in range(60)]
+    data_dir = market.write_folder(
+        tmp_path,
+        price_files=[{"path": "A.csv", "content": market.price_file(history)}],
+        daily_bars=history,
+        bar_updates=[{"update_id": on, **market.bar("A", on, 30.0)} for on in (50, 60, 61)],
+    )
+    store, updates = f"{tmp_path}/store", location(data_dir, "bar_updates")
+    models, topic, unused = (f"{tmp_path}/{name}" for name in ("models", "topic", "unused"))
+    main(["build-store", location(data_dir, "price_files"), store])
+    main(["train-on-store", store, models, "--trees", "2"])
+    main(["score-bars", store, updates, models, topic, unused, "--checkpoint", f"{tmp_path}/at"])
+    assert sorted(row.seq for row in open_topic(spark, topic).read().collect()) == [60, 61]
+
+    main(["apply-updates", store, updates, "monday"])
+    main(["compact-store", store])
+    features = BarStore(spark, store).features.read()
+    assert_same_table(features, defined_result("refresh_features", data_dir))
+    assert all("/v000000003-" in file for file in features.inputFiles())

@@ -8,12 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from candlewick import storage
 from candlewick.operators.price_text import check_headers
 from candlewick.queries import files
 from candlewick.queries.market_data import location
 from candlewick.schemas import DATE, FEATURE_NAMES, FEATURE_ROW, LONG, record
 from candlewick.session import session_settings
-from candlewick.sources import storage, topics
+from candlewick.sources import topics
 from candlewick.sources.downloads import PackedDownload, PriceFolder, open_download, read_bars
 from candlewick.sources.feature_dataset import read_feature_csv, write_feature_csv
 from candlewick.sources.outputs import Output, save_table
