@@ -46,9 +46,14 @@ class StreamRun:
 
 
 def emit(rows: DataFrame, destination: AppendTable | Topic, batch_id: int, what: str) -> None:
-    """Append a micro-batch's output under a name that a repeat of the batch would use too."""
+    """Append a micro-batch's output under a name that only a repeat of the batch would use too.
+
+    The stream's id is kept in its checkpoint, so it is the same after a restart.
+    """
+    stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     counted = Observation()
-    destination.append(rows.observe(counted, F.count("*").alias("n")), f"batch-{batch_id:09d}")
+    observed = rows.observe(counted, F.count("*").alias("n"))
+    destination.append(observed, f"batch-{batch_id:09d}-{stream_id}")
     log.info("batch %d: %d %s", batch_id, counted.get["n"], what)
 
 

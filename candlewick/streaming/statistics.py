@@ -79,7 +79,8 @@ def backfill_statistics(
     """Publish statistics for the stored messages up to `last_seq` in one batch.
 
     Each ticker's totals are saved at `handover` with that position, for `start_statistics` to go
-    on from. Every message up to `last_seq` must have arrived.
+    on from. Every message up to `last_seq` must have arrived. A rerun up to the same position
+    adds nothing to a folder topic.
     """
     history = open_topic(spark, source).read().where(F.col("seq") <= last_seq)
     decoded = decode_features(history, running_stats.INPUT_FIELDS)

@@ -100,6 +100,14 @@ def test_raw_and_clean_histories_give_the_same_features(spark, odd_market):
     )
 
 
+def test_a_ticker_that_is_hot_only_through_copies_needs_no_cuts(spark, eager_splitting):
+    raw = table(spark, [bar("A", on, 10.0 + on) for on in range(3)] * 100, RAW_BAR)
+    histories = Histories.of_raw_bars(raw)
+    labelled = features.next_day_labels(histories).orderBy("date").select("target", "is_last")
+    assert histories.groups.is_split and not histories.groups.cut_tree
+    assert labelled.collect() == [(1, False), (1, False), (0, True)]
+
+
 def test_quartiles_interpolate_and_a_value_on_a_fence_is_inside(spark):
     rows = numbers(spark, far=[1, 2, 3, 4, 100], on_fence=[1, 2, 3, 4, 7], four=[1, 2, 3, 4, None])
     assert sorted(outliers.iqr_outliers(rows, rows.columns).collect()) == [

@@ -111,6 +111,14 @@ def test_handover_seeds_the_stream_on_its_first_start_only(spark, odd_market, re
     assert_same_table(replay.published(STATISTICS_PAYLOAD), replay.expected("running_stats_stream"))
 
 
+def test_two_streams_can_share_a_destination(spark, odd_market, replay, tmp_path):
+    stored = location(odd_market, "feature_messages")
+    for name in ("one", "other"):
+        run = StreamRun(f"{tmp_path}/{name}")
+        wait_for(statistics.start_statistics(spark, stored, replay.output, run))
+    assert replay.appended(MESSAGE).count() == 2 * replay.expected("running_stats_stream").num_rows
+
+
 def test_trend_alerts(spark, replay):
     replay.job("feature_messages", statistics.start_trend_alerts, spark)
     alerts = replay.published(statistics.ALERT_PAYLOAD)
