@@ -8,7 +8,7 @@ from candlewick.functions.dates import parse_day
 from candlewick.operators.messages import decode_features, has_features, has_ticker
 from candlewick.operators.ordered_groups import MAX
 from candlewick.operators.reshape import union_all
-from candlewick.operators.running_stats import in_arrival_order, is_warm
+from candlewick.operators.running_stats import in_arrival_order, message_totals, warming_up
 from candlewick.schemas import FEATURE_COLUMNS, LONG, TEXT, record
 
 SKIPPED_MESSAGE = record(seq=LONG, consumer=TEXT, reason=TEXT, payload=TEXT)
@@ -46,10 +46,10 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
     )
 
 
-def skipped_messages(decoded: DataFrame, running: DataFrame) -> DataFrame:
+def skipped_messages(decoded: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """One row per message and consumer that does not answer it, with the first `reason`.
 
-    `running` holds the running totals of the same messages, which tell who is still warming up.
+    `carried` holds each ticker's totals before these messages.
     """
     corrupt = F.when(F.col("corrupt"), "corrupt")
     verdicts = F.array(
@@ -57,20 +57,24 @@ def skipped_messages(decoded: DataFrame, running: DataFrame) -> DataFrame:
         named_struct(consumer="statistics", reason=corrupt.when(~has_ticker(), "no_ticker")),
     )
     unusable = decoded.select("seq", F.inline(verdicts), "payload")
-    warming_up = decoded.join(running.where(~is_warm()), "seq", "left_semi").select(
+    too_early = warming_up(message_totals(decoded, keep=["payload"]), carried).select(
         "seq", F.lit("statistics").alias("consumer"), F.lit("warm_up").alias("reason"), "payload"
     )
-    return unusable.where(F.col("reason").isNotNull()).unionByName(warming_up)
+    return unusable.where(F.col("reason").isNotNull()).unionByName(too_early)
 
 
-def count_messages(decoded: DataFrame, running: DataFrame, earlier: DataFrame) -> DataFrame:
-    """One row: messages read, corrupt, scored and answered with statistics, `earlier` included."""
+def count_messages(decoded: DataFrame, carried: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row with the messages read, corrupt, scored and answered with statistics.
+
+    `carried` holds each ticker's totals before these messages, and `earlier` the counts.
+    """
     by_content = decoded.agg(
         F.count("*").alias("n_read"),
         F.count_if("corrupt").alias("n_corrupt"),
         F.count_if(has_features()).alias("n_scored"),
+        F.count_if(has_ticker()).alias("n_stats"),
     )
-    answered = running.agg(F.count_if(is_warm()).alias("n_stats"))
-    return union_all([earlier, by_content, answered]).agg(
+    too_early = warming_up(message_totals(decoded), carried).agg((-F.count("*")).alias("n_stats"))
+    return union_all([by_content, too_early, earlier]).agg(
         *[F.sum(name).alias(name) for name in MESSAGE_COUNTS.names]
     )

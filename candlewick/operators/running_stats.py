@@ -7,7 +7,7 @@ between them all continue from such rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import ratio_or_zero, rounded
@@ -104,6 +104,21 @@ def is_warm(min_points: int = MIN_POINTS) -> Column:
     return F.col("data_points") >= min_points
 
 
+def warming_up(totals: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """The messages that arrive before their ticker has enough prices to be reported.
+
+    Only a ticker's first few prices, and messages without one, can be among them. Spark drops the
+    other messages before the shuffle.
+    """
+    has_price = F.col("data_points") > 0
+    price_no = F.row_number().over(Window.partitionBy("ticker").orderBy("seq"))
+    priced, unpriced = totals.where(has_price), totals.where(~has_price)
+    first_priced = priced.withColumn("price_no", price_no).where(F.col("price_no") <= MIN_POINTS)
+    candidates = _continuing(carried, unpriced.unionByName(first_priced.drop("price_no")))
+    counted = in_arrival_order(unpriced).running(candidates, {"data_points": SUM})
+    return counted.where(F.col("seq").isNotNull() & ~is_warm()).drop(*_FOLDS)
+
+
 def statistics(
     totals: DataFrame, min_points: int = MIN_POINTS, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.execution import cached
@@ -15,6 +16,8 @@ from candlewick.sources.topics import open_topic
 from candlewick.storage import materialize
 from candlewick.streaming.runner import StreamRun
 
+_JUDGED_FIELDS = ("seq", "ticker", "date", "prediction")
+
 
 @dataclass(frozen=True)
 class Board:
@@ -51,14 +54,18 @@ def start_signal_board(spark: SparkSession, source: str, location: str, run: Str
 def start_ticker_accuracy(bars: DataFrame, source: str, location: str, run: StreamRun) -> Board:
     """Keep each ticker's hit rate, judging predictions by the typed bars known at the start.
 
-    The join is planned anew for each micro-batch, so it can spread whichever day is crowded then.
+    The join is planned anew for each micro-batch. It then takes only the moves of the days that
+    the batch spans, and can spread whichever day is crowded.
     """
     spark = bars.sparkSession
     moves = materialize(outcomes.next_moves(bars), "moves")
     table = LiveTable(spark, location, outcomes.TICKER_ACCURACY)
 
     def judge(messages: DataFrame, batch_id: int) -> None:
-        judged = outcomes.with_outcomes(decode_predictions(messages), moves)
-        table.save(batch_id, outcomes.ticker_accuracy(judged, table.before(batch_id)))
+        with cached(decode_predictions(messages).select(*_JUDGED_FIELDS)) as predictions:
+            first_day, last_day = predictions.agg(F.min("date"), F.max("date")).first()
+            in_span = moves.where(F.col("date").between(first_day, last_day))
+            judged = outcomes.with_outcomes(predictions, in_span)
+            table.save(batch_id, outcomes.ticker_accuracy(judged, table.before(batch_id)))
 
     return Board(run.start_batches(open_topic(spark, source).subscribe(), judge), table)

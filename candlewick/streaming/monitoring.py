@@ -13,7 +13,7 @@ from candlewick.sources.tables import AppendTable, LiveTable, small_table
 from candlewick.sources.topics import open_topic
 from candlewick.streaming.boards import Board
 from candlewick.streaming.runner import StreamRun, emit
-from candlewick.streaming.statistics import TotalledBatch, follow_totals
+from candlewick.streaming.statistics import FeatureBatch, follow_totals
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +34,8 @@ def start_dead_letters(
     """Append each message that a consumer leaves unanswered to a table, with the reason."""
     table = AppendTable(spark, location, delivery.SKIPPED_MESSAGE)
 
-    def quarantine(batch: TotalledBatch) -> None:
-        skipped = delivery.skipped_messages(batch.decoded, batch.running)
+    def quarantine(batch: FeatureBatch) -> None:
+        skipped = delivery.skipped_messages(batch.decoded, batch.carried)
         emit(skipped, table, batch.id, "dead letters")
 
     messages = open_topic(spark, source).subscribe()
@@ -48,8 +48,8 @@ def start_message_counts(spark: SparkSession, source: str, location: str, run: S
     if not table.is_started():
         table.seed(small_table(spark, [(0, 0, 0, 0)], table.schema))
 
-    def count(batch: TotalledBatch) -> None:
-        counts = delivery.count_messages(batch.decoded, batch.running, table.before(batch.id))
+    def count(batch: FeatureBatch) -> None:
+        counts = delivery.count_messages(batch.decoded, batch.carried, table.before(batch.id))
         log.info("batch %d: %s", batch.id, table.save(batch.id, counts).first().asDict())
 
     messages = open_topic(spark, source).subscribe()

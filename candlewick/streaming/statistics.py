@@ -27,23 +27,28 @@ _POSITION = record(last_seq=LONG)
 
 
 @dataclass(frozen=True)
-class TotalledBatch:
-    """A micro-batch of decoded messages, and each one's running totals if it names a ticker."""
+class FeatureBatch:
+    """A micro-batch of decoded feature messages, and each ticker's totals before it."""
 
     id: int
     decoded: DataFrame
-    running: DataFrame
+    carried: DataFrame
+
+    def running_totals(self) -> DataFrame:
+        """The totals up to each message of the batch that names a ticker."""
+        own = running_stats.message_totals(self.decoded)
+        return running_stats.running_totals(own, self.carried)
 
 
 def follow_totals(
     messages: DataFrame,
     run: StreamRun,
-    handle: Callable[[TotalledBatch], None],
+    handle: Callable[[FeatureBatch], None],
     fields: Sequence[str] = (),
     keep: Sequence[str] = (),
     start_from: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch of a feature stream to `handle`, with totals over all batches so far.
+    """Pass each micro-batch of a feature stream to `handle`, carrying the totals along.
 
     `fields` names further payload fields to decode, and `keep` further message columns.
     `start_from` holds the totals of messages before the stream, and counts on first start only.
@@ -58,10 +63,9 @@ def follow_totals(
         carried = state.before(batch_id)
         with cached(batch) as decoded:
             own = running_stats.message_totals(decoded)
-            running = running_stats.running_totals(own, carried)
             side_by_side(
                 spark,
-                lambda: handle(TotalledBatch(batch_id, decoded, running)),
+                lambda: handle(FeatureBatch(batch_id, decoded, carried)),
                 lambda: state.save(batch_id, running_stats.merge_totals(own.unionByName(carried))),
             )
 
@@ -107,8 +111,8 @@ def start_statistics(
         start_from = saved.read("totals", running_stats.TOTALS)
     topic = open_topic(spark, destination)
 
-    def publish(batch: TotalledBatch) -> None:
-        emit(_statistics_messages(batch.running), topic, batch.id, "statistics messages")
+    def publish(batch: FeatureBatch) -> None:
+        emit(_statistics_messages(batch.running_totals()), topic, batch.id, "statistics messages")
 
     return follow_totals(messages, run, publish, start_from=start_from)
 
@@ -120,9 +124,9 @@ def start_trend_alerts(
     topic = open_topic(spark, destination)
     state = run.carried(spark, "trends", running_stats.TREND_STATE)
 
-    def alert(batch: TotalledBatch) -> None:
+    def alert(batch: FeatureBatch) -> None:
         carried = state.before(batch.id)
-        with cached(running_stats.statistics(batch.running)) as stats:
+        with cached(running_stats.statistics(batch.running_totals())) as stats:
             with cached(running_stats.trend_changes(stats, carried)) as changes:
                 emit(encode_messages(changes, ALERT_PAYLOAD.names), topic, batch.id, "trend alerts")
                 state.save(batch.id, running_stats.next_trend_state(carried, stats, changes))

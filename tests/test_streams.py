@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import delivery, forest
 from candlewick.operators.features import feature_table
-from candlewick.operators.messages import read_payloads
+from candlewick.operators.messages import decode_features, read_payloads
 from candlewick.operators.running_stats import running_statistics
 from candlewick.operators.scaling import Scaler
 from candlewick.operators.splitting import time_split
@@ -94,6 +94,14 @@ def test_a_constant_price_never_trends_up_however_long_it_lasts(spark):
     assert labels.collect() == [("DOWN", 199_996)]
 
 
+def test_a_hot_ticker_without_prices_warms_up_to_its_fifth_price(spark, eager_splitting):
+    payloads = [json.dumps({"ticker": "A", "Adj Close": None if i % 50 else 1}) for i in range(400)]
+    sent = market.messages(payloads)
+    skipped = delivery.skipped_messages(decode_features(market.table(spark, sent, MESSAGE)))
+    too_early = skipped.where("reason = 'warm_up'").orderBy("seq").select(*MESSAGE.names)
+    assert [row.asDict() for row in too_early.collect()] == sent[:200]
+
+
 def test_statistics_consumer(spark, replay, caplog):
     with caplog.at_level(logging.INFO, "candlewick"):
         replay.job("feature_messages", statistics.start_statistics, spark)
