@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,6 @@ def concurrently(
         return [future.result() for future in running]
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run steps that do not depend on each other `concurrently`, and wait for all of them."""
-    concurrently(spark, lambda step: step(), steps)
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other `concurrently`, and return their results."""
+    return concurrently(spark, lambda step: step(), steps)

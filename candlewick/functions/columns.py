@@ -1,5 +1,6 @@
-"""Ways of putting several columns together."""
+"""Ways of making columns from plain values and from other columns."""
 
+import datetime
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -13,6 +14,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def constant(value: object) -> Column:
+    """Like `lit`, but also right for the very early dates that damaged input can hold."""
+    is_day = type(value) is datetime.date
+    return F.lit(value.isoformat()).cast("date") if is_day else F.lit(value)
+
+
 def named_struct(**fields: object) -> Column:
     """A struct of the given columns or plain values."""
-    return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
+    return F.struct(*[constant(value).alias(name) for name, value in fields.items()])

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from candlewick.functions.columns import named_struct
+from candlewick.functions.columns import constant, named_struct
 from candlewick.operators.hot_groups import is_small, one_in
 from candlewick.operators.ordered_groups import OrderedGroups
 from candlewick.storage import materialize
@@ -48,7 +48,7 @@ def at_or_before(key: Row) -> Column:
     """
     fields = key.asDict()
     leading = next(iter(fields))
-    return (F.col(leading) <= F.lit(key[0])) & (F.struct(*fields) <= named_struct(**fields))
+    return (F.col(leading) <= constant(key[0])) & (F.struct(*fields) <= named_struct(**fields))
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:

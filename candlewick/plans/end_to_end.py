@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.execution import side_by_side
 from candlewick.operators.forest import ForestSettings
 from candlewick.operators.messages import decode_predictions, read_payloads
 from candlewick.operators.reports import signal_board
@@ -36,8 +37,11 @@ def files_to_signals(
     with Output(spark, output).replace() as run:
         dataset, models, topic = run.path("prepared"), run.path("models"), run.path("features")
         prepare_feature_dataset(spark, download, dataset)
-        train_direction_model(spark, dataset, models, settings)
-        publish_feature_messages(spark, dataset, topic)
+        side_by_side(
+            spark,
+            lambda: train_direction_model(spark, dataset, models, settings),
+            lambda: publish_feature_messages(spark, dataset, topic),
+        )
         consumers = Consumers.under(spark, topic, models, run.folder)
         wait_for(*consumers.start())
         run.write("summary", ticker_summary(*consumers.outputs()))

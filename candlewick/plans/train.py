@@ -11,7 +11,7 @@ from candlewick.operators.forest import ForestSettings, fit_forest, predict, sco
 from candlewick.operators.splitting import since, time_split
 from candlewick.plans.prepare import scale_and_save_ranges
 from candlewick.sources.feature_dataset import read_feature_dataset
-from candlewick.sources.models import load_model, save_model
+from candlewick.sources.models import add_model, load_model, save_model
 from candlewick.sources.outputs import Output, Version, save_table
 from candlewick.sources.tables import small_table
 from candlewick.storage import materialize
@@ -61,9 +61,7 @@ def retrain_on_all_rows(
 ) -> Version:
     """Save a new model that has also learned from the test period, once settings are trusted."""
     model = fit_forest(since(read_feature_dataset(spark, dataset)), settings)
-    with Output(spark, models).replace() as version:
-        save_model(model, version)
-    return version
+    return add_model(spark, model, models)
 
 
 def train_on_unscaled(

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlewick.execution import side_by_side
 from candlewick.functions.dates import parse_day
 from candlewick.operators import delivery, running_stats
 from candlewick.operators.features import feature_table
+from candlewick.operators.forest import fit_forest
 from candlewick.operators.messages import decode_features, read_payloads
 from candlewick.operators.ranking import end_of_first_half
-from candlewick.operators.splitting import time_split
+from candlewick.operators.splitting import since, time_split
 from candlewick.plans import train
 from candlewick.queries.bars import clean_bars
 from candlewick.queries.dataset import feature_rows
@@ -17,6 +19,7 @@ from candlewick.queries.market_data import empty_without_training_rows, load, lo
 from candlewick.queries.model import trained_models
 from candlewick.queries.replay import caught_up, scratch_stream
 from candlewick.schemas import STATISTICS_PAYLOAD
+from candlewick.sources.models import add_model
 from candlewick.sources.outputs import save_table
 from candlewick.sources.tables import AppendTable
 from candlewick.sources.topics import open_topic
@@ -144,15 +147,23 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def score_stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions when scoring is stopped half way, and resumed with a retrained model."""
-    models = trained_models(spark, data_dir)
     early, late = _halves(load(spark, data_dir, "feature_messages"))
     source = open_topic(spark, scratch_folder(spark, "features"))
+    models = scratch_folder(spark, "models")
     topic, run = scratch_stream(spark, "predictions")
-    source.append(early, "early")
-    wait_for(start_scoring(spark, models, source.location, topic, run))
-    train.retrain_on_all_rows(spark, location(data_dir, "feature_rows"), models)
-    source.append(late, "late")
-    wait_for(start_scoring(spark, models, source.location, topic, run))
+
+    def score(messages: DataFrame, delivery_name: str) -> None:
+        source.append(messages, delivery_name)
+        wait_for(start_scoring(spark, models, source.location, topic, run))
+
+    def serve_first_model() -> None:
+        train.train_direction_model(spark, location(data_dir, "feature_rows"), models)
+        score(early, "early")
+
+    all_recent = since(feature_rows(spark, data_dir))
+    _, retrained = side_by_side(spark, serve_first_model, lambda: fit_forest(all_recent))
+    add_model(spark, retrained, models)
+    score(late, "late")
     predictions = _published(spark, topic, SIGNAL_PAYLOAD)
     return predictions.select("seq", "ticker", "model_version", "signal", "probability")
 

@@ -23,6 +23,13 @@ def save_model(model: PipelineModel, version: Version) -> None:
     model.write().session(version.spark).save(version.path(_MODEL))
 
 
+def add_model(spark: SparkSession, model: PipelineModel, location: str) -> Version:
+    """Save a model on its own as the newest version at a location."""
+    with Output(spark, location).replace() as version:
+        save_model(model, version)
+    return version
+
+
 def load_model(spark: SparkSession, location: str) -> SavedModel:
     """The newest model saved at a location."""
     version = Output(spark, location).current()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.execution import cached
+from candlewick.functions.columns import constant
 from candlewick.operators import outcomes, running_stats
 from candlewick.operators.messages import decode_features, decode_predictions
 from candlewick.operators.reports import signal_board
@@ -63,8 +64,8 @@ def start_ticker_accuracy(bars: DataFrame, source: str, location: str, run: Stre
 
     def judge(messages: DataFrame, batch_id: int) -> None:
         with cached(decode_predictions(messages).select(*_JUDGED_FIELDS)) as predictions:
-            first_day, last_day = predictions.agg(F.min("date"), F.max("date")).first()
-            in_span = moves.where(F.col("date").between(first_day, last_day))
+            span = predictions.agg(F.min("date"), F.max("date")).first()
+            in_span = moves.where(F.col("date").between(*map(constant, span)))
             judged = outcomes.with_outcomes(predictions, in_span)
             table.save(batch_id, outcomes.ticker_accuracy(judged, table.before(batch_id)))
 

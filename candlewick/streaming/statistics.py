@@ -19,6 +19,7 @@ from candlewick.schemas import LONG, STATISTICS_PAYLOAD, TEXT, record
 from candlewick.sources.outputs import Output, Version
 from candlewick.sources.tables import small_table
 from candlewick.sources.topics import open_topic
+from candlewick.storage import materialize
 from candlewick.streaming.runner import StreamRun, emit
 
 ALERT_PAYLOAD = record(ticker=TEXT, date=TEXT, trend_label=TEXT, data_points=LONG, change_no=LONG)
@@ -88,12 +89,12 @@ def backfill_statistics(
     """
     history = open_topic(spark, source).read().where(F.col("seq") <= last_seq)
     decoded = decode_features(history, running_stats.INPUT_FIELDS)
+    own = materialize(running_stats.message_totals(decoded), "history")
+    messages = _statistics_messages(running_stats.running_totals(own))
+    open_topic(spark, destination).append(messages, f"backfill-to-{last_seq}")
     position = small_table(spark, [(last_seq,)], _POSITION)
-    with cached(running_stats.message_totals(decoded)) as own:
-        with Output(spark, handover).replace() as version:
-            messages = _statistics_messages(running_stats.running_totals(own))
-            open_topic(spark, destination).append(messages, f"backfill-to-{last_seq}")
-            version.write_all({"totals": running_stats.merge_totals(own), "position": position})
+    with Output(spark, handover).replace() as version:
+        version.write_all({"totals": running_stats.merge_totals(own), "position": position})
     return version
 
 

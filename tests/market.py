@@ -179,6 +179,7 @@ def odd_tables() -> dict[str, list[dict]]:
 
     odd_fields = odd_fields[:-1] + [{"signal": "up"}, {"signal": None}, {"probability": None}]
     odd_fields += [{"prediction": 1.0}, {"prediction": 2}, {"probability": 0.25}]
+    odd_fields += [{"date": "0021-03-04"}]
     predictions = [_prediction_payload(t, on, chance) for t, on in [*days, (None, 3), ("NEW", 3)]]
     predictions += [_prediction_payload("HOT", 31, chance, **odd) for odd in odd_fields]
     return {
