@@ -3,11 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.functions.dates import leading_day
 from candlewick.operators import features
-from candlewick.operators.cleaning import first_breach, valid_bars
+from candlewick.operators.cleaning import clean_bars, first_breach, is_valid, valid_bars
+from candlewick.operators.hot_groups import find_hot_groups
 from candlewick.schemas import BAR_COLUMNS, BAR_ORDER, BAR_VALUES, MODEL_FEATURES
 
 
+def clean_latest_days(raw: DataFrame) -> DataFrame:
+    """Enough of the clean bars for `recent_bars`, without shuffling whole histories.
+
+    Ordinary tickers are cut down to their last days before repeats are removed. A hot ticker's
+    last days may be most of it, so it is cleaned in full, which spreads over all tasks.
+    """
+    hot = find_hot_groups(raw, ["ticker"])
+    is_hot = F.lit(False) if hot is None else hot.contains
+    newest_first = Window.partitionBy("ticker").orderBy(leading_day(F.col("date")).desc())
+    aged = raw.where(~is_hot & is_valid()).withColumn("age", F.dense_rank().over(newest_first))
+    latest = aged.where(F.col("age") <= features.WARM_UP_ROWS).drop("age")
+    return clean_bars(latest.unionByName(raw.where(is_hot)))
+
+
 def recent_bars(bars: DataFrame) -> DataFrame:
     """The last bars of each ticker: as many as the next bar's long average looks back.
 

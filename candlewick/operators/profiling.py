@@ -54,10 +54,9 @@ def most_frequent_ticker(rows: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n_rows"), "ticker").limit(1)
 
 
-def of_most_frequent_ticker(rows: DataFrame) -> DataFrame:
-    """That ticker's rows. It is looked up first, so that the filter reaches the scan."""
-    leader = most_frequent_ticker(rows).first()
-    return rows.where(F.col("ticker") == leader.ticker) if leader else rows
+def is_most_frequent_ticker(rows: DataFrame) -> Column:
+    """The condition for being that ticker. It is looked up now, so a filter reaches the scan."""
+    return F.col("ticker").isin([leader.ticker for leader in most_frequent_ticker(rows).collect()])
 
 
 def price_series(rows: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ from candlewick.storage import materialize
 
 def write_profile(features: DataFrame, version: Version) -> None:
     """Write each section of the profile as a table. `features` is read once per section."""
+    longest = features.where(profiling.is_most_frequent_ticker(features))
     saved = version.write_all(
         {
             "correlations": correlations.correlation_matrix(features),
             "histograms": profiling.price_volume_histograms(features),
             "class_balance": profiling.class_balance(features),
             "records_per_year": profiling.records_per_year(features),
-            "longest_history": profiling.price_series(profiling.of_most_frequent_ticker(features)),
+            "longest_history": profiling.price_series(longest),
         }
     )
     version.write("target_correlations", correlations.rank_by_target(saved["correlations"]))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import correlations, features, profiling
+from candlewick.operators.histories import Histories
 from candlewick.operators.scaling import fit_ranges
 from candlewick.plans.prepare import scale_and_save_ranges
 from candlewick.plans.profile import profile_features, profile_figures
-from candlewick.queries.bars import bar_histories
+from candlewick.queries.bars import bar_histories, clean_bars
+from candlewick.queries.market_data import load
 from candlewick.sources.feature_dataset import RANGES
 from candlewick.sources.outputs import Output, save_table
 from candlewick.storage import materialize, scratch_folder
@@ -81,9 +83,13 @@ def target_correlations_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def longest_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price and volume series of the ticker with the most feature rows."""
-    series = materialize(profiling.price_series(unscaled_features(spark, data_dir)), "series")
-    return profiling.of_most_frequent_ticker(series)
+    """The price and volume series of the ticker with the most feature rows.
+
+    That ticker also has the most clean bars, so no other ticker's history needs sorting.
+    """
+    is_longest = profiling.is_most_frequent_ticker(clean_bars(spark, data_dir))
+    history = Histories.of_raw_bars(load(spark, data_dir, "daily_bars").where(is_longest))
+    return profiling.price_series(features.feature_table(history))
 
 
 def profile_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

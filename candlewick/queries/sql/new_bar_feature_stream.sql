@@ -2,14 +2,13 @@ WITH
     known AS (SELECT * FROM ${valid_updates} UNION ALL SELECT *, NULL FROM ${clean_bars}),
     bars AS (
         SELECT *
-        FROM known AS this
-        WHERE update_id IS NULL OR NOT EXISTS (
-            SELECT 1
-            FROM known AS other
-            WHERE other.ticker = this.ticker AND other.date >= this.date
-                AND this.update_id IS NOT NULL
-                AND coalesce(other.update_id < this.update_id, true)
+        FROM known
+        WINDOW earlier AS (
+            PARTITION BY ticker
+            ORDER BY update_id NULLS FIRST
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         )
+        QUALIFY update_id IS NULL OR coalesce(date > max(date) OVER earlier, true)
     )
 SELECT
     update_id, ticker, date, adj_close, volume, volatility, ma5_ratio, ma20_ratio, ma_cross,

@@ -10,6 +10,7 @@ from candlewick.operators import delivery, running_stats
 from candlewick.operators.features import feature_table
 from candlewick.operators.forest import fit_forest
 from candlewick.operators.messages import decode_features, read_payloads
+from candlewick.operators.new_bars import clean_latest_days
 from candlewick.operators.ranking import end_of_first_half
 from candlewick.operators.splitting import since, time_split
 from candlewick.plans import train
@@ -190,7 +191,8 @@ def run_both_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_bar_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each update that continues its ticker's history with a new day."""
-    history, updates = clean_bars(spark, data_dir), location(data_dir, "bar_updates")
+    history = clean_latest_days(load(spark, data_dir, "daily_bars"))
+    updates = location(data_dir, "bar_updates")
     table, run = scratch_stream(spark, "new-features")
     wait_for(bars.start_bar_features(history, updates, table, scratch_folder(spark, "unused"), run))
     return AppendTable(spark, table, bars.NEW_FEATURE_ROW).read()
