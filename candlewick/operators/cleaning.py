@@ -4,8 +4,6 @@ Only what cannot be true is removed. A jump in price or volume is a market event
 outliers stay, and so do different bars that share a ticker and a day.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ def is_present(column: str) -> Column:
     return is_finite(F.col(column)) if column in BAR_VALUES else F.col(column).isNotNull()
 
 
-@cache
 def is_complete() -> Column:
     """Whether a raw bar has all eight values."""
     return all_of(is_present(column) for column in BAR_COLUMNS)
@@ -52,13 +49,11 @@ def rules() -> dict[str, Column]:
     }
 
 
-@cache
 def is_valid() -> Column:
     """Whether a raw bar satisfies every rule."""
     return all_of(rules().values())
 
 
-@cache
 def first_breach() -> Column:
     """The name of the first rule that a raw bar breaks, or null."""
     return F.coalesce(*[F.when(~holds, breach) for breach, holds in rules().items()])

@@ -66,6 +66,10 @@ class Histories:
         ordinary = _typed_with_details(raw).withColumn("_first", is_first_copy).where("_first")
         return cls(groups, ordinary.drop("_first"), hot_bars)
 
+    def all_rows(self) -> DataFrame:
+        """The rows of all tickers."""
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
+
     def with_neighbours(
         self, columns: WindowColumns, before: int = 0, after: int = 0, place: str | None = None
     ) -> DataFrame:

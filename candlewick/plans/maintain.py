@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from candlewick.operators import updates as merging
-from candlewick.operators.cleaning import clean_bars
 from candlewick.operators.features import feature_table
+from candlewick.operators.histories import Histories
 from candlewick.schemas import BAR_UPDATE, CLEAN_BAR, LONG, REJECTED_UPDATE, UNSCALED_FEATURE_ROW
 from candlewick.sources.downloads import open_download, read_bars
 from candlewick.sources.tables import AppendTable, YearlyTable
@@ -32,8 +32,9 @@ class BarStore:
         self.rejected = AppendTable(spark, f"{location}/rejected", REJECTED_UPDATE)
 
     def load_bars(self, raw: DataFrame) -> None:
-        """Start the bar table afresh from raw bars."""
-        self.bars.replace(clean_bars(raw).withColumn("update_id", F.lit(None).cast("long")))
+        """Start the bar table afresh from raw bars. It is stored by history, which packs well."""
+        clean = Histories.of_raw_bars(raw).all_rows()
+        self.bars.replace(clean.withColumn("update_id", F.lit(None).cast("long")))
 
     def build_features(self) -> None:
         """Compute the whole feature table from the stored bars."""

@@ -1,7 +1,8 @@
 """What the queries return, stated as plain SQL for DuckDB.
 
 The definitions favour clarity over speed and share no code with the Spark jobs, which makes them
-an independent check. Inside one, `${name}` stands for the result of `name.sql`.
+an independent check. Inside one, `${name}` stands for the result of `name.sql`. Files that are not
+named after a query hold steps that several definitions share.
 """
 
 import re
@@ -9,12 +10,12 @@ from importlib import resources
 
 
 def names() -> set[str]:
-    """The results that have a definition."""
+    """The queries and shared steps that have a definition."""
     files = (file.name for file in resources.files(__name__).iterdir())
     return {name.removesuffix(".sql") for name in files if name.endswith(".sql")}
 
 
 def definition(name: str) -> str:
-    """One self-contained statement over the tables of a market data folder."""
+    """A definition as one statement, with those that it uses filled in."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{definition(used[1])})", text)
