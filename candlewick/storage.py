@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
+from contextlib import closing
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +50,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(content)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     file_system, located = _locate(spark, source)
@@ -81,6 +91,12 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._located)
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Scratch space for a single machine, which lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="candlewick-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -88,8 +104,7 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_root().name}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -99,12 +114,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute rows once into a scratch table, for work that passes over them several times.
 
     Unlike a cache, the table outlives lost executors, and each pass reads only its own columns.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
