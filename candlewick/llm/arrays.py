@@ -42,6 +42,18 @@ def slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes
     return map(data.__getitem__, chain.from_iterable(bounds))
 
 
+def packed(lengths: np.ndarray, items: np.ndarray) -> list[bytes]:
+    """The bytes of each sequence."""
+    bounds = offsets_of(lengths) * items.itemsize
+    return list(slices(items.tobytes(), bounds[:-1], bounds[1:]))
+
+
+def unpacked(sequences: Sequence[bytes], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and items that `packed` was given."""
+    items = np.frombuffer(b"".join(sequences), dtype)
+    return np.fromiter(map(len, sequences), np.int64) // items.itemsize, items
+
+
 def first_equal(items: Iterable[Hashable]) -> np.ndarray:
     """For each item, the index of the first item that equals it."""
     return np.fromiter(map({}.setdefault, items, count()), np.int64)

@@ -1,21 +1,23 @@
 """Byte-level BPE as DuckDB queries, run by each task on its own partition."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from itertools import chain
+from itertools import chain, count, islice
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
 
-from candlewick.llm.arrays import offsets_of, owners, ranges, slices
+from candlewick.llm.arrays import offsets_of, owners, packed, ranges, unpacked
 
 TOKEN_ID = np.dtype("<u4")
 
 # Every way to write a token as two tokens. A merge's rank is the id of the token that it makes.
+# Two 32-bit numbers share a 64-bit one, so that a pair is one key, and a rank and position too.
 MERGE_TABLE = """
 CREATE TABLE merges AS
-SELECT l.id AS left_id, r.id AS right_id, cuts.id AS rank
+SELECT l.id * 4294967296 + r.id AS pair, cuts.id * 4294967296 AS shifted_rank
 FROM (SELECT id, hex, unnest(range(2, length(hex), 2)) AS cut FROM vocabulary) cuts
 JOIN vocabulary l ON l.hex = substr(cuts.hex, 1, cut)
 JOIN vocabulary r ON r.hex = substr(cuts.hex, cut + 1)
@@ -25,10 +27,10 @@ JOIN vocabulary r ON r.hex = substr(cuts.hex, cut + 1)
 # goes, the right row becomes the merged token, and the row before them learns its new neighbour.
 MERGE_TO_FIXPOINT = """
 WITH RECURSIVE tokens(word, pos, id, next_id, settled) AS (
-    SELECT word, pos, id, next_id, false FROM word_bytes
+    SELECT sequence, pos, id, next_id, false FROM word_bytes
     UNION ALL
     SELECT t.word,
-           CASE WHEN t.pos > best.pos THEN t.pos - 1 ELSE t.pos END,
+           t.pos - coalesce(t.pos > best.pos, false)::INTEGER,
            CASE WHEN t.pos = best.pos + 1 THEN best.rank ELSE t.id END,
            CASE WHEN t.pos = best.pos - 1 THEN best.rank ELSE t.next_id END,
            best.word IS NULL
@@ -36,8 +38,8 @@ WITH RECURSIVE tokens(word, pos, id, next_id, settled) AS (
     LEFT JOIN (
         SELECT word, (choice >> 32)::INTEGER AS rank, (choice & 4294967295)::INTEGER AS pos
         FROM (
-            SELECT word, min((rank::BIGINT << 32) | pos) AS choice
-            FROM tokens JOIN merges ON id = left_id AND next_id = right_id
+            SELECT word, min(shifted_rank + pos) AS choice
+            FROM tokens JOIN merges ON id * 4294967296 + next_id = pair
             WHERE NOT settled
             GROUP BY word
         )
@@ -56,11 +58,12 @@ GROUP BY sequence
 _SETTINGS = {
     "threads": 1,
     "temp_directory": "",
+    "ordered_aggregate_threshold": 8192,  # sorts of this size stay in the processor's cache
     # The queries name the small side of each join last; estimates for recursion are too rough.
     "disabled_optimizers": "join_order,build_side_probe_side",
 }
 _ROWS_PER_QUERY = 1 << 18
-_REMEMBERED_BYTES = 4 << 20
+_REMEMBERED_TOKENS = 2 << 20
 _CHUNK_BYTES = 64
 _SEAM_TOKENS = 3
 
@@ -72,35 +75,29 @@ class Codec:
         self._ranks, self._split = ranks, regex.compile(split_pattern).findall
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._word_numbers: dict[str, int] = defaultdict(count().__next__)
+        self._word_sizes, self._word_ids = np.zeros(0, np.int32), np.zeros(0, TOKEN_ID)
         self._database = duckdb.connect(config=_SETTINGS)
         ids, spellings = pa.array(ranks.values(), pa.int32()), [token.hex() for token in ranks]
         self._database.from_arrow(pa.table({"id": ids, "hex": spellings})).create("vocabulary")
         self._database.execute(MERGE_TABLE)
 
-    def close(self) -> None:
-        """Free the database."""
-        self._database.close()
-
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's token ids, packed. Only words that were not met before are merged."""
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = list(map(self._split, texts))
-        new = {word.encode(): word for word in set(chain(*split)).difference(self._known)}
-        merged = self._merge([word for word in new if len(word) <= _CHUNK_BYTES])
-        merged |= self._merge_long([word for word in new if len(word) > _CHUNK_BYTES])
-        for word, ids in merged.items():
-            self._known[new[word]] = _pack([self._ranks[word]]) if word in self._ranks else ids
-        self._known_bytes += sum(map(len, new))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        while len(self._word_ids) > _REMEMBERED_TOKENS:
+            self._forget_later_words()
+        number_of = self._word_numbers.__getitem__
+        split = (self._split(text, concurrent=False) for text in texts)
+        numbered = [np.fromiter(map(number_of, words), np.int32, len(words)) for words in split]
+        new_words = islice(self._word_numbers, len(self._word_sizes), None)
+        self._learn_words(list(map(str.encode, new_words)))
+        starts, sizes = offsets_of(self._word_sizes), self._word_sizes
+        return [self._word_ids[ranges(starts[words], sizes[words])].tobytes() for words in numbered]
 
     def decode(self, sequences: Sequence[bytes]) -> list[bytes]:
         """The bytes that each sequence of packed ids stands for."""
-        ids = np.frombuffer(b"".join(sequences), TOKEN_ID).astype(np.int32)
-        lengths = np.array([len(packed) // TOKEN_ID.itemsize for packed in sequences], np.int64)
-        rows = pa.table({"sequence": owners(lengths), "pos": ranges(0, lengths), "id": ids})
+        lengths, ids = unpacked(sequences, TOKEN_ID)
+        rows = _token_rows(lengths, id=ids)
         pieces: list[list[bytes]] = [[] for _ in sequences]
         n_found = 0
         for start in range(0, len(ids), _ROWS_PER_QUERY):
@@ -112,22 +109,37 @@ class Codec:
             raise ValueError(f"{len(ids) - n_found} token ids are not in the vocabulary")
         return list(map(b"".join, pieces))
 
+    def _forget_later_words(self) -> None:
+        """Keep the half that was met first, which holds the common words."""
+        n_kept = len(self._word_sizes) // 2
+        kept = islice(self._word_numbers.items(), n_kept)
+        self._word_numbers = defaultdict(count(n_kept).__next__, kept)
+        self._word_sizes = self._word_sizes[:n_kept]
+        self._word_ids = self._word_ids[: self._word_sizes.sum()]
+
+    def _learn_words(self, words: Sequence[bytes]) -> None:
+        merged = self._merge([word for word in words if len(word) <= _CHUNK_BYTES])
+        merged |= self._merge_long([word for word in words if len(word) > _CHUNK_BYTES])
+        # A word that is a token stays whole, whether or not merging would arrive at it.
+        merged |= {word: _pack([self._ranks[word]]) for word in merged.keys() & self._ranks.keys()}
+        sizes, ids = unpacked([merged[word] for word in words], TOKEN_ID)
+        self._word_sizes = np.concatenate((self._word_sizes, sizes), dtype=np.int32)
+        self._word_ids = np.concatenate((self._word_ids, ids))
+
     def _merge(self, words: Collection[bytes]) -> dict[bytes, bytes]:
         """The packed ids that are left of each word when no pair in it can be merged."""
         words = list(words)
-        lengths = np.array(list(map(len, words)), np.int64)
+        lengths, content = unpacked(words, np.dtype(np.uint8))
         if not words:
             return {}
         if lengths.sum() > _ROWS_PER_QUERY and len(words) > 1:
             return self._merge(words[::2]) | self._merge(words[1::2])
-        ids = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        ids = self._byte_ids[content]
         next_ids = np.roll(ids, -1)
         next_ids[offsets_of(lengths)[1:] - 1] = -1
-        places = {"word": owners(lengths).astype(np.int32), "pos": ranges(0, lengths).astype(np.int32)}
-        self._database.register("word_bytes", pa.table({**places, "id": ids, "next_id": next_ids}))
+        self._database.register("word_bytes", _token_rows(lengths, id=ids, next_id=next_ids))
         tokens = self._database.execute(MERGE_TO_FIXPOINT).fetchnumpy()
-        bounds = offsets_of(np.bincount(tokens["word"])) * TOKEN_ID.itemsize
-        return dict(zip(words, slices(_pack(tokens["id"]), bounds[:-1], bounds[1:])))
+        return dict(zip(words, packed(np.bincount(tokens["word"]), tokens["id"].astype(TOKEN_ID))))
 
     def _merge_long(self, words: Collection[bytes]) -> dict[bytes, bytes]:
         """The same as `_merge`, in linear time instead of quadratic.
@@ -168,6 +180,12 @@ class Codec:
         return b"".join(map(self._tokens.__getitem__, ids))
 
 
+def _token_rows(lengths: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per token, with the number of its `sequence` and its `pos` in that."""
+    columns = {"sequence": owners(lengths), "pos": ranges(0, lengths), **columns}
+    return pa.table({name: values.astype(np.int32) for name, values in columns.items()})
+
+
 def _pack(ids: Sequence[int] | np.ndarray) -> bytes:
     return np.asarray(ids).astype(TOKEN_ID).tobytes()
 

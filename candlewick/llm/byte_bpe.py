@@ -5,9 +5,9 @@ packed as little-endian unsigned 32-bit integers, the form in which training job
 """
 
 import base64
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.bpe_codec import TOKEN_ID, Codec
 from candlewick.llm.tables import doc_id
-from candlewick.llm.tasks import Columns, map_partitions, utf8
+from candlewick.llm.tasks import Columns, map_batches, utf8
 
 # How GPT-2 and its relatives split text into words before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _ENCODED = "doc_id long, n_tokens long, ids binary"
+_BATCH_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,11 @@ class Tokenizer:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, split_pattern)
 
+    @cached_property
+    def codec(self) -> Codec:
+        """This process's codec. The tasks that a worker runs in a row share what it has learned."""
+        return Codec(self.ranks, self.split_pattern)
+
 
 def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each row's `doc_id`, `n_tokens` and packed `ids`. No string is a special token.
@@ -88,13 +94,5 @@ def _run(
     work: Callable[[Codec, pa.RecordBatch], Columns],
     schema: str,
 ) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if (first := next(batches, None)) is None:
-            return
-        with closing(Codec(shared.value.ranks, shared.value.split_pattern)) as codec:
-            yield work(codec, first)
-            yield from (work(codec, batch) for batch in batches)
-
-    return map_partitions(rows, run, schema)
+    shared = rows.sparkSession.sparkContext.broadcast(replace(tokenizer))  # a copy has no codec
+    return map_batches(rows, lambda batch: work(shared.value.codec, batch), schema, _BATCH_BYTES)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.arrays import offsets_of, ranges, slices
+from candlewick.llm.arrays import offsets_of, packed, ranges, unpacked
 from candlewick.llm.blocks import Block, Blocks
 from candlewick.llm.hmm import Hmm
 from candlewick.llm.tables import doc_id, store
@@ -150,11 +150,9 @@ def _encode(masses: np.ndarray, train_tokens: int, block: Block, known: pa.Table
     counts, symbols = np.zeros(len(words), np.int64), np.zeros(len(words), _SYMBOL)
     counts[numbers(known, "code")] = numbers(known, "count")
     symbols[numbers(known, "code")] = numbers(known, "symbol")
-    offsets = offsets_of(lengths)
-    bounds = offsets * _SYMBOL.itemsize
 
     def per_text(per_word: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_word[codes], offsets[:-1])
+        return np.add.reduceat(per_word[codes], offsets_of(lengths)[:-1])
 
     return {
         "doc_id": block.rows["doc_id"],
@@ -164,14 +162,13 @@ def _encode(masses: np.ndarray, train_tokens: int, block: Block, known: pa.Table
         "train_tokens": np.full(len(lengths), train_tokens),
         "base_score": per_text(np.log10((counts + 1) / masses.sum())),
         "share_score": per_text(np.log10((counts + 1) / masses[symbols])),
-        "symbols": list(slices(symbols[codes].tobytes(), bounds[:-1], bounds[1:])),
+        "symbols": packed(lengths, symbols[codes]),
     }
 
 
 def _sequences(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    packed = batch["symbols"].to_pylist()
-    lengths = np.array(list(map(len, packed))) // _SYMBOL.itemsize
-    return np.frombuffer(b"".join(packed), _SYMBOL), lengths
+    lengths, symbols = unpacked(batch["symbols"].to_pylist(), _SYMBOL)
+    return symbols, lengths
 
 
 def _segments(lengths: np.ndarray, size: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from candlewick.llm import tables
-from candlewick.llm.arrays import offsets_of, owners, ranges
+from candlewick.llm.arrays import offsets_of, owners, packed, ranges, unpacked
 from candlewick.llm.bk_trees import Forest
 from candlewick.llm.components import component_roots, unite
 from candlewick.llm.tables import store, with_lookup, with_totals
@@ -135,28 +135,20 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Data
     return sized.groupBy("bucket", shard).agg(F.unhex(F.array_join(digits, "")).alias("members"))
 
 
-def _unpacked(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The number of items in each value of a binary column, and all the items."""
-    packed = column.to_pylist()
-    return np.array(list(map(len, packed))) // dtype.itemsize, np.frombuffer(b"".join(packed), dtype)
-
-
 def _members(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    sizes, values = _unpacked(batch["members"], np.dtype(">i8"))
+    sizes, values = unpacked(batch["members"].to_pylist(), np.dtype(">i8"))
     return sizes, values.astype(np.int64)
 
 
 def _grow(batch: pa.RecordBatch) -> Columns:
     forest = Forest.grow(*_members(batch))
-    nodes = np.rec.fromarrays((forest.values, forest.parents, forest.distances), _NODE).tobytes()
-    bounds = (offsets_of(forest.sizes) * _NODE.itemsize).tolist()
-    trees = [nodes[start:stop] for start, stop in zip(bounds, bounds[1:])]
-    return {"bucket": batch["bucket"], "shard": batch["shard"], "tree": trees}
+    nodes = np.rec.fromarrays((forest.values, forest.parents, forest.distances), _NODE)
+    return {"bucket": batch["bucket"], "shard": batch["shard"], "tree": packed(forest.sizes, nodes)}
 
 
 def _probe(max_distance: int, batch: pa.RecordBatch) -> Columns:
     n_probes, probes = _members(batch)
-    sizes, nodes = _unpacked(batch["tree"], _NODE)
+    sizes, nodes = unpacked(batch["tree"].to_pylist(), _NODE)
     forest = Forest(sizes, nodes["value"].copy(), nodes["parent"], nodes["distance"])
     values, index = np.unique(np.concatenate((probes, forest.values)), return_inverse=True)
     roots = np.arange(len(values))
