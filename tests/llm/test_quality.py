@@ -30,10 +30,12 @@ def test_odd_rows_borderline_texts_and_very_long_ones(spark):
     texts = [prose(chance, 49), prose(chance, 50), prose(chance, 150_000), "a\n \n \na\na \n<#> a a a"]
     texts += [f"{twice} {prose(chance, n_between)} {twice}" for n_between in (29, 30)]
     rows = [*ODD_DOCUMENTS, *enumerate(texts), (None, texts[1]), (1, texts[1]), (1, "junk")]
-    verdicts = judge_quality(documents(spark, rows)).select(BASE).collect()
-    assert in_any_order(verdicts) == in_any_order(measure(*row) for row in rows)
+    verdicts = judge_quality(documents(spark, rows))
+    assert in_any_order(verdicts.select(BASE).collect()) == in_any_order(measure(*r) for r in rows)
+    beyond_a_fence = verdicts.where("NOT base_failed AND NOT kept")
+    assert beyond_a_fence.select("doc_id", "failed_signals").collect() == [(5, ["repeated_words"])]
     kept = keep_good(documents(spark, rows)).select("doc_id", "kept").collect()
-    assert in_any_order(kept) == in_any_order((i, "theirs") for i in (1, 1, 2, 5, None))
+    assert in_any_order(kept) == in_any_order((i, "theirs") for i in (1, 1, 2, None))
 
 
 def test_no_rows_give_no_rows(spark):
