@@ -6,9 +6,14 @@ so all tasks agree on them without exchanging a dictionary.
 
 Each symbol records the words that it depends on: its own, and those that decided where it ends. A
 symbol that depends only on words inside a window is interior to it, and arises at the same place
-in every copy of that window. A window's anchor is its longest interior symbol.
+in every copy of that window.
+
+A window's anchor is its longest interior symbol, together with the words that it depends on. Those
+that depend on a third to a half of the window go first: narrower ones recur by chance, and wider
+ones serve only a few windows each.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +23,7 @@ from candlewick.llm.arrays import runs
 from candlewick.llm.words import Words
 
 _WORDS_AT_ONCE = 1 << 15
+_INDEX_BITS = 28
 # The multipliers of the SplitMix64 generator.
 _MIXERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
@@ -44,7 +50,10 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
         starts = words.starts[first : first + _WORDS_AT_ONCE + window]
         symbols = parse(words.data[starts[0] : starts[-1]].split(), np.diff(starts), window)
         longest = _longest_interior(symbols, len(starts) - 1, window)
-        names[first : first + len(longest)] = symbols.name[longest]
+        changes, n_windows = runs(longest)
+        chosen = symbols.take(longest[changes])
+        contexts = _hashes(words.phrases(first + chosen.low, chosen.high - chosen.low))
+        names[first : first + len(longest)] = np.repeat(_mix(chosen.name, contexts), n_windows)
         uses[first : first + len(longest)] = n_symbols + longest
         n_symbols += len(symbols.name)
     return names.view(np.int64), uses
@@ -57,9 +66,8 @@ def parse(words: list[bytes], n_bytes: np.ndarray, window: int) -> Symbols:
         is_settled = (symbols.low >= 0) & (symbols.high <= len(words))
         return is_settled & (symbols.high - symbols.low <= window)
 
-    names = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     places = np.arange(len(words), dtype=np.int32)
-    current = Symbols(names, n_bytes, places, places + 1)
+    current = Symbols(_hashes(words), n_bytes, places, places + 1)
     made = [current]
     while fits(current).any():
         for replace in (_replace_runs, _replace_pairs):
@@ -68,6 +76,10 @@ def parse(words: list[bytes], n_bytes: np.ndarray, window: int) -> Symbols:
     return Symbols(*map(np.concatenate, zip(*made)))
 
 
+def _hashes(strings: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64)
+
+
 def _mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     mixed = left * _MIXERS[0] + right
     mixed = (mixed ^ (mixed >> 30)) * _MIXERS[1]
@@ -105,11 +117,12 @@ def _replace_pairs(symbols: Symbols, step: int) -> tuple[Symbols, np.ndarray]:
 
 def _longest_interior(symbols: Symbols, n_words: int, window: int) -> np.ndarray:
     """The index of each window's anchor, found by growing all windows one word at a time."""
-    ranks = symbols.n_bytes << 32 | np.arange(len(symbols.name))
     widths = symbols.high - symbols.low
+    preference = np.where(2 * widths > window, 1, 2) * (3 * widths >= window)
+    ranks = (preference << 32 | symbols.n_bytes) << _INDEX_BITS | np.arange(len(widths))
     best = ranks[:n_words]
     for width in range(2, window + 1):
         best = np.maximum(best[:-1], best[1:])
         entering = np.flatnonzero(widths == width)
         np.maximum.at(best, symbols.low[entering], ranks[entering])
-    return best & 0xFFFFFFFF
+    return best & (1 << _INDEX_BITS) - 1
