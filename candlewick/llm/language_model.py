@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.arrays import offsets_of, packed, ranges, unpacked
@@ -71,10 +71,9 @@ def score_documents(
     """
     rows = documents.select(doc_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8("text"))
     blocks = Blocks.of(rows, _BLOCK_BYTES)
-    entries = store(blocks.map(_tally, "block long, code int, word binary, n long"), "block-words")
-    vocabulary = _vocabulary(entries, settings.common_words)
-    masses, train_tokens = _symbol_masses(vocabulary)
-    known = entries.join(vocabulary.hint("shuffle_hash"), "word").drop("word", "n")
+    known = _with_symbols(_known_words(blocks), settings.common_words)
+    masses, train_tokens = _symbol_masses(known.where("is_first"))
+    known = known.select("block", "code", "count", "symbol")
     encoded = store(blocks.map_with(known, partial(_encode, masses, train_tokens), _ENCODED), "symbols")
     hmm = train(encoded.where(~F.col("held_out")).select("symbols"), masses, settings)
     scored = map_batches(encoded, partial(_score, hmm), f"{_BASE}, score double", _SCORING_BYTES)
@@ -121,17 +120,31 @@ def _tally(block: Block) -> Columns:
     }
 
 
-def _vocabulary(entries: DataFrame, common_words: int) -> DataFrame:
-    """Every training `word` with its `count` and `symbol`."""
-    counted = entries.where(F.col("n") > 0).groupBy("word").agg(F.sum("n").alias("count"))
-    counted = store(counted, "vocabulary").withColumn("hash", F.xxhash64("word"))
-    # Words can be any length, so only their hashes are collected.
-    common = counted.select("hash", "count").orderBy(F.desc("count"), "hash").limit(common_words)
+def _known_words(blocks: Blocks) -> DataFrame:
+    """The `code` in each `block` of every training word, with its `count` in the whole corpus.
+
+    The rows that are a word's `is_first` make up the vocabulary. Even the commonest word is only
+    one row per block, among the many thousands that each block sends.
+    """
+    by_word = Window.partitionBy("word")
+    counted = blocks.map(_tally, "block long, code int, word binary, n long").select(
+        "block",
+        "code",
+        F.hash("word").alias("hash"),
+        F.sum("n").over(by_word).alias("count"),
+        (F.col("block") == F.min("block").over(by_word)).alias("is_first"),
+    )
+    return store(counted.where(F.col("count") > 0), "known-words")
+
+
+def _with_symbols(known: DataFrame, common_words: int) -> DataFrame:
+    """Add each word's `symbol`. A word that has a common word's hash simply shares its symbol."""
+    common = known.where("is_first").orderBy(F.desc("count"), "hash").limit(common_words)
     hashes = np.unique(numbers(common.toArrow(), "hash"))
     symbols = pa.table({"hash": hashes, "own": _COUNT_BANDS + np.arange(len(hashes))})
-    symbol = F.coalesce("own", F.length(F.bin("count")) - 1).cast("int").alias("symbol")
-    joined = counted.join(F.broadcast(entries.sparkSession.createDataFrame(symbols)), "hash", "left")
-    return joined.select("word", "count", symbol)
+    symbol = F.coalesce("own", F.length(F.bin("count")) - 1).cast("int")
+    joined = known.join(F.broadcast(known.sparkSession.createDataFrame(symbols)), "hash", "left")
+    return joined.withColumn("symbol", symbol)
 
 
 def _symbol_masses(vocabulary: DataFrame) -> tuple[np.ndarray, int]:
