@@ -1,18 +1,29 @@
 """Pearson correlations between columns without nulls, each set in a single pass."""
 
 from collections.abc import Sequence
+from itertools import product, zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.columns import named_struct
 from candlewick.operators.ranking import top
-from candlewick.operators.reshape import long_values
 from candlewick.schemas import BAR_VALUES, MODEL_FEATURES
 
 # From this correlation on, a column says nothing that the other one does not.
 REDUNDANT_FROM = 0.99
 
 
+def _partners(left: Sequence[str], right: Sequence[str]) -> dict[str, list[str]]:
+    """Each unordered pair once, listed under whichever of its columns has fewer so far."""
+    partners: dict[str, list[str]] = {name: [] for name in (*left, *right)}
+    for a, b in product(left, right):
+        if a != b and a not in partners[b] and b not in partners[a]:
+            holder, other = sorted((a, b), key=lambda name: len(partners[name]))
+            partners[holder].append(other)
+    return partners
+
+
 def correlations(
     rows: DataFrame, left: Sequence[str], right: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -22,16 +33,33 @@ def correlations(
     merged variance is seldom exactly zero. Each column is aggregated as a group of its own, as a
     single aggregate of all pairs is too wide for Spark to compile well.
     """
-    value = F.col("value")
+    partners, value = _partners(left, right), F.col("value")
+    slots = [f"partner_{i}" for i in range(max(1, *map(len, partners.values())))]
+    per_column = [
+        named_struct(
+            column_name=name,
+            **{
+                slot: (F.col(column) if column else F.lit(None)).cast("double")
+                for slot, column in zip_longest(["value", *slots], [name, *others])
+            },
+        )
+        for name, others in partners.items()
+    ]
     moments = F.struct(
         F.when(F.min(value) < F.max(value), F.stddev_pop(value)).alias("spread"),
-        F.array(*[F.covar_pop(value, F.col(name)) for name in right]).alias("covariances"),
+        F.array(*[F.covar_pop(value, F.col(slot)) for slot in slots]).alias("covariances"),
     )
-    a, b = (F.try_element_at("moments", F.col(side)) for side in ("col_a", "col_b"))
-    corr = F.try_divide(a["covariances"][F.col("position")], a["spread"] * b["spread"])
-    with_itself = F.when((F.col("col_a") == F.col("col_b")) & corr.isNotNull(), 1.0)
+    partners_of = F.map_from_arrays(F.lit(list(partners)), F.lit(list(partners.values())))
+
+    def covariance(holder: str, other: str) -> Column:
+        slot = F.array_position(partners_of[F.col(holder)], F.col(other)).cast("int")
+        return F.get(F.try_element_at("moments", F.col(holder))["covariances"], slot - 1)
+
+    a, b = (F.try_element_at("moments", F.col(side))["spread"] for side in ("col_a", "col_b"))
+    corr = F.try_divide(F.coalesce(covariance("col_a", "col_b"), covariance("col_b", "col_a")), a * b)
+    with_itself = F.when((F.col("col_a") == F.col("col_b")) & (a > 0), 1.0)
     return (
-        long_values(rows, list(dict.fromkeys([*left, *right])), keep=[*by, *right])
+        rows.select(*by, F.inline(F.array(*per_column)))
         .groupBy(*by, "column_name")
         .agg(F.count("*").alias("n_rows"), moments.alias("moments"))
         .groupBy(*by)
@@ -40,7 +68,7 @@ def correlations(
             F.map_from_entries(F.collect_list(F.struct("column_name", "moments"))).alias("moments"),
         )
         .withColumn("col_a", F.explode(F.lit(list(left))))
-        .select("*", F.posexplode(F.lit(list(right))).alias("position", "col_b"))
+        .withColumn("col_b", F.explode(F.lit(list(right))))
         .select(*by, "n_rows", "col_a", "col_b", with_itself.otherwise(corr).alias("corr"))
     )
 

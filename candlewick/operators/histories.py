@@ -10,6 +10,7 @@ from candlewick.operators.cleaning import valid_bars
 from candlewick.operators.hot_groups import find_hot_groups
 from candlewick.operators.ordered_groups import CHUNK, SUM, OrderedGroups, sample_for_cuts
 from candlewick.schemas import BAR_COLUMNS, BAR_ORDER
+from candlewick.storage import materialize
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -88,7 +89,7 @@ class Histories:
     def _across_chunks(
         self, columns: WindowColumns, before: int, after: int, place: str | None
     ) -> DataFrame:
-        """The hot rows, windowed chunk by chunk.
+        """The hot rows, windowed chunk by chunk in one pass that is then stored.
 
         Seam rows have a neighbour in another chunk. They are computed apart, among the few edge
         rows on both sides of each cut, which are all that they can see.
@@ -99,20 +100,17 @@ class Histories:
         def near_cut(from_start: int, from_end: int) -> Column:
             return (rank <= from_start) | F.lead(CHUNK, from_end).over(window).isNull()
 
-        marks = {_RANK: rank, _SEAM: near_cut(before, after)}
-        inside = chunked.withColumns({**columns(window), **marks}).where(~F.col(_SEAM))
-        seams = (
-            chunked.withColumns({**marks, _EDGE: near_cut(before + after, before + after)})
-            .where(_EDGE)
-            .withColumns(columns(Window.partitionBy(*self.groups.keys).orderBy(CHUNK, _RANK)))
-            .where(_SEAM)
-        )
-        result = inside.unionByName(seams.drop(_EDGE))
+        reach = before + after
+        marks = {_RANK: rank, _SEAM: near_cut(before, after), _EDGE: near_cut(reach, reach)}
+        marked = materialize(chunked.withColumns({**columns(window), **marks}), "hot-rows")
+        along_edges = Window.partitionBy(*self.groups.keys).orderBy(CHUNK, _RANK)
+        seams = marked.where(_EDGE).withColumns(columns(along_edges)).where(_SEAM)
+        result = marked.where(~F.col(_SEAM)).unionByName(seams)
         if place:
             ranked = result.withColumn(place, F.col(_RANK))
-            ones = chunked.withColumn(place, F.lit(1))
+            ones = marked.withColumn(place, F.lit(1))
             result = self.groups.add_earlier_chunks(ranked, ones, {place: SUM})
-        return result.drop(CHUNK, _RANK, _SEAM)
+        return result.drop(CHUNK, *marks)
 
 
 Bars = DataFrame | Histories

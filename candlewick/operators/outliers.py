@@ -6,7 +6,7 @@ gather all values in one task, so large groups are ranked by a distributed sort
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import named_struct
@@ -14,7 +14,7 @@ from candlewick.functions.numbers import percent
 from candlewick.operators.histograms import value_frequencies
 from candlewick.operators.histories import Bars, as_histories
 from candlewick.operators.ordered_groups import SUM, OrderedGroups
-from candlewick.operators.reshape import aggregate_to_rows
+from candlewick.operators.reshape import aggregate_to_rows, long_values
 from candlewick.schemas import BAR_VALUES
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -76,21 +76,19 @@ def _in_large_groups(
 def _in_small_groups(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], width: float
 ) -> DataFrame:
-    """Fences and outliers for any number of groups that are known to fit a task each."""
-    ascending = F.col("ascending")
-    sorted_values = [
-        {"column_name": c, "ascending": F.sort_array(F.collect_list(F.col(c).cast("double")))}
-        for c in columns
-    ]
-    fences = _fences(F.col("q1"), F.col("q3"), width)
-    outlying = F.filter(ascending, lambda value: _is_outlier(value, *map(F.col, fences)))
+    """Quartiles and outliers for any number of groups, each ranked in a window that can spill."""
+    keys, value = [*by, "column_name"], F.col("value")
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"rank": F.row_number().over(ascending) - 1, "n_rows": F.count("*").over(whole)}
+    quartiles = _quartiles(lambda rank: F.max(F.when(F.col("rank") == rank, value)).over(whole))
+    is_outlier = _is_outlier(value, **_fences(F.col("q1"), F.col("q3"), width))
     return (
-        aggregate_to_rows(rows, sorted_values, by)
-        .withColumn("n_rows", F.size(ascending).cast("long"))
-        .withColumns(_quartiles(lambda rank: ascending[rank]))
-        .withColumns(fences)
-        .withColumn("n_outliers", F.size(outlying).cast("long"))
-        .drop("ascending")
+        long_values(rows, columns, keep=by)
+        .withColumns(places)
+        .withColumns(quartiles)
+        .groupBy(*keys, "n_rows", *QUARTILES)
+        .agg(F.count_if(is_outlier).alias("n_outliers"))
     )
 
 
@@ -112,8 +110,9 @@ def iqr_outliers_by_ticker(
     histories, by = as_histories(bars), ["ticker"]
     counted = _in_small_groups(histories.ordinary, by, columns, width)
     if histories.hot is not None:
-        counted = counted.unionByName(_in_large_groups(histories.hot, by, columns, width))
-    return counted.select(*by, "column_name", "n_rows", *QUARTILES, "n_outliers")
+        large = _in_large_groups(histories.hot, by, columns, width)
+        counted = counted.union(large.select(counted.columns))
+    return counted
 
 
 def approx_iqr_outliers(
