@@ -12,11 +12,16 @@ from candlewick.operators.forest import ForestSettings
 from candlewick.operators.splitting import time_split
 from candlewick.plans import end_to_end, maintain, prepare, publish, report, train
 from candlewick.session import get_session
+from candlewick.sources.downloads import open_download, read_bars
 from candlewick.sources.feature_dataset import read_feature_dataset
 from candlewick.sources.outputs import Output
+from candlewick.sources.tables import ROWS, LiveTable
+from candlewick.sources.topics import PartitionedTopic, open_answers
 from candlewick.streaming import bars, boards, deduplication, monitoring, scoring, statistics
 from candlewick.streaming.consumers import Consumers
+from candlewick.streaming.reconciliation import start_reconciliation
 from candlewick.streaming.runner import StreamRun, wait_for
+from candlewick.streaming.settlement import start_settlement
 
 _FOREST_OPTIONS = ("trees", "max_depth", "min_leaf", "seed")
 
@@ -29,14 +34,29 @@ def consume(
     wait_for(*both.start())
 
 
+def score_download(spark: SparkSession, download: str, models: str, output: str) -> None:
+    """Score the raw bars of a download with a saved model and its own scaling ranges."""
+    train.score_raw_bars(read_bars(open_download(spark, download)), models, output)
+
+
+def reconcile(
+    spark: SparkSession, predictions: str, statistics: str, location: str, run: StreamRun
+) -> boards.Board:
+    """Keep a table that pairs both consumers' Kafka records by the message they answer."""
+    topics = [open_answers(spark, address) for address in (predictions, statistics)]
+    if not all(isinstance(topic, PartitionedTopic) for topic in topics):
+        raise ValueError("only kafka:// and records: topics have offsets and redeliveries")
+    return start_reconciliation(*(topic.records(streaming=True) for topic in topics), location, run)
+
+
 def compact_store(spark: SparkSession, store: str) -> None:
     """Rewrite a store whole, so that its older folders can be expired."""
-    maintain.BarStore(spark, store).compact()
+    maintain.BarStore.existing(spark, store).compact()
 
 
 def train_on_store(spark: SparkSession, store: str, models: str, settings: ForestSettings) -> None:
     """Train on a store's features, and save the model with its scaling ranges."""
-    train.train_on_unscaled(maintain.BarStore(spark, store).features.read(), models, settings)
+    train.train_on_unscaled(maintain.BarStore.existing(spark, store).features.read(), models, settings)
 
 
 def on_stored_bars(start: Callable) -> Callable:
@@ -44,7 +64,7 @@ def on_stored_bars(start: Callable) -> Callable:
 
     @wraps(start)
     def job(spark: SparkSession, store: str, **arguments: object) -> object:
-        return start(maintain.BarStore(spark, store).bars.read(), **arguments)
+        return start(maintain.BarStore.existing(spark, store).bars.read(), **arguments)
 
     return job
 
@@ -58,8 +78,11 @@ def watch_drift(
 
 
 def show(spark: SparkSession, output: str, table: str, rows: int) -> None:
-    """Print a table of a job's current output."""
-    Output(spark, output).current().read(table).show(rows, truncate=False)
+    """Print a table of a job's current output, or the `rows` of a live table."""
+    if table == ROWS:
+        LiveTable.at(spark, output).read().show(rows, truncate=False)
+    else:
+        Output(spark, output).current().read(table).show(rows, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -84,6 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = batch(name, job, *locations)
         command.add_argument("--checkpoint", required=True, help="folder for position and state")
         command.add_argument("--interval", help='run on, every "10 seconds" say; else catch up')
+        command.add_argument(
+            "--step-rows", type=int, default=StreamRun.step_rows, help="messages per commit"
+        )
         return command
 
     command = batch("prepare", prepare.prepare_feature_dataset, "download", "output")
@@ -92,8 +118,10 @@ def build_parser() -> argparse.ArgumentParser:
     training("retrain", train.retrain_on_all_rows, "dataset", "models")
     training("tune", train.tune_direction_model, "dataset", "models")
     batch("score-dataset", train.score_dataset, "dataset", "models", "output")
+    batch("score-download", score_download, "download", "models", "output")
     command = batch("publish", publish.publish_feature_messages, "dataset", "destination")
     command.add_argument("--limit", type=int, help="send only the first rows, as a trial")
+    command.add_argument("--delivery", help="a name under which the rows are sent only once")
     command = batch("backfill", statistics.backfill_statistics, "source", "destination", "handover")
     command.add_argument("--last-seq", type=int, required=True)
     command = batch("report", report.build_prediction_report, "source", "output")
@@ -114,6 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream("signal-board", boards.start_signal_board, "source", "location")
     command = stream("ingest", bars.ingest_files, "download", "location")
     command.add_argument("--max-files", type=int, help="files per micro-batch")
+    stream("reconcile", reconcile, "predictions", "statistics", "location")
     stream("drift", watch_drift, "dataset", "source", "location")
 
     batch("build-store", maintain.build_store, "download", "store")
@@ -124,6 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("bar-features", bars.start_bar_features, "updates", "location", "set_aside"),
         ("score-bars", bars.start_bar_scoring, "updates", "models", "destination", "set_aside"),
         ("ticker-accuracy", boards.start_ticker_accuracy, "source", "location"),
+        ("settle", start_settlement, "source", "updates", "location"),
     ]:
         stream(name, on_stored_bars(start), "store", *locations)
     return parser
@@ -134,7 +164,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
     if "checkpoint" in arguments:
-        arguments["run"] = StreamRun(arguments.pop("checkpoint"), arguments.pop("interval"))
+        arguments["run"] = StreamRun(*map(arguments.pop, ("checkpoint", "interval", "step_rows")))
     if "trees" in arguments:
         arguments["settings"] = ForestSettings(**{o: arguments.pop(o) for o in _FOREST_OPTIONS})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -1,4 +1,4 @@
-"""Ways of running the same work sooner: caching, spreading small inputs, overlapping actions."""
+"""Ways of running the same work sooner: caching, and overlapping actions."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -13,10 +13,6 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 4
 
-# Below these sizes a shuffle costs more than it saves; above them, a scan has several tasks.
-_BYTES_WORTH_SPREADING = range(512 * 1024, 8 * 1024 * 1024)
-_MAX_SPREAD_TASKS = 32
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -28,32 +24,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def largest_input_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate for the largest input of a plan; huge where it has none."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
-
-
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether an input is worth several tasks, yet so small that Spark would give it one."""
-    return largest_input_bytes(rows) in _BYTES_WORTH_SPREADING
-
-
-def over_idle_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """A small input dealt out by its keys, one partition per core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, _MAX_SPREAD_TASKS), *keys)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Rows made ready for work that costs far more than their size suggests.
-
-    Large inputs and streams are left as they are.
-    """
-    is_needed = keys and not rows.isStreaming and leaves_cores_idle(rows)
-    return over_idle_cores(rows, *keys) if is_needed else rows
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import all_of
 from candlewick.functions.dates import leading_day, parse_day
 from candlewick.functions.numbers import is_finite
+from candlewick.operators.reshape import repeat_rows
 from candlewick.schemas import BAR_COLUMNS, BAR_VALUES
 
-_COPIES_PER_PIECE = 100_000
-
 
 def is_present(column: str) -> Column:
     """Whether a raw column holds a value. NaN and infinity count as missing."""
@@ -101,17 +100,4 @@ def rejected_bars(raw: DataFrame) -> DataFrame:
         .select(*BAR_COLUMNS, F.inline(verdicts))
         .where(F.col("reason").isNotNull() & (F.col("n") > 0))
     )
-    return _repeat(counted, "n")
-
-
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as a column says. A huge count is first dealt out over many tasks."""
-    count = F.col(times)
-    starts = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_PIECE))
-    piece_size = F.least(count - F.col("_start"), F.lit(_COPIES_PER_PIECE)).cast("int")
-    pieces = rows.withColumn("_start", F.explode(starts))
-    return (
-        pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism, *pieces.columns)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), piece_size)))
-        .drop(times, "_start", "_copy")
-    )
+    return repeat_rows(counted, "n", raw.sparkSession.sparkContext.defaultParallelism)

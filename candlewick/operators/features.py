@@ -100,13 +100,22 @@ def daily_bar_features(bars: Bars) -> DataFrame:
     )
 
 
-def windowed_bars(bars: Bars) -> DataFrame:
-    """Every bar with all that depends on its neighbours. Spark computes only what is then used."""
+def windowed_bars(bars: Bars, place: str | None = None) -> DataFrame:
+    """Every bar with all that depends on its neighbours. Spark computes only what is then used.
+
+    `place`, if given, names a further column for the bar's position in its history.
+    """
 
     def columns(history: WindowSpec) -> dict[str, Column]:
         return {**label_columns(history), **mean_columns(history), **return_columns(history)}
 
-    return as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, after=1)
+    return as_histories(bars).with_neighbours(columns, WARM_UP_ROWS, after=1, place=place)
+
+
+def labelled_bars(bars: Bars) -> DataFrame:
+    """The columns of `feature_table` for all bars. Those that are `warmed_up` make that table."""
+    finished = windowed_bars(bars).withColumns({**trend_columns(), **same_day_columns()})
+    return finished.select(*FEATURE_COLUMNS, "warmed_up")
 
 
 def feature_table(bars: Bars, drop_last: bool = False) -> DataFrame:

@@ -1,6 +1,5 @@
 """The random forest that calls next-day direction."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,14 +9,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.execution import cached, spread
+from candlewick.execution import cached
 from candlewick.functions.numbers import rounded
 from candlewick.functions.signals import signal_label
+from candlewick.operators.reshape import repeat_rows
 from candlewick.schemas import MODEL_FEATURES
 
 PROBABILITY_PLACES = 4
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 1_000, 250_000
+_MIN_TASKS, _ROWS_PER_TASK = 8, 250_000
 
 # Declaring both classes saves a pass, and keeps two probabilities if only one class is seen.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -44,19 +44,16 @@ def fit_forest(
     """Fit a forest for `target` on all given rows. Passing `n_rows` saves counting them.
 
     Bootstrap samples depend on where each row lies, so rows are placed and ordered by their own
-    values. The same rows then give the same forest on a cluster of the same size, however they
-    are stored and whichever tasks have to be repeated.
+    values. The same rows then give the same forest on a cluster of any size, however they are
+    stored and whichever tasks have to be repeated.
     """
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise NoTrainingRows("there are no training rows")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
-    )
+    tasks = _MIN_TASKS + n_rows // _ROWS_PER_TASK
     label = F.col("target").cast("double").alias("target", metadata=_TWO_CLASSES)
-    inputs = rows.select(*settings.features, label)
-    placed = inputs.repartition(tasks, *inputs.columns).sortWithinPartitions(*inputs.columns)
+    counted = rows.groupBy(*settings.features, "target").count()
+    placed = repeat_rows(counted, "count", tasks).select(*settings.features, label)
     assembler = VectorAssembler(inputCols=list(settings.features), outputCol="_features")
     forest = RandomForestClassifier(
         featuresCol="_features",
@@ -72,7 +69,7 @@ def fit_forest(
         bootstrap=True,
         featureSubsetStrategy="sqrt",
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        checkpointInterval=10,  # to `spark.checkpoint.dir`, if the session has one
     )
     with cached(placed):
         fitted = Pipeline(stages=[assembler, forest]).fit(placed)
@@ -93,7 +90,7 @@ def feature_importances(model: PipelineModel) -> dict[str, float]:
 
 def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the likelier class as `prediction`, and that class's `probability`."""
-    return model.transform(spread(rows, model_features(model)[0])).select(
+    return model.transform(rows).select(
         *rows.columns,
         F.col("_class").cast("int").alias("prediction"),
         F.array_max(vector_to_array("_class_probabilities")).alias("probability"),

@@ -6,14 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.execution import largest_input_bytes
-
-# Session settings: inputs below the first are not even sampled, and groups below the second are
-# never hot, whatever their share.
-MIN_INPUT_BYTES = "spark.candlewick.skew.minInputBytes"
+# Session settings: whatever their share of the rows, groups below the first are never hot, and
+# groups above the second always are.
 MIN_GROUP_ROWS = "spark.candlewick.skew.minGroupRows"
-_DEFAULTS = {MIN_INPUT_BYTES: 8 * 1024 * 1024, MIN_GROUP_ROWS: 100_000}
+MAX_GROUP_ROWS = "spark.candlewick.skew.maxGroupRows"
+_DEFAULTS = {MIN_GROUP_ROWS: 100_000, MAX_GROUP_ROWS: 2_000_000}
 
+_MAX_HOT_GROUPS = 8192
 _SAMPLES_PER_HOT_GROUP = 128
 _SALTS_PER_PARTITION = 8
 
@@ -53,20 +52,14 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the rows are computed from would fit a single task."""
-    return largest_input_bytes(rows) < _setting(rows.sparkSession, MIN_INPUT_BYTES)
-
-
 def find_hot_groups(
     rows: DataFrame, keys: Sequence[str], sample_on: str | None = None
 ) -> HotGroups | None:
-    """The groups that hold more than a shuffle partition's share of the rows, or None.
+    """The groups with over a shuffle partition's share of the rows or `MAX_GROUP_ROWS`, or None.
 
-    There are fewer such groups than shuffle partitions, which bounds what is collected here.
+    Only the largest few thousand are collected. Any others are that small a share of the rows, and
+    go through the ordinary plans, which are exact and spill.
     """
-    if is_small(rows):
-        return None
     spark = rows.sparkSession
     partitions, min_rows = _shuffle_partitions(spark), _setting(spark, MIN_GROUP_ROWS)
     step = max(1, min_rows // _SAMPLES_PER_HOT_GROUP)
@@ -76,10 +69,11 @@ def find_hot_groups(
         .rollup("group")
         .count()
         .orderBy(F.desc("count"), F.asc_nulls_first("group"))
-        .limit(partitions + 1)
+        .limit(max(partitions, _MAX_HOT_GROUPS) + 1)
     )
     sizes = {group: sampled * step for group, sampled in total_and_largest.collect()}
-    threshold = max(sizes.pop(None, 0) // partitions, min_rows)
+    share = sizes.pop(None, 0) // partitions
+    threshold = max(min(share, _setting(spark, MAX_GROUP_ROWS)), min_rows)
     hot = {group: size for group, size in sizes.items() if size > threshold}
     return HotGroups(group_id(keys).isin(*hot), sum(hot.values()), threshold) if hot else None
 

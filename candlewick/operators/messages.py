@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from candlewick.execution import spread
 from candlewick.functions.columns import all_of
 from candlewick.functions.dates import format_day, parse_day
 from candlewick.functions.json_text import parse_json_object, to_json_object
@@ -60,8 +59,7 @@ def decode_messages(
     # As a generated column, the object is parsed once however many filters look at its fields.
     parsed_once = F.explode(F.array(parse_json_object(F.col("payload"), on_the_wire)))
     return (
-        spread(messages, "seq")
-        .withColumn("_parsed", parsed_once)
+        messages.withColumn("_parsed", parsed_once)
         .withColumns({"corrupt": parsed.isNull(), **{f.name: decoded(f) for f in schema}})
         .drop("_parsed")
     )

@@ -1,9 +1,8 @@
 """Published predictions against what prices then did."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.execution import spread
 from candlewick.functions.signals import DOWN, UP
 from candlewick.operators import metrics
 from candlewick.operators.hot_groups import salted_join
@@ -16,30 +15,33 @@ _HIT_COUNTS = ("n_predictions", "n_judged", "n_correct")
 TICKER_ACCURACY = record(ticker=TEXT, **dict.fromkeys(_HIT_COUNTS, LONG), accuracy=DOUBLE)
 
 
-def next_moves(bars: DataFrame) -> DataFrame:
-    """Per ticker and day, the move from the day's last bar to the first of the next day with bars.
+def daily_prices(bars: DataFrame) -> DataFrame:
+    """Per ticker and day, the `first_price` and the last `price` among its bars.
 
-    `outcome` is 1 for a rise, else 0. Bars shrink to one row per day before the window, so the
-    calendar bounds every ticker, and repeated bars need not be removed first.
+    With one row per day the calendar bounds every ticker's window, and repeated bars need not be
+    removed first.
     """
     bar = F.struct(*BAR_VALUES)
-    per_day = spread(bars, "ticker").groupBy("ticker", "date")
-    days = per_day.agg(
+    return bars.groupBy("ticker", "date").agg(
         F.min(bar)["adj_close"].alias("first_price"), F.max(bar)["adj_close"].alias("price")
     )
-    price, next_price = F.col("price"), F.col("next_price")
-    return (
-        days.withColumn(
-            "next_price", F.lead("first_price").over(Window.partitionBy("ticker").orderBy("date"))
-        )
-        .where(next_price.isNotNull())
-        .select(
-            "ticker",
-            "date",
-            (next_price > price).cast("int").alias("outcome"),
-            (next_price / price - 1).alias("next_return"),
-        )
-    )
+
+
+def trading_days() -> WindowSpec:
+    """The window along one ticker's `daily_prices`."""
+    return Window.partitionBy("ticker").orderBy("date")
+
+
+def move_columns() -> dict[str, Column]:
+    """The move from a day's last bar to the next day's first. `outcome` is 1 for a rise, else 0."""
+    price, next_price = F.col("price"), F.lead("first_price").over(trading_days())
+    return {"outcome": (next_price > price).cast("int"), "next_return": next_price / price - 1}
+
+
+def next_moves(bars: DataFrame) -> DataFrame:
+    """The `move_columns` of each ticker and day that a later day with bars follows."""
+    moves = daily_prices(bars).withColumns(move_columns())
+    return moves.where(F.col("outcome").isNotNull()).drop("first_price", "price")
 
 
 def with_outcomes(predictions: DataFrame, moves: DataFrame) -> DataFrame:
@@ -92,6 +94,34 @@ def returns_after_signals(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def strategy_returns(predictions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per ticker, the compounded return of holding only after UP signals, and of holding on.
+
+    A day counts if it has a signal, of which the newest holds, and a later day with bars. Both
+    returns run from the first counted day to the day after the last, and trading is free.
+    """
+    signals = (
+        predictions.where(F.col("signal").isin(UP, DOWN))
+        .groupBy("ticker", "date")
+        .agg(F.max_by(F.col("signal") == UP, "seq").alias("is_up"))
+    )
+    following = {f"next_{name}": F.lead(name).over(trading_days()) for name in ("date", "price")}
+    days = daily_prices(bars).withColumns(following).where(F.col("next_date").isNotNull())
+    log_growth = F.when(F.col("is_up"), F.log("next_price") - F.log("price")).otherwise(0.0)
+    return (
+        days.join(signals, ["ticker", "date"])
+        .groupBy("ticker")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("next_date").alias("end_date"),
+            F.count("*").alias("n_days"),
+            F.count_if("is_up").alias("n_up"),
+            F.expm1(F.sum(log_growth)).alias("strategy_return"),
+            (F.max_by("next_price", "date") / F.min_by("price", "date") - 1).alias("hold_return"),
+        )
+    )
+
+
 def ticker_accuracy(outcomes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Each ticker's hit rate, continuing an `earlier` result of this function if given."""
     hits = outcomes.where(F.col("ticker").isNotNull()).select(

@@ -22,9 +22,9 @@ def _with_class_percent(counts: DataFrame) -> DataFrame:
     return counts.withColumn("percent", by_stage)
 
 
-def class_balance(features: DataFrame) -> DataFrame:
-    """The count and percent of each label in a feature table."""
-    staged = features.withColumn("stage", F.lit("features"))
+def class_balance(rows: DataFrame, stage: str = "features") -> DataFrame:
+    """The count and percent of each label among `features`, or among all `labelled` bars."""
+    staged = rows.withColumn("stage", F.lit(stage))
     counts = staged.groupBy("stage", "target").agg(F.count("*").alias("n_rows"))
     return _with_class_percent(counts).drop("stage")
 

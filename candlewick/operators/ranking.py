@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.columns import constant, named_struct
-from candlewick.operators.hot_groups import is_small, one_in
+from candlewick.operators.hot_groups import one_in
 from candlewick.operators.ordered_groups import OrderedGroups
 from candlewick.storage import materialize
 
@@ -31,8 +31,6 @@ def near_start(
     A top-k has every scan task send its best `k` rows to a single task, which is too much if
     both numbers are large. A bound guessed from a sample, then checked, removes nearly all.
     """
-    if is_small(rows):
-        return rows
     sample = one_in(rows, 2 * k // _BOUND_RANK, sample_on).select(*order)
     earliest = sample.orderBy(*order).limit(_BOUND_RANK).collect()
     if len(earliest) < _BOUND_RANK:
@@ -53,7 +51,7 @@ def at_or_before(key: Row) -> Column:
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """All rows with their `place` from 1 in an ascending order, however many there are."""
-    stored = rows if is_small(rows) else materialize(rows, "numbered")
+    stored = materialize(rows, "numbered")
     return OrderedGroups.of(stored, [], order).numbered(stored)
 
 

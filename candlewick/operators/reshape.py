@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.columns import named_struct
 
+_COPIES_PER_PIECE = 20_000
+
 
 def aggregate_to_rows(
     rows: DataFrame, figures: Iterable[Mapping[str, object]], by: Sequence[str] = ()
@@ -29,6 +31,23 @@ def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return rows.select(*keep, F.inline(F.array(*pairs)))
 
 
+def repeat_rows(rows: DataFrame, times: str, partitions: int) -> DataFrame:
+    """Each distinct row as often as a column says, placed and ordered by its values alone.
+
+    A huge count is first dealt out over many tasks.
+    """
+    count = F.col(times)
+    starts = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_PIECE))
+    piece_size = F.least(count - F.col("_start"), F.lit(_COPIES_PER_PIECE)).cast("int")
+    pieces = rows.withColumn("_start", F.explode(starts))
+    return (
+        pieces.repartition(partitions, *pieces.columns)
+        .sortWithinPartitions(*pieces.columns)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), piece_size)))
+        .drop(times, "_start", "_copy")
+    )
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, aligned by column name. Columns a table lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

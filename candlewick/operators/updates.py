@@ -1,7 +1,5 @@
 """New, late and corrected bars: merging them in, and finding the features they change."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +13,6 @@ from candlewick.schemas import BAR_COLUMNS, BAR_ORDER, BAR_VALUES, FEATURE_COLUM
 DAY_KEY = ["ticker", "date"]
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows, with every key that occurs in `changes` taken from there."""
-    untouched = stored.join(changes.select(*key), list(key), "left_anti")
-    return untouched.unionByName(changes).select(*stored.columns)
-
-
 def _newest_per_day(bars: DataFrame) -> DataFrame:
     values = [F.max_by(name, "update_id").alias(name) for name in BAR_VALUES]
     return bars.groupBy(*DAY_KEY).agg(*values, F.max("update_id").alias("update_id"))
@@ -36,16 +28,14 @@ def rejected_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("reason", first_breach()).where(F.col("reason").isNotNull())
 
 
-def merge_bars(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Let each winning update replace all stored bars of its ticker and day.
+def newest_bars(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """For each day with a winning update, the bar that replaces all its stored ones.
 
     A stored bar that came from a later update stays. Deliveries can therefore be repeated, or
-    applied out of order, with the same result.
+    applied out of order, with the same result. Parquet skips the bars that were never updated.
     """
-    was_updated = F.col("update_id").isNotNull()
-    newest = _newest_per_day(stored.where(was_updated).unionByName(winners))
-    original = salted_join(stored.where(~was_updated), winners, DAY_KEY, "left_anti")
-    return original.unionByName(newest)
+    rivals = stored.where(F.col("update_id").isNotNull()).join(winners, DAY_KEY, "left_semi")
+    return _newest_per_day(rivals.unionByName(winners))
 
 
 def affected_days(bars: DataFrame, changed: DataFrame) -> DataFrame:
@@ -56,12 +46,13 @@ def affected_days(bars: DataFrame, changed: DataFrame) -> DataFrame:
     context. Each day has at least one bar, so counting days covers enough rows, and it bounds
     a ticker's window by the calendar.
     """
+    tickers = changed.select("ticker").distinct()
     days = (
-        bars.select(*DAY_KEY, F.lit(False).alias("changed"))
+        salted_join(bars.select(*DAY_KEY, "volume"), tickers, ["ticker"], "inner")
+        .select(*DAY_KEY, F.lit(False).alias("changed"))
         .unionByName(changed.select(*DAY_KEY, F.lit(True).alias("changed")))
         .groupBy(*DAY_KEY)
         .agg(F.max("changed").alias("changed"))
-        .join(changed.select("ticker").distinct(), "ticker", "left_semi")
     )
     calendar = Window.partitionBy("ticker").orderBy("date")
     reach = WARM_UP_ROWS + 1
@@ -72,11 +63,9 @@ def affected_days(bars: DataFrame, changed: DataFrame) -> DataFrame:
     return days.withColumns(flags).where("needed").select(*DAY_KEY, "stale")
 
 
-def refreshed_features(stored: DataFrame, bars: DataFrame, days: DataFrame) -> DataFrame:
-    """Stored features with the stale ones of `affected_days` computed again from the bars."""
-    stale = days.where("stale")
+def refreshed_features(bars: DataFrame, days: DataFrame) -> DataFrame:
+    """The features of the stale `affected_days`, computed again from the bars."""
     tickers = OrderedGroups.of(bars, ["ticker"], BAR_ORDER)
     needed = salted_join(bars.select(*BAR_COLUMNS), days, DAY_KEY, "inner")
     fresh = finish_features(windowed_bars(Histories.of(needed, tickers))).where("stale")
-    kept = salted_join(stored, stale, DAY_KEY, "left_anti")
-    return fresh.select(*FEATURE_COLUMNS).unionByName(kept)
+    return fresh.select(*FEATURE_COLUMNS)

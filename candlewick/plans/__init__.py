@@ -1 +1,4 @@
-"""Whole batch jobs. Each takes input and output locations and can be run again safely."""
+"""Whole batch jobs. Each takes input and output locations.
+
+A rerun replaces a job's output. Jobs that add to theirs skip a delivery whose name they have seen.
+"""

@@ -7,46 +7,49 @@ from pyspark.sql.types import StructField, StructType
 from candlewick.operators import updates as merging
 from candlewick.operators.features import feature_table
 from candlewick.operators.histories import Histories
+from candlewick.operators.updates import DAY_KEY
 from candlewick.schemas import BAR_UPDATE, CLEAN_BAR, LONG, REJECTED_UPDATE, UNSCALED_FEATURE_ROW
 from candlewick.sources.downloads import open_download, read_bars
-from candlewick.sources.tables import AppendTable, YearlyTable
+from candlewick.sources.tables import AppendTable, LiveTable
 from candlewick.storage import materialize
 
 STORED_BAR = StructType([*CLEAN_BAR, StructField("update_id", LONG)])
 
 
-def _years(rows: DataFrame) -> set[int]:
-    return {year for (year,) in rows.select(F.year("date")).distinct().collect()}
-
-
 class BarStore:
     """Clean bars, their unscaled features and the rejected updates, under one location.
 
-    Each step rewrites only the years it changes, and takes effect all at once. A delivery that
+    Each step writes only the days that it changes, and takes effect all at once. A delivery that
     was interrupted is simply applied again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.bars = YearlyTable(spark, f"{location}/bars", STORED_BAR)
-        self.features = YearlyTable(spark, f"{location}/features", UNSCALED_FEATURE_ROW)
+        self.bars = LiveTable(spark, f"{location}/bars", STORED_BAR, DAY_KEY)
+        self.features = LiveTable(spark, f"{location}/features", UNSCALED_FEATURE_ROW, DAY_KEY)
         self.rejected = AppendTable(spark, f"{location}/rejected", REJECTED_UPDATE)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> "BarStore":
+        """A store that has been built. A mistyped location is an error, not an empty store."""
+        store = cls(spark, location)
+        if not store.bars.is_started():
+            raise FileNotFoundError(f"there is no bar store at {location}")
+        return store
+
     def load_bars(self, raw: DataFrame) -> None:
         """Start the bar table afresh from raw bars. It is stored by history, which packs well."""
         clean = Histories.of_raw_bars(raw).all_rows()
-        self.bars.replace(clean.withColumn("update_id", F.lit(None).cast("long")))
+        self.bars.save(None, clean.withColumn("update_id", F.lit(None).cast("long")))
 
     def build_features(self) -> None:
         """Compute the whole feature table from the stored bars."""
-        self.features.replace(feature_table(self.bars.read()))
+        self.features.save(None, feature_table(self.bars.read()))
 
     def merge_updates(self, updates: DataFrame, delivery: str) -> DataFrame:
         """Upsert a named delivery of raw updates into the bars, and return the winning ones."""
         self.rejected.append(merging.rejected_updates(updates), delivery)
         winners = materialize(merging.winning_updates(updates), "winning-updates")
-        years = _years(winners)
-        if years:
-            self.bars.replace(merging.merge_bars(self.bars.read(years), winners), years)
+        self.bars.update(None, merging.newest_bars(self.bars.read(), winners))
         return winners
 
     def refresh(self, updates: DataFrame, delivery: str) -> None:
@@ -54,15 +57,12 @@ class BarStore:
         winners = self.merge_updates(updates, delivery)
         bars = self.bars.read()
         days = materialize(merging.affected_days(bars, winners), "affected-days")
-        years = _years(days.where("stale"))
-        if years:
-            stored = self.features.read(years)
-            self.features.replace(merging.refreshed_features(stored, bars, days), years)
+        self.features.update(None, merging.refreshed_features(bars, days), days.where("stale"))
 
     def compact(self) -> None:
         """Rewrite both tables whole, after which their older folders are no longer needed."""
         for table in (self.bars, self.features):
-            table.replace(table.read())
+            table.save(None, table.read())
 
 
 def build_store(spark: SparkSession, download: str, store: str) -> None:
@@ -77,4 +77,5 @@ def apply_updates(spark: SparkSession, store: str, updates: str, delivery: str)
 
     `delivery` names this batch of updates, so that a rerun does not quarantine its faults twice.
     """
-    BarStore(spark, store).refresh(spark.read.schema(BAR_UPDATE).parquet(updates), delivery)
+    delivered = spark.read.schema(BAR_UPDATE).parquet(updates)
+    BarStore.existing(spark, store).refresh(delivered, delivery)

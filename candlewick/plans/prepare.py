@@ -3,15 +3,17 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.execution import side_by_side
-from candlewick.operators import outliers, quality
+from candlewick.operators import outliers, profiling, quality
 from candlewick.operators.cleaning import count_copies, valid_bars
-from candlewick.operators.features import feature_table
-from candlewick.operators.scaling import fit_ranges
+from candlewick.operators.features import labelled_bars
+from candlewick.operators.reshape import as_figures
+from candlewick.operators.scaling import check_unit_range, fit_ranges
 from candlewick.plans.profile import write_profile
 from candlewick.sources.downloads import open_download, read_bars
-from candlewick.sources.feature_dataset import DATASET, RANGES, load_scaler, write_feature_csv
+from candlewick.sources.feature_dataset import RANGES, load_scaler, write_feature_dataset
 from candlewick.sources.outputs import Output, Version
 from candlewick.storage import materialize
 
@@ -25,7 +27,8 @@ def scale_and_save_ranges(features: DataFrame, version: Version) -> DataFrame:
 
 
 def _write_dataset(features: DataFrame, version: Version) -> None:
-    write_feature_csv(scale_and_save_ranges(features, version), version.path(DATASET))
+    saved = write_feature_dataset(scale_and_save_ranges(features, version), version)
+    version.write("scaled_ranges", check_unit_range(saved))
 
 
 def prepare_feature_dataset(
@@ -33,12 +36,14 @@ def prepare_feature_dataset(
 ) -> Version:
     """Clean, label and scale all price files, or the `largest` ones, replacing `output`.
 
-    The result holds the CSV `dataset` and its scaling `ranges`. Beside them are the quality
-    reports `faults`, `funnel` and `outliers`, and the profile, all in original units.
+    The result holds the CSV `dataset`, the same as the table `feature_rows`, its scaling `ranges`
+    and the `scaled_ranges` measured on it. Beside them are the reports `faults`, `funnel`,
+    `outliers` and `label_balance`, and the profile, all in original units.
     """
     raw = materialize(count_copies(read_bars(open_download(spark, download), largest)), "bars")
     clean = valid_bars(raw.drop("copies"))
-    features = materialize(feature_table(clean), "features")
+    labelled = materialize(labelled_bars(clean), "features")
+    features = labelled.where("warmed_up").drop("warmed_up")
     with Output(spark, output).replace() as version:
         side_by_side(
             spark,
@@ -47,7 +52,25 @@ def prepare_feature_dataset(
             lambda: version.write("outliers", outliers.iqr_outliers(clean)),
             lambda: version.write("faults", quality.audit_bars(raw)),
             lambda: version.write("funnel", quality.cleaning_funnel(raw)),
+            lambda: version.write("label_balance", profiling.class_balance(labelled, "labelled")),
         )
     for stage in sorted(version.read("funnel").collect()):
         log.info("%s: %d rows (%d dropped)", stage.stage, stage.n_rows, stage.n_dropped)
     return version
+
+
+def preparation_figures(prepared: Version) -> DataFrame:
+    """The checks that a run saved, as one list of `section`, `item` and `value`."""
+    labels, ranges = prepared.read("label_balance"), prepared.read("scaled_ranges")
+    fault = F.concat_ws("|", "fault", "column_name")
+    return as_figures(
+        {
+            "rows": prepared.read("funnel").select("stage", "n_rows"),
+            "fault": prepared.read("faults").select(fault, "n_rows"),
+            "outliers": prepared.read("outliers").select("column_name", "n_outliers"),
+            "label_rows": labels.select("target", "n_rows"),
+            "label_percent": labels.select("target", "percent"),
+            "scaled_min": ranges.select("feature", "min_value"),
+            "scaled_max": ranges.select("feature", "max_value"),
+        }
+    )

@@ -36,22 +36,30 @@ def first_rows(features: DataFrame, n: int = TRIAL_ROWS) -> DataFrame:
 
 
 def publish_feature_messages(
-    spark: SparkSession, dataset: str, destination: str, limit: int | None = None
+    spark: SparkSession,
+    dataset: str,
+    destination: str,
+    limit: int | None = None,
+    delivery: str | None = None,
 ) -> Published:
     """Send one JSON message per row, each ticker in date order; with `limit`, only a trial batch.
 
     Rows are range-sorted and numbered where they lie, so no task holds a whole ticker. The
-    numbers rise but have gaps, as offsets may.
+    numbers rise but have gaps, as offsets may. A folder topic takes a named `delivery` only once,
+    which makes a rerun safe.
     """
     features = read_feature_dataset(spark, dataset)
     loaded = dataset_summary(features, dataset).first()
     if limit is not None:
         features = first_rows(features, limit)
-    topic = open_topic(spark, destination)
+    topic, delivery = open_topic(spark, destination), f"sent-{delivery or uuid.uuid4().hex}"
+    if topic.has(delivery):
+        log.info("%s is already in %s", delivery, destination)
+        return Published(loaded.n_rows, loaded.n_tickers, 0)
     seq = F.monotonically_increasing_id() + topic.next_seq()
     sent = Observation()
     messages = encode_features(features.orderBy(*PUBLISH_ORDER).withColumn("seq", seq))
-    topic.append(messages.observe(sent, F.count("*").alias("n")), f"sent-{uuid.uuid4().hex}")
+    topic.append(messages.observe(sent, F.count("*").alias("n")), delivery)
     published = Published(loaded.n_rows, loaded.n_tickers, sent.get["n"])
     log.info("%s to %s", published, destination)
     return published

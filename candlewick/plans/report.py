@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import reports
-from candlewick.operators.messages import flag_predictions, intact_predictions
+from candlewick.operators.messages import decode_predictions, flag_predictions, intact_predictions
+from candlewick.operators.ranking import near_start, top
 from candlewick.operators.reshape import as_figures, long_values
 from candlewick.sources.outputs import Output, Version
-from candlewick.sources.topics import open_topic
+from candlewick.sources.topics import open_answers
+from candlewick.storage import materialize
 
 
 def store_predictions(messages: DataFrame, version: Version) -> DataFrame:
@@ -23,6 +25,17 @@ def store_predictions(messages: DataFrame, version: Version) -> DataFrame:
     return intact_predictions(stored.withColumn("corrupt", corrupt == 1))
 
 
+def _opening(messages: DataFrame, n_intact: int) -> DataFrame:
+    """Enough of the first messages to hold that many predictions. No others are decoded."""
+    n = max(n_intact, 1)
+    while True:
+        n *= 2
+        first = top(near_start(messages, n, ["seq"], sample_on="seq"), n, "seq").drop("place")
+        first = materialize(first, "opening")
+        if first.count() < n or decode_predictions(first).count() >= n_intact:
+            return first
+
+
 def build_prediction_report(
     spark: SparkSession, source: str, output: str, limit: int | None = None
 ) -> Version:
@@ -30,8 +43,10 @@ def build_prediction_report(
 
     The topic is read once, so all sections describe the same messages even while it grows.
     """
+    messages = open_answers(spark, source).read()
+    wanted = messages if limit is None else _opening(messages, limit)
     with Output(spark, output).replace() as version:
-        predictions = store_predictions(open_topic(spark, source).read(), version)
+        predictions = store_predictions(wanted, version)
         if limit is not None:
             snapshot = version.write("snapshot", reports.snapshot(predictions, limit))
             predictions = snapshot.drop("place")

@@ -1,17 +1,22 @@
 """Training, tuning and applying the direction model on stored feature datasets."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.execution import side_by_side
 from candlewick.operators import metrics, model_selection
+from candlewick.operators.features import finish_features, windowed_bars
 from candlewick.operators.forest import ForestSettings, fit_forest, predict, score
+from candlewick.operators.histories import Histories
 from candlewick.operators.splitting import since, time_split
 from candlewick.plans.prepare import scale_and_save_ranges
-from candlewick.sources.feature_dataset import read_feature_dataset
-from candlewick.sources.models import add_model, load_model, save_model
+from candlewick.schemas import SCALED_FEATURES
+from candlewick.sources.feature_dataset import RANGES, open_feature_dataset, read_feature_dataset
+from candlewick.sources.models import load_model, save_model
 from candlewick.sources.outputs import Output, Version, save_table
 from candlewick.sources.tables import small_table
 from candlewick.storage import materialize
@@ -25,6 +30,16 @@ TUNING_RESULT = (
 _ROW_LABELS = ("row_id", "ticker", "date", "target")
 
 
+@contextmanager
+def _new_model(spark: SparkSession, dataset: str, models: str) -> Iterator[tuple[DataFrame, Version]]:
+    """A dataset's rows, and a new model version that has its own copy of their scaling ranges."""
+    features, ranges = open_feature_dataset(spark, dataset)
+    with Output(spark, models).replace() as version:
+        if ranges is not None:
+            version.write(RANGES, ranges)
+        yield features, version
+
+
 def _train_into(version: Version, features: DataFrame, settings: ForestSettings) -> None:
     """Fit on the earlier rows; save the model, its test predictions and the reports on both."""
     split = time_split(features)
@@ -50,8 +65,7 @@ def train_direction_model(
 
     Beside the model, the result holds `split_summary`, `test_predictions` and `test_report`.
     """
-    features = read_feature_dataset(spark, dataset)
-    with Output(spark, models).replace() as version:
+    with _new_model(spark, dataset, models) as (features, version):
         _train_into(version, features, settings)
     return version
 
@@ -60,8 +74,9 @@ def retrain_on_all_rows(
     spark: SparkSession, dataset: str, models: str, settings: ForestSettings = ForestSettings()
 ) -> Version:
     """Save a new model that has also learned from the test period, once settings are trusted."""
-    model = fit_forest(since(read_feature_dataset(spark, dataset)), settings)
-    return add_model(spark, model, models)
+    with _new_model(spark, dataset, models) as (features, version):
+        save_model(fit_forest(since(features), settings), version)
+    return version
 
 
 def train_on_unscaled(
@@ -79,13 +94,13 @@ def tune_direction_model(
     spark: SparkSession, dataset: str, models: str, settings: ForestSettings = ForestSettings()
 ) -> Version:
     """Try depths and leaf sizes; save the best model, and all results as the table `settings`."""
-    trials = model_selection.tune_forest(read_feature_dataset(spark, dataset), settings)
-    best = trials[0]
-    results = [
-        (t.settings.max_depth, t.settings.min_leaf, t.n_train, t.n_test, t.accuracy, t is best)
-        for t in trials
-    ]
-    with Output(spark, models).replace() as version:
+    with _new_model(spark, dataset, models) as (features, version):
+        trials = model_selection.tune_forest(features, settings)
+        best = trials[0]
+        results = [
+            (t.settings.max_depth, t.settings.min_leaf, t.n_train, t.n_test, t.accuracy, t is best)
+            for t in trials
+        ]
         save_model(best.model, version)
         version.write("settings", small_table(spark, results, TUNING_RESULT))
     return version
@@ -96,3 +111,17 @@ def score_dataset(spark: SparkSession, dataset: str, models: str, output: str) -
     scored = score(read_feature_dataset(spark, dataset), load_model(spark, models).model)
     signals = scored.select(*_ROW_LABELS, "prediction", "signal", "probability")
     return save_table(signals, output, "predictions")
+
+
+def score_raw_bars(raw: DataFrame, models: str, output: str) -> DataFrame:
+    """Score raw bars from a saved model alone, replacing `output`.
+
+    Each bar past its warm-up is scaled once, with the model's own ranges and without clipping.
+    """
+    saved = load_model(raw.sparkSession, models)
+    scaler = saved.scaler()
+    features = finish_features(windowed_bars(Histories.of_raw_bars(raw), place="place"))
+    scored = score(scaler.apply(features), saved.model).select(
+        "ticker", "place", "date", "target", *SCALED_FEATURES, "prediction", "probability"
+    )
+    return save_table(scored, output, "predictions")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.operators import forest, metrics, model_selection
-from candlewick.operators.splitting import time_split
+from candlewick.operators import forest, model_selection
 from candlewick.plans import train
 from candlewick.queries.dataset import feature_rows
 from candlewick.queries.market_data import empty_without_training_rows, location
+from candlewick.sources.models import load_model
+from candlewick.sources.outputs import Output
 from candlewick.sources.tables import small_table
 from candlewick.storage import scratch_folder
 
@@ -40,9 +41,7 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def evaluate_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's accuracy, precision, recall and F1 on the held-out latest rows."""
-    split = time_split(feature_rows(spark, data_dir))
-    model = forest.fit_forest(split.train, n_rows=split.n_train)
-    return metrics.classification_report(forest.predict(split.test, model))
+    return Output(spark, trained_models(spark, data_dir)).current().read("test_report")
 
 
 @empty_without_training_rows(f"{_ROW_LABELS}, prediction int, signal string, probability double")
@@ -55,8 +54,7 @@ def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_rows(_IMPORTANCE)
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much the model relies on them."""
-    split = time_split(feature_rows(spark, data_dir))
-    shares = forest.feature_importances(forest.fit_forest(split.train, n_rows=split.n_train))
+    shares = forest.feature_importances(load_model(spark, trained_models(spark, data_dir)).model)
     ranked = sorted(shares, key=lambda name: (-shares[name], name))
     places = [(name, shares[name], place) for place, name in enumerate(ranked, 1)]
     return small_table(spark, places, _IMPORTANCE)

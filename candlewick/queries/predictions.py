@@ -7,9 +7,12 @@ from candlewick.operators.cleaning import valid_bars
 from candlewick.plans.report import build_prediction_report, report_figures, store_predictions
 from candlewick.queries.market_data import load, location
 from candlewick.queries.replay import caught_up, scratch_stream
+from candlewick.schemas import BAR_UPDATE
 from candlewick.sources.outputs import Output
+from candlewick.sources.tables import AppendTable
 from candlewick.storage import scratch_folder
 from candlewick.streaming import boards
+from candlewick.streaming.settlement import start_settlement
 
 _TOPIC = "prediction_messages"
 
@@ -119,3 +122,18 @@ def live_ticker_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     table, run = scratch_stream(spark, "ticker-accuracy")
     source = location(data_dir, _TOPIC)
     return caught_up(boards.start_ticker_accuracy(_bars(spark, data_dir), source, table, run))
+
+
+def signal_strategy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the return of holding only after UP signals against that of holding on."""
+    return outcomes.strategy_returns(_predictions(spark, data_dir), _bars(spark, data_dir))
+
+
+def settle_predictions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger after the predictions were entered, and the bar updates arrived during a stop."""
+    table, run = scratch_stream(spark, "ledger")
+    updates = AppendTable(spark, scratch_folder(spark, "updates"), BAR_UPDATE)
+    job = (_bars(spark, data_dir), location(data_dir, _TOPIC), updates.location, table, run)
+    caught_up(start_settlement(*job))
+    updates.append(load(spark, data_dir, "bar_updates"), "bar_updates")
+    return caught_up(start_settlement(*job))

@@ -4,35 +4,27 @@ Both kinds list their price files and deliver them as the pieces that `parse_bar
 Packing pays once there are more files than a file system lists and opens with ease.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from candlewick import storage
-from candlewick.execution import spread
-from candlewick.functions.csv_text import non_empty_lines
-from candlewick.operators.hot_groups import is_small
+from candlewick.functions.csv_text import has_open_quote, non_empty_lines
 from candlewick.operators.price_text import SUFFIX, is_price_file, largest_files, parse_bars
-from candlewick.schemas import LONG, TEXT, record
-from candlewick.sources.tables import AppendTable
+from candlewick.operators.reshape import union_all
+from candlewick.schemas import TEXT, record
+from candlewick.sources.tables import ANY_FILE_AGE, AppendTable, small_table
 
 PACKED_FILE = record(path=TEXT, content=TEXT)
-LISTED_FILE = record(path=TEXT, size_bytes=LONG)
 
 # Larger files are shared among several tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 _LINES_PER_SLICE = 5_000
 
-# Path parts that leave the folder, or that Hadoop hides, refuses or takes for checksums.
-_UNPORTABLE_PATH = r"(\A|/)(_|\.{0,2}(/|\z))|[:\p{Cntrl}]|\.crc\z"
-_MAX_PATH_BYTES = 250
-
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_COPY_PREFIX = "copy"
 
 
 class Arrivals(NamedTuple):
@@ -61,14 +53,27 @@ def _in_slices(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("start", F.explode(starts)).withColumn("lines", sliced)
 
 
+def _position() -> Column:
+    return F.struct("block_start", F.monotonically_increasing_id().alias("in_block"))
+
+
+def _files_of_lines(scanned: DataFrame) -> DataFrame:
+    """Small files put together again, given their lines in the order a file scan yields them."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "content")))["content"]
+    placed = scanned.withColumn("position", _position())
+    return placed.groupBy("path").agg(F.array_join(in_order, "\n").alias("content"))
+
+
 def _pieces_of_lines(scanned: DataFrame) -> DataFrame:
     """One piece per data line, given lines of `content` in the order a file scan yields them.
 
-    The header is joined to each block of a file on its own, so no key of the join is large.
+    The header is joined to each block of a file on its own, so no key of the join is large. A task
+    cannot know whether its block begins inside quotes, so the parts of a line with a quoted line
+    break become rows without values, which cleaning reports and drops.
     """
-    position = F.struct("block_start", F.monotonically_increasing_id().alias("in_block"))
     line = F.regexp_replace("content", r"\r\z", "")
-    lines = scanned.withColumns({"line": line, "position": position}).where(F.col("line") != "")
+    lines = scanned.withColumns({"line": line, "position": _position()}).where(F.col("line") != "")
+    readable = F.when(has_open_quote(F.col("line")), "").otherwise(F.col("line"))
     block = ["path", "block_start"]
     headers = (
         lines.groupBy(*block)
@@ -78,69 +83,77 @@ def _pieces_of_lines(scanned: DataFrame) -> DataFrame:
     return (
         lines.join(headers, block)
         .where(F.col("position") != F.col("first.position"))
-        .select("path", F.col("first.line").alias("header"), F.array("line").alias("lines"))
+        .select("path", F.col("first.line").alias("header"), F.array(readable).alias("lines"))
     )
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return storage.full_uri(spark, path).replace("s3a://", "s3://", 1)
-
-
 class PriceFolder:
     """A folder with one `<ticker>.csv` per ticker. Subfolders and other files are ignored."""
 
-    def __init__(self, spark: SparkSession, location: str, split_above: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        split_above: int = WHOLE_FILE_BYTES,
+        name_prefix: str = "",
+    ):
         self.spark = spark
         self.location = location
+        self._split_above, self._name_prefix = split_above, name_prefix
         self._is_large = F.col("size_bytes") > split_above
 
     def files(self) -> DataFrame:
-        """The `path` and `size_bytes` of every price file.
+        """The `path` and `size_bytes` of every price file. No content is read."""
+        listed = union_all(folder._listing() for folder in self._with_copies())
+        sizes = listed.groupBy("path").agg(F.max("size_bytes").alias("size_bytes"))
+        return sizes.where(is_price_file(F.col("path")))
 
-        File scans leave out empty files, so a task lists the folder instead. It sees only names
-        and sizes.
-        """
-        uri = _arrow_uri(self.spark, self.location)
+    def pieces(self) -> DataFrame:
+        """The text of all price files. Only the large ones need a join to find their header."""
+        return union_all(folder._pieces() for folder in self._with_copies())
 
-        def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = fs.FileSystem.from_uri(uri)
-            found = [f for f in file_system.get_file_info(fs.FileSelector(root)) if f.is_file]
-            paths = pa.array([file.base_name for file in found], pa.string())
-            sizes = pa.array([file.size for file in found], pa.int64())
-            yield from pa.table({"path": paths, "size_bytes": sizes}).to_batches(10_000)
+    def subscribe(self, max_files: int | None = None) -> Arrivals:
+        """The files as they arrive, at most `max_files` per micro-batch, whatever their size."""
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
 
-        listing = self.spark.range(1, numPartitions=1).mapInArrow(list_folder, LISTED_FILE)
-        return listing.where(is_price_file(F.col("path")))
+        def pieces_of(lines: DataFrame) -> DataFrame:
+            small = _pieces_of_files(_files_of_lines(lines.where(~self._is_large)))
+            return small.unionByName(_pieces_of_lines(lines.where(self._is_large)))
 
-    def pieces(self) -> DataFrame:
-        """The text of all price files. Only the large ones need a join to find their header."""
-        self._refuse_hidden_files()
+        return Arrivals(self._scan_lines(reader), pieces_of)
+
+    def overlooked(self) -> list[str]:
+        """The price files that no Spark reader opens, because their names begin with `_`."""
+        found = storage.matching(self.spark, f"{self.location}/_*{SUFFIX}")
+        return [path for path in found if storage.is_file(self.spark, path)]
+
+    def copies_of(self, paths: Sequence[str]) -> "PriceFolder":
+        """A scratch folder through which `overlooked` files are read under their own names."""
+        folder = storage.scratch_folder(self.spark, "overlooked")
+        for path in paths:
+            storage.copy_file(self.spark, path, f"{folder}/{_COPY_PREFIX}{path.rpartition('/')[2]}")
+        return type(self)(self.spark, folder, self._split_above, _COPY_PREFIX)
+
+    def _with_copies(self) -> list["PriceFolder"]:
+        overlooked = self.overlooked()
+        return [self, self.copies_of(overlooked)] if overlooked else [self]
+
+    def _listing(self) -> DataFrame:
+        """A scan skips empty files, so every name in its file index is also listed with size 0."""
+        scan = self._scan_files(self.spark.read)
+        uris = small_table(self.spark, zip(scan.inputFiles()), "uri string")
+        empty = self._top_level(uris, F.col("uri"), F.lit(0).cast("long").alias("size_bytes"))
+        return scan.select(empty.columns).union(empty)
+
+    def _pieces(self) -> DataFrame:
         files = self._scan_files(self.spark.read)
         if files.where(self._is_large).isEmpty():
             return _pieces_of_files(files)
         lines = self._scan_lines(self.spark.read).where(self._is_large)
         return _pieces_of_files(files.where(~self._is_large)).unionByName(_pieces_of_lines(lines))
 
-    def subscribe(self, max_files: int | None = None) -> Arrivals:
-        """The files as they arrive, at most `max_files` per micro-batch.
-
-        They are read line by line if the folder holds a large file at the start, and else whole.
-        Both ways share one checkpoint format, so a restart may change from one to the other.
-        """
-        self._refuse_hidden_files()
-        # Copied files may keep old modification times, which must not make them count as seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        if self._scan_files(self.spark.read).where(self._is_large).isEmpty():
-            return Arrivals(self._scan_files(reader.schema(_BINARY_FILE)), _pieces_of_files)
-        return Arrivals(self._scan_lines(reader), _pieces_of_lines)
-
-    def _refuse_hidden_files(self) -> None:
-        hidden = storage.matching(self.spark, f"{self.location}/_*{SUFFIX}")
-        if hidden:
-            raise ValueError(f"Spark skips files named like {hidden[0]}; rename or pack them")
-
     def _scan_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return self._scan(reader.format("binaryFile"), "content")
 
@@ -148,33 +161,31 @@ class PriceFolder:
         return self._scan(reader.format("text").option("lineSep", "\n"), "value")
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, text_column: str) -> DataFrame:
-        def depth(uri: Column) -> Column:
-            return F.size(F.split(uri, "/+"))
-
         file = F.col("_metadata")
-        folder = F.lit(storage.full_uri(self.spark, self.location))
-        # Names are URI-encoded, where a plus is a plus, but `url_decode` takes it for a space.
-        name = F.url_decode(F.replace(file["file_name"], F.lit("+"), F.lit("%2B")))
-        return (
-            reader.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-            .load(self.location)
-            .where(depth(file["file_path"]) == depth(folder) + 1)
-            .select(
-                name.alias("path"),
-                file["file_size"].alias("size_bytes"),
-                file["file_block_start"].alias("block_start"),
-                F.col(text_column).cast("string").alias("content"),
-            )
+        return self._top_level(
+            reader.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(self.location),
+            file["file_path"],
+            file["file_size"].alias("size_bytes"),
+            file["file_block_start"].alias("block_start"),
+            F.col(text_column).cast("string").alias("content"),
         )
 
+    def _top_level(self, rows: DataFrame, uri: Column, *columns: Column) -> DataFrame:
+        """The rows whose file lies directly in the folder, with its name as `path`."""
+        parts = F.split(uri, "/+")
+        depth = F.size(F.split(F.lit(storage.full_uri(self.spark, self.location)), "/+"))
+        # Names are URI-encoded, where a plus is a plus, but `url_decode` takes it for a space.
+        name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+        path = F.substr(name, F.lit(len(self._name_prefix) + 1)).alias("path")
+        return rows.where(F.size(parts) == depth + 1).select(path, *columns)
+
 
 class PackedDownload:
     """A download as a Parquet table with one row of `path` and `content` per file."""
 
-    def __init__(self, spark: SparkSession, location: str, split_above: int = WHOLE_FILE_BYTES):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._is_large = F.octet_length("content") > split_above
         self._rows = spark.read.schema(PACKED_FILE).parquet(location)
 
     def files(self) -> DataFrame:
@@ -191,39 +202,14 @@ class PackedDownload:
         packed = AppendTable(self.spark, self.location, PACKED_FILE)
         return Arrivals(packed.subscribe(max_files), self._pieces_of)
 
-    def _pieces_of(self, files: DataFrame) -> DataFrame:
-        """Pieces of packed files. Those of large files are dealt out before they are parsed."""
-        if is_small(files):
-            return spread(_in_slices(_pieces_of_files(files)), "path", "start").drop("start")
-        large = _in_slices(_pieces_of_files(files.where(self._is_large)))
-        dealt = large.repartition(self.spark.sparkContext.defaultParallelism, "path", "start")
-        return _pieces_of_files(files.where(~self._is_large)).unionByName(dealt.drop("start"))
-
-    def can_unpack(self) -> bool:
-        """Whether every path stays inside the folder and is one that Spark can read back."""
-        path = F.col("path")
-        unportable = path.rlike(_UNPORTABLE_PATH) | (F.octet_length(path) > _MAX_PATH_BYTES)
-        return self._rows.where(unportable).isEmpty()
-
-    def unpack(self, folder: str) -> PriceFolder:
-        """Restore the files into a new folder. A repeated task just writes the same bytes."""
-        if storage.exists(self.spark, folder):
-            raise FileExistsError(folder)
-        if not self.can_unpack():
-            raise ValueError(f"{self.location} holds paths that cannot be restored as files")
-        storage.make_folder(self.spark, folder)
-        uri = _arrow_uri(self.spark, folder)
-
-        def write_files(rows: Iterator[tuple[str, str]]) -> None:
-            file_system, root = fs.FileSystem.from_uri(uri)
-            for path, content in rows:
-                if "/" in path:
-                    file_system.create_dir(f"{root}/{path.rpartition('/')[0]}")
-                with file_system.open_output_stream(f"{root}/{path}", compression=None) as file:
-                    file.write(content.encode())
-
-        self._rows.foreachPartition(write_files)
-        return PriceFolder(self.spark, folder)
+    def overlooked(self) -> list[str]:
+        """None: a packed file may have any name."""
+        return []
+
+    @staticmethod
+    def _pieces_of(files: DataFrame) -> DataFrame:
+        """Pieces from one scan, dealt out so that a large file is parsed by many tasks."""
+        return _in_slices(_pieces_of_files(files)).repartition("path", "start").drop("start")
 
 
 Download = PriceFolder | PackedDownload

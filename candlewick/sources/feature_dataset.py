@@ -1,16 +1,19 @@
 """The feature dataset as it is handed from preparation to training and publishing."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from candlewick.execution import cached, side_by_side
 from candlewick.operators.scaling import Scaler
 from candlewick.schemas import FEATURE_NAMES, FEATURE_ROW, NUMBERED_FEATURE_ROW, SCALED_FEATURES
 from candlewick.sources.outputs import Output, Version
 from candlewick.storage import materialize
 
 # The parts of a prepared output.
-DATASET, RANGES = "dataset", "ranges"
+DATASET, ROWS, RANGES = "dataset", "feature_rows", "ranges"
 
 _CSV_FORMAT = {
     "header": True,
@@ -25,16 +28,35 @@ _CSV_FORMAT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_feature_csv(features: DataFrame, path: str) -> None:
-    """Write headed CSV files that are, in name order, sorted by ticker and date.
+def _in_file_order(features: DataFrame) -> DataFrame:
+    """Sorting by the values too lets range partitioning divide even one ticker's busiest day."""
+    return features.orderBy("ticker", "date", *SCALED_FEATURES, "target")
 
-    Sorting by the values too lets range partitioning divide even one ticker's busiest day.
-    """
-    ordered = features.orderBy("ticker", "date", *SCALED_FEATURES)
+
+def _write_csv(ordered: DataFrame, path: str) -> None:
     named = ordered.select(*[F.col(column).alias(name) for column, name in FEATURE_NAMES.items()])
     named.write.options(**_CSV_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
+def _numbered(features: DataFrame) -> DataFrame:
+    return features.select(F.monotonically_increasing_id().alias("row_id"), "*")
+
+
+def write_feature_csv(features: DataFrame, path: str) -> None:
+    """Write headed CSV files that are, in name order, sorted by ticker and date."""
+    _write_csv(_in_file_order(features), path)
+
+
+def write_feature_dataset(features: DataFrame, version: Version) -> DataFrame:
+    """From one sort, save CSV for people and a Parquet table for later jobs; return the table."""
+    with cached(_in_file_order(features)) as ordered:
+        return side_by_side(
+            version.spark,
+            lambda: version.write(ROWS, _numbered(ordered)),
+            lambda: _write_csv(ordered, version.path(DATASET)),
+        )[0]
+
+
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read feature CSV exactly as it was written. A wrong header or a damaged line is an error."""
     schema = StructType([StructField(FEATURE_NAMES[f.name], f.dataType) for f in FEATURE_ROW])
@@ -43,18 +65,34 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.toDF(*FEATURE_ROW.names).fillna({"ticker": ""})
 
 
-def read_feature_dataset(spark: SparkSession, location: str) -> DataFrame:
-    """Feature rows with a unique `row_id`.
+class FeatureDataset(NamedTuple):
+    """Scaled feature rows with a unique `row_id`, and the ranges that scaled them if known."""
+
+    rows: DataFrame
+    ranges: DataFrame | None = None
+
+
+def open_feature_dataset(spark: SparkSession, location: str) -> FeatureDataset:
+    """The dataset at a location. Rows and ranges always come from the same run.
 
     The location is a `.parquet` table that has the ids, a `.csv` file or folder, or the output of
     `prepare_feature_dataset`. CSV is parsed and numbered once, so every later pass agrees.
     """
-    name = location.rstrip("/")
-    if name.endswith(".parquet"):
-        return spark.read.schema(NUMBERED_FEATURE_ROW).parquet(location)
-    path = location if name.endswith(".csv") else Output(spark, location).current().path(DATASET)
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    return materialize(read_feature_csv(spark, path).select(row_id, "*"), "dataset")
+    if prepared := _prepared(spark, location):
+        return FeatureDataset(prepared.read(ROWS, NUMBERED_FEATURE_ROW), prepared.read(RANGES))
+    if location.rstrip("/").endswith(".parquet"):
+        return FeatureDataset(spark.read.schema(NUMBERED_FEATURE_ROW).parquet(location))
+    return FeatureDataset(materialize(_numbered(read_feature_csv(spark, location)), "dataset"))
+
+
+def read_feature_dataset(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of `open_feature_dataset`."""
+    return open_feature_dataset(spark, location).rows
+
+
+def _prepared(spark: SparkSession, location: str) -> Version | None:
+    is_table = location.rstrip("/").endswith((".parquet", ".csv"))
+    return None if is_table else Output(spark, location).current()
 
 
 def load_scaler(version: Version) -> Scaler:

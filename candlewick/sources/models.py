@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from candlewick import storage
+from candlewick.operators.scaling import Scaler
+from candlewick.sources.feature_dataset import RANGES, load_scaler
 from candlewick.sources.outputs import Output, Version
 
 _MODEL = "model"
@@ -17,6 +20,15 @@ class SavedModel:
     model: PipelineModel
     version: Version
 
+    def scaler(self) -> Scaler:
+        """The scaler of the model's training data, without which it cannot score raw bars."""
+        if not storage.exists(self.version.spark, self.version.path(RANGES)):
+            raise ValueError(
+                f"the model at {self.version.folder} has no scaling ranges;"
+                " train it on a prepared dataset or on a bar store"
+            )
+        return load_scaler(self.version)
+
 
 def save_model(model: PipelineModel, version: Version) -> None:
     """Store a model in a version that is being written."""

@@ -1,18 +1,21 @@
-"""Parquet tables that change over time: by appending, year by year, or with each micro-batch."""
+"""Parquet tables that change over time: by appending, or by replacing the rows of some keys."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from candlewick import storage
+from candlewick.operators.reshape import union_all
 from candlewick.sources.outputs import Output, Version
 
-_ROWS = "rows"
+# Copied files may keep old modification times, which must not make a stream skip them.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
+ROWS, _CHANGES = "rows", "changes"
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -28,11 +31,7 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class AppendTable:
-    """A table that only grows, and that can be followed as a stream.
-
-    Fill a table either with `append` or with `sink`, not both: the sink keeps a log of its
-    files, and readers then trust only that log.
-    """
+    """A table that only grows, and that can be followed as a stream."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self.spark = spark
@@ -46,7 +45,7 @@ class AppendTable:
         return self.spark.read.schema(self.schema).parquet(self.location, recursiveFileLookup=True)
 
     def subscribe(self, max_files: int | None = None) -> DataFrame:
-        """A stream of all rows, from the first.
+        """A stream of all rows, from the first. It may start before there are any.
 
         By default a micro-batch takes every delivery that is new, and takes each whole, so a
         consumer that orders the rows within a batch sees all of them in order.
@@ -55,10 +54,16 @@ class AppendTable:
         if storage.is_file(self.spark, source):
             # The file source takes a folder or a pattern, so one file is named by a pattern.
             source = f"{source[:-1]}[{source[-1]}]"
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        elif not storage.exists(self.spark, source):
+            storage.make_folder(self.spark, source)
+        reader = self.spark.readStream.schema(self.schema).options(**ANY_FILE_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(source)
+        return reader.parquet(source, recursiveFileLookup=True)
+
+    def has(self, delivery: str) -> bool:
+        """Whether a delivery of this name has been appended."""
+        return storage.exists(self.spark, f"{self.location}/{delivery}")
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows all at once, unless a delivery of this name is already there.
@@ -67,96 +72,121 @@ class AppendTable:
         rename as a streaming checkpoint does.
         """
         rows = rows.select(*self.schema.names)
-        target = f"{self.location}/{delivery}"
-        if storage.exists(self.spark, target):
+        if self.has(delivery):
             # A repeated micro-batch must still run, for stateful operators to commit.
             rows.write.format("noop").mode("append").save()
             return
         with storage.OwnFolder(self.spark, self.location, "_pending") as pending:
             rows.write.mode("append").parquet(pending.path)
-            storage.rename(self.spark, pending.path, target)
-
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream's rows exactly once."""
-        writer = rows.select(*self.schema.names).writeStream
-        return writer.format("parquet").option("path", self.location)
-
-
-class YearlyTable:
-    """A table of dated rows in which single years can be replaced, leaving the rest unread."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType):
-        self.spark = spark
-        self.schema = schema
-        self._output = Output(spark, location)
-
-    def read(self, years: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given years, or of all."""
-        self._output.current()
-        folders = [path for year, path in self._folders().items() if years is None or year in years]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def replace(self, rows: DataFrame, years: Collection[int] | None = None) -> None:
-        """Make these rows the whole content of the given years, or of the table."""
-        superseded = self._folders() if years is None else years
-        by_year = rows.select(*self.schema.names, F.year("date").alias("year"))
-        with self._output.replace() as version:
-            by_year.write.partitionBy("year").parquet(version.path(_ROWS))
-            for year in superseded:
-                storage.make_folder(self.spark, version.path(f"{_ROWS}/year={year}"))
-
-    def _folders(self) -> dict[int, str]:
-        """Each year's folder in the newest version that has one. An empty folder ends a year."""
-        return {
-            int(folder.rpartition("=")[2]): folder
-            for version in self._output.versions()
-            for folder in storage.matching(self.spark, version.path(f"{_ROWS}/year=*"))
-        }
+            storage.rename(self.spark, pending.path, f"{self.location}/{delivery}")
 
 
 class LiveTable:
-    """A table that a stream rewrites with every micro-batch.
+    """A table that changes batch by batch, as a whole or only for some values of its `key`.
 
     Version `n` is the table before batch `n`. A batch that is repeated after a failure starts
-    from the same version as the first time, so nothing is counted twice.
+    from the same version as the first time, so nothing is counted twice. Without a batch id, a
+    change simply follows the newest version.
+
+    A version holds either all rows or just the changes, which readers apply to the last full one.
     """
 
-    _VERSIONS_KEPT = 5
+    _MAX_CHANGES = 16
+    _SPARE_VERSIONS = 5
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType, key: Sequence[str] = ()
+    ):
         self.spark = spark
         self.schema = schema
-        self._output = Output(spark, location, keep=self._VERSIONS_KEPT)
+        self.key = list(key)
+        self._output = Output(spark, location, self._SPARE_VERSIONS + self._MAX_CHANGES * bool(key))
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "LiveTable":
+        """An existing table, for reading."""
+        last_full = cls(spark, location, StructType())._chain(None)[:1]
+        if not last_full:
+            raise FileNotFoundError(f"there is no live table at {location}")
+        return cls(spark, location, last_full[0].read(ROWS).schema)
 
     def is_started(self) -> bool:
         """Whether the table has been seeded or written."""
         return bool(self._output.versions())
 
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch has been stored."""
+        return any(version.number > batch_id for version in self._output.versions())
+
     def seed(self, rows: DataFrame) -> None:
         """Set the content that the first batch starts from."""
         self.save(-1, rows)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._rows_of(self._output.versions())
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows as the previous batch left them."""
-        versions = self._output.versions()
-        expected = [version for version in versions if version.number == batch_id]
-        is_ahead = any(version.number > batch_id + 1 for version in versions)
-        if is_ahead or (batch_id > 0 and not expected):
-            raise RuntimeError(f"{self._output.location} does not belong to this checkpoint")
-        return self._rows_of(expected)
+        return self._rows_of(self._chain(None))
 
-    def save(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows as this batch leaves them, and return them as saved."""
-        with self._output.replace(batch_id + 1) as version:
-            return version.write(_ROWS, rows.to(self.schema))
+    def before(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as the previous batch left them, or only those whose keys are in `matching`."""
+        rows = self._rows_of(self._chain(batch_id))
+        if matching is None:
+            return rows
+        return rows.join(matching.select(self.key).distinct(), self.key, "left_semi").to(self.schema)
 
-    def _rows_of(self, versions: list[Version]) -> DataFrame:
-        if not versions:
+    def save(self, batch_id: int | None, rows: DataFrame) -> DataFrame:
+        """Store all rows as this batch leaves them, and return them as saved."""
+        with self._output.replace(None if batch_id is None else batch_id + 1) as version:
+            return version.write(ROWS, rows.to(self.schema))
+
+    def update(self, batch_id: int | None, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Let `rows` replace all stored rows of their keys, and leave the other keys' files alone.
+
+        If a key can have several new rows or none, `keys` must list the keys that are replaced.
+        """
+        chain = self._chain(batch_id)
+        if not chain:
+            self.save(batch_id, rows)
+            return
+        changes = rows.to(self.schema).withColumn("_is_row", F.lit(True))
+        replaces = F.struct(*self.key).alias("_replaces")
+        if keys is None:
+            changes = changes.select("*", replaces)
+        else:
+            changes = union_all([changes, keys.select(replaces).distinct()])
+        with self._output.replace(chain[-1].number + 1) as version:
+            version.write(_CHANGES, changes)
+            if len(chain) > self._MAX_CHANGES:
+                version.write(ROWS, self._rows_of([*chain, version]))
+
+    def _chain(self, batch_id: int | None) -> list[Version]:
+        """The last full version before a batch, and the changes since."""
+        versions = {version.number: version for version in self._output.versions()}
+        newest = max(versions, default=0)
+        last = newest if batch_id is None else batch_id
+        if newest > last + 1 or (last > 0 and last not in versions):
+            raise RuntimeError(f"{self._output.location} does not belong to this checkpoint")
+        chain: list[Version] = []
+        while version := versions.get(last - len(chain)):
+            chain.insert(0, version)
+            if storage.exists(self.spark, version.path(ROWS)):
+                return chain
+        if chain:
+            raise RuntimeError(f"{self._output.location} has lost version {last - len(chain)}")
+        return chain
+
+    def _rows_of(self, chain: list[Version]) -> DataFrame:
+        if not chain:
             return empty_table(self.spark, self.schema)
-        return versions[-1].read(_ROWS, self.schema)
+        full = chain[0].read(ROWS, self.schema)
+        if len(chain) == 1:
+            return full
+        schema = chain[1].read(_CHANGES).schema
+        changes = union_all(
+            version.read(_CHANGES, schema).withColumn("_age", F.lit(-version.number))
+            for version in chain[1:]
+        )
+        replaced = changes.dropna(subset="_replaces").selectExpr("_replaces", "_age AS _newer")
+        rows = union_all([full.withColumn("_age", F.lit(0)), changes.where("_is_row")])
+        same_key = F.struct(*schema["_replaces"].dataType.names) == F.col("_replaces")
+        is_outdated = same_key & (F.col("_age") > F.col("_newer"))
+        return rows.drop("_replaces").join(replaced, is_outdated, "left_anti").to(self.schema)

@@ -1,22 +1,34 @@
-"""Topics of JSON messages, in Kafka or in a folder.
+"""Topics of JSON messages: in a folder, in Kafka, or in a folder of records saved from Kafka.
 
-Either kind is read as rows of `seq` and `payload`, where `seq` is unique and gives the order of
-each ticker's messages, and is written from the rows that `encode_messages` makes.
+Every kind is read as rows of `seq` and `payload`, where `seq` is unique and gives the order of each
+ticker's messages, and is written from the rows that `encode_messages` makes.
+
+A consumer's *answers* go by the `seq` of the message that they answer. Kafka numbers records by
+itself, so there that `seq` travels in a header, which also exposes a redelivery.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import ArrayType, BinaryType
 
-from candlewick import storage
-from candlewick.execution import leaves_cores_idle, over_idle_cores
 from candlewick.functions.columns import named_struct
-from candlewick.schemas import MESSAGE
+from candlewick.schemas import INT, LONG, MESSAGE, TEXT, record
 from candlewick.sources.tables import AppendTable
 
+KAFKA_RECORD = record(
+    partition=INT,
+    offset=LONG,
+    value=BinaryType(),
+    headers=ArrayType(record(key=TEXT, value=BinaryType())),
+)
+
 _PARTITION_BITS = 16
+_SOURCE_HEADER = "source_seq"
+_SAVED_RECORDS = "records:"
 
 
 class FolderTopic(AppendTable):
@@ -25,76 +37,131 @@ class FolderTopic(AppendTable):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, MESSAGE)
 
-    def subscribe(self, max_files: int | None = None) -> DataFrame:
-        """A stream of all messages. A consumer may start before anything has been published."""
-        if not storage.exists(self.spark, self.location):
-            storage.make_folder(self.spark, self.location)
-        messages = super().subscribe(max_files)
-        return over_idle_cores(messages, "seq") if leaves_cores_idle(self.read()) else messages
+    def partition_of(self, seq: Column) -> Column:
+        """A folder is one partition."""
+        return F.lit(0)
 
     def next_seq(self) -> int:
         """The lowest `seq` that sorts after every stored message."""
         return self.read().agg(F.coalesce(F.max("seq") + 1, F.lit(0))).first()[0]
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. `seq` follows the offset within each partition."""
+def source_seq() -> Column:
+    """The `seq` that a Kafka record was sent with, or null if it does not say."""
+    headers = F.filter("headers", lambda header: header["key"] == _SOURCE_HEADER)
+    return F.get(headers, 0)["value"].cast("string").try_cast("long")
+
+
+def from_kafka_records(records: DataFrame, are_answers: bool = False) -> DataFrame:
+    """Kafka records as messages. `seq` follows each partition's offsets, or an answer's source."""
     seq = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
+    seq = F.coalesce(source_seq(), seq) if are_answers else seq
     return records.select(seq.alias("seq"), F.col("value").cast("string").alias("payload"))
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka records. The `source_seq` header lets readers recognise a redelivery."""
-    header = named_struct(key="source_seq", value=F.col("seq").cast("string").cast("binary"))
+def to_kafka_records(messages: DataFrame, are_answers: bool = False) -> DataFrame:
+    """Messages as Kafka records, laid out for sending.
+
+    Kafka orders a key only within one producer, so a ticker's messages share a task. Answers carry
+    their order with them, and are sent from wherever they were computed.
+    """
+    if not are_answers:
+        messages = messages.repartition("key").sortWithinPartitions("seq")
+    header = named_struct(key=_SOURCE_HEADER, value=F.col("seq").cast("string").cast("binary"))
     return messages.select("key", F.col("payload").alias("value"), F.array(header).alias("headers"))
 
 
-class KafkaTopic:
+class PartitionedTopic(ABC):
+    """A topic of `KAFKA_RECORD`s, in partitions that each count their own offsets."""
+
+    are_answers: bool
+
+    @abstractmethod
+    def records(self, streaming: bool = False) -> DataFrame:
+        """All records as they were delivered, as a table or as a stream from the earliest."""
+
+    def read(self) -> DataFrame:
+        """All messages that the topic retains. A redelivered answer counts once."""
+        messages = from_kafka_records(self.records(), self.are_answers)
+        return messages.distinct() if self.are_answers else messages
+
+    def subscribe(self) -> DataFrame:
+        """A stream of all deliveries, from the earliest on first start."""
+        return from_kafka_records(self.records(streaming=True), self.are_answers)
+
+    def partition_of(self, seq: Column) -> Column:
+        """The partition that gave a message its `seq`."""
+        return seq.bitwiseAND((1 << _PARTITION_BITS) - 1).cast("int")
+
+
+class KafkaTopic(PartitionedTopic):
     """A Kafka topic keyed by ticker, to which delivery is at least once.
 
     It needs the `spark-sql-kafka` package, and passes any further `options` on to it.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, **options: str):
+    def __init__(
+        self, spark: SparkSession, servers: str, name: str, are_answers: bool, **options: str
+    ):
         self.spark = spark
         self.name = name
+        self.are_answers = are_answers
         self.connection = {"kafka.bootstrap.servers": servers, **options}
 
-    def read(self) -> DataFrame:
-        """All messages that the topic retains."""
-        return self._load(self.spark.read)
-
-    def subscribe(self) -> DataFrame:
-        """A stream of all messages, from the earliest on first start."""
-        return self._load(self.spark.readStream)
+    def records(self, streaming: bool = False) -> DataFrame:
+        """The records that the broker retains."""
+        reader = self.spark.readStream if streaming else self.spark.read
+        options = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        return reader.format("kafka").options(**self.connection | options).load()
 
     def next_seq(self) -> int:
         """Any start will do, since the broker numbers what it receives."""
         return 0
 
+    def has(self, delivery: str) -> bool:
+        """Kafka does not remember deliveries by name."""
+        return False
+
     def append(self, messages: DataFrame, delivery: str) -> None:
-        """Send messages. Kafka orders a key only within one producer, so a ticker has one task."""
-        ordered = messages.repartition("key").sortWithinPartitions("seq")
-        writer = to_kafka_records(ordered).write.format("kafka").options(**self.connection)
-        writer.option("topic", self.name).save()
+        """Send messages."""
+        writer = to_kafka_records(messages, self.are_answers).write.format("kafka")
+        writer.options(**self.connection, topic=self.name).save()
 
-    def sink(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream's messages."""
-        writer = to_kafka_records(messages).writeStream.format("kafka").options(**self.connection)
-        return writer.option("topic", self.name)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        options = {**self.connection, "subscribe": self.name, "startingOffsets": "earliest"}
-        return from_kafka_records(reader.format("kafka").options(**options).load())
+class SavedRecords(PartitionedTopic):
+    """Kafka records that something else saves to a Parquet folder, to be read without a broker."""
 
+    def __init__(self, spark: SparkSession, location: str, are_answers: bool = False):
+        self.table = AppendTable(spark, location, KAFKA_RECORD)
+        self.are_answers = are_answers
 
-Topic = FolderTopic | KafkaTopic
+    def records(self, streaming: bool = False) -> DataFrame:
+        """The records that have been saved."""
+        return self.table.subscribe() if streaming else self.table.read()
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://host:port,host:port/name?option=value`, or else in that folder."""
+Topic = FolderTopic | KafkaTopic | SavedRecords
+
+
+def open_topic(spark: SparkSession, address: str, are_answers: bool = False) -> Topic:
+    """The topic at `kafka://host:port/name?option=value`, at `records:folder`, or in a folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
         options = dict(parse_qsl(parts.query))
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **options)
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), are_answers, **options)
+    if address.startswith(_SAVED_RECORDS):
+        return SavedRecords(spark, address.removeprefix(_SAVED_RECORDS), are_answers)
     return FolderTopic(spark, address)
+
+
+def open_answers(spark: SparkSession, address: str) -> Topic:
+    """A topic of predictions, statistics or alerts."""
+    return open_topic(spark, address, are_answers=True)
+
+
+def is_after(topic: Topic, last_seqs: Mapping[int, int]) -> Column:
+    """Whether a message lies beyond its own partition's position. Unlisted ones are at the start."""
+    partitions, seqs = F.lit(list(last_seqs)), F.lit(list(last_seqs.values()))
+    positions = F.map_from_arrays(partitions.cast("array<int>"), seqs.cast("array<long>"))
+    last_seq = F.try_element_at(positions, topic.partition_of(F.col("seq")))
+    return last_seq.isNull() | (F.col("seq") > last_seq)

@@ -1,6 +1,7 @@
 """Streams of raw prices: whole files as they are downloaded, and single bars as they arrive."""
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,10 +20,9 @@ from candlewick.schemas import (
 )
 from candlewick.session import session_settings
 from candlewick.sources.downloads import open_download
-from candlewick.sources.feature_dataset import load_scaler
 from candlewick.sources.models import load_model
 from candlewick.sources.tables import AppendTable
-from candlewick.sources.topics import open_topic
+from candlewick.sources.topics import open_answers
 from candlewick.streaming.runner import StreamRun, emit, wait_for
 from candlewick.streaming.scoring import prediction_messages
 
@@ -44,13 +44,24 @@ def start_file_ingest(
 
     A ticker has one file and a file is never divided between micro-batches, so repeats are
     removed within each batch and no state is needed. Files must be moved in complete.
+
+    Spark's stream does not see names that begin with an underscore. Those are looked for at the
+    start and with every batch, and each is appended as a delivery of its own.
     """
-    arrivals = open_download(spark, download).subscribe(max_files)
-    table = AppendTable(spark, location, CLEAN_BAR)
+    files = open_download(spark, download)
+    arrivals, table = files.subscribe(max_files), AppendTable(spark, location, CLEAN_BAR)
+
+    def ingest_overlooked() -> None:
+        for path in files.overlooked():
+            delivery = f"file-{sha256(path.encode()).hexdigest()}"
+            if not table.has(delivery):
+                table.append(clean_bars(parse_bars(files.copies_of([path]).pieces())), delivery)
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         emit(clean_bars(parse_bars(arrivals.pieces_of(arrived))), table, batch_id, "clean bars")
+        ingest_overlooked()
 
+    ingest_overlooked()
     return run.start_batches(arrivals.stream, ingest)
 
 
@@ -72,18 +83,19 @@ def _follow_histories(
     """Pass the features of each micro-batch's new bars to `handle`, carrying recent bars along."""
     spark = history.sparkSession
     quarantine = AppendTable(spark, set_aside, REJECTED_UPDATE)
-    state = run.carried(spark, "recent_bars", CLEAN_BAR)
+    state = run.carried(spark, "recent_bars", CLEAN_BAR, ["ticker"])
     if not state.is_started():
         state.seed(new_bars.recent_bars(history))
 
     def advance(arrived: DataFrame, batch_id: int) -> None:
-        with cached(new_bars.extend_histories(state.before(batch_id), arrived)) as extended:
+        recent = state.before(batch_id, matching=arrived)
+        with cached(new_bars.extend_histories(recent, arrived)) as extended:
             unused = new_bars.unused_updates(arrived, extended)
             side_by_side(
                 spark,
                 lambda: handle(new_bars.new_bar_features(extended), batch_id),
                 lambda: emit(unused, quarantine, batch_id, "unused bars"),
-                lambda: state.save(batch_id, new_bars.recent_bars(extended)),
+                lambda: state.update(batch_id, new_bars.recent_bars(extended), keys=extended),
             )
 
     return run.start_batches(AppendTable(spark, updates, BAR_UPDATE).subscribe(), advance)
@@ -113,8 +125,8 @@ def start_bar_scoring(
     Features are scaled with the ranges that were saved with the model.
     """
     spark = history.sparkSession
-    saved, topic = load_model(spark, models), open_topic(spark, destination)
-    scaler = load_scaler(saved.version)
+    saved, topic = load_model(spark, models), open_answers(spark, destination)
+    scaler = saved.scaler()
 
     def publish(features: DataFrame, batch_id: int) -> None:
         scaled = scaler.apply(features).withColumnRenamed("update_id", "seq")

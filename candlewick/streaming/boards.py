@@ -11,9 +11,8 @@ from candlewick.functions.columns import constant
 from candlewick.operators import outcomes, running_stats
 from candlewick.operators.messages import decode_features, decode_predictions
 from candlewick.operators.reports import signal_board
-from candlewick.operators.updates import upsert
 from candlewick.sources.tables import LiveTable
-from candlewick.sources.topics import open_topic
+from candlewick.sources.topics import open_answers, open_topic
 from candlewick.storage import materialize
 from candlewick.streaming.runner import StreamRun
 
@@ -30,11 +29,10 @@ class Board:
 
 def _upsert_by_ticker(aggregated: DataFrame, location: str, run: StreamRun) -> Board:
     """Merge the rows that a streaming aggregation changes into a table, batch by batch."""
-    table = LiveTable(aggregated.sparkSession, location, aggregated.schema.toNullable())
+    table = LiveTable(aggregated.sparkSession, location, aggregated.schema.toNullable(), ["ticker"])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changes:
-            table.save(batch_id, upsert(table.before(batch_id), changes, ["ticker"]))
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        table.update(batch_id, changes)
 
     return Board(run.start_batches(aggregated, merge, mode="update"), table)
 
@@ -48,7 +46,7 @@ def start_ticker_stats(spark: SparkSession, source: str, location: str, run: Str
 
 def start_signal_board(spark: SparkSession, source: str, location: str, run: StreamRun) -> Board:
     """Keep each ticker's signal counts and newest signal, from the predictions topic."""
-    predictions = decode_predictions(open_topic(spark, source).subscribe())
+    predictions = decode_predictions(open_answers(spark, source).subscribe())
     return _upsert_by_ticker(signal_board(predictions), location, run)
 
 
@@ -60,13 +58,14 @@ def start_ticker_accuracy(bars: DataFrame, source: str, location: str, run: Stre
     """
     spark = bars.sparkSession
     moves = materialize(outcomes.next_moves(bars), "moves")
-    table = LiveTable(spark, location, outcomes.TICKER_ACCURACY)
+    table = LiveTable(spark, location, outcomes.TICKER_ACCURACY, ["ticker"])
 
     def judge(messages: DataFrame, batch_id: int) -> None:
         with cached(decode_predictions(messages).select(*_JUDGED_FIELDS)) as predictions:
             span = predictions.agg(F.min("date"), F.max("date")).first()
             in_span = moves.where(F.col("date").between(*map(constant, span)))
             judged = outcomes.with_outcomes(predictions, in_span)
-            table.save(batch_id, outcomes.ticker_accuracy(judged, table.before(batch_id)))
+            earlier = table.before(batch_id, matching=predictions)
+            table.update(batch_id, outcomes.ticker_accuracy(judged, earlier))
 
-    return Board(run.start_batches(open_topic(spark, source).subscribe(), judge), table)
+    return Board(run.start_batches(open_answers(spark, source).subscribe(), judge), table)

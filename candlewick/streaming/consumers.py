@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.messages import read_payloads
 from candlewick.schemas import STATISTICS_PAYLOAD
-from candlewick.sources.topics import open_topic
+from candlewick.sources.topics import open_answers
 from candlewick.streaming.runner import StreamRun
 from candlewick.streaming.scoring import SIGNAL_PAYLOAD, start_scoring
 from candlewick.streaming.statistics import start_statistics
@@ -48,13 +48,13 @@ class Consumers:
 
     def outputs(self) -> list[DataFrame]:
         """The prediction messages and the statistics messages written so far."""
-        return [open_topic(self.spark, t).read() for t in (self.predictions, self.statistics)]
+        return [open_answers(self.spark, t).read() for t in (self.predictions, self.statistics)]
 
 
 def compare_calls(predictions: DataFrame, statistics: DataFrame) -> DataFrame:
     """Per message that either consumer answered, both calls and whether they `agree`.
 
-    Answers are paired by `seq`, which folder topics carry over from the feature message.
+    Answers are paired by `seq`, which is that of the feature message in every kind of topic.
     """
     signals = read_payloads(predictions, SIGNAL_PAYLOAD).alias("signals")
     trends = read_payloads(statistics, STATISTICS_PAYLOAD).alias("trends")

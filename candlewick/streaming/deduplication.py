@@ -1,11 +1,12 @@
 """Passing on each feature message once, however often a publisher sends it."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.messages import decode_features
-from candlewick.schemas import FEATURE_COLUMNS
+from candlewick.operators.reshape import union_all
+from candlewick.schemas import DOUBLE, FEATURE_PAYLOAD
 from candlewick.session import session_settings
 from candlewick.sources.topics import open_topic
 from candlewick.streaming.runner import StreamRun, emit
@@ -19,27 +20,34 @@ _STATE_ON_DISK = {
 }
 
 
+def _content_digest() -> Column:
+    """SHA-256 of a decoded message's fields. Adding zero spells -0.0 as 0.0."""
+    fields = [
+        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DOUBLE else field.name
+        for field in FEATURE_PAYLOAD
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)).alias("digest")
+
+
 def start_first_deliveries(
     spark: SparkSession, source: str, destination: str, run: StreamRun
 ) -> StreamingQuery:
     """Forward the first of all messages with equal decoded fields, unchanged; drop corrupt ones.
 
-    `dropDuplicates` would keep an arbitrary copy from within a micro-batch. An aggregation keeps
-    the earliest, and collapses a flood of copies before the shuffle. Its row is forwarded only
-    in the batch that first saw it, which the batch's timestamp identifies even on a replay.
+    The state is one 32-byte digest per distinct message, and only tells which digests are new.
+    The earliest copy of each, and its payload, are taken from the micro-batch itself.
     """
-    batch_time = F.current_timestamp()
-    firsts = (
-        decode_features(open_topic(spark, source).subscribe())
-        .where(~F.col("corrupt"))
-        .withColumn("batch_time", batch_time)
-        .groupBy(*FEATURE_COLUMNS)
-        .agg(F.min(F.struct("batch_time", "seq", "payload")).alias("first"))
-        .where(F.col("first.batch_time") == batch_time)
-        .select("first.seq", F.col("ticker").alias("key"), "first.payload")
-    )
+    intact = decode_features(open_topic(spark, source).subscribe()).where(~F.col("corrupt"))
+    message = F.struct("seq", F.col("ticker").alias("key"), "payload").alias("message")
+    copies = intact.select(_content_digest(), message)
+    # An aggregation collapses a flood of copies before the shuffle, which `dropDuplicates` cannot.
+    totals = copies.groupBy("digest").agg(F.count("*").alias("n_ever"))
     topic = open_topic(spark, destination)
+
+    def forward(batch: DataFrame, batch_id: int) -> None:
+        is_new = F.count("message") == F.max("n_ever")
+        firsts = batch.groupBy("digest").agg(F.min("message").alias("first"), is_new.alias("is_new"))
+        emit(firsts.where("is_new").select("first.*"), topic, batch_id, "first deliveries")
+
     with session_settings(spark, _STATE_ON_DISK):
-        return run.start_batches(
-            firsts, lambda rows, batch_id: emit(rows, topic, batch_id, "first deliveries"), "update"
-        )
+        return run.start_batches(union_all([copies, totals]), forward, "update")

@@ -25,7 +25,8 @@ def start_decoding(
 ) -> StreamingQuery:
     """Append every feature message to a table as a typed row, with corrupt ones flagged."""
     decoded = decode_features(open_topic(spark, source).subscribe())
-    return run.start(AppendTable(spark, location, DECODED_MESSAGE).sink(decoded))
+    table = AppendTable(spark, location, DECODED_MESSAGE)
+    return run.start_batches(decoded, lambda rows, batch_id: emit(rows, table, batch_id, "messages"))
 
 
 def start_dead_letters(

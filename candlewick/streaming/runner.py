@@ -1,21 +1,25 @@
 """Starting streams and waiting for them."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from candlewick.sources.tables import AppendTable, LiveTable
+from candlewick.operators.ranking import RankIndex
+from candlewick.schemas import LONG, record
+from candlewick.sources.tables import AppendTable, LiveTable, small_table
 from candlewick.sources.topics import Topic
+from candlewick.storage import materialize
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
+_STEPS_TAKEN = record(n_steps=LONG)
 
 
 @dataclass(frozen=True)
@@ -24,25 +28,60 @@ class StreamRun:
 
     With an `interval` such as "10 seconds" it runs until stopped. Without one it catches up with
     what has arrived and ends. Either way, the next start continues from the checkpoint.
+    Streams that depend on message order commit at least every `step_rows` messages, which must
+    stay the same while an interrupted batch is resumed.
     """
 
     checkpoint: str
     interval: str | None = None
-
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream that has its sink."""
-        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+    step_rows: int = 100_000_000
 
     def start_batches(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Start a stream that passes each micro-batch, with its id, to `handle`."""
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle))
+        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
 
-    def carried(self, spark: SparkSession, name: str, schema: StructType) -> LiveTable:
+    def start_steps(
+        self, messages: DataFrame, handle: Callable[[DataFrame, int], None], state: LiveTable
+    ) -> StreamingQuery:
+        """Like `start_batches`, but work through a backlog in steps of consecutive `seq`.
+
+        `handle` gets a step's id in place of the batch's, and must end by storing that id in
+        `state`. A batch that is repeated after a failure then skips the steps it had finished.
+        """
+        spark = messages.sparkSession
+        taken = self.carried(spark, "steps", _STEPS_TAKEN)
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            first = taken.before(batch_id).first().n_steps if batch_id else 0
+            *earlier, last = _steps(batch, self.step_rows)
+            for step_id, step in enumerate(earlier, first):
+                if not state.has(step_id):
+                    handle(step, step_id)
+            handle(last, first + len(earlier))
+            taken.save(batch_id, small_table(spark, [(first + len(earlier) + 1,)], _STEPS_TAKEN))
+
+        return self.start_batches(messages, advance)
+
+    def carried(
+        self, spark: SparkSession, name: str, schema: StructType, key: Sequence[str] = ()
+    ) -> LiveTable:
         """A table that carries state from batch to batch, stored with the stream's position."""
-        return LiveTable(spark, f"{self.checkpoint}/carried/{name}", schema)
+        return LiveTable(spark, f"{self.checkpoint}/carried/{name}", schema, key)
+
+
+def _steps(batch: DataFrame, step_rows: int) -> list[DataFrame]:
+    """A batch cut at exact ranks of `seq`, so that every repeat of it is cut alike."""
+    ends = range(step_rows, batch.count(), step_rows)
+    if not ends:
+        return [batch]
+    backlog, seq = materialize(batch.repartitionByRange("seq"), "backlog"), F.col("seq")
+    cuts = sorted(key.seq for key in RankIndex.of_numbers(backlog, "seq").keys_at(ends).values())
+    between = [(seq > low) & (seq <= high) for low, high in zip(cuts, cuts[1:])]
+    return [backlog.where(step) for step in (seq <= cuts[0], *between, seq > cuts[-1])]
 
 
 def emit(rows: DataFrame, destination: AppendTable | Topic, batch_id: int, what: str) -> None:
@@ -58,11 +97,10 @@ def emit(rows: DataFrame, destination: AppendTable | Topic, batch_id: int, what:
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Block until the streams have ended, logging what they observe batch by batch.
+    """Block until the streams have ended.
 
     If one fails, the others go on, and its error is raised once they have ended too.
     """
-    logged = {query.id: -1 for query in queries}
     running, failures = list(queries), []
     while running:
         query = running.pop(0)
@@ -72,10 +110,5 @@ def wait_for(*queries: StreamingQuery) -> None:
         except StreamingQueryException as failure:
             log.error("stream %s failed: %s", query.id, failure)
             failures.append(failure)
-        for progress in query.recentProgress:
-            if progress.numInputRows and progress.batchId > logged[query.id]:
-                logged[query.id] = progress.batchId
-                for name, figures in progress.observedMetrics.items():
-                    log.info("batch %d: %s %s", progress.batchId, name, figures.asDict())
     if failures:
         raise failures[0]

@@ -10,8 +10,8 @@ from candlewick.operators.forest import model_features, score
 from candlewick.operators.messages import decode_features, encode_messages, has_features
 from candlewick.schemas import INT, PREDICTION_PAYLOAD
 from candlewick.sources.models import SavedModel, load_model
-from candlewick.sources.topics import open_topic
-from candlewick.streaming.runner import StreamRun
+from candlewick.sources.topics import open_answers, open_topic
+from candlewick.streaming.runner import StreamRun, emit
 
 # A prediction as this library publishes it, which also names the model that made it.
 SIGNAL_PAYLOAD = StructType(
@@ -42,9 +42,13 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score the feature topic with the newest saved model. Restart it to pick up a newer one.
 
-    The stream has no state and no shuffle. It observes `scored` for every micro-batch.
+    The stream has no state and no shuffle. It logs how many messages each micro-batch scored.
     """
     saved = load_model(spark, models)
     usable = scorable_messages(open_topic(spark, source).subscribe(), saved.model)
-    predictions = prediction_messages(usable, saved).observe("scored", F.count("*").alias("n"))
-    return run.start(open_topic(spark, destination).sink(predictions))
+    topic = open_answers(spark, destination)
+
+    def publish(predictions: DataFrame, batch_id: int) -> None:
+        emit(predictions, topic, batch_id, "predictions")
+
+    return run.start_batches(prediction_messages(usable, saved), publish)

@@ -1,8 +1,8 @@
 """The statistics consumer, and the other streams that follow each ticker's running totals.
 
 They answer every message, in order. A keyed state function would do that in one task per
-ticker, so the busiest ticker would set the pace of the whole stream. Instead each micro-batch
-runs the batch operator, which splits hot tickers, starting from one carried row per ticker.
+ticker, so the busiest ticker would set the pace of the whole stream. Instead each step runs the
+batch operator, which splits hot tickers, from the carried rows of the tickers that it names.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,24 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.execution import cached, side_by_side
+from candlewick.execution import cached
 from candlewick.operators import running_stats
 from candlewick.operators.messages import decode_features, encode_messages
-from candlewick.schemas import LONG, STATISTICS_PAYLOAD, TEXT, record
+from candlewick.schemas import INT, LONG, STATISTICS_PAYLOAD, TEXT, record
 from candlewick.sources.outputs import Output, Version
-from candlewick.sources.tables import small_table
-from candlewick.sources.topics import open_topic
+from candlewick.sources.topics import is_after, open_answers, open_topic
 from candlewick.storage import materialize
 from candlewick.streaming.runner import StreamRun, emit
 
 ALERT_PAYLOAD = record(ticker=TEXT, date=TEXT, trend_label=TEXT, data_points=LONG, change_no=LONG)
 
-_POSITION = record(last_seq=LONG)
+# Per partition, the last message that a backfill covered, and the `seq` it was asked to go up to.
+_POSITION = record(partition=INT, last_seq=LONG, up_to=LONG)
 
 
 @dataclass(frozen=True)
 class FeatureBatch:
-    """A micro-batch of decoded feature messages, and each ticker's totals before it."""
+    """One step's decoded feature messages, and the totals of their tickers before it."""
 
     id: int
     decoded: DataFrame
@@ -49,29 +49,27 @@ def follow_totals(
     keep: Sequence[str] = (),
     start_from: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch of a feature stream to `handle`, carrying the totals along.
+    """Pass each step of a feature stream to `handle`, carrying the totals along.
 
     `fields` names further payload fields to decode, and `keep` further message columns.
     `start_from` holds the totals of messages before the stream, and counts on first start only.
     """
     spark = messages.sparkSession
-    state = run.carried(spark, "totals", running_stats.TOTALS)
+    state = run.carried(spark, "totals", running_stats.TOTALS, ["ticker"])
     if start_from is not None and not state.is_started():
         state.seed(start_from)
     wanted = list(dict.fromkeys([*running_stats.INPUT_FIELDS, *fields]))
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        carried = state.before(batch_id)
-        with cached(batch) as decoded:
+    def advance(step: DataFrame, step_id: int) -> None:
+        with (
+            cached(decode_features(step, wanted).select("seq", *wanted, *keep)) as decoded,
+            cached(state.before(step_id, matching=decoded)) as carried,
+        ):
+            handle(FeatureBatch(step_id, decoded, carried))
             own = running_stats.message_totals(decoded)
-            side_by_side(
-                spark,
-                lambda: handle(FeatureBatch(batch_id, decoded, carried)),
-                lambda: state.save(batch_id, running_stats.merge_totals(own.unionByName(carried))),
-            )
+            state.update(step_id, running_stats.merge_totals(own.unionByName(carried)))
 
-    stream = decode_features(messages, wanted).select("seq", *wanted, *keep)
-    return run.start_batches(stream, advance)
+    return run.start_steps(messages, advance, state)
 
 
 def _statistics_messages(running: DataFrame) -> DataFrame:
@@ -83,19 +81,33 @@ def backfill_statistics(
 ) -> Version:
     """Publish statistics for the stored messages up to `last_seq` in one batch.
 
-    Each ticker's totals are saved at `handover` with that position, for `start_statistics` to go
-    on from. Every message up to `last_seq` must have arrived. A rerun up to the same position
-    adds nothing to a folder topic.
+    Each ticker's totals are saved at `handover` with the last message of each partition, for
+    `start_statistics` to go on from. A rerun up to the same `last_seq` covers the same messages,
+    even if a partition has grown since, and adds nothing to a folder topic.
     """
-    history = open_topic(spark, source).read().where(F.col("seq") <= last_seq)
-    decoded = decode_features(history, running_stats.INPUT_FIELDS)
-    own = materialize(running_stats.message_totals(decoded), "history")
+    topic, output = open_topic(spark, source), Output(spark, handover)
+    history = topic.read().where(F.col("seq") <= last_seq)
+    is_same_request = F.col("up_to") == last_seq
+    earlier = output.versions()[-1:]
+    saved = next((v for v in earlier if v.read("position").where(is_same_request).head()), None)
+    if saved:
+        history = history.where(~is_after(topic, _last_seqs(saved)))
+    fields = running_stats.INPUT_FIELDS
+    decoded = materialize(decode_features(history, fields).select("seq", *fields), "history")
+    own = running_stats.message_totals(decoded)
+    if not saved:
+        position = decoded.groupBy(topic.partition_of(F.col("seq")).alias("partition")).agg(
+            F.max("seq").alias("last_seq"), F.lit(last_seq).cast("long").alias("up_to")
+        )
+        with output.replace() as saved:
+            saved.write_all({"totals": running_stats.merge_totals(own), "position": position})
     messages = _statistics_messages(running_stats.running_totals(own))
-    open_topic(spark, destination).append(messages, f"backfill-to-{last_seq}")
-    position = small_table(spark, [(last_seq,)], _POSITION)
-    with Output(spark, handover).replace() as version:
-        version.write_all({"totals": running_stats.merge_totals(own), "position": position})
-    return version
+    open_answers(spark, destination).append(messages, f"backfill-{saved.number}-to-{last_seq}")
+    return saved
+
+
+def _last_seqs(handover: Version) -> dict[int, int]:
+    return {row.partition: row.last_seq for row in handover.read("position", _POSITION).collect()}
 
 
 def start_statistics(
@@ -105,12 +117,13 @@ def start_statistics(
 
     With a `handover` from `backfill_statistics`, only later messages are read.
     """
-    messages, start_from = open_topic(spark, source).subscribe(), None
+    features = open_topic(spark, source)
+    messages, start_from = features.subscribe(), None
     if handover is not None:
         saved = Output(spark, handover).current()
-        messages = messages.where(F.col("seq") > saved.read("position", _POSITION).first().last_seq)
+        messages = messages.where(is_after(features, _last_seqs(saved)))
         start_from = saved.read("totals", running_stats.TOTALS)
-    topic = open_topic(spark, destination)
+    topic = open_answers(spark, destination)
 
     def publish(batch: FeatureBatch) -> None:
         emit(_statistics_messages(batch.running_totals()), topic, batch.id, "statistics messages")
@@ -122,14 +135,14 @@ def start_trend_alerts(
     spark: SparkSession, source: str, destination: str, run: StreamRun
 ) -> StreamingQuery:
     """Publish an alert whenever a ticker's trend label turns from UP to DOWN or back."""
-    topic = open_topic(spark, destination)
-    state = run.carried(spark, "trends", running_stats.TREND_STATE)
+    topic = open_answers(spark, destination)
+    state = run.carried(spark, "trends", running_stats.TREND_STATE, ["ticker"])
 
     def alert(batch: FeatureBatch) -> None:
-        carried = state.before(batch.id)
+        carried = state.before(batch.id, matching=batch.decoded)
         with cached(running_stats.statistics(batch.running_totals())) as stats:
             with cached(running_stats.trend_changes(stats, carried)) as changes:
                 emit(encode_messages(changes, ALERT_PAYLOAD.names), topic, batch.id, "trend alerts")
-                state.save(batch.id, running_stats.next_trend_state(carried, stats, changes))
+                state.update(batch.id, running_stats.next_trend_state(carried, stats, changes))
 
     return follow_totals(open_topic(spark, source).subscribe(), run, alert)
