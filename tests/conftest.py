@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from candlewick.operators.hot_groups import MIN_GROUP_ROWS, MIN_INPUT_BYTES
+from candlewick.operators.hot_groups import MIN_GROUP_ROWS
 from candlewick.plans.train import train_direction_model
 from candlewick.queries.market_data import location
 from candlewick.session import session_settings
@@ -13,10 +13,12 @@ from tests import market
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.sql.shuffle.partitions", "2")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -30,13 +32,15 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def eager_splitting(spark: SparkSession) -> Iterator[None]:
     """Treat any group with over a twelfth of the rows as hot, however small the input."""
-    settings = {MIN_INPUT_BYTES: "0", MIN_GROUP_ROWS: "16", "spark.sql.shuffle.partitions": "12"}
+    settings = {MIN_GROUP_ROWS: "16", "spark.sql.shuffle.partitions": "12"}
     with session_settings(spark, settings):
         yield
 
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -57,6 +57,20 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Iterable[Mapping]) -> None:
+    """Rows of `path` and `content` as real files."""
+    for file in files:
+        target = folder / file["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(file["content"].encode())
+
+
+def kafka_record(partition: int, offset: int, payload: str, source_seq: int | None = None) -> dict:
+    """A record as Kafka delivers it."""
+    headers = [] if source_seq is None else [{"key": "source_seq", "value": b"%d" % source_seq}]
+    return {"partition": partition, "offset": offset, "value": payload.encode(), "headers": headers}
+
+
 def day(number: int) -> datetime.date:
     """Consecutive days that cross a year's end at number 31."""
     return datetime.date(2019, 12, 1) + datetime.timedelta(number)

@@ -10,6 +10,7 @@ from candlewick.cli import main
 from candlewick.operators import reports
 from candlewick.operators.messages import decode_features, decode_predictions
 from candlewick.plans.maintain import BarStore
+from candlewick.plans.prepare import preparation_figures
 from candlewick.plans.publish import Published, publish_feature_messages
 from candlewick.plans.report import build_prediction_report, ticker_chart
 from candlewick.queries import dataset, predictions
@@ -44,6 +45,19 @@ def test_trial_batches_arrive_one_after_another(spark, odd_market, in_publishing
     assert [message.adj_close for message in received] == [row["adj_close"] for row in sent]
 
 
+def test_a_named_delivery_is_published_once(spark, odd_market, tmp_path):
+    rows, topic = location(odd_market, "feature_rows"), str(tmp_path)
+    sent = [publish_feature_messages(spark, rows, topic, 4, "monday").n_sent for _ in range(2)]
+    assert sent == [4, 0] and open_topic(spark, topic).read().count() == 4
+
+
+def test_a_preview_stores_only_the_start_of_the_topic(spark, tmp_path):
+    sent = market.messages(["damaged"] * 15 + ["{}"] * 500)
+    source = location(market.write_folder(tmp_path, prediction_messages=sent), "prediction_messages")
+    preview = build_prediction_report(spark, source, f"{tmp_path}/report", limit=5)
+    assert preview.read("kpis").first().n_total == 5 and preview.read("messages").count() == 20
+
+
 def test_a_refreshed_report_replaces_the_earlier_one(spark, odd_market, tmp_path):
     source = location(odd_market, "prediction_messages")
     whole = build_prediction_report(spark, source, str(tmp_path))
@@ -86,15 +100,16 @@ def test_deliveries_may_be_split_reordered_interrupted_and_repeated(spark, odd_m
     assert store.rejected.read().count() == updates.count() - n_valid
 
 
-def test_scattered_corrections_rewrite_only_the_years_they_reach(spark, tmp_path):
+def test_scattered_corrections_leave_every_stored_file_untouched(spark, tmp_path):
     history = [market.bar("A", on, 10.0 + on * 7 % 5) for on in range(420) if on != 150]
     corrections = [{"update_id": on, **market.bar("A", on, 30.0)} for on in (60, 100, 150, 395)]
     data_dir = market.write_folder(tmp_path, daily_bars=history, bar_updates=corrections)
     store = new_store(spark, data_dir, tmp_path)
-    untouched = set(store.features.read([2019]).inputFiles())
-    untouched |= set(store.bars.read([2019, 2021]).inputFiles())
+    untouched = {*store.features.read().inputFiles(), *store.bars.read().inputFiles()}
     store.refresh(load(spark, data_dir, "bar_updates"), "corrections")
     assert untouched < {*store.features.read().inputFiles(), *store.bars.read().inputFiles()}
+    changes = Output(spark, f"{tmp_path}/store/features").current().read("changes")
+    assert changes.dropna(subset="ticker").count() == len(corrections) * 21
     assert_same_table(store.features.read(), defined_result("refresh_features", data_dir))
 
 
@@ -121,6 +136,33 @@ def test_the_whole_system_from_the_command_line(spark, odd_market, tmp_path, cap
     assert "BRK.B" in shown and "warmed_up" in shown
 
 
+def test_prepare_train_and_score_in_a_row(spark, tmp_path):
+    def download(name, prices):
+        history = [market.bar("A", on, price) for on, price in enumerate(prices)]
+        market.write_files(tmp_path / name, [{"path": "A.csv", "content": market.price_file(history)}])
+        return str(tmp_path / name)
+
+    prepared, models, store, topic = (f"{tmp_path}/{name}" for name in ("p", "m", "store", "topic"))
+    first = download("first", [10.0, 11.0] * 20 + [-1.0, 20.0])
+    main(["prepare", first, prepared])
+    figures = {row[:2]: row[2] for row in preparation_figures(Output(spark, prepared).current()).collect()}
+    assert figures["fault", "non_positive|close"] == figures["outliers", "close"] == 1
+    assert (figures["label_rows", "1"], figures["label_percent", "1"]) == (21, 51.22)
+    assert (figures["scaled_min", "adj_close"], figures["scaled_max", "adj_close"]) == (0, 1)
+
+    main(["train", prepared, models, "--trees", "2"])
+    main(["prepare", other := download("other", [40.0] * 20), prepared])
+    main(["score-download", other, models, f"{tmp_path}/scored"])
+    scored = Output(spark, f"{tmp_path}/scored").current().read("predictions")
+    assert scored.select("place", "adj_close").collect() == [(20, 3.0)]
+
+    data_dir = market.write_folder(tmp_path, bar_updates=[{"update_id": 1, **market.bar("A", 50, 15.0)}])
+    main(["build-store", first, store])
+    locations = [store, location(data_dir, "bar_updates"), models, topic, f"{tmp_path}/unused"]
+    main(["score-bars", *locations, "--checkpoint", f"{tmp_path}/at"])
+    assert decode_predictions(open_topic(spark, topic).read()).first().adj_close == 0.5
+
+
 def test_a_bar_store_from_the_command_line(spark, tmp_path):
     history = [market.bar("A", on, 10.0 + on * 7 % 5) for on in range(60)]
     data_dir = market.write_folder(

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import forest, metrics, model_selection, splitting
+from candlewick.operators.reshape import repeat_rows
 from candlewick.plans import train
 from candlewick.queries import model as model_queries
 from candlewick.queries.market_data import load, location
@@ -89,6 +90,33 @@ def test_neither_layout_nor_test_rows_influence_the_model(spark, rows, models):
     assert_same_table(forest.predict(rows, refitted), forest.predict(rows, reloaded))
 
 
+def test_the_number_of_cores_does_not_influence_the_model(spark, rows, monkeypatch):
+    many = rows.withColumn("volume", F.explode(F.sequence(F.lit(1), F.lit(10))))
+    fitted = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fitted.append(forest.predict(rows, forest.fit_forest(many.repartition(cores), SMALL_FOREST)))
+    assert_same_table(*fitted)
+
+
+def test_a_flood_of_equal_rows_is_spread_over_tasks(spark):
+    flood = repeat_rows(spark.sql("SELECT 'same' AS value, 300000L AS n"), "n", 8)
+    sizes = [n for _, n in flood.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) <= 100_000
+
+
+def test_retraining_also_learns_from_the_test_period(spark, odd_market, rows, tmp_path):
+    train.retrain_on_all_rows(spark, location(odd_market, "feature_rows"), str(tmp_path), SMALL_FOREST)
+    on_all_recent = forest.fit_forest(splitting.since(rows), SMALL_FOREST)
+    retrained = load_model(spark, str(tmp_path)).model
+    assert_same_table(forest.predict(rows, retrained), forest.predict(rows, on_all_recent))
+
+
+def test_a_model_without_ranges_refuses_raw_bars(spark, odd_market, models, tmp_path):
+    with pytest.raises(ValueError, match="no scaling ranges"):
+        train.score_raw_bars(load(spark, odd_market, "daily_bars"), models, str(tmp_path))
+
+
 def test_backfill_agrees_with_the_test_predictions(spark, odd_market, rows, models, tmp_path):
     scored = train.score_dataset(spark, location(odd_market, "feature_rows"), models, str(tmp_path))
     signals = {row.row_id: row for row in scored.collect()}

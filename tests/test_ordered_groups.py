@@ -122,3 +122,9 @@ def test_rank_index_finds_exact_positions(rows, eager_splitting):
 def test_end_of_first_half(spark, values, expected):
     numbers = table(spark, [{"seq": value} for value in values], record(seq=LONG))
     assert end_of_first_half(numbers, "seq") == expected
+
+
+def test_a_group_above_the_ceiling_is_hot_whatever_its_share(spark):
+    rows = spark.range(30_000_000).selectExpr("if(id % 10 = 0, -1, id % 1000) AS ticker")
+    hot = find_hot_groups(rows, ["ticker"])
+    assert spark.range(-1, 1000).toDF("ticker").where(hot.contains).collect() == [(-1,)]

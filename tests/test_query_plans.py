@@ -6,7 +6,7 @@ import pytest
 
 from candlewick.operators import reports, splitting
 from candlewick.operators.messages import decode_features, decode_predictions, has_features
-from candlewick.queries import bars, features
+from candlewick.queries import bars, features, files
 from candlewick.queries.market_data import load
 
 
@@ -24,6 +24,22 @@ def test_raw_bars_become_features_in_one_shuffle_and_one_sort(spark, odd_market,
     assert (explained.count("Exchange"), explained.count("Sort [")) == (1, 1)
 
 
+def test_hot_rows_are_windowed_once_and_only_their_edges_again(spark, odd_market, plan, eager_splitting):
+    explained = plan(features.unscaled_features(spark, odd_market))
+    assert (explained.count("FileScan"), explained.count("Exchange")) == (3, 2)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*_seam", explained)) == 2
+    assert "EqualTo(_edge,true)" in explained
+
+
+def test_quartiles_per_ticker_gather_no_lists(spark, odd_market, plan):
+    explained = plan(bars.iqr_outliers_by_ticker(spark, odd_market))
+    assert "collect_list" not in explained and explained.count("Exchange") == 1
+
+
+def test_a_packed_download_is_scanned_once(spark, odd_market, plan):
+    assert plan(files.load_price_files(spark, odd_market)).count("FileScan") == 1
+
+
 def test_cleaning_filters_at_the_scan_and_merges_copies_before_the_shuffle(spark, odd_market, plan):
     explained = plan(bars.clean_bars(spark, odd_market))
     steps = re.findall(r"\+- (HashAggregate|Exchange|Filter|FileScan)", explained)

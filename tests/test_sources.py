@@ -9,16 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick import storage
-from candlewick.operators.price_text import check_headers
+from candlewick.operators.price_text import check_headers, describe_files
 from candlewick.queries import files
 from candlewick.queries.market_data import location
-from candlewick.schemas import DATE, FEATURE_NAMES, FEATURE_ROW, LONG, record
+from candlewick.schemas import FEATURE_NAMES, FEATURE_ROW, LONG, record
 from candlewick.session import session_settings
 from candlewick.sources import topics
 from candlewick.sources.downloads import PackedDownload, PriceFolder, open_download, read_bars
 from candlewick.sources.feature_dataset import read_feature_csv, write_feature_csv
 from candlewick.sources.outputs import Output, save_table
-from candlewick.sources.tables import AppendTable, LiveTable, YearlyTable
+from candlewick.sources.tables import AppendTable, LiveTable, small_table
 from tests import market
 from tests.compare import assert_same_table, defined_result
 
@@ -30,14 +30,26 @@ def ids(rows):
 
 
 @pytest.fixture(scope="module")
-def folder(spark, odd_market, tmp_path_factory):
+def folder(spark, tmp_path_factory):
     target = tmp_path_factory.mktemp("download") / "my prices"
-    return PackedDownload(spark, location(odd_market, "price_files")).unpack(str(target))
+    market.write_files(target, market.odd_tables()["price_files"])
+    return PriceFolder(spark, str(target))
 
 
-def test_unpacking_restores_every_byte(folder):
-    for file in market.odd_tables()["price_files"]:
-        assert Path(folder.location, file["path"]).read_bytes() == file["content"].encode()
+def test_a_real_folder_is_listed_like_a_packed_one(spark, odd_market, folder):
+    assert_same_table(describe_files(folder.files()), defined_result("list_price_files", odd_market))
+
+
+def test_a_packed_download_is_read_without_a_file_per_row(spark, tmp_path):
+    packed = [{"path": f"T{i}.csv", "content": market.price_file([market.bar()])} for i in range(300)]
+    data_dir, scratch = market.write_folder(tmp_path, price_files=packed), tmp_path / "scratch"
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(scratch)}):
+            for query in (files.list_price_files, files.load_price_files):
+                assert query(spark, data_dir).count() == 300
+            assert not scratch.exists()
+            assert files.ingest_price_file_stream(spark, data_dir).count() == 300
+    assert len(list(scratch.glob("*/bars/batch-*"))) == 2 and len(list(scratch.rglob("*"))) < 100
 
 
 def test_a_real_folder_is_checked_like_a_packed_one(spark, odd_market, folder):
@@ -56,8 +68,9 @@ def test_a_large_packed_file_is_parsed_by_several_tasks(spark, tmp_path, eager_s
     long = "Volume\n" + "\n".join(map(str, range(40_001)))
     packed = [{"path": "LONG.csv", "content": long}, {"path": "A.csv", "content": "Volume\n-1"}]
     stored = location(market.write_folder(tmp_path, price_files=packed), "price_files")
-    bars = read_bars(PackedDownload(spark, stored, split_above=100))
-    parsed = bars.select("volume", F.spark_partition_id().alias("task")).collect()
+    bars = read_bars(PackedDownload(spark, stored))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        parsed = bars.select("volume", F.spark_partition_id().alias("task")).collect()
     assert sorted(row.volume for row in parsed) == list(range(-1, 40_001))
     assert len({row.task for row in parsed if row.volume >= 0}) > 1
 
@@ -66,22 +79,33 @@ def test_only_the_largest_files_are_read_on_request(folder):
     assert read_bars(folder, largest=1).select("ticker").distinct().collect() == [("[x]{y}.csv",)]
 
 
-def test_a_folder_with_files_that_spark_would_skip_is_refused(spark, tmp_path):
-    (tmp_path / "_A.csv").write_text("Date\n2020-01-02\n")
-    with pytest.raises(ValueError, match="_A.csv"):
-        PriceFolder(spark, str(tmp_path)).pieces()
+def test_files_that_spark_would_skip_are_read(spark, tmp_path):
+    for name in ("_A %20.csv", "B.csv", "copy_C.csv"):
+        (tmp_path / name).write_text("Date\n2020-01-02\n")
+    folder = PriceFolder(spark, str(tmp_path))
+    assert sorted(row.ticker for row in read_bars(folder).collect()) == ["B", "_A %20", "copy_C"]
+    assert ("_A %20.csv", 16) in folder.files().collect()
 
 
 @pytest.mark.parametrize("path", ["_A.csv", "A:B.csv", "../A.csv", "/A.csv"])
-def test_paths_that_no_folder_can_carry_stay_packed(spark, tmp_path, path):
+def test_a_packed_download_carries_paths_that_no_folder_can(spark, tmp_path, path):
     content = "Date,Open\n2020-01-02,1\n"
     data_dir = market.write_folder(tmp_path, price_files=[{"path": path, "content": content}])
-    with pytest.raises(ValueError):
-        PackedDownload(spark, location(data_dir, "price_files")).unpack(str(tmp_path / "files"))
     loaded = files.load_price_files(spark, data_dir)
     assert_same_table(loaded, defined_result("load_price_files", data_dir))
 
 
+def test_quoted_fields(spark, tmp_path):
+    (tmp_path / "A.csv").write_text('"Date",Note,Open\n"a""b","x,y",1\nc,"two\n8,9,10",2\nd,5" disk,3\n')
+
+    def read(**options):
+        bars = read_bars(PriceFolder(spark, str(tmp_path), **options))
+        return sorted(bars.select("date", "open").dropna(how="all").collect())
+
+    assert read() == [('a"b', 1), ("c", 2), ("d", 3)]
+    assert read(split_above=0) == [('a"b', 1)]
+
+
 def test_feature_csv_is_sorted_and_loses_nothing(spark, tmp_path):
     chance = random.Random(2)
     tickers = [*market.ODD_TICKERS, "a\nb", "a\r\nb", "\r"]
@@ -135,19 +159,26 @@ def test_a_repeated_or_failed_delivery_adds_nothing(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 5]
 
 
-def test_years_are_replaced_one_by_one_and_may_become_empty(spark, tmp_path):
-    schema = record(id=LONG, date=DATE)
+def test_keys_are_replaced_one_by_one_and_changes_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LiveTable, "_MAX_CHANGES", 2)
+    monkeypatch.setattr(LiveTable, "_SPARE_VERSIONS", 2)
+    table = LiveTable(spark, str(tmp_path), record(id=LONG, value=LONG), ["id"])
 
-    def dated(*days):
-        return market.table(spark, [{"id": on, "date": market.day(on)} for on in days], schema)
+    def rows(*pairs):
+        return small_table(spark, pairs, table.schema)
 
-    table = YearlyTable(spark, str(tmp_path), schema)
-    table.replace(dated(1, 40, 400))
-    table.replace(dated(41), years=[2020, 2021])
-    assert ids(table.read()) == [1, 41]
-    assert ids(table.read([2019, 2030])) == [1]
-    table.replace(dated(401))
-    assert ids(table.read()) == [401]
+    table.seed(rows((1, 0), (1, 0), (2, 0), (3, 0)))
+    seeded = set(table.read().inputFiles())
+    table.update(0, rows((2, 1), (4, 1)))
+    table.update(1, rows((4, 2), (4, 3)), keys=rows((3, 0), (4, 0)))
+    expected = [(1, 0), (1, 0), (2, 1), (4, 2), (4, 3)]
+    assert sorted(LiveTable.at(spark, str(tmp_path)).read().collect()) == expected
+    assert seeded < set(table.read().inputFiles())
+    table.update(2, rows((1, 4)))
+    assert all("/v000000003-" in file for file in table.read().inputFiles())
+    table.update(3, rows())
+    assert sorted(table.read().collect()) == [(1, 4), *expected[2:]]
+    assert len(list(tmp_path.glob("v*"))) == 4
 
 
 def test_a_repeated_batch_starts_from_the_same_live_table(spark, tmp_path):
@@ -173,9 +204,19 @@ def test_kafka_records_keep_partition_order_and_route_by_ticker(spark):
     assert sent == ("A", "{}", [("source_seq", b"7")])
 
 
+def test_answers_stay_spread_and_are_read_once_under_their_source_seq(spark, tmp_path):
+    answers = spark.range(8, numPartitions=4).selectExpr("id AS seq", "'A' key", "'{}' payload")
+    sent = topics.to_kafka_records(answers, are_answers=True)
+    assert sent.select(F.spark_partition_id()).distinct().count() == 4
+    topic = topics.open_answers(spark, f"records:{tmp_path}")
+    delivered = [market.kafka_record(0, offset, "{}", seq) for offset, seq in enumerate([9, 7, 9])]
+    topic.table.append(market.table(spark, delivered, topics.KAFKA_RECORD), "all")
+    assert sorted(topic.read().collect()) == [(7, "{}"), (9, "{}")]
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     folder = storage.scratch_folder(spark, "trial")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir")
     assert folder.startswith(f"{shared}/trial-")
 
 

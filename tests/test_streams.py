@@ -2,10 +2,13 @@
 
 import json
 import logging
+import os
+import time
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from candlewick.operators import delivery, forest
@@ -18,14 +21,23 @@ from candlewick.plans.train import train_on_unscaled
 from candlewick.queries import streams
 from candlewick.queries.bars import clean_bars
 from candlewick.queries.market_data import TABLES, load, location
-from candlewick.schemas import CLEAN_BAR, MESSAGE, REJECTED_UPDATE, STATISTICS_PAYLOAD
+from candlewick.schemas import (
+    CLEAN_BAR,
+    MESSAGE,
+    PRICE_FILE_NAMES,
+    REJECTED_UPDATE,
+    STATISTICS_PAYLOAD,
+)
 from candlewick.sources import downloads
 from candlewick.sources.models import load_model
+from candlewick.sources.outputs import Output
 from candlewick.sources.tables import AppendTable
-from candlewick.sources.topics import open_topic
+from candlewick.sources.topics import KAFKA_RECORD, SavedRecords, open_topic
 from candlewick.streaming import bars, boards, monitoring, scoring, statistics
 from candlewick.streaming.deduplication import start_first_deliveries
+from candlewick.streaming.reconciliation import start_reconciliation
 from candlewick.streaming.runner import StreamRun, wait_for
+from candlewick.streaming.settlement import start_settlement
 from tests import market
 from tests.compare import assert_same_table, defined_result
 
@@ -222,6 +234,11 @@ def test_new_bars_are_scaled_once_with_the_training_ranges(spark, odd_market, re
     published = replay.published(scoring.SIGNAL_PAYLOAD).drop("date", "model_version")
     assert_same_table(published, expected.select(*published.columns))
 
+    stored, other_run = location(odd_market, "feature_messages"), StreamRun(f"{tmp_path}/other")
+    wait_for(scoring.start_scoring(spark, models, stored, replay.output, other_run))
+    n_of_both_writers = expected.count() + replay.expected("scorable_messages").num_rows
+    assert replay.appended(MESSAGE).count() == n_of_both_writers
+
 
 @pytest.mark.parametrize("split_above", [downloads.WHOLE_FILE_BYTES, 9_000])
 def test_each_arriving_price_file_is_ingested_once(spark, replay, monkeypatch, split_above):
@@ -229,10 +246,7 @@ def test_each_arriving_price_file_is_ingested_once(spark, replay, monkeypatch, s
     monkeypatch.setattr(bars, "open_download", folder)
     files = market.odd_tables()["price_files"]
     for number, arriving in enumerate([files[:2], files[2:4], files[4:]]):
-        for file in arriving:
-            target = Path(replay.source, file["path"])
-            target.parent.mkdir(exist_ok=True)
-            target.write_bytes(file["content"].encode())
+        market.write_files(Path(replay.source), arriving)
         wait_for(bars.start_file_ingest(spark, replay.source, replay.output, replay.run))
         if number == 1:
             replay.forget_commit(number)
@@ -259,3 +273,116 @@ def test_both_consumers_answer_every_message_of_theirs(spark, odd_market):
         defined_result("running_stats_stream", odd_market).select(trends),
     )
     assert {row.agree for row in paired.collect()} == {True, False, None}
+
+
+def tick(ticker, price):
+    return json.dumps({"ticker": ticker, "Adj Close": price})
+
+
+def test_a_delivery_with_old_file_times_is_not_skipped(spark, replay):
+    for days_old, message in zip((0, 8), market.messages(["{}", "{}"])):
+        open_topic(spark, replay.source).append(market.table(spark, [message], MESSAGE), f"d{days_old}")
+        for file in Path(replay.source, f"d{days_old}").iterdir():
+            os.utime(file, (time.time() - days_old * 86_400,) * 2)
+        wait_for(monitoring.start_decoding(spark, replay.source, replay.output, replay.run))
+    assert replay.appended(monitoring.DECODED_MESSAGE).count() == 2
+
+
+def test_a_handover_keeps_a_position_per_partition(spark, replay, tmp_path):
+    source, handover = f"records:{replay.source}", f"{tmp_path}/handover"
+
+    def deliver(partition, offsets):
+        records = [market.kafka_record(partition, n, tick(f"T{partition}", n)) for n in offsets]
+        rows = market.table(spark, records, KAFKA_RECORD)
+        open_topic(spark, source).table.append(rows, f"{partition}-{offsets[0]}")
+
+    deliver(0, range(30))
+    deliver(1, range(6))
+    for partition, offsets in [(1, range(6, 12)), (2, range(5))]:
+        statistics.backfill_statistics(spark, source, replay.output, handover, last_seq=2**40)
+        deliver(partition, offsets)
+    wait_for(statistics.start_statistics(spark, source, replay.output, replay.run, handover))
+    published = replay.published(STATISTICS_PAYLOAD).select("ticker", "data_points").collect()
+    lengths = {"T0": 30, "T1": 12, "T2": 5}
+    assert sorted(published) == [(t, n) for t in lengths for n in range(5, lengths[t] + 1)]
+
+
+def test_a_backlog_is_committed_in_steps_that_outlast_a_crash(spark, odd_market, replay, monkeypatch):
+    run, source = StreamRun(replay.run.checkpoint, step_rows=150), open_topic(spark, replay.source)
+    source.append(load(spark, odd_market, "feature_messages"), "backlog")
+    steps, emit = [], statistics.emit
+
+    def emit_and_crash_once(rows, topic, step_id, what):
+        steps.append(step_id)
+        emit(rows, topic, step_id, what)
+        assert steps != [0, 1, 2], "crash"
+
+    monkeypatch.setattr(statistics, "emit", emit_and_crash_once)
+    start = partial(statistics.start_statistics, spark, replay.source, replay.output, run)
+    with pytest.raises(StreamingQueryException, match="crash"):
+        wait_for(start())
+    wait_for(start())
+    assert steps == [0, 1, 2, 2, 3]
+    assert_same_table(replay.published(STATISTICS_PAYLOAD), replay.expected("running_stats_stream"))
+
+    source.append(market.table(spark, [{"seq": 9999, "payload": tick("A", 1)}], MESSAGE), "one")
+    wait_for(start())
+    written = Output(spark, f"{run.checkpoint}/carried/totals").current().read("changes")
+    assert written.select("ticker", "seq").collect() == [("A", 9999)]
+
+
+def test_large_hidden_and_quoted_files_may_arrive_while_ingest_runs(spark, replay, monkeypatch):
+    monkeypatch.setattr(bars, "open_download", partial(downloads.PriceFolder, split_above=500))
+    contents = {
+        "_B": market.price_file([market.bar()]),
+        "LARGE": market.price_file([market.bar(on=on) for on in range(50)]),
+        "Q": market.price_file([market.bar(note='"a\nb"')], ["note", *PRICE_FILE_NAMES]),
+    }
+    Path(replay.source).mkdir()
+    run = StreamRun(replay.run.checkpoint, interval="100 milliseconds")
+    query = bars.start_file_ingest(spark, replay.source, replay.output, run)
+    try:
+        for ticker, content in contents.items():
+            (partial_file := Path(replay.source, "partial")).write_text(content)
+            partial_file.rename(Path(replay.source, f"{ticker}.csv"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = replay.appended(CLEAN_BAR).groupBy("ticker").count().collect()
+    assert dict(counts) == {"_B": 1, "LARGE": 50, "Q": 1}
+
+
+@pytest.mark.parametrize("arriving", ["prediction_messages", "bar_updates"])
+def test_the_ledger_does_not_depend_on_how_its_streams_interleave(spark, odd_market, replay, arriving):
+    sources = [
+        replay.source if table == arriving else location(odd_market, table)
+        for table in ("prediction_messages", "bar_updates")
+    ]
+    start = partial(start_settlement, clean_bars(spark, odd_market), *sources, replay.output, replay.run)
+    ledger = replay.through(arriving, start).table.read()
+    assert_same_table(ledger, replay.expected("settle_predictions_stream"))
+
+
+def test_answers_are_paired_by_source_and_redeliveries_counted_once(spark, replay):
+    topics = [SavedRecords(spark, f"{replay.source}/{name}") for name in ("signals", "statistics")]
+    signal = json.dumps({"ticker": "A", "adj_close": 0.5})
+    stats = json.dumps({"ticker": "A", "trend_label": "UP", "data_points": 5})
+    deliveries = [
+        (0, [(0, 0, signal, 7), (0, 1, signal, 8), (1, 0, "{}", 9), (1, 1, signal)]),
+        (1, [(0, 0, stats, 8), (0, 1, stats, 8), (0, 2, stats, 10)]),
+        (0, [(0, 1, signal, 8), (0, 2, signal, 8)]),
+    ]
+    for number, (topic, records) in enumerate(deliveries):
+        rows = market.table(spark, [market.kafka_record(*record) for record in records], KAFKA_RECORD)
+        topics[topic].table.append(rows, f"part-{number}")
+        records = (topic.records(streaming=True) for topic in topics)
+        board = start_reconciliation(*records, replay.output, replay.run)
+        wait_for(board.query)
+        if number == 1:
+            replay.forget_commit(number)
+    assert sorted(board.table.read().collect()) == [
+        (7, 0, "A", 0, None, 0.5, None, None, 0),
+        (8, 0, "A", 1, 0, 0.5, "UP", 5, 2),
+        (9, 1, None, 0, None, None, None, None, 0),
+        (10, 0, "A", None, 2, None, "UP", 5, 0),
+    ]
