@@ -29,7 +29,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the least of itself and its neighbours."""
-    around = with_totals(_both_ways(links), "centre", F.min("other").alias("least"), spread_by="other")
+    least = F.min("other").alias("least")
+    around = with_totals(_both_ways(links), "centre", least, spread_by="other")
     larger = around.where("other > centre")
     return larger.select(F.col("other").alias("node"), F.least("centre", "least").alias("root"))
 
@@ -43,7 +44,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node that has a smaller neighbour has any other neighbour."""
-    around = _both_ways(links).groupBy("centre").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    totals = F.min("other").alias("least"), F.count("*").alias("n")
+    around = _both_ways(links).groupBy("centre").agg(*totals)
     return around.where("least < centre AND n > 1").count() == 0
 
 

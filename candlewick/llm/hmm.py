@@ -28,7 +28,7 @@ class Hmm:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, frequencies: np.ndarray) -> "Hmm":
-        """The likeliest model for the sum of `expected_counts`, smoothed so that nothing is zero."""
+        """The likeliest model for the sum of `expected_counts`, smoothed to have no zeros."""
         start, arrivals, emission = np.split(counts, [1, 1 + len(counts)], axis=1)
         emission = emission + _PRIOR_COUNT * len(frequencies) * _normalized(frequencies)
         parts = start[:, 0] + _PRIOR_COUNT, arrivals.T + _PRIOR_COUNT, emission

@@ -32,7 +32,8 @@ _COUNT_BANDS = 64  # symbols 0 to 63 stand for counts from 1, 2, 4 and so on; co
 _BLOCK_BYTES = 4 << 20
 _SCORING_BYTES = 8 << 20
 
-_BASE = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double"
+_COUNTS = "n_tokens long, n_known long, train_tokens long"
+_BASE = f"doc_id long, held_out boolean, {_COUNTS}, base_score double"
 _ENCODED = f"{_BASE}, share_score double, symbols binary"
 
 
@@ -69,12 +70,13 @@ def score_documents(
     alike. With no training rows, all tokens are the one unknown token and scores are 0. Other
     columns are ignored, and no rows give no rows.
     """
-    rows = documents.select(doc_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8("text"))
-    blocks = Blocks.of(rows, _BLOCK_BYTES)
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    blocks = Blocks.of(documents.select(doc_id(), held_out, utf8("text")), _BLOCK_BYTES)
     known = _with_symbols(_known_words(blocks), settings.common_words)
     masses, train_tokens = _symbol_masses(known.where("is_first"))
     known = known.select("block", "code", "count", "symbol")
-    encoded = store(blocks.map_with(known, partial(_encode, masses, train_tokens), _ENCODED), "symbols")
+    encode = partial(_encode, masses, train_tokens)
+    encoded = store(blocks.map_with(known, encode, _ENCODED), "symbols")
     hmm = train(encoded.where(~F.col("held_out")).select("symbols"), masses, settings)
     scored = map_batches(encoded, partial(_score, hmm), f"{_BASE}, score double", _SCORING_BYTES)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
@@ -88,7 +90,8 @@ def train(sequences: DataFrame, frequencies: np.ndarray, settings: HmmSettings)
     def expectations(hmm: Hmm, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros((len(states), 1))
         for symbols, lengths in map(_sequences, batches):
-            counts = counts + hmm.expected_counts(symbols, _segments(lengths, settings.segment_tokens))
+            segments = _segments(lengths, settings.segment_tokens)
+            counts = counts + hmm.expected_counts(symbols, segments)
         events = np.flatnonzero(counts.any(axis=0))
         yield {"event": events, **dict(zip(states, counts[:, events]))}
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.tables import document_key, store, with_totals
+from candlewick.operators.reshape import union_all
 
 _PARTS = 12
 _SHORT_STRETCH = 12
@@ -45,12 +46,12 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 10) -> DataFram
     distinct = store(_distinct_lines(texts), "distinct-lines")
     suspects = store(_suspects(texts, distinct, min_chars), "suspect-lines")
     near_copies = _verified(_variant_partners(_short_stretches(suspects)), suspects)
-    verdicts = distinct.select("place.*", F.lit(True).alias("is_first")).union(
-        near_copies.select("place.*", F.lit(False))
+    verdicts = union_all(
+        places.select("place.doc", F.col("place.number").alias(verdict))
+        for verdict, places in (("first", distinct), ("near", near_copies))
     )
-    firsts, near = (F.collect_list(F.when(F.col("is_first") == x, F.col("number"))) for x in (True, False))
-    kept = store(verdicts.groupBy("doc").agg(F.array_except(firsts, near).alias("kept")), "kept-lines")
-    return _rewrite(documents, kept)
+    kept = F.array_except(F.collect_list("first"), F.collect_list("near")).alias("kept")
+    return _rewrite(documents, store(verdicts.groupBy("doc").agg(kept), "kept-lines"))
 
 
 def _has_word(line: Column) -> Column:

@@ -161,7 +161,8 @@ def _counts(text: bytes) -> tuple[int, ...]:
     windows = list(zip(words, words[1:], words[2:]))
     n_repeat_words = 0
     if len(set(windows)) < len(windows):
-        n_repeat_words = np.count_nonzero(np.convolve(occurs_twice(first_equal(windows)), [1, 1, 1]))
+        is_repeated = occurs_twice(first_equal(windows))
+        n_repeat_words = np.count_nonzero(np.convolve(is_repeated, [1, 1, 1]))
     return (
         len(words),
         len(b"".join(words).decode(errors="replace")),

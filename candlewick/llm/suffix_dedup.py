@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 from candlewick.llm import arrays
 from candlewick.llm.blocks import BLOCK_BYTES, Block, Blocks
 from candlewick.llm.spans import MARKS, SPANS, Removals
-from candlewick.llm.suffix_sort import anchor_changes, grams, multikey_quicksort
+from candlewick.llm.suffix_sort import anchor_changes, multikey_quicksort
 from candlewick.llm.tables import doc_id, store
 from candlewick.llm.tasks import Batch, Columns, batch_maker, map_batches, numbers, utf8
 
@@ -149,14 +149,14 @@ class _Runs:
 
     def leads(self) -> np.ndarray:
         """The leading bytes of each run's anchor suffix."""
-        return grams(self.data, f"S{self.shape.lead}")[self.origins + self.anchors]
+        return arrays.grams(self.data, f"S{self.shape.lead}")[self.origins + self.anchors]
 
     def sort_keys(self, runs: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """Byte strings that order the given suffixes."""
         fields = [
             self.leads()[runs],
             (self.anchors[runs] - suffixes).astype(">u4"),
-            grams(self.data, f"S{self.shape.length}")[self.origins[runs] + suffixes],
+            arrays.grams(self.data, f"S{self.shape.length}")[self.origins[runs] + suffixes],
             numbers(self.batch, "tie")[runs],
         ]
         keys = np.hstack([field.view(np.uint8).reshape(-1, field.itemsize) for field in fields])
@@ -186,7 +186,8 @@ def _splitters(runs: DataFrame, shape: _Shape, bucket_runs: int) -> tuple[np.nda
 
     sample = runs.sample(min(1.0, _SAMPLES_PER_BUCKET * n_buckets / n_runs), seed=0)
     keys = store(map_batches(sample, one_suffix_each, "key binary"), "suffix-sample")
-    least = keys.repartitionByRange(n_buckets, "key").groupBy(F.spark_partition_id()).agg(F.min("key"))
+    in_ranges = keys.repartitionByRange(n_buckets, "key")
+    least = in_ranges.groupBy(F.spark_partition_id()).agg(F.min("key"))
     splitters = np.array(sorted(bytes(key) for _, key in least.collect()), "S")
     return splitters, splitters.astype(f"S{shape.lead}")
 
@@ -219,8 +220,8 @@ def _sort_bucket(shape: _Shape, bucket: pa.Table) -> Iterator[Columns]:
     runs = _Runs(shape, bucket)
     copy_of = arrays.first_equal(bucket["text"].to_pylist())
     distinct = np.flatnonzero(copy_of == np.arange(len(copy_of)))
-    anchor_starts = (runs.origins + runs.anchors)[distinct]
-    order, ties = multikey_quicksort(runs.data, anchor_starts, shape.lead, np.array([len(distinct)]))
+    anchor_starts, one_part = (runs.origins + runs.anchors)[distinct], np.array([len(distinct)])
+    order, ties = multikey_quicksort(runs.data, anchor_starts, shape.lead, one_part)
     by_lead, lead_ranks = distinct[order], np.cumsum(~ties)
 
     # One row per run and one column per suffix, with a spare column that ends every stretch.

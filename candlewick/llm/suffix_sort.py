@@ -2,19 +2,13 @@
 
 import numpy as np
 
-from candlewick.llm.arrays import offsets_of, owners, ranges
+from candlewick.llm.arrays import grams, offsets_of, owners, ranges
 
 _KEY_BYTES = 40
 _BYTES_AT_ONCE = 1 << 15
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15  # 2^64 over the golden ratio, the usual hashing multiplier
 
 
-def grams(data: bytes, dtype: str) -> np.ndarray:
-    """A view of the data that has one overlapping item of `dtype` at every byte."""
-    size = max(len(data) - np.dtype(dtype).itemsize + 1, 0)
-    return np.ndarray(size, dtype, data, strides=1)
-
-
 def anchor_changes(data: bytes, length: int, lead: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts at which strings of `length` bytes change their anchor, and those anchors.
 

@@ -12,7 +12,7 @@ from re import _parser as syntax
 
 import numpy as np
 
-from candlewick.llm.arrays import offsets_of
+from candlewick.llm.arrays import grams, offsets_of
 
 _MAX_SPELLINGS = 64
 _MAX_UNROLLED = 3
@@ -64,8 +64,8 @@ class TrigramIndex:
 
         is_opening = np.zeros(1 << 16, bool)
         is_opening[[code & 0xFFFF for code in codes]] = True
-        places = np.flatnonzero(is_opening[np.ndarray(len(data) - 3, "<u2", data, strides=1)])
-        found = np.ndarray(len(data) - 3, "<u4", data, strides=1)[places].astype(np.int64) & 0xFFFFFF
+        places = np.flatnonzero(is_opening[grams(data, "<u2")[:-2]])
+        found = grams(data, "<u4")[places].astype(np.int64) & 0xFFFFFF
         is_wanted = np.isin(found, list(codes))
         bounds = offsets_of(list(map(len, texts)))
         holders = np.searchsorted(bounds, places[is_wanted], side="right") - 1
