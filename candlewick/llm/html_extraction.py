@@ -35,6 +35,7 @@ _PRIOR_SHARES = {
     "a": 0.4,
 }
 _PRIOR_TOKENS = 50
+_LABELLED_BLOCK_COST = 0.1
 _LABEL_HINT = r"(?i)<article|<main|articleBody|role\s*=\s*.?main"
 
 
@@ -58,7 +59,9 @@ def fit_weights(pages: DataFrame, max_pages: int = 5000) -> Weights:
     """Count tokens inside and outside the content of about `max_pages` labelled pages at most."""
     labelled = pages.where(F.col("html").rlike(_LABEL_HINT))
     sample = labelled.sample(min(1.0, max_pages / max(labelled.count(), 1)), seed=0)
-    tallies = map_partitions(sample.select(utf8("html")), _tally, "kind string, inside long, n long")
+    tallies = map_partitions(
+        sample.select(utf8("html")), _tally, "kind string, inside long, n long"
+    )
     totals = tallies.groupBy("kind").agg(F.sum("inside"), F.sum("n")).collect()
     return Weights({kind: (inside, total) for kind, inside, total in totals})
 
@@ -93,17 +96,27 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def main_text(html: str, scores: Mapping[str, float]) -> str:
-    """The text of one page's best region."""
+    """The text of one page's best region, widened to whole blocks.
+
+    A page's own label counts as evidence: words outside it earn nothing, and block tags inside it
+    cost a fraction of their weight.
+    """
     tokens = tokenize(html)
     is_labelled = any(token.is_marked for token in tokens)
 
     def score(token: Token) -> float:
-        if token.text is None:
-            return scores[_kind(token)]
-        # Words that a page itself sets apart from its content must not draw the region to them.
-        return scores[token.kind] * len(token.text.split()) * (token.is_marked or not is_labelled)
+        if token.text is not None:
+            is_set_apart = is_labelled and not token.is_marked
+            return 0.0 if is_set_apart else scores[token.kind] * len(token.text.split())
+        is_discounted = token.is_marked and token.ends_block
+        return scores[_kind(token)] * (_LABELLED_BLOCK_COST if is_discounted else 1)
 
-    return _render(tokens[best_region(map(score, tokens))])
+    start, stop, _ = best_region(map(score, tokens)).indices(len(tokens))
+    while start > 0 and not tokens[start - 1].ends_block:
+        start -= 1
+    while 0 < stop < len(tokens) and not tokens[stop].ends_block:
+        stop += 1
+    return _render(tokens[start:stop])
 
 
 def _kind(token: Token) -> str:
@@ -133,7 +146,9 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 size = 1 if token.text is None else len(token.text.split())
                 inside[_kind(token)] += size * token.is_marked
                 total[_kind(token)] += size
-    yield {"kind": list(total), "inside": [inside[kind] for kind in total], "n": list(total.values())}
+    yield {
+        "kind": list(total), "inside": [inside[kind] for kind in total], "n": list(total.values())
+    }
 
 
 def _extract(scores: Mapping[str, float], batch: pa.RecordBatch) -> Columns:

@@ -23,6 +23,8 @@ FURNITURE_NAMES = frozenset(
     "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "topbar widget".split()
 )
+# Class names that describe a container, as in `has-sidebar`, and do not say what it is.
+_DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 # Any piece of markup. Every alternative also ends with the page, so one pass is linear.
 _MARKUP = re.compile(
@@ -54,38 +56,59 @@ class _Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     name: str = ""
-    is_furniture: bool = False
+    furniture: str = ""  # the name of the outermost furniture element, if there is one
     is_link: bool = False
     marking: int = 0  # 1 inside the page's main part, 2 inside an article
 
 
+class _OpenElements:
+    """The elements around the current place. Unclosed ones end with their parent."""
+
+    def __init__(self) -> None:
+        self._stack, self._counts = [_Element()], Counter[str]()
+
+    @property
+    def innermost(self) -> _Element:
+        return self._stack[-1]
+
+    def push(self, element: _Element) -> None:
+        self._stack.append(element)
+        self._counts[element.name] += 1
+
+    def close(self, name: str) -> _Element | None:
+        """End the innermost element of this name, if one is open."""
+        while self._counts[name]:
+            element = self._stack.pop()
+            self._counts[element.name] -= 1
+            if element.name == name:
+                return element
+        return None
+
+
 def tokenize(html: str) -> list[Token]:
-    """The tokens of a page. Unclosed elements end with their parent; stray end tags are ignored."""
+    """The tokens of a page, without its scripts, styles, comments and stray end tags."""
     tokens: list[tuple[str, str | None, bool, int]] = []
-    stack, n_open = [_Element()], Counter[str]()
+    elements = _OpenElements()
     for name, is_end, content in _pieces(html):
-        around = element = stack[-1]
         if not name:
-            if not around.is_furniture:
+            if not (around := elements.innermost).furniture:
                 kind = "link" if around.is_link else "text"
                 tokens.append((kind, _decode(content), False, around.marking))
             continue
+        is_block = name not in INLINE
         if is_end:
-            if not n_open[name]:
-                continue
-            while (element := stack.pop()).name != name:
-                n_open[element.name] -= 1
-            n_open[name] -= 1
-            around = stack[-1]
+            element, around = elements.close(name), elements.innermost
         else:
+            if is_block:
+                elements.close("p")
+            around = elements.innermost
             element = _open(name, content, around)
-            if name not in VOID and not content.endswith(("\"/", "'/", " /")) and content != "/":
-                stack.append(element)
-                n_open[name] += 1
-        if not element.is_furniture:
-            tokens.append((name, None, name not in INLINE, min(around.marking, element.marking)))
-        elif not around.is_furniture and not is_end:
-            tokens.append(("furniture", None, name not in INLINE, around.marking))
+            if name not in VOID and not f" {content}".endswith((" /", '"/', "'/")):
+                elements.push(element)
+        if element and not element.furniture:
+            tokens.append((name, None, is_block, min(around.marking, element.marking)))
+        elif not around.furniture and not is_end:
+            tokens.append(("furniture", None, is_block, around.marking))
     best = max((marking for _, text, _, marking in tokens if text and text.strip()), default=0)
     return [Token(kind, text, ends, marking == best > 0) for kind, text, ends, marking in tokens]
 
@@ -113,16 +136,19 @@ def _decode(text: str) -> str:
 
 
 def _open(name: str, attribute_text: str, around: _Element) -> _Element:
-    if around.is_furniture:
-        return _Element(name, True, False, around.marking)
+    # A layout's wrapper, or a form around the whole page, may look like furniture.
+    is_content = name == "main" or (name == "article" and around.furniture == "form")
+    if around.furniture and not is_content:
+        return around._replace(name=name)
     attributes = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attribute_text)}
-    marking = 0
+    marking = around.marking
     if name == "article" or attributes.get("itemprop") == "articleBody":
         marking = 2
     elif name == "main" or attributes.get("role") == "main":
-        marking = 1
-    is_furniture = name in FURNITURE or bool(attributes) and _is_named_furniture(name, attributes)
-    return _Element(name, is_furniture, around.is_link or name == "a", max(marking, around.marking))
+        marking = max(marking, 1)
+    is_furniture = name in FURNITURE or (attributes and _is_named_furniture(name, attributes))
+    is_link = around.is_link or (name == "a" and around.name != "h1")  # a title may link to itself
+    return _Element(name, name if is_furniture else "", is_link, marking)
 
 
 def _is_named_furniture(name: str, attributes: dict[str, str]) -> bool:
@@ -131,5 +157,5 @@ def _is_named_furniture(name: str, attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    named = (label for label in labels if not label.startswith(("has-", "with-", "no-", "tag-")))
-    return any(part.lower() in FURNITURE_NAMES for label in named for part in _NAME_PART.findall(label))
+    named = (label for label in labels if not label.startswith(_DESCRIPTIVE_PREFIXES))
+    return any(part.lower() in FURNITURE_NAMES for part in _NAME_PART.findall(" ".join(named)))

@@ -52,10 +52,16 @@ def test_the_first_of_tied_regions_wins():
         ("<title>t t t</title><script>s='</p>a b c'</script><!-- <p>a b c --><P>ok", "ok"),
         ("<p title='a > b'>kept &#" + "9" * 5000 + "; <a href=\"", "kept �"),
         (f"<article><h1>Hi</h1><p>Yo</article><div>{STORY} {STORY}</div>", "Hi\nYo"),
-        (f"<p>{STORY}<div class='top-ad'><p>buy</div><form>x</form><p>{STORY}", f"{STORY}\n{STORY}"),
+        (
+            f"<p>{STORY}<div class='top-ad'><p>buy</div><form>x</form><p>{STORY}",
+            f"{STORY}\n{STORY}",
+        ),
         (f"<p>{STORY}</p><div id=readerComments><article>{STORY * 3}</article></div>", STORY),
         (f"<body class=sidebar><div class=has-sidebar>{STORY}<aside>a b</aside></div>", STORY),
         (f"<header>{STORY}</header><main><p>short</p></main><p hidden>{STORY}", "short"),
+        ("<article><h1><a>Hi</a></h1><p class=notice>no<p>see <a>this</a>", "Hi\nsee this"),
+        ("<form><nav>a b</nav><article><p>in a form</article><button>go</form>", "in a form"),
+        (f"<main><p>{STORY}<ul><li><a>more news</a><li><a>even more</a></ul></main>", STORY),
     ],
 )
 def test_markup_is_read_as_a_reader_sees_it(markup, expected):
