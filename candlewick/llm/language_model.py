@@ -24,7 +24,7 @@ from candlewick.llm.arrays import offsets_of, packed, ranges, unpacked
 from candlewick.llm.blocks import Block, Blocks
 from candlewick.llm.hmm import Hmm
 from candlewick.llm.tables import doc_id, store
-from candlewick.llm.tasks import Columns, map_batches, map_partitions, numbers, utf8
+from candlewick.llm.tasks import Columns, columns_of, map_batches, map_partitions, numbers, utf8
 
 _END = b""  # the token that ends every text; no word is empty
 _SYMBOL = np.dtype("<u2")
@@ -195,4 +195,4 @@ def _segments(lengths: np.ndarray, size: int) -> np.ndarray:
 
 def _score(hmm: Hmm, batch: pa.RecordBatch) -> Columns:
     score = numbers(batch, "share_score") + hmm.log10_likelihoods(*_sequences(batch))
-    return {**dict(zip(batch.column_names, batch.columns)), "score": score}
+    return {**columns_of(batch), "score": score}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import all_of
 from candlewick.llm import tables
 from candlewick.llm.arrays import first_equal, occurs_twice
-from candlewick.llm.tasks import Columns, map_batches, utf8
+from candlewick.llm.tasks import Columns, columns_of, map_batches, utf8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -152,7 +152,7 @@ def _is_within(signal: Signal) -> Column:
 
 def _measure(batch: pa.RecordBatch) -> Columns:
     counts = zip(*map(_counts, batch["text"].to_pylist()))
-    return {**dict(zip(batch.column_names, batch.columns)), **dict(zip(COUNTS, counts))}
+    return {**columns_of(batch), **dict(zip(COUNTS, counts))}
 
 
 def _counts(text: bytes) -> tuple[int, ...]:

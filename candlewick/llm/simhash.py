@@ -24,12 +24,13 @@ from candlewick.llm.arrays import offsets_of, owners, packed, ranges, unpacked
 from candlewick.llm.bk_trees import Forest
 from candlewick.llm.components import component_roots, unite
 from candlewick.llm.tables import store, with_lookup, with_totals
-from candlewick.llm.tasks import Columns, map_batches, utf8
+from candlewick.llm.tasks import Columns, columns_of, map_batches, utf8
 from candlewick.llm.words import Words
 
 _SEED = 42
 _NODE = np.dtype([("value", "<i8"), ("parent", "<i4"), ("distance", "u1")])
 _TREE_ROW_BYTES = 64
+_SHARD = "bucket long, shard long, last_shard long"
 
 
 def near_duplicate_groups(
@@ -79,13 +80,17 @@ def near_links(
 ) -> DataFrame:
     """Pairs of fingerprints that connect the same groups as all pairs within the distance do."""
     shards = store(_shards(fingerprints, max_distance, shard_size), "fingerprint-shards")
-    trees = store(map_batches(shards, _grow, "bucket long, shard long, tree binary"), "shard-trees")
+    trees = store(map_batches(shards, _grow, f"{_SHARD}, tree binary"), "shard-trees")
     n_bytes = trees.agg(F.sum(F.length("tree") + _TREE_ROW_BYTES)).first()[0] or 0
     # Links have no direction, so a shard probes itself and the shards before it.
-    probes = shards.withColumn("shard", F.explode(F.sequence(F.lit(0), "shard")))
-    met = probes.repartition("bucket", "shard", F.xxhash64("members")).join(
-        tables.broadcast_within(trees, n_bytes, broadcast_bytes), ["bucket", "shard"]
-    )
+    probes = shards.withColumnRenamed("shard", "prober").drop("last_shard")
+    probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), "prober")))
+    meeting = ["bucket", "shard", "prober"]
+    if n_bytes <= broadcast_bytes:
+        met = probes.repartition(*meeting).join(F.broadcast(trees), ["bucket", "shard"])
+    else:
+        copies = trees.withColumn("prober", F.explode(F.sequence("shard", "last_shard")))
+        met = probes.join(copies, meeting)
     return map_batches(met, partial(_probe, max_distance), "node long, root long")
 
 
@@ -130,9 +135,11 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Data
     sized = with_totals(
         members, "bucket", F.count("*").alias("n"), spread_by="fingerprint", having=F.col("n") > 1
     )
-    shard = F.pmod(F.xxhash64(fingerprint, "bucket"), F.ceil(F.col("n") / shard_size)).alias("shard")
-    digits = F.collect_list(F.lpad(F.hex(fingerprint), 16, "0"))
-    return sized.groupBy("bucket", shard).agg(F.unhex(F.array_join(digits, "")).alias("members"))
+    n_shards = F.ceil(F.col("n") / shard_size)
+    shard = F.pmod(F.xxhash64(fingerprint, "bucket"), n_shards).alias("shard")
+    digits = F.array_join(F.collect_list(F.lpad(F.hex(fingerprint), 16, "0")), "")
+    by_shard = sized.groupBy("bucket", shard, (n_shards - 1).alias("last_shard"))
+    return by_shard.agg(F.unhex(digits).alias("members"))
 
 
 def _members(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +150,7 @@ def _members(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _grow(batch: pa.RecordBatch) -> Columns:
     forest = Forest.grow(*_members(batch))
     nodes = np.rec.fromarrays((forest.values, forest.parents, forest.distances), _NODE)
-    return {"bucket": batch["bucket"], "shard": batch["shard"], "tree": packed(forest.sizes, nodes)}
+    return {**columns_of(batch), "tree": packed(forest.sizes, nodes)}
 
 
 def _probe(max_distance: int, batch: pa.RecordBatch) -> Columns:

@@ -54,6 +54,11 @@ def numbers(batch: Batch, column: str) -> np.ndarray:
     return batch[column].to_numpy(zero_copy_only=False)
 
 
+def columns_of(batch: Batch) -> Columns:
+    """A batch's columns by name. Work may return more columns than its schema asks for."""
+    return dict(zip(batch.column_names, batch.columns))
+
+
 def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function that turns named arrays or lists into a batch of the given Spark schema."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
