@@ -106,7 +106,8 @@ def tokenize(html: str) -> list[Token]:
             if name not in VOID and not f" {content}".endswith((" /", '"/', "'/")):
                 elements.push(element)
         if element and not element.furniture:
-            tokens.append((name, None, is_block, min(around.marking, element.marking)))
+            kind = "span" if name == "a" and not element.is_link else name
+            tokens.append((kind, None, is_block, min(around.marking, element.marking)))
         elif not around.furniture and not is_end:
             tokens.append(("furniture", None, is_block, around.marking))
     best = max((marking for _, text, _, marking in tokens if text and text.strip()), default=0)
