@@ -95,7 +95,11 @@ def near_links(
 
 
 def _grouped(
-    documents: DataFrame, shingle_words: int, max_distance: int, shard_size: int, broadcast_bytes: int
+    documents: DataFrame,
+    shingle_words: int,
+    max_distance: int,
+    shard_size: int,
+    broadcast_bytes: int,
 ) -> DataFrame:
     """Each row's key `doc` and `fingerprint`, and the key of the `first` document of its group."""
     if shingle_words < 1 or shard_size < 1 or not 0 <= max_distance <= 62:

@@ -30,6 +30,21 @@ def document_key() -> Column:
     return F.struct(doc_id().isNull().alias("no_id"), doc_id(), F.xxhash64("text").alias("hash"))
 
 
+def in_turns(rows: DataFrame, number: str, n_numbers: int) -> DataFrame:
+    """Deal numbered pieces of work to the tasks in turn; hashing so few would pile some up."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(1, min(n_numbers, partitions)), number)
+
+
+def with_result(documents: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
+    """Left-join rows keyed by `doc` as one struct column, under a name that is not yet taken."""
+    spare = "_" * max(map(len, documents.columns))
+    key, name = f"{spare}doc", f"{spare}result"
+    packed = results.select(F.col("doc").alias(key), F.struct("*").dropFields("doc").alias(name))
+    keyed = documents.withColumn(key, document_key())
+    return keyed.join(packed.hint("shuffle_hash"), key, "left").drop(key), name
+
+
 def broadcast_within(rows: DataFrame, n_bytes: int, limit: int) -> DataFrame:
     """Mark a join side of a measured size for broadcast, or leave a larger one to a shuffle."""
     return F.broadcast(rows) if n_bytes <= limit else rows
