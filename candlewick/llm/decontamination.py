@@ -9,15 +9,18 @@ Everything here is built from Spark's own functions. While the benchmark is smal
 broadcast, the documents' words and fingerprints never leave the task that read them.
 """
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.tables import BROADCAST_BYTES, broadcast_within, document_key, store
+from candlewick.functions.columns import named_struct
+from candlewick.llm import tables
+from candlewick.llm.tables import broadcast_within, document_key, store, with_result
 
-# Everything in ASCII other than letters and digits, once A-Z are in lower case.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Everything in ASCII other than letters and digits.
+_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A k-gram is its hash with its position in the low bits, so the leftmost of equal hashes is least.
 _POSITION_BITS = 30
 _ROW_BYTES = 64
@@ -28,7 +31,7 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 13,
     min_percent: int = 5,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int = tables.BROADCAST_BYTES,
 ) -> DataFrame:
     """Every row with `n_words`, `n_hit`, its `hits`, the `item_ids` found, and `contaminated`.
 
@@ -47,19 +50,12 @@ def find_contamination(
         raise ValueError("window must be positive")
     texts = documents.select(document_key().alias("doc"), "text")
     found = store(_find_passages(texts, benchmark, window, broadcast_bytes), "benchmark-hits")
-    n_words = F.size(_split(F.coalesce(F.lower("text"), F.lit("")))).cast("long")
-    rows = documents.select(document_key().alias("doc"), F.struct("*").alias("row"), n_words.alias("n"))
-    n_hit = F.coalesce("n_hit", F.lit(0))
-    result = (
-        F.col("row")
-        .withField("n_words", F.col("n"))
-        .withField("n_hit", n_hit)
-        .withField("hits", F.coalesce("hits", F.array()))
-        .withField("item_ids", F.coalesce("item_ids", F.array()))
-        .withField("contaminated", (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n")))
-    )
-    joined = rows.join(found.hint("shuffle_hash"), "doc", "left")
-    return joined.select(result.alias("row")).select("row.*")
+    n_words = F.size(_split(F.coalesce("text", F.lit("")))).cast("long")
+    joined, result = with_result(documents.withColumn("n_words", n_words), found)
+    n_hit = F.coalesce(f"{result}.n_hit", F.lit(0))
+    lists = {name: F.coalesce(f"{result}.{name}", F.array()) for name in ("hits", "item_ids")}
+    contaminated = (n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))
+    return joined.withColumns({"n_hit": n_hit, **lists, "contaminated": contaminated}).drop(result)
 
 
 def _split(text: Column) -> Column:
@@ -73,23 +69,40 @@ def _words(text: Column) -> Column:
     return _split(F.when(is_ascii, F.lower(text)).otherwise(translated))
 
 
-def _indexes(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
+def _gram_words(span: int) -> int:
+    """Over half of the span, and four words if possible, since fewer recur by chance."""
+    return max(span // 2 + 1, min(span, 4))
+
+
+def _sizes(span: int) -> Column:
+    """The `k` and the window of `n_grams` that guarantee a match of `span` words."""
+    return named_struct(span=span, k=_gram_words(span), n_grams=span - _gram_words(span) + 1)
+
 
+def _fitting(spans: list[int]) -> Column:
+    """The `_sizes` of those spans that a row has enough `words` for."""
+    return F.filter(F.array(*map(_sizes, spans)), lambda sizes: sizes["span"] <= F.size("words"))
 
-def _winnow(rows: DataFrame) -> DataFrame:
-    """Add `least`: the least k-gram within each `span` consecutive `words`, of which there are some."""
-    words, span, grams = F.col("words"), F.col("span"), F.col("grams")
-    k = F.greatest(F.ceil(span / 2).cast("int"), F.least(span, F.lit(4)))
-    n_grams = span - k + 1
 
-    def gram(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.slice(words, start + 1, k)), _POSITION_BITS) + start
+def _slide(rows: DataFrame, size: str, largest: int, combine: Callable[..., Column]) -> DataFrame:
+    """Replace the array `least` by the combination of every `size` consecutive elements.
+
+    Each step combines the array with a shifted copy of itself, which doubles what an element
+    covers, so a window costs a few operations and no array of its own.
+    """
+    for covered in (1 << step for step in range((largest - 1).bit_length())):
+        shift = F.greatest(F.least(F.col(size) - covered, F.lit(covered)), F.lit(0))
+        copies = (F.slice("least", start, F.size("least") - shift) for start in (1, shift + 1))
+        rows = rows.withColumn("least", F.zip_with(*copies, lambda a, b: combine(a, b)))
+    return rows
+
 
-    hashed = rows.withColumn("grams", F.transform(_indexes(F.size(words) - k + 1), gram))
-    starts = _indexes(F.size(grams) - n_grams + 1)
-    least = F.transform(starts, lambda start: F.array_min(F.slice(grams, start + 1, n_grams)))
-    return hashed.withColumn("least", least).drop("grams")
+def _winnow(rows: DataFrame, window: int) -> DataFrame:
+    """Add `least`: the least k-gram within each `span` of the `words`, which must have one."""
+    hashed = rows.withColumn("least", F.transform("words", lambda word: F.xxhash64(word)))
+    grams = _slide(hashed, "k", _gram_words(window), F.xxhash64)
+    placed = F.transform("least", lambda gram, start: F.shiftleft(gram, _POSITION_BITS) + start)
+    return _slide(grams.withColumn("least", placed), "n_grams", _gram_words(window), F.least)
 
 
 def _fingerprint(gram: Column) -> Column:
@@ -107,13 +120,13 @@ def _passages(benchmark: DataFrame, window: int) -> DataFrame:
     so that the documents are winnowed only a few times whatever lengths the items have.
     """
     words, length, start = F.col("words"), F.col("length"), F.col("start")
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size(words) > 0)
-    power_of_two = F.pow(2, F.length(F.bin(length)) - 1).cast("int")
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
     items = items.withColumn("length", F.least(F.size(words), F.lit(window)))
-    items = items.withColumn("span", F.when(length == window, window).otherwise(power_of_two))
+    spans = [window, *(1 << bit for bit in reversed(range(window.bit_length())))]
+    items = items.select("*", F.inline(F.slice(_fitting(spans), 1, 1)))
     per_passage = F.slice("least", 1, F.size(words) - length + 1)
     return (
-        _winnow(items)
+        _winnow(items, window)
         .select("*", F.posexplode(per_passage).alias("start", "gram"))
         .select(
             "item_id",
@@ -138,8 +151,8 @@ def _find_passages(
     reaches = passages.select("fingerprint", "offset", "length").distinct()
     items = passages.select("passage", "item_id")
 
-    prints = _fingerprints(texts, spans, window)
-    met = prints.join(broadcast_within(reaches, n_passages * _ROW_BYTES, broadcast_bytes), "fingerprint")
+    reaches = broadcast_within(reaches, n_passages * _ROW_BYTES, broadcast_bytes)
+    met = _fingerprints(texts, spans or [window], window).join(reaches, "fingerprint")
     start = F.col("position") - F.col("offset")
     around = F.slice("context", F.greatest(start - F.col("context_start"), F.lit(0)) + 1, "length")
     extended = met.where(start >= 0).select(
@@ -158,8 +171,7 @@ def _find_passages(
 def _fingerprints(texts: DataFrame, spans: list[int], window: int) -> DataFrame:
     """Each document's fingerprints, with the words that a passage through them could cover."""
     rows = texts.select("doc", _words(F.col("text")).alias("words"))
-    fitting = F.filter(F.lit(spans).cast("array<int>"), lambda span: span <= F.size("words"))
-    rows = _winnow(rows.withColumn("span", F.explode(fitting)))
+    rows = _winnow(rows.select("*", F.inline(_fitting(spans))), window)
     gram = F.col("gram")
     context_start = F.greatest(_position(gram) - window, F.lit(0))
     return rows.select("doc", "words", F.explode(F.array_distinct("least")).alias("gram")).select(
