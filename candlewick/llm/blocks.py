@@ -7,17 +7,20 @@ are stored in the shared scratch folder, so their numbers and contents survive l
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.tables import store
+from candlewick.llm.tables import in_turns, store
 from candlewick.llm.tasks import Columns, batch_maker, map_batches, map_partitions
 
 BLOCK_BYTES = 2 << 20
 
+_RANK_BITS = 33  # a block's number holds the task that packed it, then its rank in that task
+
 
 @dataclass(frozen=True)
 class Block:
@@ -76,7 +79,19 @@ class Blocks:
             (row,) = stored.to_pylist()
             return pa.Table.from_batches([make_batch(work(_unpack(row), own_notes))])
 
-        return self.table.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(run, schema)
+        turn, n_turns = self._turns
+        blocks, their_notes = (
+            in_turns(rows.withColumn("turn", turn), "turn", n_turns).groupBy("block", "turn")
+            for rows in (self.table, notes)
+        )
+        return blocks.cogroup(their_notes).applyInArrow(run, schema)
+
+    @cached_property
+    def _turns(self) -> tuple[Column, int]:
+        """The blocks' numbers with the gaps between tasks closed, and a bound on them."""
+        task, rank = F.shiftright("block", _RANK_BITS), F.col("block") % (1 << _RANK_BITS)
+        n_tasks, n_ranks = (1 + (n or 0) for n in self.table.agg(F.max(task), F.max(rank)).first())
+        return (task * n_ranks + rank).cast("int"), n_tasks * n_ranks
 
     def shared_keys(self, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Each `block` with those of its keys whose `total` in the corpus is two or more.
