@@ -29,7 +29,7 @@ from candlewick.llm import arrays
 from candlewick.llm.blocks import BLOCK_BYTES, Block, Blocks
 from candlewick.llm.spans import MARKS, SPANS, Removals
 from candlewick.llm.suffix_sort import anchor_changes, multikey_quicksort
-from candlewick.llm.tables import doc_id, store
+from candlewick.llm.tables import doc_id, in_turns, store
 from candlewick.llm.tasks import Batch, Columns, batch_maker, map_batches, numbers, utf8
 
 # Bounds the splitters that are collected and broadcast. Past it, buckets grow instead.
@@ -86,7 +86,7 @@ def _sort_and_mark(runs: DataFrame, shape: _Shape, bucket_runs: int) -> DataFram
     routed = map_batches(
         runs,
         lambda batch: _route(shape, splitters.value, batch),
-        f"{_RUNS}, bucket long",
+        f"{_RUNS}, bucket int",
         _ROUTED_BYTES,
     )
     findings = f"{MARKS}, edge binary"
@@ -95,7 +95,8 @@ def _sort_and_mark(runs: DataFrame, shape: _Shape, bucket_runs: int) -> DataFram
     def sort_bucket(bucket: pa.Table) -> pa.Table:
         return pa.Table.from_batches(map(make_batch, _sort_bucket(shape, bucket))).combine_chunks()
 
-    found = store(routed.groupBy("bucket").applyInArrow(sort_bucket, findings), "sorted-suffixes")
+    buckets = in_turns(routed, "bucket", len(splitters.value[0]) + 1).groupBy("bucket")
+    found = store(buckets.applyInArrow(sort_bucket, findings), "sorted-suffixes")
     # A bucket reports an edge twice at most, which bounds each group of this window.
     across = found.where(F.col("edge").isNotNull()).withColumn(
         "copies", F.count("*").over(Window.partitionBy("edge"))
