@@ -10,4 +10,6 @@ def sample_dir(test_data) -> str:
 
 @pytest.fixture(scope="session")
 def sample_documents(spark, sample_dir) -> list[tuple[int, str]]:
-    return [tuple(row) for row in queries.load(spark, sample_dir).select("doc_id", "text").collect()]
+    return [
+        tuple(row) for row in queries.load(spark, sample_dir).select("doc_id", "text").collect()
+    ]

@@ -60,7 +60,9 @@ def patchwork(chance: random.Random, n_documents: int) -> list[Document]:
         return passage[start : start + chance.randrange(500)]
 
     ids = chance.sample(range(10 * n_documents), n_documents)
-    return [(i, chance.choice(" \n").join(piece() for _ in range(chance.randint(1, 4)))) for i in ids]
+    return [
+        (i, chance.choice(" \n").join(piece() for _ in range(chance.randint(1, 4)))) for i in ids
+    ]
 
 
 def words_of(text: str | None) -> list[str]:

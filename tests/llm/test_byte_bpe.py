@@ -83,7 +83,12 @@ def test_unknown_ids_and_incomplete_vocabularies_are_refused(tokenizer):
 
 def test_digests_of_the_sample_corpus(spark, sample_dir, sample_documents, expected_ids):
     expected = [
-        (i, len(ids := expected_ids(t)) // 4, sha256(ids).hexdigest(), sha256(t.encode()).hexdigest())
+        (
+            i,
+            len(ids := expected_ids(t)) // 4,
+            sha256(ids).hexdigest(),
+            sha256(t.encode()).hexdigest(),
+        )
         for i, t in sample_documents
     ]
     assert sorted(queries.bpe_round_trip(spark, sample_dir).collect()) == sorted(expected)

@@ -17,7 +17,9 @@ pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs
 def write_corpus(spark, folder, rows, items):
     table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     table.write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    small_table(
+        spark, items, "item_id long, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

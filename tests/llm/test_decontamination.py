@@ -44,7 +44,9 @@ def test_every_occurrence_is_found_for_items_of_every_length(spark, broadcast_by
     chance = random.Random(1)
     vocabulary = ["a", "A", "b,", "c", "É", "é", "7", "d-e"]
     items = [(n, prose(chance, n, vocabulary if n > 3 else ())) for n in range(1, 30)]
-    items += [(40, "la " * 20), (41, "la " * 13), (29, prose(chance, 20)), (None, prose(chance, 14))]
+    items += [
+        (40, "la " * 20), (41, "la " * 13), (29, prose(chance, 20)), (None, prose(chance, 14))
+    ]
     items += [(50, None), (51, ""), (52, "?!"), items[20]]
 
     def piece():

@@ -19,7 +19,9 @@ def brute_force(rows, min_chars):
     for doc_id, text in sorted(rows):
         lines, kept = text.split("\n"), []
         for line in lines:
-            near = (o for o in seen if min(len(o), len(line)) >= min_chars and within_one_edit(o, line))
+            near = (
+                o for o in seen if min(len(o), len(line)) >= min_chars and within_one_edit(o, line)
+            )
             if not words_of(line) or (line not in seen and not any(near)):
                 kept.append(line)
             if words_of(line):

@@ -27,7 +27,9 @@ def measure(doc_id, text):
 def test_odd_rows_borderline_texts_and_very_long_ones(spark):
     chance = random.Random(1)
     twice = prose(chance, 15)
-    texts = [prose(chance, 49), prose(chance, 50), prose(chance, 150_000), "a\n \n \na\na \n<#> a a a"]
+    texts = [
+        prose(chance, 49), prose(chance, 50), prose(chance, 150_000), "a\n \n \na\na \n<#> a a a"
+    ]
     texts += [f"{twice} {prose(chance, n_between)} {twice}" for n_between in (29, 30)]
     rows = [*ODD_DOCUMENTS, *enumerate(texts), (None, texts[1]), (1, texts[1]), (1, "junk")]
     verdicts = judge_quality(documents(spark, rows))
@@ -56,7 +58,9 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark, broadcast_bytes)
     rows += [(doc_id, code(), *place) for doc_id, place in enumerate(places, 1)]
     table = small_table(spark, rows, "doc_id long, text string, lang string, source string")
     verdicts = judge_quality(corpus.with_clashing_columns(table), broadcast_bytes=broadcast_bytes)
-    judged = verdicts.where("doc_id > 0").orderBy("doc_id").select("kept", "failed_signals").collect()
+    judged = verdicts.where("doc_id > 0").orderBy("doc_id").select(
+        "kept", "failed_signals"
+    ).collect()
     rejected, kept = (False, ["symbols"]), (True, [])
     assert judged == [rejected, kept, kept, rejected, rejected]
 

@@ -12,7 +12,8 @@ from candlewick.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, find_secrets
 from candlewick.llm.trigram_index import EVERY_TEXT, TrigramIndex, trigram_query, trigrams_in
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, prose
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+KEY = "(password|passwd|secret|token|api_?key)"
+ASSIGNMENT = KEY + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 GENERIC = {
     "assign": (f"(?ai){ASSIGNMENT}", 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
@@ -83,7 +84,9 @@ def test_odd_rows_borderline_matches_and_very_long_texts(spark):
         "word " * 400_000 + "api_key=" + "f" * 50_000,
     ]
     rows = [*ODD_DOCUMENTS, *enumerate(texts)]
-    found = [(i, list(map(tuple, spans))) for i, spans in find_secrets(documents(spark, rows)).collect()]
+    found = [
+        (i, list(map(tuple, spans))) for i, spans in find_secrets(documents(spark, rows)).collect()
+    ]
     assert in_any_order(found) == in_any_order((i, scan_fully(text)) for i, text in rows)
     assert find_secrets(documents(spark, [])).collect() == []
 

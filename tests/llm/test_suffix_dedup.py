@@ -38,13 +38,16 @@ def assert_like_brute_force(spark, rows, length, **division):
 def test_quicksort_orders_each_part_and_finds_the_ties(length):
     data = bytes(random.Random(length).choices(b"\x00\x01\xff", [60, 1, 1], k=1500))
     order, ties = multikey_quicksort(data, np.arange(1400), length, np.array([400, 1, 999]))
-    keys = [((start >= 400) + (start > 400), data[start : start + length]) for start in order.tolist()]
+    keys = [
+        ((start >= 400) + (start > 400), data[start : start + length]) for start in order.tolist()
+    ]
     assert sorted(order) == list(range(1400)) and keys == sorted(keys)
     assert ties.tolist() == [False, *(a == b for a, b in zip(keys, keys[1:]))]
 
 
 @pytest.mark.parametrize(
-    ("length", "bucket_runs", "block_bytes"), [(200, 10**6, 1 << 20), (200, 20, 1500), (16, 60, 3000)]
+    ("length", "bucket_runs", "block_bytes"),
+    [(200, 10**6, 1 << 20), (200, 20, 1500), (16, 60, 3000)],
 )
 def test_all_copies_go_wherever_the_splitters_fall(spark, length, bucket_runs, block_bytes):
     rows = ODD_DOCUMENTS + patchwork(random.Random(length), 100)
