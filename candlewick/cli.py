@@ -56,7 +56,8 @@ def compact_store(spark: SparkSession, store: str) -> None:
 
 def train_on_store(spark: SparkSession, store: str, models: str, settings: ForestSettings) -> None:
     """Train on a store's features, and save the model with its scaling ranges."""
-    train.train_on_unscaled(maintain.BarStore.existing(spark, store).features.read(), models, settings)
+    features = maintain.BarStore.existing(spark, store).features.read()
+    train.train_on_unscaled(features, models, settings)
 
 
 def on_stored_bars(start: Callable) -> Callable:

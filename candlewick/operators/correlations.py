@@ -56,7 +56,8 @@ def correlations(
         return F.get(F.try_element_at("moments", F.col(holder))["covariances"], slot - 1)
 
     a, b = (F.try_element_at("moments", F.col(side))["spread"] for side in ("col_a", "col_b"))
-    corr = F.try_divide(F.coalesce(covariance("col_a", "col_b"), covariance("col_b", "col_a")), a * b)
+    from_either = F.coalesce(covariance("col_a", "col_b"), covariance("col_b", "col_a"))
+    corr = F.try_divide(from_either, a * b)
     with_itself = F.when((F.col("col_a") == F.col("col_b")) & (a > 0), 1.0)
     return (
         rows.select(*by, F.inline(F.array(*per_column)))

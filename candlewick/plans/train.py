@@ -31,7 +31,9 @@ _ROW_LABELS = ("row_id", "ticker", "date", "target")
 
 
 @contextmanager
-def _new_model(spark: SparkSession, dataset: str, models: str) -> Iterator[tuple[DataFrame, Version]]:
+def _new_model(
+    spark: SparkSession, dataset: str, models: str
+) -> Iterator[tuple[DataFrame, Version]]:
     """A dataset's rows, and a new model version that has its own copy of their scaling ranges."""
     features, ranges = open_feature_dataset(spark, dataset)
     with Output(spark, models).replace() as version:

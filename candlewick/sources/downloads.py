@@ -162,8 +162,9 @@ class PriceFolder:
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, text_column: str) -> DataFrame:
         file = F.col("_metadata")
+        reader = reader.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
         return self._top_level(
-            reader.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).load(self.location),
+            reader.load(self.location),
             file["file_path"],
             file["file_size"].alias("size_bytes"),
             file["file_block_start"].alias("block_start"),

@@ -131,7 +131,8 @@ class LiveTable:
         rows = self._rows_of(self._chain(batch_id))
         if matching is None:
             return rows
-        return rows.join(matching.select(self.key).distinct(), self.key, "left_semi").to(self.schema)
+        keys = matching.select(self.key).distinct()
+        return rows.join(keys, self.key, "left_semi").to(self.schema)
 
     def save(self, batch_id: int | None, rows: DataFrame) -> DataFrame:
         """Store all rows as this batch leaves them, and return them as saved."""

@@ -160,7 +160,7 @@ def open_answers(spark: SparkSession, address: str) -> Topic:
 
 
 def is_after(topic: Topic, last_seqs: Mapping[int, int]) -> Column:
-    """Whether a message lies beyond its own partition's position. Unlisted ones are at the start."""
+    """Whether a message lies beyond its own partition's position, if that has one."""
     partitions, seqs = F.lit(list(last_seqs)), F.lit(list(last_seqs.values()))
     positions = F.map_from_arrays(partitions.cast("array<int>"), seqs.cast("array<long>"))
     last_seq = F.try_element_at(positions, topic.partition_of(F.col("seq")))

@@ -60,7 +60,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file to a path that is not yet taken, on the same file system or another."""
     ends = (*_locate(spark, source), *_locate(spark, target))
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, False, spark._jsc.hadoopConfiguration())
+    delete_source = overwrite = False
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*ends, delete_source, overwrite, spark._jsc.hadoopConfiguration())
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

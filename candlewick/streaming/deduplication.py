@@ -34,8 +34,8 @@ def start_first_deliveries(
 ) -> StreamingQuery:
     """Forward the first of all messages with equal decoded fields, unchanged; drop corrupt ones.
 
-    The state is one 32-byte digest per distinct message, and only tells which digests are new.
-    The earliest copy of each, and its payload, are taken from the micro-batch itself.
+    The state is a 32-byte digest and a count per distinct message. A message is new if all its
+    copies ever are in this micro-batch, which also supplies the earliest one and its payload.
     """
     intact = decode_features(open_topic(spark, source).subscribe()).where(~F.col("corrupt"))
     message = F.struct("seq", F.col("ticker").alias("key"), "payload").alias("message")
@@ -45,8 +45,8 @@ def start_first_deliveries(
     topic = open_topic(spark, destination)
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        is_new = F.count("message") == F.max("n_ever")
-        firsts = batch.groupBy("digest").agg(F.min("message").alias("first"), is_new.alias("is_new"))
+        is_new = (F.count("message") == F.max("n_ever")).alias("is_new")
+        firsts = batch.groupBy("digest").agg(F.min("message").alias("first"), is_new)
         emit(firsts.where("is_new").select("first.*"), topic, batch_id, "first deliveries")
 
     with session_settings(spark, _STATE_ON_DISK):

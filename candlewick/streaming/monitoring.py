@@ -26,7 +26,11 @@ def start_decoding(
     """Append every feature message to a table as a typed row, with corrupt ones flagged."""
     decoded = decode_features(open_topic(spark, source).subscribe())
     table = AppendTable(spark, location, DECODED_MESSAGE)
-    return run.start_batches(decoded, lambda rows, batch_id: emit(rows, table, batch_id, "messages"))
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        emit(rows, table, batch_id, "decoded messages")
+
+    return run.start_batches(decoded, append)
 
 
 def start_dead_letters(

@@ -52,7 +52,9 @@ def start_reconciliation(
             offsets = reached.union(unread.select(*_PARTITION, "offset"))
             moved = offsets.groupBy(_PARTITION).agg(F.max(last_offset).alias("last_offset"))
             side_by_side(
-                spark, lambda: table.update(batch_id, merged), lambda: positions.save(batch_id, moved)
+                spark,
+                lambda: table.update(batch_id, merged),
+                lambda: positions.save(batch_id, moved),
             )
 
     both = union_all([_answers(predictions, "prediction"), _answers(statistics, "statistics")])

@@ -53,7 +53,9 @@ def test_a_named_delivery_is_published_once(spark, odd_market, tmp_path):
 
 def test_a_preview_stores_only_the_start_of_the_topic(spark, tmp_path):
     sent = market.messages(["damaged"] * 15 + ["{}"] * 500)
-    source = location(market.write_folder(tmp_path, prediction_messages=sent), "prediction_messages")
+    source = location(
+        market.write_folder(tmp_path, prediction_messages=sent), "prediction_messages"
+    )
     preview = build_prediction_report(spark, source, f"{tmp_path}/report", limit=5)
     assert preview.read("kpis").first().n_total == 5 and preview.read("messages").count() == 20
 
@@ -139,13 +141,17 @@ def test_the_whole_system_from_the_command_line(spark, odd_market, tmp_path, cap
 def test_prepare_train_and_score_in_a_row(spark, tmp_path):
     def download(name, prices):
         history = [market.bar("A", on, price) for on, price in enumerate(prices)]
-        market.write_files(tmp_path / name, [{"path": "A.csv", "content": market.price_file(history)}])
+        market.write_files(
+            tmp_path / name, [{"path": "A.csv", "content": market.price_file(history)}]
+        )
         return str(tmp_path / name)
 
     prepared, models, store, topic = (f"{tmp_path}/{name}" for name in ("p", "m", "store", "topic"))
     first = download("first", [10.0, 11.0] * 20 + [-1.0, 20.0])
     main(["prepare", first, prepared])
-    figures = {row[:2]: row[2] for row in preparation_figures(Output(spark, prepared).current()).collect()}
+    figures = {
+        row[:2]: row[2] for row in preparation_figures(Output(spark, prepared).current()).collect()
+    }
     assert figures["fault", "non_positive|close"] == figures["outliers", "close"] == 1
     assert (figures["label_rows", "1"], figures["label_percent", "1"]) == (21, 51.22)
     assert (figures["scaled_min", "adj_close"], figures["scaled_max", "adj_close"]) == (0, 1)
@@ -156,7 +162,9 @@ def test_prepare_train_and_score_in_a_row(spark, tmp_path):
     scored = Output(spark, f"{tmp_path}/scored").current().read("predictions")
     assert scored.select("place", "adj_close").collect() == [(20, 3.0)]
 
-    data_dir = market.write_folder(tmp_path, bar_updates=[{"update_id": 1, **market.bar("A", 50, 15.0)}])
+    data_dir = market.write_folder(
+        tmp_path, bar_updates=[{"update_id": 1, **market.bar("A", 50, 15.0)}]
+    )
     main(["build-store", first, store])
     locations = [store, location(data_dir, "bar_updates"), models, topic, f"{tmp_path}/unused"]
     main(["score-bars", *locations, "--checkpoint", f"{tmp_path}/at"])

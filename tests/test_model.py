@@ -95,7 +95,9 @@ def test_the_number_of_cores_does_not_influence_the_model(spark, rows, monkeypat
     fitted = []
     for cores in (2, 4):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        fitted.append(forest.predict(rows, forest.fit_forest(many.repartition(cores), SMALL_FOREST)))
+        fitted.append(
+            forest.predict(rows, forest.fit_forest(many.repartition(cores), SMALL_FOREST))
+        )
     assert_same_table(*fitted)
 
 
@@ -106,7 +108,9 @@ def test_a_flood_of_equal_rows_is_spread_over_tasks(spark):
 
 
 def test_retraining_also_learns_from_the_test_period(spark, odd_market, rows, tmp_path):
-    train.retrain_on_all_rows(spark, location(odd_market, "feature_rows"), str(tmp_path), SMALL_FOREST)
+    train.retrain_on_all_rows(
+        spark, location(odd_market, "feature_rows"), str(tmp_path), SMALL_FOREST
+    )
     on_all_recent = forest.fit_forest(splitting.since(rows), SMALL_FOREST)
     retrained = load_model(spark, str(tmp_path)).model
     assert_same_table(forest.predict(rows, retrained), forest.predict(rows, on_all_recent))

@@ -24,7 +24,9 @@ def test_raw_bars_become_features_in_one_shuffle_and_one_sort(spark, odd_market,
     assert (explained.count("Exchange"), explained.count("Sort [")) == (1, 1)
 
 
-def test_hot_rows_are_windowed_once_and_only_their_edges_again(spark, odd_market, plan, eager_splitting):
+def test_hot_rows_are_windowed_once_and_only_their_edges_again(
+    spark, odd_market, plan, eager_splitting
+):
     explained = plan(features.unscaled_features(spark, odd_market))
     assert (explained.count("FileScan"), explained.count("Exchange")) == (3, 2)
     assert len(re.findall(r"FileScan parquet \[[^\]]*_seam", explained)) == 2

@@ -37,11 +37,15 @@ def folder(spark, tmp_path_factory):
 
 
 def test_a_real_folder_is_listed_like_a_packed_one(spark, odd_market, folder):
-    assert_same_table(describe_files(folder.files()), defined_result("list_price_files", odd_market))
+    assert_same_table(
+        describe_files(folder.files()), defined_result("list_price_files", odd_market)
+    )
 
 
 def test_a_packed_download_is_read_without_a_file_per_row(spark, tmp_path):
-    packed = [{"path": f"T{i}.csv", "content": market.price_file([market.bar()])} for i in range(300)]
+    packed = [
+        {"path": f"T{i}.csv", "content": market.price_file([market.bar()])} for i in range(300)
+    ]
     data_dir, scratch = market.write_folder(tmp_path, price_files=packed), tmp_path / "scratch"
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {"spark.checkpoint.dir": str(scratch)}):
@@ -96,7 +100,9 @@ def test_a_packed_download_carries_paths_that_no_folder_can(spark, tmp_path, pat
 
 
 def test_quoted_fields(spark, tmp_path):
-    (tmp_path / "A.csv").write_text('"Date",Note,Open\n"a""b","x,y",1\nc,"two\n8,9,10",2\nd,5" disk,3\n')
+    (tmp_path / "A.csv").write_text(
+        '"Date",Note,Open\n"a""b","x,y",1\nc,"two\n8,9,10",2\nd,5" disk,3\n'
+    )
 
     def read(**options):
         bars = read_bars(PriceFolder(spark, str(tmp_path), **options))

@@ -281,7 +281,9 @@ def tick(ticker, price):
 
 def test_a_delivery_with_old_file_times_is_not_skipped(spark, replay):
     for days_old, message in zip((0, 8), market.messages(["{}", "{}"])):
-        open_topic(spark, replay.source).append(market.table(spark, [message], MESSAGE), f"d{days_old}")
+        open_topic(spark, replay.source).append(
+            market.table(spark, [message], MESSAGE), f"d{days_old}"
+        )
         for file in Path(replay.source, f"d{days_old}").iterdir():
             os.utime(file, (time.time() - days_old * 86_400,) * 2)
         wait_for(monitoring.start_decoding(spark, replay.source, replay.output, replay.run))
@@ -307,7 +309,9 @@ def test_a_handover_keeps_a_position_per_partition(spark, replay, tmp_path):
     assert sorted(published) == [(t, n) for t in lengths for n in range(5, lengths[t] + 1)]
 
 
-def test_a_backlog_is_committed_in_steps_that_outlast_a_crash(spark, odd_market, replay, monkeypatch):
+def test_a_backlog_is_committed_in_steps_that_outlast_a_crash(
+    spark, odd_market, replay, monkeypatch
+):
     run, source = StreamRun(replay.run.checkpoint, step_rows=150), open_topic(spark, replay.source)
     source.append(load(spark, odd_market, "feature_messages"), "backlog")
     steps, emit = [], statistics.emit
@@ -353,12 +357,16 @@ def test_large_hidden_and_quoted_files_may_arrive_while_ingest_runs(spark, repla
 
 
 @pytest.mark.parametrize("arriving", ["prediction_messages", "bar_updates"])
-def test_the_ledger_does_not_depend_on_how_its_streams_interleave(spark, odd_market, replay, arriving):
+def test_the_ledger_does_not_depend_on_how_its_streams_interleave(
+    spark, odd_market, replay, arriving
+):
     sources = [
         replay.source if table == arriving else location(odd_market, table)
         for table in ("prediction_messages", "bar_updates")
     ]
-    start = partial(start_settlement, clean_bars(spark, odd_market), *sources, replay.output, replay.run)
+    start = partial(
+        start_settlement, clean_bars(spark, odd_market), *sources, replay.output, replay.run
+    )
     ledger = replay.through(arriving, start).table.read()
     assert_same_table(ledger, replay.expected("settle_predictions_stream"))
 
@@ -373,7 +381,9 @@ def test_answers_are_paired_by_source_and_redeliveries_counted_once(spark, repla
         (0, [(0, 1, signal, 8), (0, 2, signal, 8)]),
     ]
     for number, (topic, records) in enumerate(deliveries):
-        rows = market.table(spark, [market.kafka_record(*record) for record in records], KAFKA_RECORD)
+        rows = market.table(
+            spark, [market.kafka_record(*record) for record in records], KAFKA_RECORD
+        )
         topics[topic].table.append(rows, f"part-{number}")
         records = (topic.records(streaming=True) for topic in topics)
         board = start_reconciliation(*records, replay.output, replay.run)

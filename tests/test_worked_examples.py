@@ -23,7 +23,9 @@ def data_dir(tmp_path_factory):
     updates = [(30, 25.0), (41, 5.0), (41, 60.0), (28, -1.0)]
     calls = [call(28, 1, 0.9), call(29, 0), call(29, 1), call(31, 0, 0.52), call(40, 1)]
     calls += [call(35, 1), call(28, 1, ticker=None)]
-    sent = [{"ticker": "A", "Date": date} for date in ("2020-01-02", "2020-01-03", "2020-01-02", "NaT")]
+    sent = [
+        {"ticker": "A", "Date": date} for date in ("2020-01-02", "2020-01-03", "2020-01-02", "NaT")
+    ]
     return market.write_folder(
         tmp_path_factory.mktemp("by-hand"),
         daily_bars=[bar("A", on, price) for on, price in prices.items()],
@@ -34,7 +36,9 @@ def data_dir(tmp_path_factory):
 
 
 def rows(table, *columns):
-    return [tuple(row[name] for name in columns or table.columns) for row in sorted(table.collect())]
+    return [
+        tuple(row[name] for name in columns or table.columns) for row in sorted(table.collect())
+    ]
 
 
 def test_outcomes(spark, data_dir):
