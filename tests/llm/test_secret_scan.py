@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from candlewick.llm import queries
 from candlewick.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, find_secrets
 from candlewick.llm.trigram_index import EVERY_TEXT, TrigramIndex, trigram_query, trigrams_in
-from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, prose
+from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order
 
 KEY = "(password|passwd|secret|token|api_?key)"
 ASSIGNMENT = KEY + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
