@@ -2,7 +2,6 @@
 
 import csv
 import random
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
