@@ -133,17 +133,29 @@ def _known_words(blocks: Blocks) -> DataFrame:
     counted = blocks.map(_tally, "block long, code int, word binary, n long").select(
         "block",
         "code",
-        F.hash("word").alias("hash"),
+        "word",
         F.sum("n").over(by_word).alias("count"),
         (F.col("block") == F.min("block").over(by_word)).alias("is_first"),
     )
-    return store(counted.where(F.col("count") > 0), "known-words")
+    known = counted.where(F.col("count") > 0).withColumn("hash", F.hash("word"))
+    return store(known.drop("word"), "known-words")
+
+
+def _count_after(vocabulary: DataFrame, n_words: int) -> int:
+    """The count of the word after the `n_words` commonest, or 0. Distinct counts are few."""
+    highest = vocabulary.groupBy("count").agg(F.count("*")).orderBy(F.desc("count"))
+    for count, n_tied in highest.limit(n_words + 1).collect():
+        n_words -= n_tied
+        if n_words < 0:
+            return count
+    return 0
 
 
 def _with_symbols(known: DataFrame, common_words: int) -> DataFrame:
     """Add each word's `symbol`. A word that has a common word's hash simply shares its symbol."""
-    common = known.where("is_first").orderBy(F.desc("count"), "hash").limit(common_words)
-    hashes = np.unique(numbers(common.toArrow(), "hash"))
+    vocabulary = known.where("is_first")
+    common = vocabulary.where(F.col("count") > _count_after(vocabulary, common_words))
+    hashes = np.unique(numbers(common.select("hash").toArrow(), "hash"))
     symbols = pa.table({"hash": hashes, "own": _COUNT_BANDS + np.arange(len(hashes))})
     symbol = F.coalesce("own", F.length(F.bin("count")) - 1).cast("int")
     joined = known.join(F.broadcast(known.sparkSession.createDataFrame(symbols)), "hash", "left")
