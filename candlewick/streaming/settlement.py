@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.execution import cached, side_by_side
+from candlewick.functions.columns import constant
 from candlewick.operators import ledger
 from candlewick.operators.hot_groups import salted_join
 from candlewick.operators.messages import decode_predictions
@@ -16,6 +17,13 @@ from candlewick.streaming.boards import Board
 from candlewick.streaming.runner import StreamRun
 
 
+def _entered_on(days: DataFrame, entries: DataFrame) -> DataFrame:
+    """The predictions for some tickers' days. Files outside the span of those days are skipped."""
+    span = days.agg(F.min("date"), F.max("date")).first()
+    in_span = entries.where(F.col("date").between(*map(constant, span)))
+    return salted_join(in_span, days, DAY_KEY, "inner", sample_on="seq").select(ledger.PREDICTED)
+
+
 def start_settlement(
     bars: DataFrame, source: str, updates: str, location: str, run: StreamRun
 ) -> Board:
@@ -41,8 +49,8 @@ def start_settlement(
             stored_days = state.before(batch_id).join(tickers, "ticker", "left_semi")
             with cached(ledger.updated_days(stored_days, winners)) as days:
                 reopened = days.where("is_reopened").select(DAY_KEY)
-                again = salted_join(table.before(batch_id), reopened, DAY_KEY, "inner", "seq")
-                entries = predictions.union(again.select(ledger.PREDICTED)).distinct()
+                again = _entered_on(reopened, table.before(batch_id))
+                entries = predictions.union(again).distinct()
                 side_by_side(
                     spark,
                     lambda: table.update(batch_id, ledger.settle(entries, days)),
