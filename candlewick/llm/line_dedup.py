@@ -9,11 +9,12 @@ therefore tried a stretch at a time: if deleting a whole stretch matches no othe
 character of it cannot either. Lines start as two halves, and the stretches that match are divided
 until they are short. No variant that has a partner is ever skipped.
 
-A stretch is a `fragment` of a line and a `context`, which hashes everything around it. Each line
-takes part twice: as it is, and with `extra` = 1 as the longer line of a pair, cut where a line of
-one character less would be cut. Everything here is built from Spark's own functions.
+A stretch is a `fragment` of a line, its `offset`, and a `context` that hashes everything around it.
+Each line takes part twice: as it is, and with `extra` = 1 as the longer line of a pair, cut where a
+line of one character less would be cut. Everything here is built from Spark's own functions.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -58,19 +59,21 @@ def _has_word(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _stretch(context: Column, fragment: Column, extra: Column, part: Column, parts: int) -> Column:
-    """One of a fragment's equal parts, with the other parts hashed into its context."""
+def _part(whole: Mapping[str, Column], extra: Column, part: Column, parts: int) -> Column:
+    """One of a stretch's equal parts, with the other parts hashed into its context."""
+    fragment = whole["fragment"]
     size = F.length(fragment).cast("long") - extra
     start, stop = (F.floor(size * edge / parts).cast("int") for edge in (part, part + 1))
     before, after = F.left(fragment, start), F.substr(fragment, stop + extra + 1)
     return F.struct(
-        F.xxhash64(context, size, part, before, after).alias("context"),
+        F.xxhash64(whole["context"], size, part, before, after).alias("context"),
+        (whole["offset"] + start).alias("offset"),
         F.substr(fragment, start + 1, stop + extra - start).alias("fragment"),
     )
 
 
 def _half(line: Column, extra: Column, half: Column) -> Column:
-    return _stretch(F.lit(0), line, extra, half, 2)
+    return _part({"context": F.lit(0), "offset": F.lit(0), "fragment": line}, extra, half, 2)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
@@ -137,9 +140,9 @@ def _short_stretches(suspects: DataFrame) -> DataFrame:
     is_short = F.length(fragment) - extra <= _SHORT_STRETCH
     short = [stretches.where(is_short)]
     while not (long := stretches.where(~is_short)).isEmpty():
-        parts = long.withColumn("part", F.explode(F.lit(list(range(_PARTS))))).withColumn(
-            "stretch", _stretch(F.col("context"), fragment, extra, F.col("part"), _PARTS)
-        )
+        parts = long.withColumn("part", F.explode(F.lit(list(range(_PARTS)))))
+        whole = {name: F.col(name) for name in long.columns}
+        parts = parts.withColumn("stretch", _part(whole, extra, F.col("part"), _PARTS))
         stretches = store(_matching(parts.select("place", "extra", "stretch.*")), "line-stretches")
         short.append(stretches.where(is_short))
     return reduce(DataFrame.union, short)
@@ -159,7 +162,7 @@ def _variant_partners(stretches: DataFrame) -> DataFrame:
     key = F.xxhash64("context", variant, F.when(is_longer, _NO_POSITION).otherwise(deleted))
     variants = stretches.withColumn("deleted", F.explode(positions))
     met = with_totals(
-        variants.select("place", "extra", key.alias("key")),
+        variants.select("place", "extra", "offset", key.alias("key")),
         "key",
         F.count("*").alias("n_variants"),
         F.min("place").alias("earliest"),
@@ -168,14 +171,23 @@ def _variant_partners(stretches: DataFrame) -> DataFrame:
         having=F.col("n_variants") > 1,
     )
     partner = F.when(is_longer, F.col("earliest_shorter")).otherwise(F.col("earliest"))
-    return met.where(partner < F.col("place")).select("place", partner.alias("partner")).distinct()
+    pairs = met.where(partner < F.col("place")).groupBy("place", partner.alias("partner"))
+    return pairs.agg(F.min("offset").alias("offset"))
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The places whose whole line really is within one edit of its partner's."""
+    """The places whose whole line really is within one edit of its partner's.
+
+    Spark's `levenshtein` is quadratic even with a threshold, so it is given only the stretch in
+    which the two met, and the rest of the lines must be equal.
+    """
     partners = suspects.select(F.col("place").alias("partner"), F.col("line").alias("earlier"))
     both = pairs.join(suspects, "place").join(partners, "partner")
-    return both.where(F.levenshtein("line", "earlier", 1) >= 0).select("place")
+    lines, head = ("line", "earlier"), F.col("offset")
+    tail = F.greatest(F.least(*map(F.length, lines)) - head - _SHORT_STRETCH, F.lit(0))
+    inside = [F.substr(line, head + 1, F.length(line) - head - tail) for line in lines]
+    outside = [F.concat(F.left(line, head), F.right(line, tail)) for line in lines]
+    return both.where((outside[0] == outside[1]) & (F.levenshtein(*inside) <= 1)).select("place")
 
 
 def _rewrite(documents: DataFrame, kept: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def test_lines_within_one_edit_go_and_no_others(spark, min_chars):
 
 
 def test_odd_rows_and_very_long_lines(spark, capsys):
-    long = prose(random.Random(1), 40_000)
+    long = prose(random.Random(1), 400_000)
     twice_edited = f"!{long}?"
     rows = [(1, long), (2, f"{long[:-9]}{long[-8:]}\nstays\n\n{twice_edited}\nstays")]
     rows += [(None, "stays")]
