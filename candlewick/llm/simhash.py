@@ -69,10 +69,9 @@ def keep_one_per_group(
     both, any one stays.
     """
     grouped = _grouped(documents, shingle_words, max_distance, shard_size, broadcast_bytes)
-    firsts = store(grouped.where("doc = first").select("doc"), "group-firsts")
+    firsts = store(grouped.where("doc = first").select("doc").distinct(), "group-firsts")
     rows = documents.select(tables.document_key().alias("doc"), F.struct("*").alias("row"))
-    kept = rows.join(firsts.hint("shuffle_hash"), "doc", "left_semi")
-    return kept.dropDuplicates(["doc"]).select("row.*")
+    return rows.join(firsts.hint("shuffle_hash"), "doc").dropDuplicates(["doc"]).select("row.*")
 
 
 def near_links(
