@@ -35,7 +35,7 @@ from candlewick.llm.tasks import Batch, Columns, batch_maker, map_batches, numbe
 # Bounds the splitters that are collected and broadcast. Past it, buckets grow instead.
 MAX_BUCKETS = 1 << 17
 
-_SAMPLES_PER_BUCKET = 64
+_SAMPLES_PER_BUCKET, _MIN_SAMPLES = 64, 16_000
 _ROUTED_BYTES = 1 << 18
 
 # `anchor` counts from the run's `start`. Of a block's equal runs, only one carries the text.
@@ -185,7 +185,8 @@ def _splitters(runs: DataFrame, shape: _Shape, bucket_runs: int) -> tuple[np.nda
         suffixes = numbers(batch, "tie") % sampled.n_suffixes
         return {"key": sampled.sort_keys(np.arange(batch.num_rows), suffixes).tolist()}
 
-    sample = runs.sample(min(1.0, _SAMPLES_PER_BUCKET * n_buckets / n_runs), seed=0)
+    n_samples = max(_SAMPLES_PER_BUCKET * n_buckets, _MIN_SAMPLES)
+    sample = runs.sample(min(1.0, n_samples / n_runs), seed=0)
     keys = store(map_batches(sample, one_suffix_each, "key binary"), "suffix-sample")
     in_ranges = keys.repartitionByRange(n_buckets, "key")
     least = in_ranges.groupBy(F.spark_partition_id()).agg(F.min("key"))
