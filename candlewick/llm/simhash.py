@@ -70,7 +70,9 @@ def keep_one_per_group(
     """
     grouped = _grouped(documents, shingle_words, max_distance, shard_size, broadcast_bytes)
     firsts = store(grouped.where("doc = first").select("doc").distinct(), "group-firsts")
-    rows = documents.select(tables.document_key().alias("doc"), F.struct("*").alias("row"))
+    # With the stored key's exact type, the join's partitioning also serves `dropDuplicates`.
+    key = tables.document_key().cast(firsts.schema["doc"].dataType)
+    rows = documents.select(key.alias("doc"), F.struct("*").alias("row"))
     return rows.join(firsts.hint("shuffle_hash"), "doc").dropDuplicates(["doc"]).select("row.*")
 
 
