@@ -42,10 +42,13 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score the feature topic with the newest saved model. Restart it to pick up a newer one.
 
-    The stream has no state and no shuffle. It logs how many messages each micro-batch scored.
+    The stream has no state, and logs how many messages each micro-batch scored. The forest costs
+    far more than a shuffle, so messages are dealt out evenly however the topic is partitioned.
     """
     saved = load_model(spark, models)
-    usable = scorable_messages(open_topic(spark, source).subscribe(), saved.model)
+    messages = open_topic(spark, source).subscribe()
+    dealt = messages.repartition(spark.sparkContext.defaultParallelism, "seq")
+    usable = scorable_messages(dealt, saved.model)
     topic = open_answers(spark, destination)
 
     def publish(predictions: DataFrame, batch_id: int) -> None:
