@@ -10,6 +10,7 @@ import pyarrow as pa
 import regex
 
 from candlewick.llm.arrays import offsets_of, owners, packed, ranges, unpacked
+from candlewick.llm.bpe_split import split_words
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -72,7 +73,7 @@ class Codec:
     """An in-process database with one vocabulary, and a bounded memory of encoded words."""
 
     def __init__(self, ranks: Mapping[bytes, int], split_pattern: str):
-        self._ranks, self._split = ranks, regex.compile(split_pattern).findall
+        self._ranks, self._pattern = ranks, regex.compile(split_pattern)
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._word_numbers: dict[str, int] = defaultdict(count().__next__)
@@ -87,7 +88,7 @@ class Codec:
         while len(self._word_ids) > _REMEMBERED_TOKENS:
             self._forget_later_words()
         number_of = self._word_numbers.__getitem__
-        split = (self._split(text, concurrent=False) for text in texts)
+        split = (split_words(self._pattern, text) for text in texts)
         numbered = [np.fromiter(map(number_of, words), np.int32, len(words)) for words in split]
         new_words = islice(self._word_numbers, len(self._word_sizes), None)
         self._learn_words(list(map(str.encode, new_words)))

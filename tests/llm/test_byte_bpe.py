@@ -5,11 +5,13 @@ from hashlib import sha256
 from itertools import product
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candlewick.llm import bpe_codec, byte_bpe, queries
+from candlewick.llm.bpe_split import split_words
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_any_order, prose
 
 # The split pattern as GPT-2 published it.
@@ -56,11 +58,27 @@ def test_no_rows_give_no_rows(spark, tokenizer):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x58F) | st.sampled_from(" '\n s漢😀"))))
+@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" '\n s漢😀"))))
 def test_any_text_encodes_like_the_library(tokenizer, expected_ids, texts):
     assert tokenizer.codec.encode(texts) == list(map(expected_ids, texts))
 
 
+@pytest.mark.parametrize("members", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_same_classes_as_for_the_library(members):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    encoding = tiktoken.Encoding("class", pat_str=members, mergeable_ranks=ranks, special_tokens={})
+    expected = set(encoding.decode(encoding.encode_ordinary(text)))
+    assert not expected ^ set(split_words(regex.compile(members), text))
+
+
+def test_recently_assigned_characters_encode_like_the_library(tokenizer, expected_ids):
+    texts = [f"a{new}'s {new}'ll 1{new}2 \uffff{new}" for new in "\u0558\U00011de0\U000323b0"]
+    encoded = tokenizer.codec.encode(texts)
+    assert encoded == list(map(expected_ids, texts))
+    assert tokenizer.codec.decode(encoded) == list(map(str.encode, texts))
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_long_words_are_exact_under_any_ranks(seed, monkeypatch):
     monkeypatch.setattr(bpe_codec, "_SEAM_TOKENS", 1)
