@@ -56,12 +56,18 @@ class Weights:
 
 
 def fit_weights(pages: DataFrame, max_pages: int = 5000) -> Weights:
-    """Count tokens inside and outside the content of about `max_pages` labelled pages at most."""
+    """Count tokens inside and outside the content of at most `max_pages` labelled pages.
+
+    The sample is the distinct pages with the least hashes. So the weights do not depend on how the
+    rows are stored, and a page with many copies counts once.
+    """
+    if max_pages < 1:
+        raise ValueError("max_pages must be positive")
     labelled = pages.where(F.col("html").rlike(_LABEL_HINT))
-    sample = labelled.sample(min(1.0, max_pages / max(labelled.count(), 1)), seed=0)
-    tallies = map_partitions(
-        sample.select(utf8("html")), _tally, "kind string, inside long, n long"
-    )
+    labelled = labelled.select(F.xxhash64("html").alias("hash"), utf8("html"))
+    least = labelled.select("hash").distinct().orderBy("hash").limit(max_pages)
+    sample = labelled.where(F.col("hash") <= least.agg(F.max("hash")).first()[0]).distinct()
+    tallies = map_partitions(sample, _tally, "kind string, inside long, n long")
     totals = tallies.groupBy("kind").agg(F.sum("inside"), F.sum("n")).collect()
     return Weights({kind: (inside, total) for kind, inside, total in totals})
 

@@ -79,6 +79,15 @@ def test_weights_from_labelled_pages_carry_over_to_unlabelled_ones(spark):
     assert [row.text for row in texts] == [text for _, text in unseen]
 
 
+def test_the_sample_is_bounded_and_ignores_layout_and_copies(spark):
+    chance = random.Random(2)
+    rows = [(i, "", page(chance, "article")[0]) for i in range(40)]
+    weights = fit_weights(pages(spark, rows), max_pages=7)
+    assert weights.counts["h1"] == (2 * 7, 2 * 7)
+    flooded = pages(spark, rows[::-1] + rows[:20] * 30).repartition(5)
+    assert fit_weights(flooded, max_pages=7) == weights
+
+
 def test_odd_rows_and_very_long_pages(spark):
     cases = [(None, ""), ("", ""), ("<p> </p>", ""), ("no tags", "no tags"), ("no tags", "no tags")]
     cases += [("<div>" * 30_000 + "deep" + "</b>" * 30_000, "deep"), ("<a " * 50_000, "")]
