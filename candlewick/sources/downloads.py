@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from candlewick import storage
-from candlewick.functions.csv_text import has_open_quote, non_empty_lines
+from candlewick.functions.csv_text import non_empty_lines
+from candlewick.operators.csv_lines import whole_lines
 from candlewick.operators.price_text import SUFFIX, is_price_file, largest_files, parse_bars
 from candlewick.operators.reshape import union_all
 from candlewick.schemas import TEXT, record
@@ -67,13 +68,9 @@ def _files_of_lines(scanned: DataFrame) -> DataFrame:
 def _pieces_of_lines(scanned: DataFrame) -> DataFrame:
     """One piece per data line, given lines of `content` in the order a file scan yields them.
 
-    The header is joined to each block of a file on its own, so no key of the join is large. A task
-    cannot know whether its block begins inside quotes, so the parts of a line with a quoted line
-    break become rows without values, which cleaning reports and drops.
+    The header is joined to each block of a file on its own, so no key of the join is large.
     """
-    line = F.regexp_replace("content", r"\r\z", "")
-    lines = scanned.withColumns({"line": line, "position": _position()}).where(F.col("line") != "")
-    readable = F.when(has_open_quote(F.col("line")), "").otherwise(F.col("line"))
+    lines = whole_lines(scanned.withColumn("position", _position()))
     block = ["path", "block_start"]
     headers = (
         lines.groupBy(*block)
@@ -83,7 +80,7 @@ def _pieces_of_lines(scanned: DataFrame) -> DataFrame:
     return (
         lines.join(headers, block)
         .where(F.col("position") != F.col("first.position"))
-        .select("path", F.col("first.line").alias("header"), F.array(readable).alias("lines"))
+        .select("path", F.col("first.line").alias("header"), F.array("line").alias("lines"))
     )
 
 

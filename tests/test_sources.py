@@ -107,8 +107,25 @@ def test_quoted_fields(spark, tmp_path):
         bars = read_bars(PriceFolder(spark, str(tmp_path), **options))
         return sorted(bars.select("date", "open").dropna(how="all").collect())
 
-    assert read() == [('a"b', 1), ("c", 2), ("d", 3)]
-    assert read(split_above=0) == [('a"b', 1)]
+    assert read() == read(split_above=0) == [('a"b', 1), ("c", 2), ("d", 3)]
+
+
+def test_a_file_has_the_same_lines_whole_and_in_blocks(spark, tmp_path, eager_splitting):
+    # Made up for the test: well-formed, stray and unclosed quotes in every arrangement.
+    chance = random.Random(3)
+    parts = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "b c", ',"x\n\ny",']
+    for number, size in enumerate([4000, *range(1, 40)]):
+        (tmp_path / f"T{number}.csv").write_bytes("".join(chance.choices(parts, k=size)).encode())
+    (tmp_path / "LONG.csv").write_text('"Da\nte"\n1,"' + "text\n" * 400 + '",2\n3,"open\n4\n')
+
+    def lines(**options):
+        pieces = PriceFolder(spark, str(tmp_path), **options).pieces()
+        return sorted(pieces.select("path", "header", F.explode("lines")).collect())
+
+    whole = lines()
+    assert sum("\n" in line for _, _, line in whole) > 100
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert lines(split_above=0) == whole
 
 
 def test_feature_csv_is_sorted_and_loses_nothing(spark, tmp_path):
