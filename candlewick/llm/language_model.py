@@ -13,10 +13,10 @@ whole text, which gives its exact probability under the model.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,6 @@ from candlewick.llm.hmm import Hmm
 from candlewick.llm.tables import doc_id, store
 from candlewick.llm.tasks import Columns, columns_of, map_batches, map_partitions, numbers, utf8
 
-_END = b""  # the token that ends every text; no word is empty
 _SYMBOL = np.dtype("<u2")
 _COUNT_BANDS = 64  # symbols 0 to 63 stand for counts from 1, 2, 4 and so on; common words follow
 _BLOCK_BYTES = 4 << 20
@@ -105,11 +104,20 @@ def train(sequences: DataFrame, frequencies: np.ndarray, settings: HmmSettings)
     return hmm
 
 
+def split_tokens(texts: pa.Array) -> pa.ListArray:
+    """The words of each binary text with A-Z in lower case, then the empty string as its end."""
+    # Arrow reports an empty piece for white space at either end, so only the far end gets some.
+    ended = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" ").view(pa.string())
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
+    return pieces.view(pa.list_(pa.binary()))
+
+
 def _tokens(block: Block) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A block's distinct tokens, each token's index among them, and the length of each text."""
-    texts = [[*text.lower().split(), _END] for text in block.texts()]
-    coded = pa.array(list(chain(*texts)), pa.large_binary()).dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), np.array(list(map(len, texts)))
+    texts = split_tokens(block.rows["text"])
+    coded = texts.flatten().dictionary_encode()
+    lengths = texts.value_lengths().to_numpy().astype(np.int64)
+    return coded.dictionary, coded.indices.to_numpy(), lengths
 
 
 def _tally(block: Block) -> Columns:

@@ -5,12 +5,13 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.llm import queries
 from candlewick.llm.hmm import Hmm
-from candlewick.llm.language_model import HmmSettings, score_documents
+from candlewick.llm.language_model import HmmSettings, score_documents, split_tokens
 from tests.llm.corpus import ODD_DOCUMENTS, ascii_lower, documents, in_any_order, prose, words_of
 
 SMALL = HmmSettings(n_states=3, common_words=2, iterations=2, segment_tokens=50)
@@ -51,6 +52,17 @@ def test_recursions_equal_the_sum_over_all_state_paths():
     assert hmm.expected_counts(symbols, lengths) == pytest.approx(counts)
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_every_byte_splits_and_folds_as_in_ascii(kind):
+    texts = [
+        b"".join(parts)
+        for byte, size in product(range(256), range(5))
+        for parts in product([bytes([byte]), b"Q", b" "], repeat=size)
+    ]
+    expected = [[*text.lower().split(), b""] for text in texts]
+    assert split_tokens(pa.array(texts, kind)[3:]).to_pylist() == expected[3:]
+
+
 def test_odd_rows_and_very_long_texts(spark):
     rows = [*ODD_DOCUMENTS, (7, prose(random.Random(1), 60_000, ["A", "a", "b"])), (8, "new a")]
     result = score_documents(documents(spark, rows), F.col("doc_id") == 8, SMALL).collect()
