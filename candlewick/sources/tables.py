@@ -63,7 +63,7 @@ class AppendTable:
 
     def has(self, delivery: str) -> bool:
         """Whether a delivery of this name has been appended."""
-        return storage.exists(self.spark, f"{self.location}/{delivery}")
+        return storage.exists(self.spark, self._folder_of(delivery))
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Add rows all at once, unless a delivery of this name is already there.
@@ -78,7 +78,13 @@ class AppendTable:
             return
         with storage.OwnFolder(self.spark, self.location, "_pending") as pending:
             rows.write.mode("append").parquet(pending.path)
-            storage.rename(self.spark, pending.path, f"{self.location}/{delivery}")
+            storage.rename(self.spark, pending.path, self._folder_of(delivery))
+
+    def _folder_of(self, delivery: str) -> str:
+        """Where a delivery lies. Names that would hide its rows from Spark are refused."""
+        if not delivery or delivery.startswith(("_", ".")) or "/" in delivery:
+            raise ValueError(f"delivery {delivery!r} must be one name, not starting with _ or .")
+        return f"{self.location}/{delivery}"
 
 
 class LiveTable:

@@ -181,6 +181,14 @@ def test_a_repeated_or_failed_delivery_adds_nothing(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 5]
 
 
+@pytest.mark.parametrize("delivery", ["", "_fix", ".fix", "../fix", "2021/01"])
+def test_a_delivery_name_that_would_lose_rows_is_refused(spark, tmp_path, delivery):
+    table = AppendTable(spark, str(tmp_path / "table"), IDS)
+    with pytest.raises(ValueError, match="delivery"):
+        table.append(spark.range(2), delivery)
+    assert not any(tmp_path.iterdir())
+
+
 def test_keys_are_replaced_one_by_one_and_changes_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(LiveTable, "_MAX_CHANGES", 2)
     monkeypatch.setattr(LiveTable, "_SPARE_VERSIONS", 2)
