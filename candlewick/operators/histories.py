@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.operators.cleaning import valid_bars
-from candlewick.operators.hot_groups import find_hot_groups
+from candlewick.operators.hot_groups import in_bounded_tasks, size_up_groups
 from candlewick.operators.ordered_groups import CHUNK, SUM, OrderedGroups, sample_for_cuts
 from candlewick.schemas import BAR_COLUMNS, BAR_ORDER
 from candlewick.storage import materialize
@@ -56,7 +56,7 @@ class Histories:
         """
         keys, order = ["ticker"], (*BAR_ORDER, *_RAW_DETAILS)
         groups, hot_bars = OrderedGroups(keys, order), None
-        hot = find_hot_groups(raw, keys)
+        hot, n_ordinary = size_up_groups(raw, keys)
         if hot is not None:
             sample = _typed_with_details(sample_for_cuts(raw, hot))
             groups = OrderedGroups.cutting(hot, sample, keys, order)
@@ -64,7 +64,8 @@ class Histories:
             raw = raw.where(~hot.contains)
         window = groups.group_window()
         is_first_copy = F.row_number().over(window) == F.rank().over(window)
-        ordinary = _typed_with_details(raw).withColumn("_first", is_first_copy).where("_first")
+        typed = in_bounded_tasks(_typed_with_details(raw), keys, n_ordinary)
+        ordinary = typed.withColumn("_first", is_first_copy).where("_first")
         return cls(groups, ordinary.drop("_first"), hot_bars)
 
     def all_rows(self) -> DataFrame:

@@ -13,6 +13,7 @@ from candlewick.operators.scaling import Scaler, fit_ranges
 from candlewick.queries.bars import clean_bars
 from candlewick.queries.market_data import load
 from candlewick.schemas import BAR_VALUES, DOUBLE, RAW_BAR, record
+from candlewick.session import session_settings
 from tests.compare import assert_same_table
 from tests.market import bar, day, table
 
@@ -108,6 +109,22 @@ def test_a_ticker_that_is_hot_only_through_copies_needs_no_cuts(spark, eager_spl
     assert labelled.collect() == [(1, False), (1, False), (0, True)]
 
 
+@pytest.mark.parametrize("n_tickers", [100, 400])
+def test_more_bars_are_ranked_by_more_tasks_rather_than_larger_ones(spark, n_tickers, capsys):
+    bars = [bar(f"T{t}", on, 10.0 + t + on**3) for t in range(n_tickers) for on in range(10)]
+    raw = table(spark, bars, RAW_BAR)
+    expected = outliers.iqr_outliers_by_ticker(Histories.of_raw_bars(raw)).toArrow()
+    limits = {"spark.candlewick.skew.taskRows": "200", "spark.candlewick.skew.minGroupRows": "100"}
+    with session_settings(spark, limits):
+        counted = outliers.iqr_outliers_by_ticker(Histories.of_raw_bars(raw))
+        counted.explain()
+        placed = counted.withColumn("task", F.spark_partition_id()).toArrow()
+    values_per_task = placed.to_pandas().groupby("task").n_rows.sum()
+    assert values_per_task.max() <= 2 * 200 * len(BAR_VALUES)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_table(placed.drop_columns("task"), expected)
+
+
 def test_quartiles_interpolate_and_a_value_on_a_fence_is_inside(spark):
     rows = numbers(spark, far=[1, 2, 3, 4, 100], on_fence=[1, 2, 3, 4, 7], four=[1, 2, 3, 4, None])
     assert sorted(outliers.iqr_outliers(rows, rows.columns).collect()) == [
