@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from candlewick.execution import cached
 from candlewick.functions.numbers import rounded
 from candlewick.functions.signals import signal_label
 from candlewick.operators.reshape import repeat_rows
+from candlewick.operators.votes import forest_call
 from candlewick.schemas import MODEL_FEATURES
 
 PROBABILITY_PLACES = 4
@@ -90,11 +90,8 @@ def feature_importances(model: PipelineModel) -> dict[str, float]:
 
 def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the likelier class as `prediction`, and that class's `probability`."""
-    return model.transform(rows).select(
-        *rows.columns,
-        F.col("_class").cast("int").alias("prediction"),
-        F.array_max(vector_to_array("_class_probabilities")).alias("probability"),
-    )
+    called = rows.withColumn("_call", forest_call(rows.sparkSession, model))
+    return called.select(*rows.columns, "_call.prediction", "_call.probability")
 
 
 def score(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from candlewick import storage
 from candlewick.operators.scaling import Scaler
+from candlewick.operators.votes import read_trees
 from candlewick.sources.feature_dataset import RANGES, load_scaler
 from candlewick.sources.outputs import Output, Version
 
@@ -45,4 +46,6 @@ def add_model(spark: SparkSession, model: PipelineModel, location: str) -> Versi
 def load_model(spark: SparkSession, location: str) -> SavedModel:
     """The newest model saved at a location."""
     version = Output(spark, location).current()
-    return SavedModel(PipelineModel.read().session(spark).load(version.path(_MODEL)), version)
+    model = PipelineModel.read().session(spark).load(version.path(_MODEL))
+    read_trees(spark, model, version.path(_MODEL))
+    return SavedModel(model, version)

@@ -1,9 +1,13 @@
 """Splitting, training, judging and choosing the direction model."""
 
+import math
 import random
+import re
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import PythonException
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from candlewick.operators import forest, metrics, model_selection, splitting
@@ -11,7 +15,7 @@ from candlewick.operators.reshape import repeat_rows
 from candlewick.plans import train
 from candlewick.queries import model as model_queries
 from candlewick.queries.market_data import load, location
-from candlewick.schemas import INT, MODEL_FEATURES, NUMBERED_FEATURE_ROW, record
+from candlewick.schemas import DOUBLE, INT, MODEL_FEATURES, NUMBERED_FEATURE_ROW, record
 from candlewick.sources.models import load_model
 from candlewick.sources.outputs import Output
 from tests.compare import assert_same_table, defined_result
@@ -130,6 +134,37 @@ def test_backfill_agrees_with_the_test_predictions(spark, odd_market, rows, mode
         assert signals[tested.row_id].probability == round(tested.probability, 4)
 
 
+def test_batch_scoring_equals_mllib_to_the_last_bit_also_on_thresholds(spark, rows, models):
+    model = load_model(spark, models).model
+    splits = set(re.findall(r"feature (\d+) <= (\S+)\)", model.stages[-1].toDebugString))
+    edges = [(MODEL_FEATURES[int(index)], float(threshold)) for index, threshold in splits]
+    edges += [(name, extreme) for name in MODEL_FEATURES for extreme in (-math.inf, math.inf)]
+    inputs = [row.asDict() for row in rows.select(*MODEL_FEATURES).collect()]
+    inputs += [{**row, name: value} for row in inputs[:20] for name, value in edges]
+    predicted = forest.predict(
+        table(spark, inputs, record(**dict.fromkeys(MODEL_FEATURES, DOUBLE))), model
+    )
+    likelier = F.array_max(vector_to_array("_class_probabilities"))
+    both = model.transform(predicted).select("prediction", "probability", "_class", likelier)
+    calls = both.collect()
+    assert splits and len(calls) == len(inputs)
+    assert [call[:2] for call in calls] == [call[2:] for call in calls]
+
+
+def test_rows_pass_through_the_forest_once_and_in_batches(spark, rows, models, capsys):
+    forest.score(rows, load_model(spark, models).model).explain()
+    explained = capsys.readouterr().out
+    assert (explained.count("ArrowEvalPython"), explained.count("call(")) == (1, 1)
+    assert "UDF(" not in explained and "Exchange" not in explained
+
+
+@pytest.mark.parametrize("missing", [None, math.nan])
+def test_a_row_that_lacks_a_feature_is_refused(spark, rows, models, missing):
+    lacking = rows.withColumn("volume", F.lit(missing).cast("double"))
+    with pytest.raises(PythonException, match="null or NaN feature"):
+        forest.predict(lacking, load_model(spark, models).model).collect()
+
+
 @pytest.mark.parametrize("target", [0, 1])
 def test_a_single_training_row_gives_a_forest_without_splits(spark, rows, target):
     only = {**feature_row(1, "A", day(0), random.Random(1)), "target": target}
