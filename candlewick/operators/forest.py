@@ -1,16 +1,18 @@
 """The random forest that calls next-day direction."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.execution import cached
 from candlewick.functions.numbers import rounded
 from candlewick.functions.signals import signal_label
+from candlewick.operators.forest_growth import grow_trees
+from candlewick.operators.forest_model import as_model
+from candlewick.operators.forest_samples import drawn_samples
 from candlewick.operators.reshape import repeat_rows
 from candlewick.operators.votes import forest_call
 from candlewick.schemas import MODEL_FEATURES
@@ -19,9 +21,6 @@ PROBABILITY_PLACES = 4
 
 _MIN_TASKS, _ROWS_PER_TASK = 8, 250_000
 
-# Declaring both classes saves a pass, and keeps two probabilities if only one class is seen.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model on."""
@@ -41,7 +40,15 @@ class ForestSettings:
 def fit_forest(
     rows: DataFrame, settings: ForestSettings = ForestSettings(), n_rows: int | None = None
 ) -> PipelineModel:
-    """Fit a forest for `target` on all given rows. Passing `n_rows` saves counting them.
+    """Fit a forest for `target` on all given rows. Passing `n_rows` saves counting them."""
+    placed = placed_rows(rows, settings.features, n_rows)
+    with drawn_samples(placed, settings.features, settings.trees, settings.seed) as samples:
+        roots = grow_trees(samples, settings.max_depth, settings.min_leaf)
+    return as_model(roots, samples, settings.features, _classifier(settings))
+
+
+def placed_rows(rows: DataFrame, features: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """The features and `target` of all rows, laid out for drawing samples.
 
     Bootstrap samples depend on where each row lies, so rows are placed and ordered by their own
     values. The same rows then give the same forest on a cluster of any size, however they are
@@ -50,12 +57,12 @@ def fit_forest(
     n_rows = rows.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise NoTrainingRows("there are no training rows")
-    tasks = _MIN_TASKS + n_rows // _ROWS_PER_TASK
-    label = F.col("target").cast("double").alias("target", metadata=_TWO_CLASSES)
-    counted = rows.groupBy(*settings.features, "target").count()
-    placed = repeat_rows(counted, "count", tasks).select(*settings.features, label)
-    assembler = VectorAssembler(inputCols=list(settings.features), outputCol="_features")
-    forest = RandomForestClassifier(
+    counted = rows.groupBy(*features, "target").count()
+    return repeat_rows(counted, "count", _MIN_TASKS + n_rows // _ROWS_PER_TASK)
+
+
+def _classifier(settings: ForestSettings) -> RandomForestClassifier:
+    return RandomForestClassifier(
         featuresCol="_features",
         labelCol="target",
         rawPredictionCol="_votes",
@@ -68,13 +75,7 @@ def fit_forest(
         impurity="gini",
         bootstrap=True,
         featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        checkpointInterval=10,  # to `spark.checkpoint.dir`, if the session has one
     )
-    with cached(placed):
-        fitted = Pipeline(stages=[assembler, forest]).fit(placed)
-    # A copy has no training summary, which holds the session and cannot be sent to tasks.
-    return fitted.copy()
 
 
 def model_features(model: PipelineModel) -> list[str]:
