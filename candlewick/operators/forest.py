@@ -8,6 +8,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.execution import concurrently
 from candlewick.functions.numbers import rounded
 from candlewick.functions.signals import signal_label
 from candlewick.operators.forest_growth import grow_trees
@@ -41,10 +42,33 @@ def fit_forest(
     rows: DataFrame, settings: ForestSettings = ForestSettings(), n_rows: int | None = None
 ) -> PipelineModel:
     """Fit a forest for `target` on all given rows. Passing `n_rows` saves counting them."""
-    placed = placed_rows(rows, settings.features, n_rows)
-    with drawn_samples(placed, settings.features, settings.trees, settings.seed) as samples:
-        roots = grow_trees(samples, settings.max_depth, settings.min_leaf)
-    return as_model(roots, samples, settings.features, _classifier(settings))
+    (model,) = fit_forests(rows, [settings], n_rows)
+    return model
+
+
+def fit_forests(
+    rows: DataFrame, grid: Sequence[ForestSettings], n_rows: int | None = None
+) -> list[PipelineModel]:
+    """What `fit_forest` gives for each of some settings that differ only in depth and leaf size.
+
+    They all use the same samples, and a shallower forest is the top of a deeper one.
+    """
+    spark, shared = rows.sparkSession, {(tuple(s.features), s.trees, s.seed) for s in grid}
+    if not grid:
+        return []
+    if len(shared) > 1:
+        raise ValueError("forests fitted together may differ only in depth and leaf size")
+    features, n_trees, seed = shared.pop()
+    depths = {s.min_leaf: s.max_depth for s in sorted(grid, key=lambda s: s.max_depth)}
+    with drawn_samples(placed_rows(rows, features, n_rows), features, n_trees, seed) as samples:
+        grown = concurrently(spark, lambda leaf: grow_trees(samples, depths[leaf], leaf), depths)
+    deepest = dict(zip(depths, grown))
+
+    def finished(settings: ForestSettings) -> PipelineModel:
+        roots = [root.down_to(settings.max_depth) for root in deepest[settings.min_leaf]]
+        return as_model(roots, samples, features, _classifier(settings))
+
+    return concurrently(spark, finished, grid)
 
 
 def placed_rows(rows: DataFrame, features: Sequence[str], n_rows: int | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ after another, which gives MLlib's forest in a fraction of its time and memory.
 
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -26,6 +26,11 @@ class Node:
     gain: float = 0.0
     children: tuple["Node", ...] = ()
 
+    def down_to(self, depth: int) -> "Node":
+        """This subtree as it would be if it had stopped growing at that depth."""
+        kept = self.children if depth else ()
+        return replace(self, children=tuple(child.down_to(depth - 1) for child in kept))
+
 
 def grow_trees(samples: Samples, max_depth: int, min_leaf: int) -> list[Node]:
     """The roots of trees that split for the greatest decrease in Gini impurity."""

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from candlewick.execution import concurrently
 from candlewick.operators import metrics
-from candlewick.operators.forest import ForestSettings, feature_importances, fit_forest, predict
+from candlewick.operators.forest import (
+    ForestSettings,
+    feature_importances,
+    fit_forest,
+    fit_forests,
+    predict,
+)
 from candlewick.operators.splitting import TimeSplit, validation_split, walk_forward_splits
 
 
@@ -30,7 +36,10 @@ class Trial:
 
 def run_trial(split: TimeSplit, settings: ForestSettings) -> Trial:
     """Fit on the split's earlier rows and judge on its later ones."""
-    model = fit_forest(split.train, settings, split.n_train)
+    return _judged(split, settings, fit_forest(split.train, settings, split.n_train))
+
+
+def _judged(split: TimeSplit, settings: ForestSettings, model: PipelineModel) -> Trial:
     outcome = predict(split.test, model).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -57,7 +66,8 @@ def tune_forest(
     """One validation trial per depth and leaf size, best first; the simpler forest wins ties."""
     split = validation_split(features)
     grid = [replace(settings, max_depth=d, min_leaf=leaf) for d in depths for leaf in leaf_sizes]
-    trials = concurrently(features.sparkSession, lambda choice: run_trial(split, choice), grid)
+    fitted = zip(grid, fit_forests(split.train, grid, split.n_train))
+    trials = concurrently(features.sparkSession, lambda choice: _judged(split, *choice), fitted)
     return sorted(trials, key=lambda t: (-t.accuracy, t.settings.max_depth, -t.settings.min_leaf))
 
 

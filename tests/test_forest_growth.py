@@ -1,6 +1,7 @@
 """The forest is the one that MLlib would fit, grown from compact blocks of rows."""
 
 import math
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PythonException
@@ -8,10 +9,10 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from candlewick.operators import forest, forest_samples
+from candlewick.operators import forest, forest_samples, model_selection, splitting
 from candlewick.operators.forest import ForestSettings
 from candlewick.schemas import MODEL_FEATURES
-from tests.market import SMALL_FOREST
+from tests.market import SMALL_FOREST, day
 
 
 def noisy_rows(spark, n_rows):
@@ -75,3 +76,17 @@ def test_an_unusable_training_row_is_refused(spark, name, value):
     rows = noisy_rows(spark, 10).withColumn(name, F.lit(value).cast("double"))
     with pytest.raises(PythonException, match="a training row has"):
         forest.fit_forest(rows, SMALL_FOREST)
+
+
+def test_tuning_draws_once_and_takes_shallow_forests_from_deep_ones(spark, monkeypatch):
+    labels = {"row_id": F.monotonically_increasing_id(), "ticker": F.lit("A")}
+    rows = noisy_rows(spark, 1000).withColumns(labels).withColumn("date", F.lit(day(0)))
+    for step in ("drawn_samples", "grow_trees"):
+        monkeypatch.setattr(forest, step, Mock(wraps=getattr(forest, step)))
+    trials = model_selection.tune_forest(rows, SMALL_FOREST, depths=(2, 4), leaf_sizes=(5, 100))
+    assert (forest.drawn_samples.call_count, forest.grow_trees.call_count) == (1, 2)
+    assert len(trials) == 4
+    fitting = splitting.validation_split(rows).train
+    for trial in trials:
+        alone = forest.fit_forest(fitting, trial.settings)
+        assert spelled_out(trial.model.stages[-1]) == spelled_out(alone.stages[-1])
