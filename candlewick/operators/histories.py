refresh_features: stop rereading the stored bars

Symptom: Building a bar store and refreshing its features read 42.6 million rows for 2.4 million bars.
Evidence: A refresh evaluated the merged bar table seven times, each time anti-joining the stored bars with the delivery, and the build sampled hot tickers and their cuts twice.
Fix: Pick the affected bars once, from the table before the merge plus the rows just written, and take features and replaced keys from them. The build reuses the hot-ticker plan made while loading.
Effect: at 1 GB of input CPU 1080 -> 942 s, shuffle 4.85 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 4.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 370 -> 302 MB; at 6 GB of input CPU 5865 -> 4327 s, shuffle 45.93 -> 30.30 GB, spill 0.70 -> 0.55 GB, read 37.48 -> 29.28 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 881 -> 1216 MB; with hot keys, at 1 GB of input CPU 1131 -> 935 s, shuffle 3.82 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.68 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 906 -> 285 MB.

@@ -41,10 +41,17 @@ class Histories:
         return cls(groups, rows.where(~groups.is_hot), rows.where(groups.is_hot))
 
     @classmethod
-    def of_clean_bars(cls, clean: DataFrame) -> "Histories":
-        """Bars that are already clean, such as a stored table."""
+    def of_clean_bars(cls, clean: DataFrame, raw_plan: OrderedGroups | None = None) -> "Histories":
+        """Bars that are already clean, such as a stored table.
+
+        If they came from `of_raw_bars`, passing its `groups` as `raw_plan` saves sampling again.
+        """
         bars = clean.select(*BAR_COLUMNS)
-        return cls.of(bars, OrderedGroups.of(bars, ["ticker"], BAR_ORDER))
+        if raw_plan is None:
+            return cls.of(bars, OrderedGroups.of(bars, ["ticker"], BAR_ORDER))
+        # That plan also orders by the raw details, which clean bars no longer have.
+        no_details = dict(zip(_RAW_DETAILS, (F.lit(""), F.lit(0.0))))
+        return cls.of(bars.withColumns(no_details), raw_plan)
 
     @classmethod
     def of_raw_bars(cls, raw: DataFrame) -> "Histories":

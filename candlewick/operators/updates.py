@@ -44,7 +44,8 @@ def affected_days(bars: DataFrame, changed: DataFrame) -> DataFrame:
     `stale` marks those whose features may differ: the changed day, the day before it, whose
     label looks at it, and the days whose long average reaches back to it. The rest are their
     context. Each day has at least one bar, so counting days covers enough rows, and it bounds
-    a ticker's window by the calendar.
+    a ticker's window by the calendar. No update removes a day, so `bars` may be those from
+    before the change.
     """
     tickers = changed.select("ticker").distinct()
     days = (
@@ -60,12 +61,18 @@ def affected_days(bars: DataFrame, changed: DataFrame) -> DataFrame:
         "stale": F.max("changed").over(calendar.rowsBetween(-WARM_UP_ROWS, 1)),
         "needed": F.max("changed").over(calendar.rowsBetween(-reach, reach)),
     }
-    return days.withColumns(flags).where("needed").select(*DAY_KEY, "stale")
+    return days.withColumns(flags).where("needed").select(*DAY_KEY, "changed", "stale")
 
 
-def refreshed_features(bars: DataFrame, days: DataFrame) -> DataFrame:
-    """The features of the stale `affected_days`, computed again from the bars."""
+def affected_bars(stored: DataFrame, newest: DataFrame, days: DataFrame) -> DataFrame:
+    """The bars of the `affected_days`, where `newest_bars` replace those `stored` before them."""
+    unchanged = days.where(~F.col("changed")).drop("changed")
+    kept = salted_join(stored.select(*BAR_COLUMNS), unchanged, DAY_KEY, "inner")
+    return kept.unionByName(newest.select(*BAR_COLUMNS, F.lit(True).alias("stale")))
+
+
+def refreshed_features(bars: DataFrame) -> DataFrame:
+    """The features of the stale `affected_bars`, computed again."""
     tickers = OrderedGroups.of(bars, ["ticker"], BAR_ORDER)
-    needed = salted_join(bars.select(*BAR_COLUMNS), days, DAY_KEY, "inner")
-    fresh = finish_features(windowed_bars(Histories.of(needed, tickers))).where("stale")
+    fresh = finish_features(windowed_bars(Histories.of(bars, tickers))).where("stale")
     return fresh.select(*FEATURE_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from candlewick.operators import updates as merging
 from candlewick.operators.features import feature_table
 from candlewick.operators.histories import Histories
+from candlewick.operators.ordered_groups import OrderedGroups
 from candlewick.operators.updates import DAY_KEY
 from candlewick.schemas import BAR_UPDATE, CLEAN_BAR, LONG, REJECTED_UPDATE, UNSCALED_FEATURE_ROW
 from candlewick.sources.downloads import open_download, read_bars
@@ -36,14 +37,21 @@ class BarStore:
             raise FileNotFoundError(f"there is no bar store at {location}")
         return store
 
-    def load_bars(self, raw: DataFrame) -> None:
-        """Start the bar table afresh from raw bars. It is stored by history, which packs well."""
-        clean = Histories.of_raw_bars(raw).all_rows()
-        self.bars.save(None, clean.withColumn("update_id", F.lit(None).cast("long")))
+    def load_bars(self, raw: DataFrame) -> OrderedGroups:
+        """Start the bar table afresh from raw bars, and return the plan for their hot tickers.
 
-    def build_features(self) -> None:
-        """Compute the whole feature table from the stored bars."""
-        self.features.save(None, feature_table(self.bars.read()))
+        The table is stored by history, which packs well.
+        """
+        clean = Histories.of_raw_bars(raw)
+        self.bars.save(None, clean.all_rows().withColumn("update_id", F.lit(None).cast("long")))
+        return clean.groups
+
+    def build_features(self, plan: OrderedGroups | None = None) -> None:
+        """Compute the whole feature table from the stored bars.
+
+        Passing the `plan` from `load_bars` saves searching them for hot tickers again.
+        """
+        self.features.save(None, feature_table(Histories.of_clean_bars(self.bars.read(), plan)))
 
     def merge_updates(self, updates: DataFrame, delivery: str) -> DataFrame:
         """Upsert a named delivery of raw updates into the bars, and return the winning ones."""
@@ -53,11 +61,16 @@ class BarStore:
         return winners
 
     def refresh(self, updates: DataFrame, delivery: str) -> None:
-        """Merge a delivery, then compute again just the feature rows that it can have changed."""
-        winners = self.merge_updates(updates, delivery)
-        bars = self.bars.read()
-        days = materialize(merging.affected_days(bars, winners), "affected-days")
-        self.features.update(None, merging.refreshed_features(bars, days), days.where("stale"))
+        """Merge a delivery, then compute again just the feature rows that it can have changed.
+
+        Their bars are picked from the table as it was, since every pass over the merged table
+        would join all its bars with the delivery again.
+        """
+        stored = self.bars.read()
+        days = merging.affected_days(stored, self.merge_updates(updates, delivery))
+        affected = merging.affected_bars(stored, self.bars.last_written(), days)
+        bars = materialize(affected, "affected-bars")
+        self.features.update(None, merging.refreshed_features(bars), bars.where("stale"))
 
     def compact(self) -> None:
         """Rewrite both tables whole, after which their older folders are no longer needed."""
@@ -68,8 +81,8 @@ class BarStore:
 def build_store(spark: SparkSession, download: str, store: str) -> None:
     """Store the clean bars and unscaled features of a download, ready to take updates."""
     tables = BarStore(spark, store)
-    tables.load_bars(read_bars(open_download(spark, download)))
-    tables.build_features()
+    plan = tables.load_bars(read_bars(open_download(spark, download)))
+    tables.build_features(plan)
 
 
 def apply_updates(spark: SparkSession, store: str, updates: str, delivery: str) -> None:

@@ -110,7 +110,7 @@ def merge_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after it has been brought up to date with the updates."""
     store = BarStore(spark, scratch_folder(spark, "bar-store"))
-    store.load_bars(_raw(spark, data_dir))
-    store.build_features()
+    plan = store.load_bars(_raw(spark, data_dir))
+    store.build_features(plan)
     store.refresh(load(spark, data_dir, "bar_updates"), "bar_updates")
     return store.features.read()

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from candlewick import storage
 from candlewick.operators.reshape import union_all
@@ -132,6 +132,14 @@ class LiveTable:
         """The current rows."""
         return self._rows_of(self._chain(None))
 
+    def last_written(self) -> DataFrame:
+        """The rows given to the newest `save` or `update`, without a pass over the others."""
+        version = self._output.current()
+        if not storage.exists(self.spark, version.path(_CHANGES)):
+            return version.read(ROWS, self.schema)
+        marked = StructType([*self.schema, StructField("_is_row", BooleanType())])
+        return version.read(_CHANGES, marked).where("_is_row").drop("_is_row")
+
     def before(self, batch_id: int, matching: DataFrame | None = None) -> DataFrame:
         """The rows as the previous batch left them, or only those whose keys are in `matching`."""
         rows = self._rows_of(self._chain(batch_id))

@@ -1,14 +1,17 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators.hot_groups import MIN_GROUP_ROWS
 from candlewick.plans.train import train_direction_model
 from candlewick.queries.market_data import location
 from candlewick.session import session_settings
+from candlewick.sources.outputs import Version
 from tests import market
 
 
@@ -37,6 +40,24 @@ def eager_splitting(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def rows_read(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[str], Accumulator]:
+    """Start counting the rows read from the full copies of the live table at a location."""
+
+    def watch(table: str) -> Accumulator:
+        total, read = spark.sparkContext.accumulator(0), Version.read
+        count_row = F.udf(lambda: total.add(1) or True, "boolean").asNondeterministic()
+
+        def counting_read(version: Version, name: str, *schema) -> DataFrame:
+            rows = read(version, name, *schema)
+            return rows.where(count_row()) if table in version.folder and name == "rows" else rows
+
+        monkeypatch.setattr(Version, "read", counting_read)
+        return total
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

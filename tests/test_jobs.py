@@ -115,6 +115,44 @@ def test_scattered_corrections_leave_every_stored_file_untouched(spark, tmp_path
     assert_same_table(store.features.read(), defined_result("refresh_features", data_dir))
 
 
+def test_features_are_built_without_sampling_the_bars_again(
+    spark, odd_market, tmp_path, eager_splitting, rows_read
+):
+    store = BarStore(spark, f"{tmp_path}/store")
+    plan = store.load_bars(load(spark, odd_market, "daily_bars"))
+    n_bars, read = store.bars.read().count(), rows_read(f"{tmp_path}/store/bars")
+    store.build_features(plan)
+    assert n_bars <= read.value <= 2 * n_bars
+    assert_same_table(store.features.read(), defined_result("unscaled_features", odd_market))
+
+
+def test_a_refresh_picks_the_affected_bars_only_once(
+    spark, odd_market, tmp_path, eager_splitting, rows_read
+):
+    store = new_store(spark, odd_market, tmp_path)
+    n_bars, read = store.bars.read().count(), rows_read(f"{tmp_path}/store/bars")
+    store.refresh(load(spark, odd_market, "bar_updates"), "updates")
+    # One search for earlier updates, then a sample and a join each for the days and their bars.
+    assert n_bars <= read.value <= 5 * n_bars
+    assert_same_table(store.features.read(), defined_result("refresh_features", odd_market))
+
+
+@pytest.mark.parametrize("n_stored", [0, 30])
+def test_a_refresh_takes_null_keys_repeats_and_outdated_updates(spark, tmp_path, n_stored):
+    unusable = [market.bar(None, 25), market.bar("A", date=None)]
+    history = [market.bar("A", on, 10.0 + on * 7 % 5) for on in range(n_stored)]
+    sent = [*unusable, market.bar("A", 40, 99.0)]
+    sent += [market.bar("A", on, 20.0 + on % 3) for on in range(22, 45)]
+    updates = [{"update_id": number, **bar} for number, bar in enumerate(sent)]
+    raw = (history + unusable) * 2
+    data_dir = market.write_folder(tmp_path, daily_bars=raw, bar_updates=updates)
+    store = new_store(spark, data_dir, tmp_path) if n_stored else BarStore(spark, f"{tmp_path}/new")
+    for number, part in enumerate(["update_id > 2", "update_id = 2", "update_id < 2"]):
+        delivered = load(spark, data_dir, "bar_updates").where(part)
+        store.refresh(delivered.union(delivered), f"part-{number}")
+    assert_same_table(store.features.read(), defined_result("refresh_features", data_dir))
+
+
 def test_the_whole_system_from_the_command_line(spark, odd_market, tmp_path, capsys):
     main(["run-all", location(odd_market, "price_files"), str(tmp_path), "--trees", "3"])
     run = Output(spark, str(tmp_path)).current()
