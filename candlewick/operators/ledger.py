settle_predictions_stream: stop repeating work within a batch

Symptom: Settling read a batch's messages twice and the ledger three times, and kept reshuffling whole ticker histories.
Evidence: Parallel stages raced to fill the batch's cache, the hot-key sample reran the lookup of reopened predictions, and all 2.1 million trading days were cached and joined for a batch that reopened 102,974.
Fix: Fill the batch's cache in one pass, merge and window the days in one shuffle, keep only the days that are reopened or within the predicted span, and look up reopened predictions once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 990 -> 948 s, shuffle 3.97 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 5.70 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 437 -> 268 MB; at 6 GB of input CPU 3723 -> 2932 s, shuffle 23.97 -> 19.17 GB, spill 0.33 -> 0.11 GB, read 49.93 -> 34.34 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 1073 -> 947 s, shuffle 3.94 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 5.67 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -35,8 +35,10 @@ def updated_days(days: DataFrame, winners: DataFrame) -> DataFrame:
     prices = [F.col("adj_close").alias(name) for name in ("first_price", "price")]
     arrived = winners.select(*DAY_KEY, *prices, "update_id", F.lit(True).alias("is_updated"))
     newest = F.max(F.struct("update_id", "first_price", "price"))
+    # The calendar bounds a ticker's rows, so one shuffle and sort serve the merge and the window.
     merged = (
         union_all([days.withColumn("is_updated", F.lit(False)), arrived])
+        .repartition("ticker")
         .groupBy(*DAY_KEY)
         .agg(newest.alias("newest"), *[F.max(c).alias(c) for c in ("first_outcome", "is_updated")])
         .select("*", "newest.*")

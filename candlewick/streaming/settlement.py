@@ -24,6 +24,19 @@ def _entered_on(days: DataFrame, entries: DataFrame) -> DataFrame:
     return salted_join(in_span, days, DAY_KEY, "inner", sample_on="seq").select(ledger.PREDICTED)
 
 
+def _days_to_settle(stored: DataFrame, predictions: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The `updated_days` that a batch reopens, and those within the span of its predictions.
+
+    Finding that span also fills the batch's cache in one pass. Stages that start together on an
+    unfilled cache would each read and decode the batch.
+    """
+    first, last = map(constant, predictions.agg(F.min("date"), F.max("date")).first())
+    tickers = predictions.select("ticker").union(arrived.select("ticker")).distinct()
+    named = stored.join(tickers, "ticker", "left_semi")
+    days = ledger.updated_days(named, winning_updates(arrived))
+    return days.where(F.col("is_reopened") | F.col("date").between(first, last))
+
+
 def start_settlement(
     bars: DataFrame, source: str, updates: str, location: str, run: StreamRun
 ) -> Board:
@@ -44,18 +57,15 @@ def start_settlement(
             predictions, arrived = (
                 batch.dropna(subset=kind).select(f"{kind}.*") for kind in ("call", "bar")
             )
-            winners = winning_updates(arrived)
-            tickers = predictions.select("ticker").union(arrived.select("ticker")).distinct()
-            stored_days = state.before(batch_id).join(tickers, "ticker", "left_semi")
-            with cached(ledger.updated_days(stored_days, winners)) as days:
+            with cached(_days_to_settle(state.before(batch_id), predictions, arrived)) as days:
                 reopened = days.where("is_reopened").select(DAY_KEY)
-                again = _entered_on(reopened, table.before(batch_id))
-                entries = predictions.union(again).distinct()
-                side_by_side(
-                    spark,
-                    lambda: table.update(batch_id, ledger.settle(entries, days)),
-                    lambda: state.update(batch_id, days.where("is_updated")),
-                )
+                with cached(_entered_on(reopened, table.before(batch_id))) as again:
+                    entries = predictions.union(again).distinct()
+                    side_by_side(
+                        spark,
+                        lambda: table.update(batch_id, ledger.settle(entries, days)),
+                        lambda: state.update(batch_id, days.where("is_updated")),
+                    )
 
     calls = decode_predictions(open_answers(spark, source).subscribe())
     new_bars = AppendTable(spark, updates, BAR_UPDATE).subscribe()

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from candlewick.operators import reports, splitting
+from candlewick.operators import ledger, reports, splitting
 from candlewick.operators.messages import decode_features, decode_predictions, has_features
+from candlewick.operators.updates import winning_updates
 from candlewick.queries import bars, features, files
 from candlewick.queries.market_data import load
+from candlewick.storage import materialize
 
 
 @pytest.fixture
@@ -67,6 +69,13 @@ def test_filters_do_not_parse_a_message_again(spark, odd_market, plan):
     assert plan(filtered).count("from_json(StructField") == 1
 
 
+def test_trading_days_are_updated_in_one_shuffle_and_one_sort(spark, odd_market, plan):
+    days = materialize(ledger.opening_days(bars.clean_bars(spark, odd_market)), "days")
+    winners = materialize(winning_updates(load(spark, odd_market, "bar_updates")), "winners")
+    explained = plan(ledger.updated_days(days, winners))
+    assert (explained.count("Exchange"), explained.count("Sort [")) == (1, 1)
+
+
 def test_top_reports_do_not_sort_everything(spark, odd_market, plan):
     decoded = decode_predictions(load(spark, odd_market, "prediction_messages"))
     explained = plan(reports.latest_predictions(decoded))

@@ -371,6 +371,34 @@ def test_the_ledger_does_not_depend_on_how_its_streams_interleave(
     assert_same_table(ledger, replay.expected("settle_predictions_stream"))
 
 
+def test_reopened_predictions_are_looked_up_once_among_odd_rows(spark, replay, tmp_path, rows_read):
+    # Made-up predictions, with repeats, missing keys and days that have no bar.
+    days = [("A", 2), ("A", 2), ("A", 3), ("A", 6), ("B", 4), ("NEW", 1), (None, 2)]
+    calls = [{"ticker": t, "date": str(market.day(on)), "prediction": 1} for t, on in days]
+    late = [market.bar("A", 3, 5.0), market.bar("A", 9, 50.0), market.bar("NEW", 1)]
+    late += [market.bar(None, 2), market.bar("B", date=None)]
+    data_dir = market.write_folder(
+        tmp_path / "market",
+        daily_bars=[market.bar(t, on, 10.0 + on) for t in "AAB" for on in (0, 2, 4, 6)],
+        bar_updates=[{"update_id": number, **bar} for number, bar in enumerate(late)],
+        prediction_messages=market.messages([*map(json.dumps, calls), '{"ticker": "A"}', None]),
+    )
+    updates = AppendTable(spark, replay.source, TABLES["bar_updates"])
+    job = (clean_bars(spark, data_dir), location(data_dir, "prediction_messages"), replay.source)
+
+    def settled_after(delivered, name):
+        updates.append(delivered, name)
+        board = start_settlement(*job, replay.output, replay.run)
+        wait_for(board.query)
+        return board.table.read()
+
+    sent = load(spark, data_dir, "bar_updates")
+    n_entered, read = settled_after(sent.limit(0), "empty").count(), rows_read(replay.output)
+    ledger = settled_after(sent.union(sent), "twice")
+    assert n_entered <= read.value <= 2 * n_entered  # one sample for hot days, and one join
+    assert_same_table(ledger, defined_result("settle_predictions_stream", data_dir))
+
+
 def test_answers_are_paired_by_source_and_redeliveries_counted_once(spark, replay):
     topics = [SavedRecords(spark, f"{replay.source}/{name}") for name in ("signals", "statistics")]
     signal = json.dumps({"ticker": "A", "adj_close": 0.5})
