@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.execution import cached, side_by_side
+from candlewick.execution import cached
 from candlewick.operators.reshape import union_all
 from candlewick.schemas import DOUBLE, INT, LONG, TEXT, record
 from candlewick.sources.tables import LiveTable
@@ -47,15 +47,14 @@ def start_reconciliation(
         reached, last_offset = positions.before(batch_id), F.col("last_offset")
         placed = batch.join(F.broadcast(reached), _PARTITION, "left")  # one row per partition
         with cached(placed.where(last_offset.isNull() | (F.col("offset") > last_offset))) as unread:
-            answers = unread.dropna(subset="seq")
-            merged = _merge(union_all([answers, table.before(batch_id, matching=answers)]))
             offsets = reached.union(unread.select(*_PARTITION, "offset"))
             moved = offsets.groupBy(_PARTITION).agg(F.max(last_offset).alias("last_offset"))
-            side_by_side(
-                spark,
-                lambda: table.update(batch_id, merged),
-                lambda: positions.save(batch_id, moved),
-            )
+            # The positions go first, as their one pass fills the cache. Stages that start together
+            # on an unfilled cache would each read and decode the batch.
+            positions.save(batch_id, moved)
+            answers = unread.dropna(subset="seq")
+            merged = _merge(union_all([answers, table.before(batch_id, matching=answers)]))
+            table.update(batch_id, merged)
 
     both = union_all([_answers(predictions, "prediction"), _answers(statistics, "statistics")])
     return Board(run.start_batches(both, advance), table)

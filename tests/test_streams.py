@@ -31,7 +31,7 @@ from candlewick.schemas import (
 from candlewick.sources import downloads
 from candlewick.sources.models import load_model
 from candlewick.sources.outputs import Output
-from candlewick.sources.tables import AppendTable
+from candlewick.sources.tables import AppendTable, LiveTable
 from candlewick.sources.topics import KAFKA_RECORD, SavedRecords, open_topic
 from candlewick.streaming import bars, boards, monitoring, scoring, statistics
 from candlewick.streaming.deduplication import start_first_deliveries
@@ -424,3 +424,33 @@ def test_answers_are_paired_by_source_and_redeliveries_counted_once(spark, repla
         (9, 1, None, 0, None, None, None, None, 0),
         (10, 0, "A", None, 2, None, "UP", 5, 0),
     ]
+
+
+def test_records_are_read_once_before_merging_and_survive_a_failed_merge(
+    spark, replay, monkeypatch
+):
+    topics = [SavedRecords(spark, f"{replay.source}/{name}") for name in ("signals", "statistics")]
+    # Made-up records: a redelivery, a damaged payload, and one that names no source.
+    sent = [(0, 0, '{"ticker": "A"}', 7), (0, 1, '{"ticker": "A"}', 7), (1, 0, "{", 9), (1, 1, "")]
+    rows = market.table(spark, [market.kafka_record(*record) for record in sent], KAFKA_RECORD)
+    topics[0].table.append(rows, "all")
+    read, read_before_merge = spark.sparkContext.accumulator(0), []
+    count_row = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+
+    def reconciled():
+        records = (topic.records(streaming=True).where(count_row()) for topic in topics)
+        board = start_reconciliation(*records, replay.output, replay.run)
+        wait_for(board.query)
+        return board.table.read()
+
+    def failing_update(*_):
+        read_before_merge.append(read.value)
+        raise OSError("the table cannot be written")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(LiveTable, "update", failing_update)
+        reconciled()
+    assert read_before_merge == [len(sent)]
+    answered = reconciled().select("seq", "ticker", "prediction_offset", "n_redelivered")
+    assert sorted(answered.collect()) == [(7, "A", 0, 1), (9, None, 0, 0)]
+    assert read.value == 2 * len(sent)
